@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartveil.functions.values import ColumnOrName, as_column, first_match, value_map
+from chartveil.functions.values import ColumnOrName, first_match, matches_whole, value_map
 
 # Research procedure types with the shape of their codes: plain, tracking and supply codes.
 PROCEDURE_SHAPES = {
@@ -29,13 +29,13 @@ DIAGNOSIS_FAMILY_LENGTH = 3
 
 def procedure_type(code: ColumnOrName) -> Column:
     """Classify a procedure code by the shape of its whole text; null if it is malformed."""
-    text = as_column(code)
-    return first_match((_whole(text, shape), kind) for kind, shape in PROCEDURE_SHAPES.items())
+    shapes = PROCEDURE_SHAPES.items()
+    return first_match((matches_whole(code, shape), kind) for kind, shape in shapes)
 
 
 def is_procedure_code(code: ColumnOrName) -> Column:
     """Tell whether a code has any of the known shapes, in one pass over its text."""
-    return _whole(as_column(code), "|".join(PROCEDURE_SHAPES.values()))
+    return matches_whole(code, "|".join(PROCEDURE_SHAPES.values()))
 
 
 def condition_status(status: ColumnOrName) -> Column:
@@ -54,8 +54,3 @@ def medication_start() -> Column:
 def medication_start_source() -> Column:
     """Name the column that a medication order's start is taken from."""
     return first_match((F.isnotnull(name), name) for name in MEDICATION_START_COLUMNS)
-
-
-def _whole(text: Column, pattern: str) -> Column:
-    # Unlike $, \z doesn't let a trailing line break through.
-    return text.rlike(rf"\A(?:{pattern})\z")

@@ -84,7 +84,7 @@ def standard_unit(unit: ColumnOrName) -> Column:
     return first_match(respellings, text)
 
 
-def normal_range(low: ColumnOrName, high: ColumnOrName) -> dict[str, Column]:
+def normal_range(low: ColumnOrName, high: ColumnOrName) -> list[Column]:
     """Split a typed normal range into a bound and a modifier code at each end."""
     low, high = as_column(low), as_column(high)
     bare_low = low
@@ -93,14 +93,13 @@ def normal_range(low: ColumnOrName, high: ColumnOrName) -> dict[str, Column]:
     low_modifiers = ((low.contains(sign), code) for sign, code in LOW_BOUND_MODIFIERS.items())
     high_numbers = {typed: number for typed, (number, _) in HIGH_BOUNDS.items()}
     high_modifiers = {typed: code for typed, (_, code) in HIGH_BOUNDS.items()}
-    return {
-        "norm_range_low": F.nullif(F.trim(bare_low), F.lit("")),
-        "norm_modifier_low": first_match(low_modifiers, "EQ"),
-        "norm_range_high": value_map(high, high_numbers, high),
-        "norm_modifier_high": F.when(high.isNull(), "NO").otherwise(
-            value_map(high, high_modifiers, "LE")
-        ),
-    }
+    high_modifier = F.when(high.isNull(), "NO").otherwise(value_map(high, high_modifiers, "LE"))
+    return [
+        F.nullif(F.trim(bare_low), F.lit("")).alias("norm_range_low"),
+        first_match(low_modifiers, "EQ").alias("norm_modifier_low"),
+        value_map(high, high_numbers, high).alias("norm_range_high"),
+        high_modifier.alias("norm_modifier_high"),
+    ]
 
 
 def _word() -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-type ColumnOrName = Column | str
+ColumnOrName = Column | str
 
 
 def as_column(column: ColumnOrName) -> Column:
@@ -23,12 +23,17 @@ def first_match(cases: Iterable[tuple[Column, object]], default: object = None)
     return choice.otherwise(default)
 
 
-def value_map(column: ColumnOrName, mapping: Mapping[object, str], default: object = None) -> Column:
+def value_map(column: ColumnOrName, mapping: Mapping, default: object = None) -> Column:
     """Translate values by exact match. Null and unlisted values give ``default``."""
     value = as_column(column)
     return first_match(((value == known, code) for known, code in mapping.items()), default)
 
 
+def matches_whole(text: ColumnOrName, pattern: str) -> Column:
+    """Tell whether all of a text matches. Unlike with ``$``, no trailing line break gets through."""
+    return as_column(text).rlike(rf"\A(?:{pattern})\z")
+
+
 def finite(column: ColumnOrName) -> Column:
     """Return the number, or null for NaN and the infinities."""
     number = as_column(column)
@@ -40,3 +45,13 @@ def decimal_text(column: ColumnOrName) -> Column:
     text = as_column(column).cast("string")
     without_zeros = F.rtrim(F.rtrim(text, F.lit("0")), F.lit("."))
     return F.when(text.contains("."), without_zeros).otherwise(text)
+
+
+def total(column: ColumnOrName) -> Column:
+    """Sum a group's values; 0 if there are none."""
+    return F.coalesce(F.sum(column), F.lit(0))
+
+
+def count_values(column: ColumnOrName) -> Column:
+    """Count a group's distinct values, where null is one more value."""
+    return F.count_distinct(column) + F.max(F.isnull(column).cast("int"))

@@ -37,17 +37,18 @@ def smokes() -> Column:
     return _any_yes(SMOKED_FLAGS)
 
 
-def tobacco_codes(status_label: ColumnOrName) -> dict[str, Column]:
+def tobacco_codes(status_label: ColumnOrName) -> list[Column]:
     """Code a tobacco history row as ``smoking``, ``tobacco`` and ``tobacco_type``.
 
     A row of nulls, as for an encounter without a history, is coded as a non-smoker's.
     """
     smoker = smokes()
-    return {
-        "smoking": F.when(smoker, value_map(status_label, SMOKING_CODES)).otherwise("04"),
-        "tobacco": value_map(status_label, TOBACCO_CODES, "NI"),
-        "tobacco_type": first_match([(smoker, "01"), (_any_yes(SMOKELESS_FLAGS), "02")], "04"),
-    }
+    products = [(smoker, "01"), (_any_yes(SMOKELESS_FLAGS), "02")]
+    return [
+        F.when(smoker, value_map(status_label, SMOKING_CODES)).otherwise("04").alias("smoking"),
+        value_map(status_label, TOBACCO_CODES, "NI").alias("tobacco"),
+        first_match(products, "04").alias("tobacco_type"),
+    ]
 
 
 def _any_yes(flags: tuple[str, ...]) -> Column:

@@ -33,17 +33,27 @@ def join_derived(
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join on columns of the same name, where null matches null. For inner and left joins."""
+    """Join on columns of the same name, where null matches null. Not for right or full joins."""
     renamed = {key: f"right_{key}" for key in on}
     same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def left_join_children(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:
-    """Left join where one parent may own a large share of all children. ``on`` is never null.
+def pad_children(children: DataFrame, parents: DataFrame, on: str) -> DataFrame:
+    """Add a row of nulls for every childless parent, so that an inner join loses no parent.
 
-    Only the left side of a left join can be split. So every childless parent gets one child of
-    nulls, and the join becomes an inner one, which can be split on either side.
+    A left join from the parents would do the same, but only its left side can be split, and one
+    parent may own a large share of all children. An inner join can be split on either side.
     """
     childless = parents.select(on).join(children.select(on).distinct(), on, "left_anti")
-    return union_all([children, childless]).join(parents, on)
+    return union_all([children, childless])
+
+
+def not_yet_in(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Return the rows of ``batch``, one per key, whose key is not in ``stored``.
+
+    An anti join can only broadcast its right side. Narrowing ``stored`` to the batch's keys first
+    lets a small batch be checked against a huge table by a scan, without shuffling that table.
+    """
+    known = join_null_safe(stored.select(key), batch.select(key), [key], "left_semi")
+    return join_null_safe(batch, known, [key], "left_anti")

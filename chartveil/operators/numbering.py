@@ -1,38 +1,42 @@
-"""Consecutive row numbers without a global sort or a single-task window."""
+"""Consecutive row numbers without a single-task window."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartveil.sources.locations import Scratch
-
 # monotonically_increasing_id() holds the partition above this many bits, and the row below.
 ROW_BITS = 33
 
+# Writes rows to durable storage and returns them as read back, as ``Scratch.keep`` does.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 class Numbered(NamedTuple):
     rows: DataFrame
     next_number: int
 
 
-def number_rows(rows: DataFrame, column: str, start: int, scratch: Scratch) -> Numbered:
+def number_rows(rows: DataFrame, column: str, start: int, keep: Keep) -> Numbered:
     """Add ``column`` with the numbers from ``start`` on, each once and without gaps.
 
-    Rows are written to a work table with their position in their partition. The partition sizes,
-    one number each, then tell where every partition's numbers begin. Nothing is shuffled, so hot
-    keys and identical rows cost nothing extra, and a task that is run again finds the same numbers.
+    Rows are stored with their position in their partition. The partition sizes, one number each,
+    then tell where every partition's numbers begin. Nothing is shuffled, so hot keys and identical
+    rows cost nothing extra, and a task that is run again finds the same numbers. Sorted rows are
+    numbered in their order.
     """
-    placed = scratch.keep(rows.withColumn("position", F.monotonically_increasing_id()))
+    placed = keep(rows.withColumn("position", F.monotonically_increasing_id()))
     partition = F.shiftright("position", ROW_BITS).cast("int")
     row_in_partition = F.col("position").bitwiseAND(2**ROW_BITS - 1)
 
     sizes = dict(placed.groupBy(partition).count().collect())
     in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))
     firsts = list(accumulate(in_order, initial=start))
+    # Spark folds this into one constant; F.lit(list) would make an expression per element.
     first_of = F.split(F.lit(",".join(map(str, firsts))), ",").cast("array<bigint>")
 
     numbered = placed.withColumn(column, first_of[partition] + row_in_partition)

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from threading import Event
+from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from chartveil.errors import ConfigurationError
 from chartveil.functions.pseudonyms import KEY_PATTERN
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 JOB_DEFAULTS = {
     # Split a hot key's partition in a join even where the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -60,17 +65,22 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def run_each[T, R](
-    spark: SparkSession, job: Callable[[T], R], items: Iterable[T], at_once: int = 4
-) -> list[R]:
+def send_with_tasks(function: Callable) -> Callable:
+    """Let tasks carry ``function`` and its module's helpers, so executors need no installed copy."""
+    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    return function
+
+
+def run_each(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
+) -> list[Result]:
     """Call ``job`` for every item, ``at_once`` at a time, so that stragglers don't idle executors.
 
     After a failure no further job starts. Running ones finish, then the failure is raised.
     """
     failed = Event()
 
-    @inheritable_thread_target(spark)
-    def attempt(item: T) -> R | None:
+    def attempt(item: Item) -> Result | None:
         if failed.is_set():
             return None
         try:
@@ -80,4 +90,6 @@ def run_each[T, R](
             raise
 
     with ThreadPoolExecutor(at_once) as pool:
-        return list(pool.map(attempt, items))
+        # Wrapped once per item, so that each job has its own copy of the caller's job group.
+        running = [pool.submit(inheritable_thread_target(spark)(attempt), item) for item in items]
+    return [future.result() for future in running]

@@ -4,31 +4,27 @@ from __future__ import annotations
 
 import copy
 from collections.abc import Iterable, Sequence
-from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartveil.errors import ExtractError
 from chartveil.session import JOB_DEFAULTS, apply_defaults, run_each
 from chartveil.sources.locations import Location, Place
-from chartveil.sources.schemas import IDENTITY_COLUMNS, MAPPING_TABLES, SOURCE_TABLES, ddl
-
-
-def empty_text_as_null(rows: DataFrame) -> DataFrame:
-    """Turn empty text into null in every text column: the source can't tell the two apart."""
-    return rows.selectExpr(
-        *(
-            f"NULLIF({name}, '') AS {name}" if kind == "string" else name
-            for name, kind in rows.dtypes
-        )
-    )
+from chartveil.sources.schemas import (
+    IDENTITY_COLUMNS,
+    MAPPING_TABLES,
+    SOURCE_TABLES,
+    ddl,
+    text_columns,
+)
 
 
 class Extract:
     """The twelve source tables, each a Parquet file or folder named ``<table>.parquet``.
 
-    The two hand-kept mapping tables may lie in a folder of their own, ``mappings``.
+    The two hand-kept mapping tables may lie in a folder of their own, ``mappings``. Opening an
+    extract gives the session those of ``session.JOB_DEFAULTS`` that its owner has not set.
     """
 
     def __init__(self, spark: SparkSession, clinical: Place, mappings: Place | None = None) -> None:
@@ -36,36 +32,47 @@ class Extract:
         self.spark = spark
         self._clinical = clinical
         self._mappings = mappings or clinical
-        self._loaded_before: str | None = None
+        self._replaced: dict[str, DataFrame] = {}
 
     def table(self, name: str, having: Sequence[str] = ()) -> DataFrame:
         """Return a table with empty text as null, without rows that lack a ``having`` column.
 
-        Such rows are dropped before any text is rewritten, so that the test reaches the scan.
+        The source can't tell empty text from null; only a table's own id is left as it is. Rows
+        are dropped before any text is rewritten, so that the test reaches the scan.
         """
         rows = self.stored(name)
         for column in having:
-            is_text = SOURCE_TABLES[name][column] == "string"
-            rows = rows.where(f"{column} <> ''" if is_text else f"{column} IS NOT NULL")
-        return empty_text_as_null(rows)
+            rows = rows.where(_is_present(name, column))
+        rewritten = set(text_columns(name)) - {IDENTITY_COLUMNS.get(name)}
+        return rows.selectExpr(
+            *(
+                f"NULLIF({column}, '') AS {column}" if column in rewritten else column
+                for column in SOURCE_TABLES[name]
+            )
+        )
 
     def stored(self, name: str) -> DataFrame:
         """Return a table's declared columns exactly as they are stored."""
-        rows = self._read(name)
-        if self._loaded_before and "loaded_at" in SOURCE_TABLES[name]:
-            return rows.where(F.col("loaded_at") < F.lit(self._loaded_before).cast("timestamp_ntz"))
-        return rows
-
-    def as_of(self, moment: str) -> Self:
-        """Return the extract as it stood just before ``moment``, going by ``loaded_at``."""
-        earlier = copy.copy(self)
-        earlier._loaded_before = moment
-        return earlier
-
-    def identity(self) -> dict[str, object]:
-        """Describe this delivery, so that a job that resumes can tell it from another one."""
-        tables = {name: self._describe(name) for name in SOURCE_TABLES}
-        return {"tables": tables, "loaded_before": self._loaded_before}
+        return self._replaced[name] if name in self._replaced else self._read(name)
+
+    def replacing(self, **tables: DataFrame) -> Extract:
+        """Return the extract with other rows, such as a stream or a batch, for some tables."""
+        changed = copy.copy(self)
+        changed._replaced = self._replaced | tables
+        return changed
+
+    def split_at(self, moment: str, *names: str) -> tuple[Extract, Extract]:
+        """Cut the named tables into the rows loaded before ``moment`` and those loaded since."""
+        is_early = F.col("loaded_at") < F.lit(moment).cast("timestamp_ntz")
+        tables = {name: self.stored(name) for name in names}
+        return (
+            self.replacing(**{name: rows.where(is_early) for name, rows in tables.items()}),
+            self.replacing(**{name: rows.where(~is_early) for name, rows in tables.items()}),
+        )
+
+    def identity(self) -> dict[str, str]:
+        """Describe the stored tables, so that a job that resumes can tell them from others."""
+        return {name: self._describe(name) for name in SOURCE_TABLES}
 
     def check_schemas(self, names: Iterable[str] = tuple(SOURCE_TABLES)) -> None:
         """Stop, naming every fault, if a table or column is missing or has the wrong type."""
@@ -79,18 +86,19 @@ class Extract:
 
     def _check_id(self, name: str) -> None:
         column = IDENTITY_COLUMNS[name]
-        n_rows, n_present, n_distinct = (
-            self.table(name).agg(F.count("*"), F.count(column), F.count_distinct(column)).first()
-        )
+        ids = self.stored(name).select(F.when(_is_present(name, column), F.col(column)).alias("id"))
+        n_rows, n_present, n_distinct = ids.agg(
+            F.count("*"), F.count("id"), F.count_distinct("id")
+        ).first()
         if n_present < n_rows:
             raise ExtractError(f"{name}.{column} is missing in {n_rows - n_present} row(s).")
         if n_distinct < n_present:
             raise ExtractError(f"{name}.{column} repeats in {n_present - n_distinct} row(s).")
 
     def _faults(self, name: str) -> list[str]:
-        found = self._found_types(name)
-        if found is None:
+        if not self._exists(name):
             return [f"table {name} is missing"]
+        found = {column.lower(): kind for column, kind in self._as_found(name).dtypes}
         faults = []
         for column, kind in SOURCE_TABLES[name].items():
             if column not in found:
@@ -102,21 +110,22 @@ class Extract:
     def _home(self, name: str) -> Place:
         return self._mappings if name in MAPPING_TABLES else self._clinical
 
-    def _path(self, name: str) -> str:
+    def _address(self, name: str) -> str:
         return f"{self._home(name)}/{name}.parquet"
 
+    def _exists(self, name: str) -> bool:
+        return Location(self.spark, self._address(name)).exists()
+
+    def _as_found(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self._address(name))
+
     def _read(self, name: str) -> DataFrame:
         schema = SOURCE_TABLES[name]
-        return self.spark.read.schema(ddl(schema)).parquet(self._path(name)).selectExpr(*schema)
-
-    def _found_types(self, name: str) -> dict[str, str] | None:
-        if not Location(self.spark, self._path(name)).exists():
-            return None
-        found = self.spark.read.parquet(self._path(name)).dtypes
-        return {column.lower(): kind for column, kind in found}
+        return self.spark.read.schema(ddl(schema)).parquet(self._address(name)).selectExpr(*schema)
 
     def _describe(self, name: str) -> str:
-        return f"{Location(self.spark, self._path(name)).size()} bytes"
+        location = Location(self.spark, self._address(name))
+        return f"{location.size()} bytes" if location.exists() else "missing"
 
 
 class CatalogExtract(Extract):
@@ -125,25 +134,30 @@ class CatalogExtract(Extract):
     ``clinical`` and ``mappings`` name namespaces here. The tables must not change during a job.
     """
 
-    def _path(self, name: str) -> str:
+    def _address(self, name: str) -> str:
         return f"{self._home(name)}.{name}"
 
-    def _read(self, name: str) -> DataFrame:
-        columns = (f"{column} AS {column}" for column in SOURCE_TABLES[name])
-        return self.spark.table(self._path(name)).selectExpr(*columns)
+    def _exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self._address(name))
 
-    def _found_types(self, name: str) -> dict[str, str] | None:
-        if not self.spark.catalog.tableExists(self._path(name)):
-            return None
-        return {column.lower(): kind for column, kind in self.spark.table(self._path(name)).dtypes}
+    def _as_found(self, name: str) -> DataFrame:
+        return self.spark.table(self._address(name))
+
+    def _read(self, name: str) -> DataFrame:
+        in_lower_case = (f"{column} AS {column}" for column in SOURCE_TABLES[name])
+        return self._as_found(name).selectExpr(*in_lower_case)
 
     def _describe(self, name: str) -> str:
-        return self._path(name)
+        return self._address(name)
 
 
-type Source = Extract | Place
+Source = Extract | Place
 
 
 def open_extract(spark: SparkSession, source: Source) -> Extract:
     """Accept an extract, or the path of a folder that holds one."""
     return source if isinstance(source, Extract) else Extract(spark, source)
+
+
+def _is_present(table: str, column: str) -> Column:
+    return F.col(column) != "" if column in text_columns(table) else F.isnotnull(column)

@@ -8,15 +8,16 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartveil.errors import TargetError
 from chartveil.session import shared_folder
 
+Place = str | os.PathLike
+
 
 class Location:
     """A path, with the few file operations that the jobs need."""
@@ -40,6 +41,11 @@ class Location:
     def parent(self) -> Location:
         return Location(self.spark, self._qualified().getParent().toString())
 
+    @property
+    def uri(self) -> str:
+        """The full address, which is the same however the path was spelled."""
+        return self._qualified().toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
@@ -55,7 +61,7 @@ class Location:
 
     def overlaps(self, other: Location) -> bool:
         """Tell whether the two are the same place, or one lies inside the other."""
-        mine, theirs = (f"{place._qualified().toString()}/" for place in (self, other))
+        mine, theirs = f"{self.uri}/", f"{other.uri}/"
         return mine.startswith(theirs) or theirs.startswith(mine)
 
     def make_folder(self) -> None:
@@ -95,23 +101,19 @@ class Location:
             yield draft
             draft.move_to(self)
         finally:
-            hidden._remove()
+            self._files.delete(hidden._hadoop_path, True)
 
     def _qualified(self):
         return self._files.makeQualified(self._hadoop_path)
 
-    def _remove(self) -> None:
-        self._files.delete(self._hadoop_path, True)
-
-
-type Place = str | os.PathLike[str]
-
 
 def open_workspace(spark: SparkSession, workspace: Place | None, job: str) -> Location:
     """Return ``workspace``, or without one a new folder for ``job`` in the shared folder."""
-    if workspace is not None:
-        return Location(spark, workspace)
-    return Location(spark, f"{shared_folder(spark)}/chartveil/{job}-{uuid.uuid4().hex}")
+    return _new_folder(spark, job) if workspace is None else Location(spark, workspace)
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> Location:
+    return Location(spark, f"{shared_folder(spark)}/chartveil/{purpose}-{uuid.uuid4().hex}")
 
 
 class Scratch:
@@ -122,19 +124,19 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession) -> None:
-        self.folder = open_workspace(spark, None, "work")
-        self.folder.make_folder()
-        self.folder._files.deleteOnExit(self.folder._hadoop_path)
+        self._folder = _new_folder(spark, "work")
+        self._folder.make_folder()
+        self._folder._files.deleteOnExit(self._folder._hadoop_path)
 
-    def __enter__(self) -> Self:
+    def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        self.folder._files.cancelDeleteOnExit(self.folder._hadoop_path)
-        self.folder._remove()
+        self._folder._files.cancelDeleteOnExit(self._folder._hadoop_path)
+        self._folder._files.delete(self._folder._hadoop_path, True)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute ``rows`` once, and return them as read back from a work table."""
-        path = f"{self.folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return self.folder.spark.read.schema(rows.schema).parquet(path)
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(path)
+        return self._folder.spark.read.schema(rows.schema).parquet(path)

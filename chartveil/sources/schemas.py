@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-type Schema = Mapping[str, str]
-"""Column names with their Spark SQL types, in order."""
+# Column names with their Spark SQL types, in order.
+Schema = Mapping[str, str]
 
 CLINICAL_TABLES: dict[str, Schema] = {
     "patient": {
@@ -130,6 +132,14 @@ SOURCE_TABLES = CLINICAL_TABLES | MAPPING_TABLES
 IDENTITY_COLUMNS = {"patient": "pat_id", "pat_enc": "pat_enc_csn_id"}
 
 
+def source_columns(table: str, *names: str) -> Schema:
+    return {name: SOURCE_TABLES[table][name] for name in names}
+
+
+def text_columns(table: str) -> list[str]:
+    return [name for name, kind in SOURCE_TABLES[table].items() if kind == "string"]
+
+
 def ddl(schema: Schema) -> str:
     """Return the schema in the form that Spark's readers take."""
     return ", ".join(f"{name} {kind}" for name, kind in schema.items())
@@ -144,3 +154,10 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """Return an empty table that the optimizer knows to be empty."""
     columns = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in schema.items())
     return spark.range(0).selectExpr(*columns).limit(0)
+
+
+def literal_rows(spark: SparkSession, schema: Schema, rows: Iterable[Sequence]) -> DataFrame:
+    """Return a few rows of text and numbers as a table, without starting Python workers."""
+    records = json.dumps([dict(zip(schema, row, strict=True)) for row in rows])
+    parsed = F.from_json(F.lit(records), f"array<struct<{ddl(schema)}>>")
+    return spark.range(0, 1, numPartitions=1).select(F.inline(parsed))

@@ -10,14 +10,16 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartveil.errors import TargetError
+from chartveil.operators.joins import join_null_safe
+from chartveil.operators.ranking import first_per_group
 from chartveil.sources.locations import Location
 from chartveil.sources.schemas import Schema, conform, ddl, no_rows
 
-type Check = Callable[[DataFrame], None]
+Check = Callable[[DataFrame], None]
 
 
 def claim_folder(folder: Location, inputs: Mapping[str, object]) -> None:
@@ -32,7 +34,7 @@ def claim_folder(folder: Location, inputs: Mapping[str, object]) -> None:
     recorded = json.loads(manifest.read_text())
     changed = [name for name in inputs if recorded.get(name) != inputs[name]]
     if changed:
-        raise TargetError(f"{folder} was begun with another {' and '.join(changed)}.")
+        raise TargetError(f"{folder} was begun with other inputs: {', '.join(changed)}.")
 
 
 class Table:
@@ -48,14 +50,25 @@ class Table:
     def read(self) -> DataFrame:
         return self.location.spark.read.schema(ddl(self.schema)).parquet(self.location.path)
 
-    def publish(self, rows: DataFrame, check: Check | None = None) -> None:
-        """Write the declared columns of ``rows``. ``check`` sees them before anyone else can."""
+    def publish(self, rows: DataFrame, check: Check | None = None) -> bool:
+        """Write the declared columns of ``rows`` unless the table exists. Tell whether it wrote.
+
+        ``check`` sees the written rows before anyone else can, and may raise to withhold them.
+        """
         if self.exists():
-            raise TargetError(f"{self.location} is written already.")
+            return False
         with self.location.pending() as draft:
             conform(rows, self.schema).write.parquet(draft.path)
             if check:
                 check(Table(draft, self.schema).read())
+        return True
+
+
+def store_once(location: Location, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` unless an earlier run has done so, and return the stored rows."""
+    table = Table(location, dict(rows.dtypes))
+    table.publish(rows)
+    return table.read()
 
 
 class BatchTable:
@@ -70,23 +83,19 @@ class BatchTable:
         names = (name.partition("=") for name in self.location.names())
         return sorted(int(number) for label, _, number in names if label == "batch")
 
-    def next_batch(self) -> int:
-        return max(self.batches(), default=0) + 1
-
     def batch(self, number: int) -> Table:
         return Table(self.location / f"batch={number}", self.schema)
 
+    def next_batch(self) -> int:
+        return max(self.batches(), default=0) + 1
+
     def append(self, number: int, rows: DataFrame, check: Check | None = None) -> bool:
         """Add a batch unless it is there already, as after a restart. Tell whether it was added."""
-        batch = self.batch(number)
-        if batch.exists():
-            return False
-        batch.publish(rows, check)
-        return True
+        return self.batch(number).publish(rows, check)
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """Return the rows of all batches, or of those in ``numbers``, with a ``batch`` column."""
-        spark, schema = self.location.spark, {**self.schema, "batch": "bigint"}
+        spark, schema = self.location.spark, {**self.schema, "batch": "int"}
         numbers = self.batches() if numbers is None else numbers
         if not numbers:
             return no_rows(spark, schema)
@@ -98,62 +107,60 @@ class KeyedTable:
     """A table that takes inserts, updates and deletes by key.
 
     Plain Parquet has no MERGE, and rewriting a large table for a small batch is wasteful. So a
-    batch stores only its changed rows, and reading picks each key's newest. After every
-    ``snapshot_every`` batches the newest rows are written out, and reading starts from there.
+    batch stores only its changed rows, and reading picks each key's newest: the one with the
+    greatest ``newest_by`` columns, then that of the latest batch. After every ``snapshot_every``
+    batches the newest rows are written out, and reading starts from there.
     """
 
     def __init__(
-        self, location: Location, schema: Schema, keys: Sequence[str], snapshot_every: int = 16
+        self,
+        location: Location,
+        schema: Schema,
+        keys: Sequence[str],
+        newest_by: Sequence[str] = (),
+        snapshot_every: int = 16,
     ) -> None:
         self.schema = schema
         self.keys = list(keys)
+        self._newest_by = [*newest_by, "changed_in"]
         self._snapshot_every = snapshot_every
         row = {**schema, "deleted": "boolean"}
         self.changes = BatchTable(location / "changes", row)
-        self._snapshots = BatchTable(location / "snapshots", {**row, "changed_in": "bigint"})
+        self._snapshots = BatchTable(location / "snapshots", {**row, "changed_in": "int"})
 
     def merge(self, batch: int, rows: DataFrame) -> bool:
         """Apply ``rows``, at most one per key, unless this batch has been applied already.
 
         A row deletes its key if it has a ``deleted`` column that is true. Batch numbers must rise.
         """
-        if batch < self.changes.next_batch() - 1 and not self.changes.batch(batch).exists():
+        applied = self.changes.batches()
+        if batch in applied:
+            return False
+        if applied and batch < applied[-1]:
             raise TargetError(f"{self.changes.location} already holds batches after {batch}.")
         if "deleted" not in rows.columns:
             rows = rows.withColumn("deleted", F.lit(False))
-        applied = self.changes.append(batch, rows)
-        if applied and len(self._batches_to_read()[1]) >= self._snapshot_every:
+        self.changes.append(batch, rows)
+        if (len(applied) + 1) % self._snapshot_every == 0:
             self._snapshots.append(batch, self.newest())
-        return applied
+        return True
 
-    def read(self) -> DataFrame:
-        """Return the table as it stands."""
-        return self.newest().where("NOT deleted").select(*self.schema)
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """Return the table as it stands, or its rows that match ``among`` on some key columns."""
+        return self.newest(among).where(~F.col("deleted")).select(*self.schema)
 
     def newest(self, among: DataFrame | None = None) -> DataFrame:
-        """Return each key's last change, deletes included, with its batch in ``changed_in``.
-
-        With ``among``, only the keys found there are looked up.
-        """
+        """Like ``read``, but with the deletes, and with each row's batch in ``changed_in``."""
         versions = self.versions()
         if among is not None:
-            wanted = among.selectExpr(*(f"{key} AS wanted_{key}" for key in self.keys))
-            same_key = " AND ".join(f"{key} <=> wanted_{key}" for key in self.keys)
-            versions = versions.join(wanted, F.expr(same_key), "left_semi")
-        # A key has at most one row per batch since the snapshot, so no window is large.
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("changed_in"))
-        return versions.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop(
-            "age"
-        )
+            versions = join_null_safe(versions, among, among.columns, "left_semi")
+        return first_per_group(versions, self.keys, [F.desc(name) for name in self._newest_by])
 
     def versions(self) -> DataFrame:
         """Return the last snapshot and all later changes, so possibly several rows per key."""
-        snapshots, later = self._batches_to_read()
+        snapshot = self._snapshots.batches()[-1:]
+        later = [batch for batch in self.changes.batches() if not snapshot or batch > snapshot[0]]
         changes = self.changes.read(later).withColumnRenamed("batch", "changed_in")
-        if not snapshots:
+        if not snapshot:
             return changes
-        return self._snapshots.read(snapshots).drop("batch").unionByName(changes)
-
-    def _batches_to_read(self) -> tuple[list[int], list[int]]:
-        last = self._snapshots.batches()[-1:]
-        return last, [number for number in self.changes.batches() if not last or number > last[0]]
+        return self._snapshots.read(snapshot).drop("batch").unionByName(changes)
