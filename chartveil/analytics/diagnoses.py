@@ -34,11 +34,11 @@ def top_diagnoses(spark: SparkSession, source: Source, top: int = 10) -> DataFra
         .groupBy("enc_type", "dx")
         .agg(F.count_distinct("pat_id").alias("n_patients"), F.count("*").alias("n_encounters"))
     )
-    share = F.col("n_patients") / F.col("n_seen")
+    share = (F.col("n_patients") / F.col("n_seen")).alias("patient_share")
     return (
         top_per_group(counts, ["enc_type"], [F.desc("n_patients"), "dx"], top, "dx_rank")
         .join(seen, "enc_type")
-        .select("enc_type", "dx_rank", "dx", "n_patients", "n_encounters", share.alias("patient_share"))
+        .select("enc_type", "dx_rank", "dx", "n_patients", "n_encounters", share)
     )
 
 
@@ -82,12 +82,13 @@ def approx_patients_per_diagnosis(spark: SparkSession, source: Source) -> DataFr
     return (
         coded_diagnoses(extract)
         .join(kept_encounters(extract, having=["contact_date"]), "pat_enc_csn_id")
-        .groupBy(diagnosis_family("icd9_code").alias("dx_family"), F.year("contact_day").alias("year"))
-        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("pat_id", SKETCH_BITS).alias("patients"))
+        .withColumns({"dx_family": diagnosis_family("icd9_code"), "year": F.year("contact_day")})
+        .groupBy("dx_family", "year")
+        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("pat_id", SKETCH_BITS).alias("sketch"))
         .withColumn("contact_year", F.explode(year_and_all))
         .groupBy("dx_family", "contact_year")
         .agg(
             F.sum("n_rows").alias("n_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("approx_patients"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_patients"),
         )
     )

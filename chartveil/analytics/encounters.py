@@ -50,7 +50,7 @@ def patient_timeline(spark: SparkSession, source: Source) -> DataFrame:
         .orderBy("pat_id", "happened_at", "event_kind", "event_id")
         .select("pat_id", "event_kind", "event_id", day_of("happened_at").alias("day"))
     )
-    events, _ = number_rows(in_order, "place", 0, Scratch(spark).keep)
+    events = number_rows(in_order, "place", 0, Scratch(spark).keep).rows
 
     by_day = Window.partitionBy("pat_id").orderBy("day")
     days = (

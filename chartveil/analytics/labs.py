@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartveil.functions.labs import LAB_VALUE
 from chartveil.operators.trimming import trim_outliers
 from chartveil.plans.selections import final_values
 from chartveil.sources.extract import Source, open_extract
 from chartveil.sources.locations import Scratch
 
-# The type of a lab value, and how many of its smallest steps make one.
-LAB_VALUE = "decimal(18,4)"
+# A lab value is a whole number of steps, of which this many make one.
 STEPS_PER_UNIT = 10_000
 
 QUANTILES = {"p025": 0.025, "p50": 0.5, "p975": 0.975}

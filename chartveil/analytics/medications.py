@@ -55,5 +55,6 @@ def lab_before_prescription(
         .join(owners, "pat_enc_csn_id")
         .selectExpr("pat_id", "result_date AS lab_at", "ord_num_value AS lab_value")
     )
-    matched = asof_join(orders, values, "pat_id", "ordering_date", "lab_at", timedelta(max_age_days))
+    max_age = timedelta(days=max_age_days)
+    matched = asof_join(orders, values, "pat_id", "ordering_date", "lab_at", max_age)
     return matched.select("order_med_id", "pat_id", "lab_at", "lab_value")

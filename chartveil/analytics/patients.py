@@ -44,7 +44,8 @@ def patient_race_resolution(spark: SparkSession, source: Source) -> DataFrame:
         .join(races, "patient_race_c", "left")
         .groupBy("pat_id")
         .agg(F.collect_set("code").alias("codes"))
-        .select("pat_id", first_match(choices, "NI").alias("race"), F.size(codes).alias("n_race_codes"))
+        .withColumns({"race": first_match(choices, "NI"), "n_race_codes": F.size(codes)})
+        .drop("codes")
     )
 
 
@@ -59,7 +60,11 @@ def tobacco_status(spark: SparkSession, source: Source) -> DataFrame:
         with_label(extract.table("social_hx"), extract, "tobacco_user")
         .select("pat_enc_csn_id", smokes().alias("smokes"), *tobacco_codes("tobacco_user_label"))
         .groupBy("pat_enc_csn_id")
-        .agg(F.min(codes).alias("codes"), F.bool_or("smokes").alias("smokes"), F.count("*").alias("n"))
+        .agg(
+            F.min(codes).alias("codes"),
+            F.bool_or("smokes").alias("smokes"),
+            F.count("*").alias("n"),
+        )
     )
     return (
         per_encounter.join(attended_encounters(extract, having=["contact_date"]), "pat_enc_csn_id")
@@ -87,7 +92,8 @@ def latest_vitals(spark: SparkSession, source: Source) -> DataFrame:
     extract = open_extract(spark, source)
 
     def latest(taken: Column, *values: str) -> Column:
-        return F.max(F.when(taken, F.struct("contact_date", "pat_enc_csn_id", "contact_day", *values)))
+        measurement = F.struct("contact_date", "pat_enc_csn_id", "contact_day", *values)
+        return F.max(F.when(taken, measurement))
 
     both_pressures = F.isnotnull("bp_systolic") & F.isnotnull("bp_diastolic")
     return (

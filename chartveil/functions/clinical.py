@@ -24,6 +24,9 @@ DELETED_PROBLEM = 3
 # The dates that may give a medication order's start, in order of preference.
 MEDICATION_START_COLUMNS = ("order_start_time", "start_date", "order_inst", "ordering_date")
 
+# An ICD-9-CM code is a category (a disease, V or E code) with up to two digits after a point.
+DIAGNOSIS_CATEGORY = r"[0-9]{3}|V[0-9]{2}|E[0-9]{3}"
+DIAGNOSIS_SHAPE = rf"(?:{DIAGNOSIS_CATEGORY})(?:\.[0-9][0-9]?)?"
 DIAGNOSIS_FAMILY_LENGTH = 3
 
 
@@ -47,6 +50,14 @@ def diagnosis_family(code: ColumnOrName) -> Column:
     return F.substring(code, 1, DIAGNOSIS_FAMILY_LENGTH)
 
 
+def repaired_diagnosis(code: ColumnOrName) -> Column:
+    """Trim and capitalize a diagnosis code and put its point in place; null if that is no code."""
+    text = F.upper(F.trim(code))
+    loosely = rf"({DIAGNOSIS_CATEGORY})\.?([0-9]?[0-9]?)"
+    with_point = F.regexp_replace(text, loosely, "$1.$2")
+    return F.when(matches_whole(text, loosely), F.rtrim(with_point, F.lit(".")))
+
+
 def medication_start() -> Column:
     return F.coalesce(*MEDICATION_START_COLUMNS)
 

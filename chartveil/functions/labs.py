@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartveil.functions.values import ColumnOrName, as_column, first_match, value_map
+from chartveil.functions.values import (
+    ColumnOrName,
+    as_column,
+    first_match,
+    matches_whole,
+    value_map,
+)
+
+# The type of a lab value, and the numbers that it holds exactly.
+LAB_VALUE = "decimal(18,4)"
+PLAIN_NUMBER = r"-?[0-9]{1,14}(?:\.[0-9]{1,4})?"
 
 # The source's codes for report statuses, and for orders of lab work, new or converted.
 FINAL_STATUS = 3
@@ -20,6 +30,10 @@ QUALITATIVE_WORDS = ("BORDERLINE", "POSITIVE", "NEGATIVE", "UNDETERMINED")
 ABNORMAL_CODES = {2: "AB", 3: "CR", 4: "AL", 5: "AH", 6: "CL", 7: "CH"}
 CRITICAL_FLAGS = (3, 6, 7)
 
+# The flags that say on which side of the normal range a value lies.
+LOW_FLAGS = (4, 6)
+HIGH_FLAGS = (5, 7)
+
 # Local unit words with their standard spelling, in order of precedence.
 UNIT_SPELLINGS = {"cells": "cell", "Thousand": "K", "Units": "U", "MCG": "UG"}
 
@@ -102,5 +116,10 @@ def normal_range(low: ColumnOrName, high: ColumnOrName) -> list[Column]:
     ]
 
 
+def plain_bound(bound: ColumnOrName) -> Column:
+    """Return a typed bound as a lab value; null unless it is a number and nothing else."""
+    return F.when(matches_whole(bound, PLAIN_NUMBER), as_column(bound).try_cast(LAB_VALUE))
+
+
 def _word() -> Column:
     return F.upper("ord_value")

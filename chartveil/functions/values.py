@@ -30,7 +30,7 @@ def value_map(column: ColumnOrName, mapping: Mapping, default: object = None) ->
 
 
 def matches_whole(text: ColumnOrName, pattern: str) -> Column:
-    """Tell whether all of a text matches. Unlike with ``$``, no trailing line break gets through."""
+    """Tell whether all of a text matches. Unlike with ``$``, a trailing line break doesn't."""
     return as_column(text).rlike(rf"\A(?:{pattern})\z")
 
 

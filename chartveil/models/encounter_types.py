@@ -35,7 +35,8 @@ def encounter_type_imputation(
     a prediction, so those with a ``known_type`` show how far to trust it. ``confidence`` is the
     predicted type's share among like training encounters.
     """
-    encounters = Scratch(spark).keep(_described_encounters(open_extract(spark, source), train_before))
+    extract = open_extract(spark, source)
+    encounters = Scratch(spark).keep(_described_encounters(extract, train_before))
     training, others = encounters.where("is_training"), encounters.where(~F.col("is_training"))
     sizes = dict(training.groupBy("known_type").count().collect())
     types = sorted(sizes)
@@ -44,7 +45,8 @@ def encounter_type_imputation(
         predicted, confidence = (F.lit(types[0]), F.lit(1)) if types else (F.lit(None), F.lit(None))
     else:
         n_rows = sum(sizes.values())
-        labeled = training.withColumn("label", F.array_position(F.lit(types), F.col("known_type")) - 1)
+        type_no = F.array_position(F.lit(types), F.col("known_type")) - 1
+        labeled = training.withColumn("label", type_no)
         tree = DecisionTreeClassifier(
             maxDepth=TREE_DEPTH, minInstancesPerNode=min(SMALLEST_LEAF, n_rows // 50 + 1), seed=0
         )

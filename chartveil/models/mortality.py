@@ -28,6 +28,7 @@ PRIOR_DEVIATION = 0.2
 
 # Values outside these limits are taken for placeholders or typing errors.
 PLAUSIBLE = {"age": (0, 110), "bmi": (10, 80), "bp_systolic": (50, 260)}
+VITALS = ("bmi", "bp_systolic")
 
 
 def mortality_risk(spark: SparkSession, source: Source, year: int = 2022) -> DataFrame:
@@ -61,7 +62,7 @@ def _eligible_on(extract: Extract, day: date) -> DataFrame:
     is_recent = F.col("contact_day") >= F.add_months(F.lit(day), -HORIZON_MONTHS)
     visits = earlier.groupBy("pat_id").agg(
         F.count_if(is_recent).alias("n_recent"),
-        *(F.avg(F.when(is_recent, _plausible(name))).alias(name) for name in ("bmi", "bp_systolic")),
+        *(F.avg(F.when(is_recent, _plausible(name))).alias(name) for name in VITALS),
     )
     families = (
         coded_diagnoses(extract)

@@ -35,7 +35,8 @@ def patient_segments(spark: SparkSession, source: Source, n_segments: int = 8) -
     n_patients = extract.stored("patient").count()
     with training_rows(_described_patients(extract, traits), "pat_id", n_patients) as rows:
         if n_patients:
-            assigned = KMeans(k=n_segments, predictionCol="segment", seed=0).fit(rows).transform(rows)
+            model = KMeans(k=n_segments, predictionCol="segment", seed=0).fit(rows)
+            assigned = model.transform(rows)
         else:
             assigned = rows.withColumn("segment", F.lit(0))
         members = scratch.keep(assigned.select("pat_id", "segment", *COUNTS))
@@ -63,7 +64,9 @@ def _described_patients(extract: Extract, traits: DataFrame) -> DataFrame:
         F.count_if(F.col("trait").startswith("rx")).alias("n_medications"),
         hashed_set("trait", TRAIT_BUCKETS).alias("traits"),
     )
-    present = HashingTF(inputCol="traits", outputCol="present", numFeatures=TRAIT_BUCKETS, binary=True)
+    present = HashingTF(
+        inputCol="traits", outputCol="present", numFeatures=TRAIT_BUCKETS, binary=True
+    )
     use_of_care = F.log10(F.col("n_encounters") + 1) * TENFOLD_USE_WEIGHT
     return (
         extract.table("patient")

@@ -37,7 +37,12 @@ def greatest_before(
 
 
 def asof_join(
-    probes: DataFrame, readings: DataFrame, key: str, probed_at: str, read_at: str, within: timedelta
+    probes: DataFrame,
+    readings: DataFrame,
+    key: str,
+    probed_at: str,
+    read_at: str,
+    within: timedelta,
 ) -> DataFrame:
     """Give each probe its key's latest reading at or before it, if that is recent enough.
 

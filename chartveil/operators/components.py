@@ -15,7 +15,7 @@ from chartveil.operators.numbering import Keep
 
 
 def connected_components(links: DataFrame, left: str, right: str, keep: Keep) -> DataFrame:
-    """Return every ``node`` that is linked to another, with its component's smallest as ``root``."""
+    """Return every ``node`` linked to another, with its component's smallest as ``root``."""
     edges = keep(
         links.where(F.col(left) != F.col(right)).select(
             F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")

@@ -18,6 +18,7 @@ Keep = Callable[[DataFrame], DataFrame]
 
 class Numbered(NamedTuple):
     rows: DataFrame
+    n_rows: int
     next_number: int
 
 
@@ -40,4 +41,4 @@ def number_rows(rows: DataFrame, column: str, start: int, keep: Keep) -> Numbere
     first_of = F.split(F.lit(",".join(map(str, firsts))), ",").cast("array<bigint>")
 
     numbered = placed.withColumn(column, first_of[partition] + row_in_partition)
-    return Numbered(numbered.drop("position"), firsts[-1])
+    return Numbered(numbered.drop("position"), firsts[-1] - start, firsts[-1])

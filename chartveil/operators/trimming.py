@@ -63,11 +63,11 @@ def trim_outliers(
         if unsettled.isEmpty():
             break
         within_limits = F.col("value").between(F.col("low"), F.col("high"))
-        remaining = keep(remaining.join(unsettled, "group").where(within_limits).drop("low", "high"))
+        still_in = remaining.join(unsettled, "group").where(within_limits)
+        remaining = keep(still_in.drop("low", "high"))
 
-    at_the_end = (
-        F.max_by(name, "settled").alias(name) for name in ("n_kept", "mean", "stddev", "low", "high")
-    )
+    kept = ("n_kept", "mean", "stddev", "low", "high")
+    at_the_end = (F.max_by(name, "settled").alias(name) for name in kept)
     return (
         union_all(passes)
         .groupBy(F.col("group").alias(group))

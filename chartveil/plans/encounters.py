@@ -74,7 +74,8 @@ def enrollment(encounter_table: DataFrame, ids: Pseudonyms) -> DataFrame:
         .agg(F.min("admit_date").alias(start), F.max("discharge_date").alias(end))
         .where(is_enrolled(start, end))
         .join(ids.patients, "patid")
-        .select("pat_id", "date_shift", F.datediff(end, start).alias("span_days"), "patid", start, end)
+        .withColumn("span_days", F.datediff(end, start))
+        .select("pat_id", "date_shift", "span_days", "patid", start, end)
     )
 
 

@@ -46,8 +46,8 @@ def with_encounter_type(rows: DataFrame, extract: Extract, default: str | None =
 
 def check_encounter_types(extract: Extract) -> None:
     """Stop if a type code has several map rows, which would multiply its encounters."""
-    repeated = category(extract, "enc_type").groupBy("enc_type_c").count().where("count > 1").first()
-    if repeated:
+    rows_per_code = category(extract, "enc_type").groupBy("enc_type_c").count()
+    if repeated := rows_per_code.where("count > 1").first():
         raise ExtractError(f"Encounter type {repeated[0]} is mapped {repeated[1]} times.")
 
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartveil.functions.clinical import DIAGNOSIS_SHAPE
 from chartveil.sources.schemas import Schema
 
 
@@ -39,6 +40,13 @@ class ResearchTable:
     def schema(self) -> Schema:
         return {name: field.kind for name, field in self.fields.items()}
 
+    @property
+    def content(self) -> list[str]:
+        """The fields that say something about a row: neither constants nor its row number."""
+        row_number = self.key if self.first_id is not None else None
+        fields = self.fields.items()
+        return [name for name, field in fields if not field.constant and name != row_number]
+
     def complete(self, rows: DataFrame) -> DataFrame:
         """Add the constant fields. Columns that are not released come first, then the fields."""
         unreleased = [name for name in rows.columns if name not in self.fields]
@@ -130,7 +138,7 @@ RESEARCH_TABLES = {
             "enc_type": ENCOUNTER_TYPE,
             "admit_date": Field("date"),
             "providerid": ID,
-            "dx": Field(required=True, pattern=r"([0-9]{3}|V[0-9]{2}|E[0-9]{3})(\.[0-9]{1,2})?"),
+            "dx": Field(required=True, pattern=DIAGNOSIS_SHAPE),
             "dx_type": _always("09"),
             "dx_source": _always("OT"),
             "pdx": _always("X"),
@@ -249,7 +257,7 @@ RESEARCH_TABLES = {
             "resolve_date": Field("timestamp_ntz"),
             **_unfilled("onset_date", kind="date"),
             "condition_status": _coded("AC RS"),
-            "condition": Field(required=True),
+            "condition": Field(required=True, pattern=DIAGNOSIS_SHAPE),
             "condition_type": _always("09"),
             "condition_source": _always("HC"),
         },

@@ -77,15 +77,19 @@ def encounter_link_attrition(spark: SparkSession, source: Source) -> DataFrame:
 def demographics_exclusions(spark: SparkSession, source: Source) -> DataFrame:
     """List the patients who get no demographics row, and which code is missing or unknown."""
     extract = open_extract(spark, source)
-    problems = {"sex": "sex_problem", "ethnic_group": "ethnic_problem", "patient_race": "race_problem"}
+    problems = {
+        "sex": "sex_problem",
+        "ethnic_group": "ethnic_problem",
+        "patient_race": "race_problem",
+    }
     coded = extract.table("patient").withColumn("patient_race_c", F.explode_outer("patient_race_c"))
     for name in problems:
         known = category(extract, name).select(f"{name}_c", F.lit(True).alias(f"{name}_known"))
         coded = coded.join(known, f"{name}_c", "left")
 
     def problem(name: str) -> Column:
-        faults = [(F.count(f"{name}_c") == 0, "missing"), (F.count(f"{name}_known") == 0, "unknown")]
-        return first_match(faults)
+        n_codes, n_known = F.count(f"{name}_c"), F.count(f"{name}_known")
+        return first_match([(n_codes == 0, "missing"), (n_known == 0, "unknown")])
 
     return (
         coded.groupBy("pat_id")

@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartveil.functions import labs
-from chartveil.functions.clinical import medication_start, medication_start_source
+from chartveil.functions.clinical import (
+    DIAGNOSIS_SHAPE,
+    medication_start,
+    medication_start_source,
+    repaired_diagnosis,
+)
 from chartveil.functions.dates import days_between
-from chartveil.functions.values import decimal_text
+from chartveil.functions.values import decimal_text, matches_whole
+from chartveil.operators.joins import union_all
 from chartveil.sources.extract import Source, open_extract
 
 
@@ -53,3 +59,29 @@ def prescription_start_dates(spark: SparkSession, source: Source) -> DataFrame:
         medication_start_source().alias("start_source"),
         days_between(medication_start(), "order_end_time").alias("duration_days"),
     )
+
+
+def diagnosis_code_repairs(spark: SparkSession, source: Source) -> DataFrame:
+    """Propose clean codes for malformed diagnosis codes, which a release passes on as typed.
+
+    A value that lists several codes has a row for each, numbered in ``part_no``. The
+    ``proposed_code`` is null where tidying is not enough. ``n_rows`` counts the diagnoses and
+    problem entries that hold the value.
+    """
+    extract = open_extract(spark, source)
+    codes = union_all(
+        extract.table(name, having=["icd9_code"]).select("icd9_code")
+        for name in ("pat_enc_dx", "problem_list")
+    )
+    return (
+        codes.where(~matches_whole("icd9_code", DIAGNOSIS_SHAPE))
+        .groupBy("icd9_code")
+        .agg(F.count("*").alias("n_rows"))
+        .select("*", F.posexplode(F.split("icd9_code", "[,;]")).alias("place", "part"))
+        .select(
+            "icd9_code",
+            (F.col("place") + 1).alias("part_no"),
+            repaired_diagnosis("part").alias("proposed_code"),
+            "n_rows",
+        )
+    )

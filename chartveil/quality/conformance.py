@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartveil.functions.dates import day_of
@@ -16,7 +17,13 @@ from chartveil.release.pipeline import open_release
 from chartveil.session import run_each
 from chartveil.sources.extract import Source
 from chartveil.sources.locations import Location, Place
-from chartveil.sources.schemas import no_rows
+from chartveil.sources.schemas import literal_rows, no_rows
+
+CHECK = {"table_name": "string", "column_name": "string", "rule": "string"}
+FINDING = {**CHECK, "n_violations": "bigint"}
+
+# Rules that no fault in the source data can break. If one fails, the tables themselves are damaged.
+STRUCTURAL_RULES = ("declared_type", "undeclared_column", "unfilled", "consecutive_ids")
 
 # Fields that other tables copy from their encounter.
 ENCOUNTER_FIELDS = ("patid", "enc_type", "admit_date", "providerid")
@@ -30,13 +37,15 @@ DATE_ORDERS = {
     "condition": ("report_date", "resolve_date"),
 }
 
+Tables = Mapping[str, DataFrame]
+
 
 class Rule(NamedTuple):
     """A rule for one column, with the aggregate that counts its violations."""
 
-    name: str
-    column: str
-    violations: Column
+    column_name: str
+    rule: str
+    n_violations: Column
 
 
 def release_conformance_check(
@@ -56,102 +65,143 @@ def check_conformance(target: Location) -> DataFrame:
 
     Rules on the layout: declared_type and undeclared_column. On single rows: required, value_set,
     format, unfilled and date_order. On keys: unique_key and consecutive_ids. On references:
-    known_patient, known_encounter and same_as_encounter.
+    known_patient, known_encounter and same_as_encounter. A broken rule has the ``status`` error if
+    it is one of ``STRUCTURAL_RULES``, and otherwise warning.
     """
-    opened = run_each(target.spark, lambda name: _open(target, name), RESEARCH_TABLES)
-    tables, findings = {}, []
-    for name, (rows, layout_rules) in zip(RESEARCH_TABLES, opened, strict=True):
-        tables[name] = rows
-        size = (F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
-        in_one_scan = [*layout_rules, *_row_rules(name), *_reference_rules(name)]
-        findings.append(rows.agg(*size, _listed(in_one_scan)))
-        findings.append(rows.agg(*size, _listed(_key_rules(name))))
+    opened = run_each(target.spark, partial(_open, target), RESEARCH_TABLES)
+    tables = {name: rows for name, (rows, _) in zip(RESEARCH_TABLES, opened, strict=True)}
+    settled = [finding for _, layout in opened for finding in layout]
+    # A check across rows lists only the tables that have rows to judge, so each starts from 0.
+    settled += [(name, *check, 0) for name in tables for check in _checks_across_rows(name)]
+    listed = [literal_rows(target.spark, FINDING, settled)]
+    listed += [_row_findings(name, rows) for name, rows in tables.items()]
+    across_rows = [_key_findings(tables), _patient_findings(tables), _encounter_findings(tables)]
+
+    severity = F.when(F.col("rule").isin(*STRUCTURAL_RULES), "error").otherwise("warning")
     return (
-        union_all([*findings, _unknown_patients(tables), _encounter_conflicts(tables)])
-        .select("table_name", "n_rows", F.inline("findings"))
-        .toDF("table_name", "n_rows", "rule", "column_name", "n_violations")
-        .groupBy("table_name", "column_name", "rule")
-        .agg(F.max("n_rows").alias("n_rows"), total("n_violations").alias("n_violations"))
-        .where(F.isnotnull("n_rows"))
-        .withColumn("passed", F.col("n_violations") == 0)
+        union_all([union_all(listed).withColumn("applies", F.lit(True)), *across_rows])
+        .groupBy(*CHECK)
+        .agg(
+            F.bool_or("applies").alias("applies"),
+            F.max("n_rows").alias("n_rows"),
+            total("n_violations").alias("n_violations"),
+        )
+        .where("applies")
+        .select(
+            *CHECK,
+            F.max("n_rows").over(Window.partitionBy("table_name")).alias("n_rows"),
+            "n_violations",
+            F.when(F.col("n_violations") == 0, "passed").otherwise(severity).alias("status"),
+        )
     )
 
 
-def _open(target: Location, name: str) -> tuple[DataFrame, list[Rule]]:
-    """Read a table as it was written. A column that is missing or mistyped is read as null."""
+def _open(target: Location, name: str) -> tuple[DataFrame, list[tuple]]:
+    """Read a table and judge its layout. A column that is missing or mistyped is read as null."""
     declared, location = RESEARCH_TABLES[name].schema, target / name
     exists = location.exists()
     rows = target.spark.read.parquet(location.path) if exists else no_rows(target.spark, declared)
     found = dict(rows.dtypes) if exists else {}
     faulty = {column for column, kind in declared.items() if found.get(column) != kind}
-    rules = [Rule("declared_type", column, _fixed(column in faulty)) for column in declared]
-    rules += [Rule("undeclared_column", column, _fixed(1)) for column in found.keys() - declared]
+    findings = [(name, column, "declared_type", int(column in faulty)) for column in declared]
+    findings += [(name, column, "undeclared_column", 1) for column in found.keys() - declared]
     columns = (
         f"CAST(NULL AS {kind}) AS {column}" if column in faulty else column
         for column, kind in declared.items()
     )
-    return rows.selectExpr(*columns), rules
+    return rows.selectExpr(*columns), findings
+
+
+def _checks_across_rows(name: str) -> Iterator[tuple[str, str]]:
+    model = RESEARCH_TABLES[name]
+    yield model.key, "unique_key"
+    if model.first_id is not None:
+        yield model.key, "consecutive_ids"
+    if name != "demographics":
+        yield "patid", "known_patient"
+    if name != "encounter" and "encounterid" in model.fields:
+        yield "encounterid", "known_encounter"
+        for column in model.fields.keys() & ENCOUNTER_FIELDS:
+            yield column, "same_as_encounter"
+
+
+def _row_findings(name: str, rows: DataFrame) -> DataFrame:
+    counts = rows.agg(F.count("*").alias("n_rows"), _listed(_row_rules(name)))
+    return counts.select(F.lit(name).alias("table_name"), "n_rows", _unlisted())
 
 
 def _row_rules(name: str) -> Iterator[Rule]:
     for column, field in RESEARCH_TABLES[name].fields.items():
         if field.required:
-            yield Rule("required", column, F.count_if(F.isnull(column)))
+            yield Rule(column, "required", F.count_if(F.isnull(column)))
         if field.codes:
-            yield Rule("value_set", column, F.count_if(~F.col(column).isin(*field.codes)))
+            yield Rule(column, "value_set", F.count_if(~F.col(column).isin(*field.codes)))
         if field.pattern:
-            yield Rule("format", column, F.count_if(~matches_whole(column, field.pattern)))
+            yield Rule(column, "format", F.count_if(~matches_whole(column, field.pattern)))
         if field.constant and field.value is None:
-            yield Rule("unfilled", column, F.count(column))
+            yield Rule(column, "unfilled", F.count(column))
     if name in DATE_ORDERS:
         first, second = DATE_ORDERS[name]
-        yield Rule("date_order", second, F.count_if(day_of(second) < day_of(first)))
-
+        yield Rule(second, "date_order", F.count_if(day_of(second) < day_of(first)))
 
-def _key_rules(name: str) -> Iterator[Rule]:
-    key, first_id = RESEARCH_TABLES[name].key, RESEARCH_TABLES[name].first_id
-    yield Rule("unique_key", key, F.count(key) - F.count_distinct(key))
-    if first_id is not None:
-        gaps = F.max(key) - F.min(key) + 1 - F.count_distinct(key)
-        yield Rule("consecutive_ids", key, gaps + F.abs(F.min(key) - first_id))
 
+def _key_findings(tables: Tables) -> DataFrame:
+    """Count repeated keys, and row numbers that repeat, are skipped or start in the wrong place.
 
-def _reference_rules(name: str) -> Iterator[Rule]:
-    """Name the references that a table has. They are counted for all tables at once, below."""
-    fields = RESEARCH_TABLES[name].fields
-    if name != "demographics":
-        yield Rule("known_patient", "patid", _fixed(0))
-    if name != "encounter" and "encounterid" in fields:
-        yield Rule("known_encounter", "encounterid", _fixed(0))
-        for column in fields.keys() & ENCOUNTER_FIELDS:
-            yield Rule("same_as_encounter", column, _fixed(0))
+    Each key sets one bit in a word of 64, so consecutive ones are counted exactly with a shuffle of
+    a 64th of their number.
+    """
+    keys = union_all(
+        tables[name].select(
+            F.lit(name).alias("table_name"),
+            F.lit(model.key).alias("column_name"),
+            (F.col(model.key) - (model.first_id or 0)).alias("place"),
+        )
+        for name, model in RESEARCH_TABLES.items()
+    )
+    repeated = F.sum("n_keys") - F.sum("n_distinct")
+    out_of_line = F.max("last") - F.min("first") + 1 - F.sum("n_distinct") + F.abs(F.min("first"))
+    return (
+        keys.groupBy("table_name", "column_name", F.shiftright("place", 6))
+        .agg(
+            F.count("place").alias("n_keys"),
+            F.expr("bit_count(bit_or(shiftleft(1L, int(place & 63))))").alias("n_distinct"),
+            F.min("place").alias("first"),
+            F.max("place").alias("last"),
+        )
+        .groupBy("table_name", "column_name")
+        .agg(repeated.alias("unique_key"), (repeated + out_of_line).alias("consecutive_ids"))
+        .unpivot(["table_name", "column_name"], None, "rule", "n_violations")
+    )
 
 
-def _unknown_patients(tables: Mapping[str, DataFrame]) -> DataFrame:
+def _patient_findings(tables: Tables) -> DataFrame:
     return (
         _references(tables, "demographics", "patid")
         .join(tables["demographics"].select("patid").distinct(), "patid", "left_anti")
         .groupBy("table_name")
-        .agg(_listed([Rule("known_patient", "patid", F.sum("count"))]))
+        .agg(_listed([Rule("patid", "known_patient", F.sum("count"))]))
+        .select("table_name", _unlisted())
     )
 
 
-def _encounter_conflicts(tables: Mapping[str, DataFrame]) -> DataFrame:
+def _encounter_findings(tables: Tables) -> DataFrame:
     hub, n_rows = F.col("hub"), F.col("count")
-    rules = [Rule("known_encounter", "encounterid", F.sum(F.when(hub.isNull(), n_rows)))]
+    rules = [Rule("encounterid", "known_encounter", F.sum(F.when(hub.isNull(), n_rows)))]
     for column in ENCOUNTER_FIELDS:
         differs = hub.isNotNull() & ~hub[column].eqNullSafe(F.col(column))
-        rules.append(Rule("same_as_encounter", column, F.sum(F.when(differs, n_rows))))
+        rules.append(Rule(column, "same_as_encounter", F.sum(F.when(differs, n_rows))))
     fields = F.min(F.struct(*ENCOUNTER_FIELDS)).alias("hub")
     return (
         _references(tables, "encounter", "encounterid", *ENCOUNTER_FIELDS)
         .join(tables["encounter"].groupBy("encounterid").agg(fields), "encounterid", "left")
         .groupBy("table_name")
         .agg(_listed(rules))
+        .select("table_name", _unlisted())
     )
 
 
-def _references(tables: Mapping[str, DataFrame], parent: str, key: str, *copied: str) -> DataFrame:
+def _references(tables: Tables, parent: str, key: str, *copied: str) -> DataFrame:
     """Count the rows that refer to ``parent`` by table and value, so that hot keys collapse."""
     children = union_all(
         rows.select(F.lit(name).alias("table_name"), key, *set(copied).intersection(rows.columns))
@@ -162,10 +212,11 @@ def _references(tables: Mapping[str, DataFrame], parent: str, key: str, *copied:
 
 
 def _listed(rules: Iterable[Rule]) -> Column:
-    names, columns, violations = zip(*rules, strict=True)
-    lists = (F.lit(list(names)), F.lit(list(columns)), F.array(*violations))
+    """Count the violations of all ``rules`` in one aggregate."""
+    columns, names, violations = zip(*rules, strict=True)
+    lists = (F.lit(list(columns)), F.lit(list(names)), F.array(*violations))
     return F.arrays_zip(*lists).alias("findings")
 
 
-def _fixed(n_violations: int) -> Column:
-    return F.expr(f"{n_violations:d}L")
+def _unlisted() -> Column:
+    return F.inline("findings").alias(*Rule._fields)

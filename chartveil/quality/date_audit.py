@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartveil.errors import ConfigurationError
 from chartveil.functions.clinical import medication_start
 from chartveil.functions.dates import day_of, shift_day
 from chartveil.functions.values import ColumnOrName, total
@@ -14,9 +15,10 @@ from chartveil.operators.joins import union_all
 from chartveil.plans.encounters import contact_periods
 from chartveil.plans.identities import Pseudonyms
 from chartveil.plans.selections import final_reports, lab_orders
-from chartveil.release.pipeline import open_release
+from chartveil.release.crosswalks import Vault
+from chartveil.release.pipeline import Release, open_release
 from chartveil.sources.extract import Extract, Source
-from chartveil.sources.locations import Place, Scratch
+from chartveil.sources.locations import Location, Place, Scratch
 from chartveil.sources.schemas import literal_rows
 
 COLUMN = {"table_name": "string", "column_name": "string"}
@@ -34,8 +36,18 @@ def release_date_audit(
     """
     release = open_release(spark, source, workspace)
     release.run()
+    return audit_release(release.extract, release.target, release.vault.folder)
+
+
+def audit_release(extract: Extract, target: Place, vault: Place) -> DataFrame:
+    """Audit the finished tables under ``target``, which were made with ``vault``."""
+    if not Vault.exists(Location(extract.spark, vault)):
+        raise ConfigurationError(f"There is no vault in {vault}.")
+    release = Release(extract, target, vault)
     tables = {name: release.table(name).read() for name in release.finished()}
-    return audit_date_shifts(tables, release.extract, release.vault.read())
+    if not tables:
+        raise ConfigurationError(f"There is no research table in {target}.")
+    return audit_date_shifts(tables, extract, release.vault.read())
 
 
 def audit_date_shifts(
@@ -63,7 +75,10 @@ def audit_date_shifts(
     judged = (
         union_all([*found, union_all(expected).select(*owner, F.inline(shifted_or_not))])
         .groupBy(*owner, "day")
-        .agg(F.count_if(F.isnull("is_shifted")).alias("n"), F.bool_or("is_shifted").alias("correct"))
+        .agg(
+            F.count_if(F.isnull("is_shifted")).alias("n"),
+            F.bool_or("is_shifted").alias("correct"),
+        )
         .where(F.col("n") > 0)
     )
 

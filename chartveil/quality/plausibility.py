@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartveil.functions import labs
 from chartveil.functions.clinical import medication_start
 from chartveil.functions.dates import days_between
 from chartveil.functions.values import ColumnOrName, finite
 from chartveil.functions.vitals import height_inches, weight_pounds
 from chartveil.operators.joins import union_all
+from chartveil.plans.selections import final_values
 from chartveil.sources.extract import Source, open_extract
 
 # Body mass index is this factor times pounds per square inch.
@@ -101,6 +103,34 @@ def vital_plausibility(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def lab_flag_agreement(spark: SparkSession, source: Source) -> DataFrame:
+    """Count, per lab component, the final values whose flag contradicts their own normal range.
+
+    A release takes its abnormal indicator from the flag alone, so this shows how far to trust it.
+    Only values whose range is typed as two plain numbers, the lower one first, are judged.
+    """
+    value, low, high = F.col("ord_num_value"), F.col("low"), F.col("high")
+    flag = F.col("result_flag_c")
+    in_range = value.between(low, high)
+    flagged = flag.isin(*labs.ABNORMAL_CODES).eqNullSafe(True)
+    wrong_side = ((value < low) & flag.isin(*labs.HIGH_FLAGS)) | (
+        (value > high) & flag.isin(*labs.LOW_FLAGS)
+    )
+    return (
+        final_values(open_extract(spark, source))
+        .withColumns({end: labs.plain_bound(f"reference_{end}") for end in ("low", "high")})
+        .where(low <= high)
+        .groupBy("component_id")
+        .agg(
+            F.count("*").alias("n_values"),
+            F.count_if(~in_range).alias("n_out_of_range"),
+            F.count_if(~in_range & ~flagged).alias("n_unflagged"),
+            F.count_if(in_range & flagged).alias("n_flagged_in_range"),
+            F.count_if(wrong_side).alias("n_wrong_side"),
+        )
+    )
+
+
 def patient_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """Find the charges and problem entries that name another patient than their encounter does."""
     extract = open_extract(spark, source)

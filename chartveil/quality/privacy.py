@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartveil.plans.lookups import with_encounter_type, with_sex
+from chartveil.functions.demographics import hispanic_code
+from chartveil.functions.values import value_map
+from chartveil.operators.joins import join_null_safe
+from chartveil.plans.lookups import category, with_encounter_type, with_sex
 from chartveil.plans.model import SMALLEST_PUBLISHED_COUNT
 from chartveil.plans.selections import attended_encounters
 from chartveil.sources.extract import Source, open_extract
 
+# Ever coarser ways to describe a patient: the years in a band of birth, and the codes still shown.
+GENERALIZATIONS = (
+    (1, ("sex", "hispanic")),
+    (5, ("sex", "hispanic")),
+    (20, ("sex", "hispanic")),
+    (20, ("sex",)),
+)
+
 
 def reidentification_risk(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how many patients birth year, sex, ethnicity, races and vital status single out.
@@ -41,6 +52,41 @@ def reidentification_risk(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def generalized_demographics(
+    spark: SparkSession, source: Source, min_patients: int = SMALLEST_PUBLISHED_COUNT
+) -> DataFrame:
+    """Blur birth year, sex and ethnicity only as far as needed to hide each patient in a group.
+
+    A patient is described at the first ``level`` of ``GENERALIZATIONS`` at which ``min_patients``
+    of those not yet described look alike. For the patients left after that, nothing is shown.
+    """
+    extract = open_extract(spark, source)
+    ethnic_groups = category(extract, "ethnic_group").select(
+        "ethnic_group_c", hispanic_code("code_name").alias("hispanic")
+    )
+    traits = ["born", "sex", "hispanic"]
+    patients = (
+        with_sex(extract.table("patient"), extract)
+        .join(ethnic_groups, "ethnic_group_c", "left")
+        .fillna({"hispanic": "NI"})
+        .withColumn("born", F.year("birth_date"))
+    )
+    # The windows see one row per birth year and pair of codes, however many patients there are.
+    cells = patients.groupBy(*traits).count().withColumn("level", F.lit(len(GENERALIZATIONS)))
+    descriptions = {level: _described(*way) for level, way in enumerate(GENERALIZATIONS)}
+    for level, description in descriptions.items():
+        n_alike = F.sum("count").over(Window.partitionBy("level", description))
+        cells = cells.withColumn("level", F.least("level", F.when(n_alike >= min_patients, level)))
+    described = cells.withColumn("shown", value_map("level", descriptions))
+    return join_null_safe(patients, described, traits, "inner").select("pat_id", "level", "shown.*")
+
+
+def _described(years: int, shown: tuple[str, ...]) -> Column:
+    born_from = F.col("born") - F.pmod("born", F.lit(years))
+    codes = (F.when(F.lit(name in shown), F.col(name)).alias(name) for name in ("sex", "hispanic"))
+    return F.struct(born_from.alias("born_from"), (born_from + years - 1).alias("born_to"), *codes)
+
+
 def population_counts_suppressed(
     spark: SparkSession, source: Source, min_patients: int = SMALLEST_PUBLISHED_COUNT
 ) -> DataFrame:
@@ -49,18 +95,15 @@ def population_counts_suppressed(
     Subtotals show ALL in the columns they span, and count each patient once.
     """
     extract = open_extract(spark, source)
+    both = ("contact_year", "enc_type")
+    subtotals = [["sex", *columns] for columns in (both, both[:1], both[1:], ())]
     by_sex = (
         attended_encounters(extract, having=["contact_date"])
         .transform(with_encounter_type, extract, "NI")
         .groupBy("pat_id", F.year("contact_date").alias("contact_year"), "enc_type")
         .count()
         .join(with_sex(extract.table("patient"), extract), "pat_id")
-        .groupingSets(
-            [["sex", "contact_year", "enc_type"], ["sex", "contact_year"], ["sex", "enc_type"], ["sex"]],
-            "sex",
-            "contact_year",
-            "enc_type",
-        )
+        .groupingSets(subtotals, "sex", *both)
         .agg(F.count_distinct("pat_id").alias("n_patients"), F.sum("count").alias("n_encounters"))
     )
     # A patient has one sex, so the subtotals over sex are plain sums.

@@ -7,6 +7,7 @@ Crosswalks grow by batches and never change, so a pseudonym holds for good once
 from __future__ import annotations
 
 import hashlib
+import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +27,15 @@ from chartveil.sources.tables import BatchTable
 FIRST_ENCOUNTERID = 9_999_999
 FIRST_PROVIDERID = 10_000
 
+# A patient's id takes several hashes, so this many are worth a task although they are few bytes.
+PATIENTS_PER_TASK = 10_000
+
 # The folders of a workspace that hold the vault and the tables that may be shared.
 VAULT_FOLDER = "vault"
 RELEASE_FOLDER = "release"
 
+KEY_FILE = "_key"
+
 
 class Crosswalk(ABC):
     """The stored pseudonyms of one source column. The first column of ``schema`` names it."""
@@ -54,7 +60,7 @@ class Crosswalk(ABC):
         scrambled = new_ids.sortWithinPartitions(F.xxhash64(F.lit(self._key), self.source_id))
         with Scratch(rows.sparkSession) as scratch:
             numbered = number_rows(scrambled, "index", n_issued, scratch.keep)
-            if batch == 1 or numbered.next_number > n_issued:
+            if batch == 1 or numbered.n_rows:
                 self._issue(batch, numbered, ids)
 
     @abstractmethod
@@ -85,7 +91,10 @@ class PatientCrosswalk(Crosswalk):
 
     def _issue(self, batch: int, new_ids: Numbered, wanted: DataFrame) -> None:
         _check_capacity(new_ids.next_number)
-        issued = new_ids.rows.select(
+        most_tasks = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_tasks = min(math.ceil(new_ids.n_rows / PATIENTS_PER_TASK), most_tasks)
+        spread = new_ids.rows.repartition(n_tasks, "index") if n_tasks > 1 else new_ids.rows
+        issued = spread.select(
             "pat_id",
             patient_pseudonym(F.col("index"), self._key).alias("patid"),
             date_offset(F.col("pat_id"), self._key).alias("date_shift"),
@@ -117,7 +126,7 @@ def check_one_to_one(crosswalk: DataFrame, patients: DataFrame) -> None:
 
 def _check_capacity(n_patients: int) -> None:
     if n_patients > PATID_COUNT:
-        raise CrosswalkError(f"{n_patients} patients need more than the {PATID_COUNT} ids there are.")
+        raise CrosswalkError(f"There are only {PATID_COUNT} ids for {n_patients} patients.")
 
 
 class Vault:
@@ -125,7 +134,7 @@ class Vault:
 
     def __init__(self, folder: Location) -> None:
         self.folder = folder
-        key_file = folder / "_key"
+        key_file = folder / KEY_FILE
         if not key_file.exists():
             key_file.write_text(new_key())
         key = key_file.read_text()
@@ -146,6 +155,10 @@ class Vault:
             FIRST_PROVIDERID,
         )
 
+    @staticmethod
+    def exists(folder: Location) -> bool:
+        return (folder / KEY_FILE).exists()
+
     def extend(self, extract: Extract, *source_tables: str) -> None:
         """Issue pseudonyms for the new ids in the extract's ``source_tables``."""
         run_each(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import operator
 import uuid
 from collections.abc import Iterable, Sequence
 from functools import partial
@@ -148,8 +149,10 @@ class Release:
         sources = sorted({source for name in missing for source in SOURCES[name]})
 
         self.extract.check_schemas(sources)
+        checks = [partial(self.extract.check_ids, sources)]
         if "encounter" in missing:
-            check_encounter_types(self.extract)
+            checks.append(partial(check_encounter_types, self.extract))
+        run_each(self.spark, operator.call, checks)
         inputs = {
             "extract": self.extract.identity(),
             "vault": self.vault.fingerprint,
@@ -168,7 +171,7 @@ class Release:
             for number, rows in enumerate(self._feeds(name, visits), start=1):
                 keep = partial(store_once, trail / f"feed-{number}") if audited else scratch.keep
                 if next_id is not None:
-                    rows, next_id = number_rows(rows, model.key, next_id, keep)
+                    rows, _, next_id = number_rows(rows, model.key, next_id, keep)
                 elif audited:
                     rows = keep(rows)
                 feeds.append(rows)

@@ -37,7 +37,7 @@ class Phenotype:
     threshold: float
 
 
-DIABETES = Phenotype(diagnosis_family="250", component_id=1001, threshold=140)
+DIABETES = Phenotype(diagnosis_family="250", component_id=1001, threshold=140.0)
 
 
 def select_cohort(extract: Extract, phenotype: Phenotype) -> DataFrame:
@@ -78,14 +78,18 @@ def study_cohort_release(
     spark: SparkSession,
     source: Source,
     workspace: Place | None = None,
-    phenotype: Phenotype = DIABETES,
+    diagnosis_family: str = DIABETES.diagnosis_family,
+    component_id: int = DIABETES.component_id,
+    threshold: float = DIABETES.threshold,
 ) -> DataFrame:
     """Select a study's patients and release them under ids that link to no other release.
 
-    ``<workspace>/cohort`` gets study ids and shifted index days. The study's crosswalk, made with
-    a key of its own, goes to ``<workspace>/study_vault``. The result is the cohort traced back to
-    source ids and true days.
+    Patients need the diagnosis on two days, or once along with a lab value from the threshold up;
+    by default the disease is diabetes. ``<workspace>/cohort`` gets study ids and shifted index
+    days. The study's crosswalk, made with a key of its own, goes to ``<workspace>/study_vault``.
+    The result is the cohort traced back to source ids and true days.
     """
+    phenotype = Phenotype(diagnosis_family, component_id, threshold)
     extract = open_extract(spark, source)
     folder = open_workspace(spark, workspace, "study")
     vault = Vault(folder / "study_vault")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import sys
 import tempfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from threading import Event
 from typing import TypeVar
 
@@ -21,6 +22,9 @@ Result = TypeVar("Result")
 JOB_DEFAULTS = {
     # Split a hot key's partition in a join even where the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A placeholder's rows are alike and compress well, so their partition looks smaller than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Keep pseudonym keys out of printed plans and event logs.
     "spark.sql.redaction.string.regex": KEY_PATTERN,
 }
@@ -43,11 +47,23 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return spark
 
 
-def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
-    """Set each of ``defaults`` unless the session's owner has chosen a value."""
-    for name, value in defaults.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Set each of ``defaults`` unless the session's owner has chosen a value. Return those set."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
+
+
+@contextmanager
+def passing_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``defaults`` for the length of a block."""
+    applied = apply_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,7 +82,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def send_with_tasks(function: Callable) -> Callable:
-    """Let tasks carry ``function`` and its module's helpers, so executors need no installed copy."""
+    """Let tasks carry ``function`` and its helpers, so that executors need no installed copy."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
     return function
 

@@ -1,4 +1,4 @@
-"""Reading a hospital extract, from Parquet files or from a catalog."""
+"""Reading and checking a hospital extract."""
 
 from __future__ import annotations
 
@@ -10,28 +10,25 @@ from pyspark.sql import functions as F
 
 from chartveil.errors import ExtractError
 from chartveil.session import JOB_DEFAULTS, apply_defaults, run_each
-from chartveil.sources.locations import Location, Place
-from chartveil.sources.schemas import (
-    IDENTITY_COLUMNS,
-    MAPPING_TABLES,
-    SOURCE_TABLES,
-    ddl,
-    text_columns,
-)
+from chartveil.sources.locations import Place
+from chartveil.sources.schemas import IDENTITY_COLUMNS, MAPPING_TABLES, SOURCE_TABLES, text_columns
+from chartveil.sources.stores import Store, open_store
 
 
 class Extract:
-    """The twelve source tables, each a Parquet file or folder named ``<table>.parquet``.
+    """The twelve source tables, from any place that ``stores.open_store`` accepts.
 
-    The two hand-kept mapping tables may lie in a folder of their own, ``mappings``. Opening an
+    The two hand-kept mapping tables may lie in a place of their own, ``mappings``. Opening an
     extract gives the session those of ``session.JOB_DEFAULTS`` that its owner has not set.
     """
 
-    def __init__(self, spark: SparkSession, clinical: Place, mappings: Place | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, clinical: Store | Place, mappings: Store | Place | None = None
+    ) -> None:
         apply_defaults(spark, JOB_DEFAULTS)
         self.spark = spark
-        self._clinical = clinical
-        self._mappings = mappings or clinical
+        self._clinical = open_store(spark, clinical)
+        self._mappings = open_store(spark, mappings or clinical)
         self._replaced: dict[str, DataFrame] = {}
 
     def table(self, name: str, having: Sequence[str] = ()) -> DataFrame:
@@ -53,7 +50,7 @@ class Extract:
 
     def stored(self, name: str) -> DataFrame:
         """Return a table's declared columns exactly as they are stored."""
-        return self._replaced[name] if name in self._replaced else self._read(name)
+        return self._replaced[name] if name in self._replaced else self._store(name).read(name)
 
     def replacing(self, **tables: DataFrame) -> Extract:
         """Return the extract with other rows, such as a stream or a batch, for some tables."""
@@ -72,7 +69,7 @@ class Extract:
 
     def identity(self) -> dict[str, str]:
         """Describe the stored tables, so that a job that resumes can tell them from others."""
-        return {name: self._describe(name) for name in SOURCE_TABLES}
+        return {name: self._store(name).describe(name) for name in SOURCE_TABLES}
 
     def check_schemas(self, names: Iterable[str] = tuple(SOURCE_TABLES)) -> None:
         """Stop, naming every fault, if a table or column is missing or has the wrong type."""
@@ -80,9 +77,9 @@ class Extract:
         if faults:
             raise ExtractError(f"The extract can't be used: {'; '.join(faults)}.")
 
-    def check_ids(self) -> None:
-        """Stop if a patient or encounter id is missing or repeats."""
-        run_each(self.spark, self._check_id, IDENTITY_COLUMNS)
+    def check_ids(self, names: Iterable[str] = tuple(SOURCE_TABLES)) -> None:
+        """Stop if a patient or encounter id is missing or repeats in its own table."""
+        run_each(self.spark, self._check_id, [name for name in names if name in IDENTITY_COLUMNS])
 
     def _check_id(self, name: str) -> None:
         column = IDENTITY_COLUMNS[name]
@@ -96,9 +93,9 @@ class Extract:
             raise ExtractError(f"{name}.{column} repeats in {n_present - n_distinct} row(s).")
 
     def _faults(self, name: str) -> list[str]:
-        if not self._exists(name):
+        if not self._store(name).exists(name):
             return [f"table {name} is missing"]
-        found = {column.lower(): kind for column, kind in self._as_found(name).dtypes}
+        found = self._store(name).column_types(name)
         faults = []
         for column, kind in SOURCE_TABLES[name].items():
             if column not in found:
@@ -107,55 +104,15 @@ class Extract:
                 faults.append(f"column {name}.{column} is {found[column]}, not {kind}")
         return faults
 
-    def _home(self, name: str) -> Place:
+    def _store(self, name: str) -> Store:
         return self._mappings if name in MAPPING_TABLES else self._clinical
 
-    def _address(self, name: str) -> str:
-        return f"{self._home(name)}/{name}.parquet"
 
-    def _exists(self, name: str) -> bool:
-        return Location(self.spark, self._address(name)).exists()
-
-    def _as_found(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self._address(name))
-
-    def _read(self, name: str) -> DataFrame:
-        schema = SOURCE_TABLES[name]
-        return self.spark.read.schema(ddl(schema)).parquet(self._address(name)).selectExpr(*schema)
-
-    def _describe(self, name: str) -> str:
-        location = Location(self.spark, self._address(name))
-        return f"{location.size()} bytes" if location.exists() else "missing"
-
-
-class CatalogExtract(Extract):
-    """The same tables in a namespace of a Spark catalog, such as a metastore or a JDBC catalog.
-
-    ``clinical`` and ``mappings`` name namespaces here. The tables must not change during a job.
-    """
-
-    def _address(self, name: str) -> str:
-        return f"{self._home(name)}.{name}"
-
-    def _exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self._address(name))
-
-    def _as_found(self, name: str) -> DataFrame:
-        return self.spark.table(self._address(name))
-
-    def _read(self, name: str) -> DataFrame:
-        in_lower_case = (f"{column} AS {column}" for column in SOURCE_TABLES[name])
-        return self._as_found(name).selectExpr(*in_lower_case)
-
-    def _describe(self, name: str) -> str:
-        return self._address(name)
-
-
-Source = Extract | Place
+Source = Extract | Store | Place
 
 
 def open_extract(spark: SparkSession, source: Source) -> Extract:
-    """Accept an extract, or the path of a folder that holds one."""
+    """Accept an extract, or the place that holds one."""
     return source if isinstance(source, Extract) else Extract(spark, source)
 
 

@@ -19,19 +19,26 @@ from chartveil.operators.ranking import first_per_group
 from chartveil.sources.locations import Location
 from chartveil.sources.schemas import Schema, conform, ddl, no_rows
 
+MANIFEST = "_inputs.json"
+
 Check = Callable[[DataFrame], None]
 
 
+def recorded_inputs(folder: Location) -> dict[str, object]:
+    """Return what the folder's tables are made from; nothing if it was never claimed."""
+    manifest = folder / MANIFEST
+    return json.loads(manifest.read_text()) if manifest.exists() else {}
+
+
 def claim_folder(folder: Location, inputs: Mapping[str, object]) -> None:
     """Record what the folder's tables are made from, or stop if that was something else.
 
     A job that resumes keeps the finished tables, which is only right for the same inputs.
     """
-    manifest = folder / "_inputs.json"
-    if not manifest.exists():
-        manifest.write_text(json.dumps(inputs, indent=2))
+    recorded = recorded_inputs(folder)
+    if not recorded:
+        (folder / MANIFEST).write_text(json.dumps(inputs, indent=2))
         return
-    recorded = json.loads(manifest.read_text())
     changed = [name for name in inputs if recorded.get(name) != inputs[name]]
     if changed:
         raise TargetError(f"{folder} was begun with other inputs: {', '.join(changed)}.")

@@ -7,13 +7,22 @@ as an independent check of a result on a small extract.
 
 from __future__ import annotations
 
+from functools import cache
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 
 def statement(name: str) -> str:
     """Return the SQL of the file ``<name>.sql``, whichever package holds it."""
-    for package in files("chartveil").iterdir():
-        path = package / "sql" / f"{name}.sql"
-        if package.is_dir() and path.is_file():
-            return path.read_text(encoding="utf-8")
-    raise KeyError(f"There is no SQL statement named {name}.")
+    return _files()[name].read_text(encoding="utf-8")
+
+
+def statement_names() -> set[str]:
+    return set(_files())
+
+
+@cache
+def _files() -> dict[str, Traversable]:
+    folders = (package / "sql" for package in files("chartveil").iterdir())
+    found = (file for folder in folders if folder.is_dir() for file in folder.iterdir())
+    return {file.name.removesuffix(".sql"): file for file in found}

@@ -45,7 +45,7 @@ class ChargeDedupe(StreamJob):
     before the shuffle, so the state holds the first and last batch that saw each procedure.
     """
 
-    feeds = ("tdl_tran",)
+    feeds = {"tdl_tran": (SLIP, *PROCEDURE_KEY)}
 
     @cached_property
     def _procedures(self) -> BatchTable:
@@ -70,7 +70,7 @@ class ChargeDedupe(StreamJob):
 class AmbiguousSlips(StreamJob):
     """Keeps totals per slip and patient, and judges anew the slips that a batch touches."""
 
-    feeds = ("tdl_tran",)
+    feeds = {"tdl_tran": (SLIP, "int_pat_id", "loaded_at")}
 
     @cached_property
     def _billed(self) -> KeyedTable:

@@ -16,13 +16,14 @@ from chartveil.sources.locations import Place
 from chartveil.sources.tables import KeyedTable
 from chartveil.streaming.feeds import StreamJob, replay, write_changes
 
+CONTACT = ("pat_id", "visit_provider_id", "contact_date")
 PERIOD = {"pat_id": "string", "first_day": "date", "last_day": "date", "n_encounters": "bigint"}
 
 
 class EncounterLoad(StreamJob):
     """Issues pseudonyms for arriving encounters and appends them to a released encounter table."""
 
-    feeds = ("pat_enc",)
+    feeds = {"pat_enc": ("pat_enc_csn_id", *CONTACT, "checkin_time", "enc_type_c")}
 
     def __init__(self, extract: Extract, landing: Place, workspace: Place) -> None:
         super().__init__(extract, landing, workspace)
@@ -45,9 +46,9 @@ class EncounterLoad(StreamJob):
 
 
 class Enrollment(StreamJob):
-    """Keeps each patient's period of contact as state, and upserts the enrolled ones that change."""
+    """Keeps each patient's period of contact as state, and upserts enrolled ones that change."""
 
-    feeds = ("pat_enc",)
+    feeds = {"pat_enc": CONTACT}
 
     @cached_property
     def _periods(self) -> KeyedTable:

@@ -8,7 +8,7 @@ grows with the number of keys, and is kept on disk by RocksDB.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chartveil.functions.dates import clock_seconds
 from chartveil.operators.joins import union_all
-from chartveil.session import apply_defaults
+from chartveil.session import passing_defaults
 from chartveil.sources.extract import Extract, Source, open_extract
 from chartveil.sources.locations import Location, Place, open_workspace
 from chartveil.sources.schemas import SOURCE_TABLES, ddl
@@ -28,8 +28,21 @@ STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a local disk, Spark's default way to publish a checkpoint file starts several processes.
+LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+# Source tables, each with the columns that its landing files must have.
+Feeds = Mapping[str, Sequence[str]]
+
 
 class StreamJob(ABC):
     """A job that reads the tables in ``feeds`` from ``landing``, and the others from ``extract``.
@@ -38,7 +51,7 @@ class StreamJob(ABC):
     on where it stopped, and a batch that was cut short is neither lost nor applied twice.
     """
 
-    feeds: ClassVar[tuple[str, ...]]
+    feeds: ClassVar[Feeds]
 
     def __init__(self, extract: Extract, landing: Place, workspace: Place) -> None:
         self.spark = extract.spark
@@ -48,15 +61,12 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None, max_batch_bytes: int = 2**38) -> StreamingQuery:
         """Look for new files ``every`` so often, as in "10 minutes"; without it, only once."""
-        apply_defaults(self.spark, STREAM_DEFAULTS)
         streams = {name: self._read_feed(name, max_batch_bytes) for name in self.feeds}
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self._writer(self.extract.replacing(**streams))
-            .option("checkpointLocation", f"{self.workspace}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self._writer(self.extract.replacing(**streams)).trigger(**trigger)
+        for_disk = LOCAL_DISK_DEFAULTS if self.workspace.uri.startswith("file:") else {}
+        with passing_defaults(self.spark, STREAM_DEFAULTS | for_disk):
+            return writer.option("checkpointLocation", f"{self.workspace}/checkpoint").start()
 
     def catch_up(self) -> None:
         """Process all files that have landed, and stop."""
@@ -119,13 +129,13 @@ def replay(
 
 
 def _deliver(
-    extract: Extract, tables: Sequence[str], waiting: Location, landing: Location, n_spans: int
+    extract: Extract, feeds: Feeds, waiting: Location, landing: Location, n_spans: int
 ) -> Iterator[None]:
     """Move one span of every table after another into ``landing``, yielding after each."""
     if not waiting.exists():
-        _cut_into_spans(extract, tables, waiting, n_spans)
+        _cut_into_spans(extract, feeds, waiting, n_spans)
     for number in range(n_spans):
-        for name in tables:
+        for name in feeds:
             (landing / name).make_folder()
             span = waiting / f"{name}/span={number}"
             if span.exists():
@@ -133,12 +143,12 @@ def _deliver(
         yield
 
 
-def _cut_into_spans(extract: Extract, tables: Sequence[str], folder: Location, n_spans: int) -> None:
-    arrivals = union_all(extract.stored(name).select("loaded_at") for name in tables)
+def _cut_into_spans(extract: Extract, feeds: Feeds, folder: Location, n_spans: int) -> None:
+    arrivals = union_all(extract.stored(name).select("loaded_at") for name in feeds)
     ends = (F.coalesce(clock_seconds(end("loaded_at")), F.lit(0)) for end in (F.min, F.max))
     first, last = arrivals.agg(*ends).first()
     span = F.floor((clock_seconds("loaded_at") - first) * n_spans / (last - first + 1))
     with folder.pending() as draft:
-        for name in tables:
-            spans = extract.stored(name).withColumn("span", span)
+        for name, columns in feeds.items():
+            spans = extract.stored(name).select(*columns, span.alias("span"))
             spans.write.partitionBy("span").parquet(f"{draft}/{name}")

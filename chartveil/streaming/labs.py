@@ -26,6 +26,9 @@ LATE_REPORT_DAYS = 7
 # A report answers an order only if the two reach the extract at most this far apart.
 ANSWER_WINDOW = timedelta(days=7)
 
+RESULT_KEY = ("order_proc_id", "line_no")
+FLAGGED_REPORT = ("component_id", "result_date", "result_flag_c", "result_status_c")
+
 LAB_SOURCE = {"order_proc_id": "bigint", "line_no": "int", "date_shift": "int"}
 LAB_RESULT = {
     "patid": "bigint",
@@ -62,7 +65,7 @@ MATCH = {
 class LabResults(StreamJob):
     """Appends de-identified lab results to a table, and their audit trail to the vault."""
 
-    feeds = ("order_results",)
+    feeds = {"order_results": (*RESULT_KEY, *FLAGGED_REPORT, "ord_num_value", "ord_value")}
 
     def __init__(self, extract: Extract, landing: Place, workspace: Place) -> None:
         super().__init__(extract, landing, workspace)
@@ -100,7 +103,7 @@ class LabResults(StreamJob):
 class DailyCriticalLabs(StreamJob):
     """Keeps counts per component and day as state, and upserts those that change."""
 
-    feeds = ("order_results",)
+    feeds = {"order_results": (*FLAGGED_REPORT, "loaded_at")}
 
     @cached_property
     def _counts(self) -> KeyedTable:
@@ -132,7 +135,10 @@ class OrderResultMatch(StreamJob):
     none of these faults, and reads only the days that the batch can affect.
     """
 
-    feeds = ("order_proc", "order_results")
+    feeds = {
+        "order_proc": ("order_proc_id", "ordering_date", "order_type_c", "loaded_at"),
+        "order_results": (*RESULT_KEY, "result_date", "result_status_c", "loaded_at"),
+    }
 
     @cached_property
     def _arrivals(self) -> BatchTable:
@@ -162,7 +168,8 @@ class OrderResultMatch(StreamJob):
             .join(new.select("order_proc_id").distinct(), "order_proc_id", "left_semi")
             .select("order_proc_id", "ordering_date", F.col("loaded_at").alias("order_loaded_at"))
         )
-        reports = log.where(~is_order & (day >= first_day - 2 * ANSWER_WINDOW)).drop("ordering_date")
+        may_answer = ~is_order & (day >= first_day - 2 * ANSWER_WINDOW)
+        reports = log.where(may_answer).drop("ordering_date")
         in_time = F.abs(F.col("loaded_at") - F.col("order_loaded_at")) <= F.lit(ANSWER_WINDOW)
         answers = join_derived(reports, orders, "order_proc_id").where(in_time)
 
