@@ -5,15 +5,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartveil.functions.clinical import diagnosis_family
 from chartveil.functions.dates import day_of, days_between
-from chartveil.models.training import hashed_set, training_rows, with_features
-from chartveil.plans.lookups import with_sex
+from chartveil.models.training import hashed_set, training_rows, with_features, with_presence
 from chartveil.plans.selections import attended_encounters, coded_diagnoses
 from chartveil.sources.extract import Extract, Source, open_extract
 from chartveil.sources.locations import Scratch
@@ -22,6 +20,7 @@ from chartveil.sources.locations import Scratch
 HORIZON_MONTHS = 24
 
 FAMILY_BUCKETS = 4096
+SEX_BUCKETS = 64
 
 # Each coefficient is expected to be about this large, which keeps rare diagnoses from overfitting.
 PRIOR_DEVIATION = 0.2
@@ -60,9 +59,11 @@ def _eligible_on(extract: Extract, day: date) -> DataFrame:
     """Describe the patients who are alive on ``day`` and have a birth date and an earlier visit."""
     earlier = attended_encounters(extract).where(F.col("contact_day") < day)
     is_recent = F.col("contact_day") >= F.add_months(F.lit(day), -HORIZON_MONTHS)
+    # Decimals add up alike in any order, so that a fit can be repeated.
+    vitals = {name: F.when(is_recent, _plausible(name)).cast("decimal(5,2)") for name in VITALS}
     visits = earlier.groupBy("pat_id").agg(
         F.count_if(is_recent).alias("n_recent"),
-        *(F.avg(F.when(is_recent, _plausible(name))).alias(name) for name in VITALS),
+        *(F.avg(value).alias(name) for name, value in vitals.items()),
     )
     families = (
         coded_diagnoses(extract)
@@ -72,7 +73,7 @@ def _eligible_on(extract: Extract, day: date) -> DataFrame:
     )
     death_day = day_of("death_date")
     patients = (
-        with_sex(extract.table("patient", having=["birth_date"]), extract)
+        extract.table("patient", having=["birth_date"])
         .where(death_day.isNull() | (death_day >= day))
         .join(visits, "pat_id")
         .join(families, "pat_id", "left")
@@ -84,11 +85,12 @@ def _eligible_on(extract: Extract, day: date) -> DataFrame:
             }
         )
     )
-    diagnosed = HashingTF(
-        inputCol="families", outputCol="diagnosed", numFeatures=FAMILY_BUCKETS, binary=True
+    return (
+        patients.transform(with_presence, F.col("families"), "diagnosed", FAMILY_BUCKETS)
+        .transform(with_presence, F.array_compact(F.array("sex_c")), "sex", SEX_BUCKETS)
+        .transform(with_features, _risk_factors(), "diagnosed", "sex")
+        .select("pat_id", "died", "features")
     )
-    described = with_features(diagnosed.transform(patients), _risk_factors(), "diagnosed")
-    return described.select("pat_id", "died", "features")
 
 
 def _risk_factors() -> dict[str, Column]:
@@ -96,7 +98,6 @@ def _risk_factors() -> dict[str, Column]:
     return {
         "age": (_plausible("age") - 50) / 3,
         "age_unknown": _plausible("age").isNull(),
-        "male": F.col("sex") == "M",
         "bmi": (F.col("bmi") - 26) / 10,
         "pressure": (F.col("bp_systolic") - 120) / 30,
         "visits": F.log1p("n_recent"),

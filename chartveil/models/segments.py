@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartveil.functions.clinical import diagnosis_family
-from chartveil.models.training import hashed_set, training_rows, with_features
+from chartveil.models.training import hashed_set, training_rows, with_features, with_presence
 from chartveil.operators.joins import union_all
 from chartveil.operators.ranking import top_per_group
 from chartveil.plans.selections import attended_encounters, coded_diagnoses
@@ -64,17 +64,13 @@ def _described_patients(extract: Extract, traits: DataFrame) -> DataFrame:
         F.count_if(F.col("trait").startswith("rx")).alias("n_medications"),
         hashed_set("trait", TRAIT_BUCKETS).alias("traits"),
     )
-    present = HashingTF(
-        inputCol="traits", outputCol="present", numFeatures=TRAIT_BUCKETS, binary=True
-    )
     use_of_care = F.log10(F.col("n_encounters") + 1) * TENFOLD_USE_WEIGHT
     return (
         extract.table("patient")
         .join(visits, "pat_id", "left")
         .join(histories, "pat_id", "left")
         .fillna(0, COUNTS)
-        .withColumn("traits", F.coalesce("traits", F.array()))
-        .transform(present.transform)
+        .transform(with_presence, F.coalesce("traits", F.array()), "present", TRAIT_BUCKETS)
         .transform(Normalizer(inputCol="present", outputCol="profile").transform)
         .transform(with_features, {"use_of_care": use_of_care}, "profile")
         .select("pat_id", *COUNTS, "features")

@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +26,12 @@ def with_features(rows: DataFrame, numbers: Mapping[str, Column], *vectors: str)
     return assembler.transform(rows.withColumns(filled)).drop(*filled)
 
 
+def with_presence(rows: DataFrame, items: Column, name: str, n_buckets: int) -> DataFrame:
+    """Add the sparse vector ``name``, with a 1 in the hash bucket of each of a list's ``items``."""
+    marks = HashingTF(inputCol="items", outputCol=name, numFeatures=n_buckets, binary=True)
+    return marks.transform(rows.withColumn("items", items)).drop("items")
+
+
 def hashed_set(value: ColumnOrName, n_buckets: int) -> Column:
     """Collect a group's values as hash buckets, so that the set never exceeds ``n_buckets``."""
     return F.collect_set(F.when(F.isnotnull(value), F.pmod(F.xxhash64(value), F.lit(n_buckets))))

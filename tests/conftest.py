@@ -1,16 +1,19 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
+from functools import cache
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from chartveil.release.pipeline import full_release
 from chartveil.session import build_session
+from chartveil.sources.locations import Scratch
 from tests.support.extracts import awkward_tables, write_extract
 
-pytest.register_assert_rewrite("tests.support.results")
+pytest.register_assert_rewrite("tests.support.releases", "tests.support.results")
 
 
 @pytest.fixture(scope="session")
@@ -55,3 +58,40 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> Path:
 def source(request: pytest.FixtureRequest) -> Path:
     """Each of three extracts: a lifelike one, one full of edge cases, and one without rows."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def released(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable:
+    """Give the workspace of an extract's finished release. Tests must leave it as it is."""
+
+    @cache
+    def workspace_of(extract: Path) -> Path:
+        workspace = tmp_path_factory.mktemp("released")
+        full_release(spark, extract, workspace)
+        return workspace
+
+    return workspace_of
+
+
+@pytest.fixture
+def scratch(spark: SparkSession) -> Iterator[Scratch]:
+    with Scratch(spark) as work_tables:
+        yield work_tables
+
+
+@pytest.fixture
+def settings(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], None]]:
+    """Give a way to change the session's settings for one test."""
+    before: dict[str, str | None] = {}
+
+    def change(changes: Mapping[str, str]) -> None:
+        for name, value in changes.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

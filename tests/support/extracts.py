@@ -127,7 +127,7 @@ DIAGNOSES = ["250.00", "250.41", "401.9", "428.0", "162.9", "197.0", "E812.0", "
 BAD_DIAGNOSES = [" 401.9", "v10.1", "25000", "250.00, 401.9;", "E8120", "401.9\n", "😀😀😀😀", ""]
 PROCEDURES = ["99213", "99214", "0001F", "+0001T", "J1234", "V1234"]
 BAD_PROCEDURES = ["W1234", "j1234", "99213 ", "99213\n", "９９２１３", "+99213", ""]
-LAB_NUMBERS = ["0", "0.5", "-7.25", "100", "139.9999", "140", "0.0001", "9999999", "9999999", "1e13"]
+LAB_NUMBERS = ["0", "0.5", "-7.25", "100", "139.9999", "140", "1e-4", "9999999", "9999999", "1e13"]
 LAB_WORDS = ["POSITIVE", "negative", "Borderline", " POSITIVE", 'see "note"\nbelow', ""]
 UNITS = ["Thousand cells", "Thousand/uL", "Units/Units", "MCG", "mcg", " ", ""]
 LOW_BOUNDS = ["0.5", "100", "-8", "> OR = 5", "< OR =5", "<5", ">=5", "O<R 5", "<", " 5\t", ""]
@@ -155,7 +155,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         return maybe(*patients, *["P0"] * 20, "unregistered", "")
 
     def encounter() -> int:
-        return draw.choice([0, draw.choice(encounters), draw.choice(encounters), draw.randrange(420)])
+        return 0 if draw.random() < 0.25 else draw.randrange(encounters.start, encounters.stop + 10)
 
     def diagnosis() -> str | None:
         return maybe(*DIAGNOSES * 3, *BAD_DIAGNOSES)
@@ -247,13 +247,13 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             for order_med_id in range(400)
         ],
         "order_proc": [
-            (order_id, maybe(encounter()), moment(), maybe(7, 7, 61, 5) if order_id else 7, loaded())
-            for order_id in range(150)
+            (order, maybe(encounter()), moment(), maybe(7, 7, 61, 5) if order else 7, loaded())
+            for order in range(150)
         ],
         "order_results": with_repeats([report() for _ in range(1500)]),
         "problem_list": [
-            (entry, maybe(encounter()), patient(), moment(), moment(), maybe(1, 2, 3, 4), diagnosis())
-            for entry in range(200)
+            (row, maybe(encounter()), patient(), moment(), moment(), maybe(1, 2, 3, 4), diagnosis())
+            for row in range(200)
         ],
     }
     tables = {
