@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chartveil.functions.demographics import race_code
 from chartveil.functions.values import finite, first_match
 from chartveil.functions.vitals import height_inches, smokes, tobacco_codes, weight_pounds
+from chartveil.operators.distinct import distinct_in_parts
 from chartveil.plans.lookups import category, with_label
 from chartveil.plans.selections import (
     attended_encounters,
@@ -41,7 +42,7 @@ def patient_race_resolution(spark: SparkSession, source: Source) -> DataFrame:
     return (
         extract.table("patient")
         .select("pat_id", F.explode_outer("patient_race_c").alias("patient_race_c"))
-        .join(races, "patient_race_c", "left")
+        .join(extract.broadcast_if_small("zc_category", races), "patient_race_c", "left")
         .groupBy("pat_id")
         .agg(F.collect_set("code").alias("codes"))
         .withColumns({"race": first_match(choices, "NI"), "n_race_codes": F.size(codes)})
@@ -128,16 +129,11 @@ def patient_summary(spark: SparkSession, source: Source) -> DataFrame:
     extract = open_extract(spark, source)
     encounters = attended_encounters(extract)
     owners = encounters.select("pat_enc_csn_id", "pat_id")
-    results_per_order = (
-        final_reports(extract)
-        .groupBy("order_proc_id")
-        .agg(F.count_distinct("line_no").alias("n_results"))
-        .join(lab_orders(extract), "order_proc_id")
-    )
+    results = distinct_in_parts(final_reports(extract), ["order_proc_id"], "line_no")
     facts = {
         "n_diagnosis_codes": (coded_diagnoses(extract), F.count_distinct("icd9_code")),
         "n_medications": (extract.table("order_med"), F.count_distinct("medication_id")),
-        "n_lab_results": (results_per_order, F.sum("n_results")),
+        "n_lab_results": (results.join(lab_orders(extract), "order_proc_id"), F.sum("n_distinct")),
     }
     visits = encounters.groupBy("pat_id").agg(
         F.count("*").alias("n_encounters"),

@@ -17,7 +17,7 @@ from chartveil.plans.model import RESEARCH_TABLES
 from chartveil.quality.comparison import compare_releases
 from chartveil.quality.conformance import check_conformance
 from chartveil.quality.date_audit import audit_release
-from chartveil.release.pipeline import DEFAULT_SITE, Release
+from chartveil.release.pipeline import DEFAULT_SITE, Policy, Release
 from chartveil.session import build_session
 from chartveil.sources.extract import Extract
 from chartveil.sources.locations import Location
@@ -53,7 +53,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def release(arguments: Namespace) -> int:
     """Write the research tables. Run it again with the same folders to resume after a stop."""
-    job = Release(_extract(arguments), arguments.target, arguments.vault, arguments.site)
+    policy = Policy(site=arguments.site, strict_slips=arguments.strict_slips)
+    job = Release(_extract(arguments), arguments.target, arguments.vault, policy)
     job.run(arguments.tables)
     _show(job.measure())
     return DONE
@@ -131,6 +132,9 @@ def _parser() -> ArgumentParser:
     releasing = command(release, "source", "target", "vault")
     releasing.add_argument("--site", default=DEFAULT_SITE, help="the facility id of all encounters")
     releasing.add_argument("--tables", nargs="+", choices=RESEARCH_TABLES, default=RESEARCH_TABLES)
+    releasing.add_argument(
+        "--strict-slips", action="store_true", help="leave out slips that span several encounters"
+    )
     command(check, "target")
     command(audit, "source", "target", "vault")
     command(compare, "earlier", "later")

@@ -5,13 +5,13 @@ They are functions of the key, not random draws, so a task that is run again giv
 
 from __future__ import annotations
 
+import hmac
 import secrets
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-KEY_PATTERN = "pseudonym-key-[0-9a-f]{64}"
-
 # Research patient ids run from 999999 to 9999999998, which is 99,990 times 100,000 values.
 FIRST_PATID = 999_999
 PATID_FACTORS = (99_990, 100_000)
@@ -23,38 +23,69 @@ MAX_SHIFT_DAYS = 364
 FEISTEL_PASSES = 8
 
 
-def new_key() -> str:
-    """Return a new 256-bit secret, in a form that Spark can be told to hide from plans."""
-    return f"pseudonym-key-{secrets.token_hex(32)}"
+def new_secret() -> str:
+    """Return 256 random bits as text."""
+    return secrets.token_hex(32)
+
+
+class SecretKey:
+    """A secret, from which an unrelated 128-bit key follows for every purpose."""
+
+    def __init__(self, spark: SparkSession, secret: str) -> None:
+        self._spark = spark
+        self._secret = secret.encode()
+
+    def derive(self, purpose: str) -> str:
+        return hmac.digest(self._secret, purpose.encode(), "sha256")[:16].hex()
 
+    def hidden(self, *purposes: str) -> Column:
+        """Return the list of the keys for ``purposes``, in a form that no plan shows.
 
-def keyed_hash(key: str, purpose: str, *values: Column) -> Column:
-    """Return 60 bits of SHA-256 over the key and values. Different purposes are unrelated."""
-    message = F.concat_ws(":", F.lit(key), F.lit(purpose), *(v.cast("string") for v in values))
-    return F.conv(F.substring(F.sha2(message, 256), 1, 15), 16, 10).cast("bigint")
+        Spark prints literals in its plans and event logs, in part even where it is told to redact
+        them. It never prints a table's rows, so the keys are read from a table of one row.
+        """
+        keys = pa.table({"keys": [[self.derive(purpose) for purpose in purposes]]})
+        return self._spark.createDataFrame(keys).scalar()
 
 
-def keyed_permutation(index: Column, key: str, factors: tuple[int, int]) -> Column:
-    """Map the numbers from 0 below ``factors[0] * factors[1]`` one-to-one onto themselves.
+def permute(rows: DataFrame, column: str, key: SecretKey, factors: tuple[int, int]) -> DataFrame:
+    """Map a column's numbers from 0 below ``factors[0] * factors[1]`` one-to-one onto themselves.
 
     This is the FE1 Feistel network of Bellare, Ristenpart, Rogaway and Stegers, "Format-Preserving
     Encryption" (2009). Every pass can be undone, so no two inputs ever share an output.
     """
     high_size, low_size = factors
 
-    def mix(number: Column, pass_no: Column) -> Column:
+    def mix(number: Column, pass_key: Column) -> Column:
         high = F.call_function("div", number, F.lit(low_size))
         low = number % low_size
-        return low * high_size + (high + keyed_hash(key, "permute", pass_no, low)) % high_size
+        return low * high_size + (high + _keyed_hash(pass_key, low)) % high_size
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(FEISTEL_PASSES)), index.cast("bigint"), mix)
+    pass_keys = key.hidden(*(f"permutation-{number}" for number in range(FEISTEL_PASSES)))
+    return (
+        rows.withColumn("pass_keys", pass_keys)
+        .withColumn(column, F.aggregate("pass_keys", F.col(column).cast("bigint"), mix))
+        .drop("pass_keys")
+    )
 
 
-def patient_pseudonym(index: Column, key: str) -> Column:
-    """Return the research id with this ``index``, counted from 0, in the key's secret order."""
-    return keyed_permutation(index, key, PATID_FACTORS) + FIRST_PATID
+def with_patid(rows: DataFrame, index: Column, key: SecretKey) -> DataFrame:
+    """Add ``patid``, the research id at ``index``, counted from 0, in the key's secret order."""
+    permuted = permute(rows.withColumn("patid", index), "patid", key, PATID_FACTORS)
+    return permuted.withColumn("patid", F.col("patid") + FIRST_PATID)
 
 
-def date_offset(pat_id: Column, key: str) -> Column:
+def date_offset(pat_id: Column, key: SecretKey) -> Column:
     """Return the whole days, -364 to -1, by which all of a patient's dates move."""
-    return (-1 - keyed_hash(key, "date-shift", pat_id) % MAX_SHIFT_DAYS).cast("int")
+    return (-1 - _keyed_hash(key.hidden("date-shift")[0], pat_id) % MAX_SHIFT_DAYS).cast("int")
+
+
+def scrambled_order(source_id: Column, key: SecretKey) -> Column:
+    """Return a number to sort ids by, so that they lose the order in which they were issued."""
+    return F.xxhash64(key.hidden("order"), source_id)
+
+
+def _keyed_hash(key: Column, value: Column) -> Column:
+    """Return 60 bits of SHA-256 over the key and the value."""
+    digest = F.sha2(F.concat(key, value.cast("string")), 256)
+    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")

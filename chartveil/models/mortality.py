@@ -25,6 +25,9 @@ SEX_BUCKETS = 64
 # Each coefficient is expected to be about this large, which keeps rare diagnoses from overfitting.
 PRIOR_DEVIATION = 0.2
 
+# Further digits of a risk would only show the order in which the learner's tasks finished.
+RISK_DIGITS = 5
+
 # Values outside these limits are taken for placeholders or typing errors.
 PLAUSIBLE = {"age": (0, 110), "bmi": (10, 80), "bp_systolic": (50, 260)}
 VITALS = ("bmi", "bp_systolic")
@@ -52,7 +55,7 @@ def mortality_risk(spark: SparkSession, source: Source, year: int = 2022) -> Dat
             risk = vector_to_array(F.col("probability"))[1]
         else:
             risk = F.lit((n_deaths + 0.5) / (n_patients + 1))
-    return patients.select("pat_id", risk.alias("risk"), "died")
+    return patients.select("pat_id", F.round(risk, RISK_DIGITS).alias("risk"), "died")
 
 
 def _eligible_on(extract: Extract, day: date) -> DataFrame:

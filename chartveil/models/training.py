@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from chartveil.functions.values import ColumnOrName
 
 # Learners pass over their rows many times, so each task should have enough of them to be worth it.
-ROWS_PER_TASK = 100_000
+ROWS_PER_TASK = 50_000
+FEWEST_TASKS = 2
 
 
 def with_features(rows: DataFrame, numbers: Mapping[str, Column], *vectors: str) -> DataFrame:
@@ -40,7 +41,7 @@ def hashed_set(value: ColumnOrName, n_buckets: int) -> Column:
 @contextmanager
 def training_rows(rows: DataFrame, key: str, n_rows: int) -> Iterator[DataFrame]:
     """Hold ``rows`` for a learner, laid out by ``key`` alone so that a fit can be repeated."""
-    n_tasks = max(math.ceil(n_rows / ROWS_PER_TASK), 1)
+    n_tasks = max(math.ceil(n_rows / ROWS_PER_TASK), FEWEST_TASKS)
     held = rows.repartition(n_tasks, key).sortWithinPartitions(key).persist()
     try:
         yield held

@@ -21,6 +21,8 @@ def greatest_before(
     runs within each piece and another over the pieces' maxima, so no task sees a whole group. Keys
     and chunks must not be null.
     """
+    # The join implies this filter for one use of the rows. On both, it lets them share shuffles.
+    rows = rows.where(F.isnotnull(chunk))
     earlier = (Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(*keys, chunk).orderBy(*order).rowsBetween(*earlier)
     earlier_chunks = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(*earlier)

@@ -1,7 +1,7 @@
 """Counting the baskets that two items share, without listing any basket's pairs.
 
 The counts are the product of the basket-by-item matrix with itself. Spark cuts the baskets into
-blocks and the items into tiles, and a task multiplies two tiles of one block. Both have a fixed
+blocks and the items into tiles, and a task multiplies two tiles of one block. Both have a bounded
 size, so a basket that holds every item costs a task no more than any other basket.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +19,8 @@ from chartveil.session import send_with_tasks
 # Baskets multiplied at once. Their counts are exact in 32-bit floats.
 BASKETS_PER_PRODUCT = 4096
 
+FEWEST_BLOCKS = 8
+
 
 def count_shared_baskets(
     memberships: DataFrame,
@@ -32,7 +34,7 @@ def count_shared_baskets(
     ``memberships`` is a stored table with one row per basket and item. Items are text.
     """
     n_rows, n_items = memberships.agg(F.count("*"), F.approx_count_distinct(item)).first()
-    n_blocks = max(math.ceil(n_rows / rows_per_block), 1)
+    n_blocks = max(math.ceil(n_rows / rows_per_block), FEWEST_BLOCKS)
     n_tiles = max(math.ceil(n_items / items_per_tile), 1)
     placed = memberships.select(
         F.col(basket).alias("basket"),
@@ -43,7 +45,7 @@ def count_shared_baskets(
     ).withColumns(
         {"left_tile": F.least("tile", "other_tile"), "right_tile": F.greatest("tile", "other_tile")}
     )
-    partial_counts = placed.groupBy("block", "left_tile", "right_tile").applyInPandas(
+    partial_counts = placed.groupBy("block", "left_tile", "right_tile").applyInArrow(
         _multiply_tiles, "left string, right string, n_both bigint"
     )
     return partial_counts.groupBy(
@@ -52,11 +54,13 @@ def count_shared_baskets(
 
 
 @send_with_tasks
-def _multiply_tiles(rows: pd.DataFrame) -> pd.DataFrame:
-    baskets, basket_names = pd.factorize(rows["basket"])
-    items, item_names = pd.factorize(rows["item"])
-    left = np.unique(items[rows["tile"] == rows["left_tile"]])
-    right = np.unique(items[rows["tile"] == rows["right_tile"]])
+def _multiply_tiles(rows: pa.Table) -> pa.Table:
+    baskets, basket_names = _numbered(rows["basket"])
+    items, item_names = _numbered(rows["item"])
+    left, right = (
+        np.unique(items[rows["tile"].to_numpy() == rows[side].to_numpy()])
+        for side in ("left_tile", "right_tile")
+    )
 
     counts = np.zeros((len(left), len(right)), dtype=np.int64)
     for first in range(0, len(basket_names), BASKETS_PER_PRODUCT):
@@ -69,10 +73,16 @@ def _multiply_tiles(rows: pd.DataFrame) -> pd.DataFrame:
         counts = np.triu(counts, 1)
 
     row, column = np.nonzero(counts)
-    return pd.DataFrame(
+    return pa.table(
         {
-            "left": item_names[left[row]],
-            "right": item_names[right[column]],
+            "left": item_names.take(left[row]),
+            "right": item_names.take(right[column]),
             "n_both": counts[row, column],
         }
     )
+
+
+def _numbered(values: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
+    """Return each value's place among the distinct values, and those."""
+    encoded = values.combine_chunks().dictionary_encode()
+    return encoded.indices.to_numpy(), encoded.dictionary

@@ -1,8 +1,8 @@
 """Joins and unions, shaped so that a hot key never lands in one task.
 
-No join in the library carries a broadcast hint. Spark broadcasts a side when its size, estimated
-or measured, is under the session's threshold. Otherwise it shuffles both sides, and adaptive
-execution splits the partition of a hot key. The helpers here cover the cases where it could not.
+Nothing that grows with the data carries a broadcast hint. Spark broadcasts such a side only while
+its size is under the session's threshold. Otherwise it shuffles both sides, and adaptive execution
+splits the partition of a hot key. The helpers here cover the cases where it could not.
 """
 
 from __future__ import annotations

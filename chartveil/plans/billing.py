@@ -17,11 +17,15 @@ PROCEDURE_KEY = ("pat_enc_csn_id", "cpt_code", "orig_service_date")
 
 def ambiguous_slips(extract: Extract) -> DataFrame:
     """Return the slips billed to several patients, where a missing patient counts as one."""
+    return _slips_with_several(extract, "int_pat_id", "n_patients")
+
+
+def _slips_with_several(extract: Extract, column: str, count: str) -> DataFrame:
     return (
         extract.table("tdl_tran", having=["charge_slip_number"])
         .groupBy("charge_slip_number")
-        .agg(count_values("int_pat_id").alias("n_patients"))
-        .where(F.col("n_patients") > 1)
+        .agg(count_values(column).alias(count))
+        .where(F.col(count) > 1)
     )
 
 
@@ -31,17 +35,24 @@ def complete_charges(extract: Extract) -> DataFrame:
     return charges.where(is_procedure_code("cpt_code"))
 
 
-def charged_procedures(extract: Extract) -> DataFrame:
-    """Return each ``PROCEDURE_KEY`` that has a complete charge on an unambiguous slip, once."""
-    trusted = join_derived(
-        complete_charges(extract), ambiguous_slips(extract), "charge_slip_number", "left_anti"
-    )
+def charged_procedures(extract: Extract, strict_slips: bool = False) -> DataFrame:
+    """Return each ``PROCEDURE_KEY`` that has a complete charge on an unambiguous slip, once.
+
+    With ``strict_slips``, a slip that spans several encounters is not trusted either.
+    """
+    doubtful = ambiguous_slips(extract)
+    if strict_slips:
+        spanning = _slips_with_several(extract, "pat_enc_csn_id", "n_encounters")
+        doubtful = union_all([doubtful, spanning])
+    trusted = join_derived(complete_charges(extract), doubtful, "charge_slip_number", "left_anti")
     return trusted.select(*PROCEDURE_KEY).distinct()
 
 
-def facility_procedures(extract: Extract, visits: DataFrame) -> DataFrame:
+def facility_procedures(
+    extract: Extract, visits: DataFrame, strict_slips: bool = False
+) -> DataFrame:
     """One row per procedure that facility billing charged to a released encounter."""
-    charges = charged_procedures(extract)
+    charges = charged_procedures(extract, strict_slips)
     return _procedures(charges, visits, "facility", "pat_enc_csn_id", "orig_service_date")
 
 

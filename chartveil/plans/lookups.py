@@ -27,7 +27,7 @@ def category(extract: Extract, name: str) -> DataFrame:
 def with_label(rows: DataFrame, extract: Extract, name: str, how: str = "left") -> DataFrame:
     """Add ``<name>_label`` for the code in ``<name>_c``. An inner join drops unlisted codes."""
     labels = category(extract, name).select(f"{name}_c", F.col("code_name").alias(f"{name}_label"))
-    return rows.join(labels, f"{name}_c", how)
+    return rows.join(extract.broadcast_if_small("zc_category", labels), f"{name}_c", how)
 
 
 def with_sex(patients: DataFrame, extract: Extract) -> DataFrame:
@@ -38,9 +38,11 @@ def with_sex(patients: DataFrame, extract: Extract) -> DataFrame:
 def with_encounter_type(rows: DataFrame, extract: Extract, default: str | None = None) -> DataFrame:
     """Add the research ``enc_type`` for ``enc_type_c``. A missing code has a map row of its own."""
     types = category(extract, "enc_type").select("enc_type_c", "target_code")
-    typed = join_null_safe(rows, types, ["enc_type_c"], "left")
-    return typed.withColumn("enc_type", F.coalesce("target_code", F.lit(default))).drop(
-        "target_code"
+    types = extract.broadcast_if_small("zc_category", types)
+    return (
+        join_null_safe(rows, types, ["enc_type_c"], "left")
+        .withColumn("enc_type", F.coalesce("target_code", F.lit(default)))
+        .drop("target_code")
     )
 
 
@@ -64,5 +66,6 @@ def with_standard_code(rows: DataFrame, extract: Extract, name: str, how: str) -
         F.col("target_code").alias(f"{name}_code"),
         F.col("source_name").alias(f"{name}_name"),
     )
+    codes = extract.broadcast_if_small("code_mapping", codes)
     same_code = F.col(local_code).cast("string") == F.col("source_code")
     return rows.join(codes, same_code, how).drop("source_code")

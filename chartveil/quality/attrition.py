@@ -85,7 +85,7 @@ def demographics_exclusions(spark: SparkSession, source: Source) -> DataFrame:
     coded = extract.table("patient").withColumn("patient_race_c", F.explode_outer("patient_race_c"))
     for name in problems:
         known = category(extract, name).select(f"{name}_c", F.lit(True).alias(f"{name}_known"))
-        coded = coded.join(known, f"{name}_c", "left")
+        coded = coded.join(extract.broadcast_if_small("zc_category", known), f"{name}_c", "left")
 
     def problem(name: str) -> Column:
         n_codes, n_known = F.count(f"{name}_c"), F.count(f"{name}_known")

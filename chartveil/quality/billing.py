@@ -28,8 +28,8 @@ def ambiguous_charge_slips(spark: SparkSession, source: Source) -> DataFrame:
 def multi_encounter_charge_slips(spark: SparkSession, source: Source) -> DataFrame:
     """Find the charge slips that span several encounters.
 
-    A release accepts them, as a course of treatment may be billed on one slip. A missing encounter
-    or patient counts as one more.
+    Unless told to be strict, a release accepts them, as a course of treatment may be billed on one
+    slip. A missing encounter or patient counts as one more.
     """
     return (
         open_extract(spark, source)

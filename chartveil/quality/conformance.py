@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chartveil.functions.dates import day_of
 from chartveil.functions.values import matches_whole, total
+from chartveil.operators.distinct import distinct_in_parts
 from chartveil.operators.joins import union_all
 from chartveil.plans.model import RESEARCH_TABLES
 from chartveil.release.pipeline import open_release
@@ -146,11 +147,7 @@ def _row_rules(name: str) -> Iterator[Rule]:
 
 
 def _key_findings(tables: Tables) -> DataFrame:
-    """Count repeated keys, and row numbers that repeat, are skipped or start in the wrong place.
-
-    Each key sets one bit in a word of 64, so consecutive ones are counted exactly with a shuffle of
-    a 64th of their number.
-    """
+    """Count repeated keys, and row numbers that repeat, are skipped or start in the wrong place."""
     keys = union_all(
         tables[name].select(
             F.lit(name).alias("table_name"),
@@ -161,17 +158,13 @@ def _key_findings(tables: Tables) -> DataFrame:
     )
     repeated = F.sum("n_keys") - F.sum("n_distinct")
     out_of_line = F.max("last") - F.min("first") + 1 - F.sum("n_distinct") + F.abs(F.min("first"))
+    key_column = ["table_name", "column_name"]
+    ends = F.min("place").alias("first"), F.max("place").alias("last")
     return (
-        keys.groupBy("table_name", "column_name", F.shiftright("place", 6))
-        .agg(
-            F.count("place").alias("n_keys"),
-            F.expr("bit_count(bit_or(shiftleft(1L, int(place & 63))))").alias("n_distinct"),
-            F.min("place").alias("first"),
-            F.max("place").alias("last"),
-        )
-        .groupBy("table_name", "column_name")
+        distinct_in_parts(keys, key_column, "place", F.count("place").alias("n_keys"), *ends)
+        .groupBy(key_column)
         .agg(repeated.alias("unique_key"), (repeated + out_of_line).alias("consecutive_ids"))
-        .unpivot(["table_name", "column_name"], None, "rule", "n_violations")
+        .unpivot(key_column, None, "rule", "n_violations")
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from chartveil.sources.extract import Extract, Source
 from chartveil.sources.locations import Location, Place, Scratch
 from chartveil.sources.schemas import literal_rows
 
-COLUMN = {"table_name": "string", "column_name": "string"}
+COLUMN_LIST = {"column_no": "int", "table_name": "string", "column_name": "string"}
 
 # Source rows under their pseudonyms, and the true date behind each released date column.
 Origin = tuple[DataFrame, Mapping[str, ColumnOrName]]
@@ -63,15 +63,16 @@ def audit_date_shifts(
     columns, found, expected = [], [], []
     for name, rows in released.items():
         source_rows, true_dates = origins[name]
-        columns += [(name, column) for column in true_dates]
-        found.append(_days(name, rows, {column: column for column in true_dates}))
-        expected.append(_days(name, source_rows, true_dates, "date_shift"))
+        first_no = len(columns)
+        columns += [(number, name, column) for number, column in enumerate(true_dates, first_no)]
+        found.append(_days(rows, true_dates.keys(), first_no))
+        expected.append(_days(source_rows, true_dates.values(), first_no, "date_shift"))
 
     shifted_or_not = F.array(
         F.struct(shift_day("day").alias("day"), F.lit(True).alias("is_shifted")),
         F.struct("day", F.lit(False).alias("is_shifted")),
     )
-    owner = [*COLUMN, "patid", "encounterid"]
+    owner = ["column_no", "patid", "encounterid"]
     judged = (
         union_all([*found, union_all(expected).select(*owner, F.inline(shifted_or_not))])
         .groupBy(*owner, "day")
@@ -85,20 +86,20 @@ def audit_date_shifts(
     def count(verdict: Column) -> Column:
         return total(F.when(verdict, F.col("n")))
 
-    correct = F.col("correct")
-    return (
-        union_all([judged, literal_rows(extract.spark, COLUMN, columns)])
-        .groupBy(*COLUMN)
+    correct, column_list = F.col("correct"), literal_rows(extract.spark, COLUMN_LIST, columns)
+    affected = F.when(~correct.eqNullSafe(True), F.col("patid"))
+    counts = (
+        union_all([judged, column_list])
+        .groupBy("column_no")
         .agg(
             total("n").alias("n_values"),
             count(correct).alias("n_correct"),
             count(~correct).alias("n_unshifted"),
             count(correct.isNull()).alias("n_other_offset"),
-            F.count_distinct(F.when(~correct.eqNullSafe(True), F.col("patid"))).alias(
-                "n_patients_affected"
-            ),
+            F.count_distinct(affected).alias("n_patients_affected"),
         )
     )
+    return column_list.join(counts, "column_no").drop("column_no")
 
 
 def _origins(extract: Extract, ids: Pseudonyms) -> dict[str, Origin]:
@@ -149,15 +150,14 @@ def _origins(extract: Extract, ids: Pseudonyms) -> dict[str, Origin]:
     }
 
 
-def _days(table: str, rows: DataFrame, dates: Mapping[str, ColumnOrName], *keep: str) -> DataFrame:
-    """Return a row for each of ``dates`` that is present, under the name of its released column."""
+def _days(rows: DataFrame, dates: Iterable[ColumnOrName], first_no: int, *keep: str) -> DataFrame:
+    """Return a row for each of ``dates`` that is present, under the number of its column."""
     encounterid = F.col("encounterid") if "encounterid" in rows.columns else F.lit(None)
     cells = (
-        F.struct(F.lit(column).alias("column_name"), day_of(date).alias("day"))
-        for column, date in dates.items()
+        F.struct(F.lit(number).alias("column_no"), day_of(date).alias("day"))
+        for number, date in enumerate(dates, first_no)
     )
     return rows.select(
-        F.lit(table).alias("table_name"),
         "patid",
         encounterid.cast("bigint").alias("encounterid"),
         *keep,

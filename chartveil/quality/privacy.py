@@ -67,7 +67,7 @@ def generalized_demographics(
     traits = ["born", "sex", "hispanic"]
     patients = (
         with_sex(extract.table("patient"), extract)
-        .join(ethnic_groups, "ethnic_group_c", "left")
+        .join(extract.broadcast_if_small("zc_category", ethnic_groups), "ethnic_group_c", "left")
         .fillna({"hispanic": "NI"})
         .withColumn("born", F.year("birth_date"))
     )

@@ -6,7 +6,6 @@ Crosswalks grow by batches and never change, so a pseudonym holds for good once
 
 from __future__ import annotations
 
-import hashlib
 import math
 from abc import ABC, abstractmethod
 
@@ -14,7 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartveil.errors import CrosswalkError
-from chartveil.functions.pseudonyms import PATID_COUNT, date_offset, new_key, patient_pseudonym
+from chartveil.functions.pseudonyms import (
+    PATID_COUNT,
+    SecretKey,
+    date_offset,
+    new_secret,
+    scrambled_order,
+    with_patid,
+)
 from chartveil.operators.joins import not_yet_in, union_all
 from chartveil.operators.numbering import Numbered, number_rows
 from chartveil.plans.identities import Pseudonyms
@@ -40,7 +46,9 @@ KEY_FILE = "_key"
 class Crosswalk(ABC):
     """The stored pseudonyms of one source column. The first column of ``schema`` names it."""
 
-    def __init__(self, location: Location, source_table: str, schema: Schema, key: str) -> None:
+    def __init__(
+        self, location: Location, source_table: str, schema: Schema, key: SecretKey
+    ) -> None:
         self.source_table = source_table
         self.source_id, self.pseudonym, *_ = schema
         self.table = BatchTable(location, schema)
@@ -51,13 +59,13 @@ class Crosswalk(ABC):
 
     def extend(self, rows: DataFrame) -> None:
         """Issue pseudonyms to the ids in ``rows`` that have none yet."""
-        ids = rows.select(self.source_id).distinct()
-        batch = self.table.next_batch()
-        new_ids, n_issued = ids, 0
+        ids, batch = rows.select(self.source_id), self.table.next_batch()
+        new_ids, n_issued = ids.distinct(), 0
         if batch > 1:
-            new_ids, n_issued = not_yet_in(ids, self.read(), self.source_id), self.read().count()
+            issued = self.read()
+            new_ids, n_issued = not_yet_in(new_ids, issued, self.source_id), issued.count()
         # Source ids rise with time, so numbers issued in their order would give true dates away.
-        scrambled = new_ids.sortWithinPartitions(F.xxhash64(F.lit(self._key), self.source_id))
+        scrambled = new_ids.sortWithinPartitions(scrambled_order(F.col(self.source_id), self._key))
         with Scratch(rows.sparkSession) as scratch:
             numbered = number_rows(scrambled, "index", n_issued, scratch.keep)
             if batch == 1 or numbered.n_rows:
@@ -72,7 +80,7 @@ class SequenceCrosswalk(Crosswalk):
     """Pseudonyms that run on from ``first`` without gaps."""
 
     def __init__(
-        self, location: Location, source_table: str, schema: Schema, key: str, first: int
+        self, location: Location, source_table: str, schema: Schema, key: SecretKey, first: int
     ) -> None:
         super().__init__(location, source_table, schema, key)
         self._first = first
@@ -85,7 +93,7 @@ class SequenceCrosswalk(Crosswalk):
 class PatientCrosswalk(Crosswalk):
     """Patient ids that look random and can't clash, each with a private date offset."""
 
-    def __init__(self, location: Location, key: str) -> None:
+    def __init__(self, location: Location, key: SecretKey) -> None:
         schema = {"pat_id": "string", "patid": "bigint", "date_shift": "int"}
         super().__init__(location, "patient", schema, key)
 
@@ -94,10 +102,8 @@ class PatientCrosswalk(Crosswalk):
         most_tasks = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_tasks = min(math.ceil(new_ids.n_rows / PATIENTS_PER_TASK), most_tasks)
         spread = new_ids.rows.repartition(n_tasks, "index") if n_tasks > 1 else new_ids.rows
-        issued = spread.select(
-            "pat_id",
-            patient_pseudonym(F.col("index"), self._key).alias("patid"),
-            date_offset(F.col("pat_id"), self._key).alias("date_shift"),
+        issued = with_patid(spread, F.col("index"), self._key).withColumn(
+            "date_shift", date_offset(F.col("pat_id"), self._key)
         )
         self.table.append(
             batch, issued, lambda draft: check_one_to_one(self.read().unionByName(draft), wanted)
@@ -136,9 +142,9 @@ class Vault:
         self.folder = folder
         key_file = folder / KEY_FILE
         if not key_file.exists():
-            key_file.write_text(new_key())
-        key = key_file.read_text()
-        self.fingerprint = hashlib.sha256(f"fingerprint:{key}".encode()).hexdigest()[:16]
+            key_file.write_text(new_secret())
+        key = SecretKey(folder.spark, key_file.read_text())
+        self.fingerprint = key.derive("fingerprint")
         self.patients = PatientCrosswalk(folder / "patient_crosswalk", key)
         self.encounters = SequenceCrosswalk(
             folder / "encounter_crosswalk",
@@ -210,10 +216,8 @@ def pseudonym_pool(spark: SparkSession, source: Source) -> DataFrame:
     """
     n_patients = open_extract(spark, source).stored("patient").count()
     _check_capacity(n_patients)
-    index = F.col("id")
-    return spark.range(n_patients).select(
-        (index + 1).alias("seq"), patient_pseudonym(index, new_key()).alias("patid")
-    )
+    places = spark.range(1, n_patients + 1).toDF("seq")
+    return with_patid(places, F.col("seq") - 1, SecretKey(spark, new_secret()))
 
 
 def _open_vault(spark: SparkSession, workspace: Place | None) -> Vault:

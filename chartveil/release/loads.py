@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartveil.release.pipeline import open_release
+from chartveil.release.pipeline import Policy, open_release
 from chartveil.sources.extract import Source
 from chartveil.sources.locations import Place
 
@@ -78,7 +78,7 @@ def load_procedures_facility(
     Charges on slips with several patients and malformed codes are left out. Charges with the same
     encounter, code and service date count once.
     """
-    release = open_release(spark, source, workspace, billing_feeds=["facility"])
+    release = open_release(spark, source, workspace, Policy(billing_feeds=("facility",)))
     return release.load("procedures").drop("feed")
 
 
@@ -86,7 +86,7 @@ def load_procedures_professional(
     spark: SparkSession, source: Source, workspace: Place | None = None
 ) -> DataFrame:
     """Load procedures from professional billing alone: every charge with a well-formed code."""
-    release = open_release(spark, source, workspace, billing_feeds=["professional"])
+    release = open_release(spark, source, workspace, Policy(billing_feeds=("professional",)))
     return release.load("procedures").drop("feed")
 
 

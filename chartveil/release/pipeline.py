@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 import operator
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ logger = logging.getLogger(__name__)
 
 DEFAULT_SITE = "SITE"
 
-# The source tables that each research table's own plan reads.
+# The source tables that each research table's own plan reads, and those of each billing feed.
 SOURCES = {
     "demographics": ("patient", "zc_category"),
     "encounter": ("patient", "pat_enc", "zc_category"),
@@ -37,11 +38,12 @@ SOURCES = {
     "diagnosis": ("pat_enc_dx",),
     "vital": ("pat_enc", "social_hx", "zc_category"),
     "death": ("patient",),
-    "procedures": ("tdl_tran", "arpb_transactions"),
+    "procedures": (),
     "prescribing": ("order_med", "code_mapping"),
     "lab_result": ("order_results", "order_proc", "code_mapping"),
     "condition": ("problem_list", "patient", "pat_enc"),
 }
+BILLING_FEEDS = {"facility": "tdl_tran", "professional": "arpb_transactions"}
 
 # Plans that need only the crosswalks, and plans that need the released encounters.
 PATIENT_PLANS = {
@@ -55,17 +57,28 @@ VISIT_PLANS = {
     "prescribing": orders.prescribing,
     "lab_result": orders.lab_result,
 }
-BILLING_FEEDS = {
-    "facility": billing.facility_procedures,
-    "professional": billing.professional_procedures,
-}
-
 ON_VISITS = {*VISIT_PLANS, "procedures"}
 
 # These tables are finished before any other is begun.
 FIRST_WAVE = ("demographics", "encounter")
 
 
+@dataclass(frozen=True)
+class Policy:
+    """A site's choices for a release.
+
+    ``site`` is the facility id of all encounters. ``billing_feeds`` fill the procedures table, in
+    this order. With ``strict_slips``, charge slips that span several encounters are left out.
+    """
+
+    site: str = DEFAULT_SITE
+    billing_feeds: tuple[str, ...] = tuple(BILLING_FEEDS)
+    strict_slips: bool = False
+
+
+DEFAULT_POLICY = Policy()
+
+
 class Release:
     """One release of an extract: research tables in ``target``, and their crosswalks in ``vault``.
 
@@ -75,17 +88,11 @@ class Release:
     """
 
     def __init__(
-        self,
-        extract: Extract,
-        target: Place,
-        vault: Place,
-        site: str = DEFAULT_SITE,
-        billing_feeds: Sequence[str] = tuple(BILLING_FEEDS),
+        self, extract: Extract, target: Place, vault: Place, policy: Policy = DEFAULT_POLICY
     ) -> None:
         self.spark = extract.spark
         self.extract = extract
-        self.site = site
-        self.billing_feeds = list(billing_feeds)
+        self.policy = policy
         self.target = Location(self.spark, target)
         if self.target.overlaps(Location(self.spark, vault)):
             raise ConfigurationError("The vault must lie apart from the released tables.")
@@ -147,19 +154,16 @@ class Release:
             wanted.add("encounter")
         missing = wanted.difference(self.finished())
         sources = sorted({source for name in missing for source in SOURCES[name]})
+        if "procedures" in missing:
+            sources += [BILLING_FEEDS[feed] for feed in self.policy.billing_feeds]
 
         self.extract.check_schemas(sources)
         checks = [partial(self.extract.check_ids, sources)]
         if "encounter" in missing:
             checks.append(partial(check_encounter_types, self.extract))
         run_each(self.spark, operator.call, checks)
-        inputs = {
-            "extract": self.extract.identity(),
-            "vault": self.vault.fingerprint,
-            "site": self.site,
-            "billing_feeds": self.billing_feeds,
-        }
-        claim_folder(self.target, inputs)
+        inputs = {"extract": self.extract.identity(), "vault": self.vault.fingerprint}
+        claim_folder(self.target, inputs | asdict(self.policy))
         self.vault.extend(self.extract, *sources)
         return [name for name in RESEARCH_TABLES if name in missing]
 
@@ -185,15 +189,20 @@ class Release:
         if name in ON_VISITS:
             visits = self._visits() if visits is None else visits
             if name == "procedures":
-                return [BILLING_FEEDS[feed](self.extract, visits) for feed in self.billing_feeds]
+                return [self._billed(feed, visits) for feed in self.policy.billing_feeds]
             return [VISIT_PLANS[name](self.extract, visits)]
         ids = self.vault.read()
         if name == "encounter":
-            return [encounters.encounter(self.extract, ids, self.site)]
+            return [encounters.encounter(self.extract, ids, self.policy.site)]
         if name == "enrollment":
             return [encounters.enrollment(self.table("encounter").read(), ids)]
         return [PATIENT_PLANS[name](self.extract, ids)]
 
+    def _billed(self, feed: str, visits: DataFrame) -> DataFrame:
+        if feed == "facility":
+            return billing.facility_procedures(self.extract, visits, self.policy.strict_slips)
+        return billing.professional_procedures(self.extract, visits)
+
     def _visits(self) -> DataFrame:
         return linked_visits(self.table("encounter").read(), self.vault.read())
 
@@ -203,16 +212,12 @@ class Release:
 
 
 def open_release(
-    spark: SparkSession,
-    source: Source,
-    workspace: Place | None,
-    site: str = DEFAULT_SITE,
-    billing_feeds: Sequence[str] = tuple(BILLING_FEEDS),
+    spark: SparkSession, source: Source, workspace: Place | None, policy: Policy = DEFAULT_POLICY
 ) -> Release:
     """Return the release whose tables and vault are the two folders of ``workspace``."""
     folder = open_workspace(spark, workspace, "release")
     extract = open_extract(spark, source)
-    return Release(extract, folder / RELEASE_FOLDER, folder / VAULT_FOLDER, site, billing_feeds)
+    return Release(extract, folder / RELEASE_FOLDER, folder / VAULT_FOLDER, policy)
 
 
 def full_release(
@@ -223,7 +228,7 @@ def full_release(
     The tables go to ``<workspace>/release`` and the crosswalks to ``<workspace>/vault``. The result
     has a row per written table with its rows, patients and, where it has them, encounters.
     """
-    release = open_release(spark, source, workspace, site)
+    release = open_release(spark, source, workspace, Policy(site))
     release.run()
     return release.measure()
 
@@ -236,7 +241,7 @@ def resume_release(
     The result has a row per table with its rows, whether it was ``reused`` from the earlier run,
     and how many of its rows have a patient id that had not been issued before the stop.
     """
-    release = open_release(spark, source, workspace, site)
+    release = open_release(spark, source, workspace, Policy(site))
     issued_before = release.vault.patients.read().select("patid", F.lit(True).alias("known"))
     written = release.run()
     return union_all(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartveil.functions.dates import shift_day
+from chartveil.functions.labs import LAB_VALUE
 from chartveil.operators.joins import union_all
 from chartveil.plans.selections import (
     attended_encounters,
@@ -48,26 +49,31 @@ def select_cohort(extract: Extract, phenotype: Phenotype) -> DataFrame:
     diagnosed = (
         extract.stored("pat_enc_dx")
         .where(F.col("icd9_code").startswith(phenotype.diagnosis_family))
-        .select("pat_enc_csn_id", F.lit(True).alias("is_diagnosis"))
+        .select("pat_enc_csn_id", F.lit(True).alias("diagnosed"))
     )
-    high_values = final_values(extract).where(
-        (F.col("component_id") == phenotype.component_id)
-        & (F.col("ord_num_value") >= phenotype.threshold)
-    )
-    tested = high_values.join(lab_orders(extract), "order_proc_id").select(
-        "pat_enc_csn_id", F.lit(False).alias("is_diagnosis")
+    tested_high = (
+        final_values(extract)
+        .where(F.col("component_id") == phenotype.component_id)
+        .where(F.col("ord_num_value") >= F.lit(phenotype.threshold).cast(LAB_VALUE))
+        .select("order_proc_id")
+        .distinct()
+        .join(lab_orders(extract), "order_proc_id")
+        .select("pat_enc_csn_id", F.lit(True).alias("tested_high"))
     )
+    evidence = [F.bool_or(kind).alias(kind) for kind in ("diagnosed", "tested_high")]
     n_dx_days, n_lab_days = F.col("n_dx_days"), F.col("n_lab_days")
     return (
-        union_all([diagnosed, tested])
+        union_all([diagnosed, tested_high])
+        .groupBy("pat_enc_csn_id")
+        .agg(*evidence)
         .join(attended_encounters(extract, having=["contact_date"]), "pat_enc_csn_id")
-        .select("pat_id", "contact_day", "is_diagnosis")
-        .distinct()
+        .groupBy("pat_id", "contact_day")
+        .agg(*evidence)
         .groupBy("pat_id")
         .agg(
             F.min("contact_day").alias("index_day"),
-            F.count_if("is_diagnosis").alias("n_dx_days"),
-            F.count_if(~F.col("is_diagnosis")).alias("n_lab_days"),
+            F.count_if("diagnosed").alias("n_dx_days"),
+            F.count_if("tested_high").alias("n_lab_days"),
         )
         .where((n_dx_days >= 2) | ((n_dx_days >= 1) & (n_lab_days >= 1)))
         .transform(of_registered_patients, extract)

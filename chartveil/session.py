@@ -14,7 +14,6 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from chartveil.errors import ConfigurationError
-from chartveil.functions.pseudonyms import KEY_PATTERN
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -25,13 +24,13 @@ JOB_DEFAULTS = {
     # A placeholder's rows are alike and compress well, so their partition looks smaller than it is.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # Keep pseudonym keys out of printed plans and event logs.
-    "spark.sql.redaction.string.regex": KEY_PATTERN,
 }
 
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Batch after batch runs the same plans, whose generated code outgrows the usual cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -40,7 +40,7 @@ class Extract:
         rows = self.stored(name)
         for column in having:
             rows = rows.where(_is_present(name, column))
-        rewritten = set(text_columns(name)) - {IDENTITY_COLUMNS.get(name)}
+        rewritten = set(text_columns(name)) - {IDENTITY_COLUMNS.get(name), *having}
         return rows.selectExpr(
             *(
                 f"NULLIF({column}, '') AS {column}" if column in rewritten else column
@@ -52,6 +52,14 @@ class Extract:
         """Return a table's declared columns exactly as they are stored."""
         return self._replaced[name] if name in self._replaced else self._store(name).read(name)
 
+    def broadcast_if_small(self, name: str, part: DataFrame) -> DataFrame:
+        """Have Spark broadcast ``part`` of a table in a join, if the whole table is found small.
+
+        Left alone, Spark shuffles both sides of a join to a table whose size it doesn't know.
+        """
+        is_small = name not in self._replaced and self._store(name).is_small(name)
+        return F.broadcast(part) if is_small else part
+
     def replacing(self, **tables: DataFrame) -> Extract:
         """Return the extract with other rows, such as a stream or a batch, for some tables."""
         changed = copy.copy(self)

@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from chartveil.sources.locations import Location, Place
 from chartveil.sources.schemas import SOURCE_TABLES, conform, ddl
 
+# A table counts as small up to this size on disk or, where that is unknown, this many rows.
+SMALL_BYTES = 4 * 2**20
+SMALL_ROWS = 100_000
+
 
 class Store(ABC):
     """Holds source tables by name. They must not change while a job runs."""
@@ -26,6 +30,10 @@ class Store(ABC):
     def describe(self, name: str) -> str:
         """Return a short text by which a job that resumes can tell the table from another."""
 
+    @abstractmethod
+    def is_small(self, name: str) -> bool:
+        """Tell whether every executor can safely be sent the whole table."""
+
     @abstractmethod
     def _as_found(self, name: str) -> DataFrame:
         """Return the table with the columns and types that it really has."""
@@ -51,6 +59,9 @@ class _Folder(Store):
         location = Location(self.spark, self.path(name))
         return f"{location.size()} bytes" if location.exists() else "missing"
 
+    def is_small(self, name: str) -> bool:
+        return Location(self.spark, self.path(name)).size() <= SMALL_BYTES
+
 
 class ParquetFolder(_Folder):
     """A folder with a Parquet file or folder named ``<table>.parquet`` for each table."""
@@ -89,6 +100,9 @@ class CatalogNamespace(Store):
     def describe(self, name: str) -> str:
         return f"{self.address}.{name}"
 
+    def is_small(self, name: str) -> bool:
+        return self._as_found(name).limit(SMALL_ROWS + 1).count() <= SMALL_ROWS
+
     def _as_found(self, name: str) -> DataFrame:
         return self.spark.table(self.describe(name))
 

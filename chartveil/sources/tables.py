@@ -35,11 +35,11 @@ def claim_folder(folder: Location, inputs: Mapping[str, object]) -> None:
 
     A job that resumes keeps the finished tables, which is only right for the same inputs.
     """
-    recorded = recorded_inputs(folder)
+    recorded, manifest = recorded_inputs(folder), json.dumps(inputs, indent=2)
     if not recorded:
-        (folder / MANIFEST).write_text(json.dumps(inputs, indent=2))
+        (folder / MANIFEST).write_text(manifest)
         return
-    changed = [name for name in inputs if recorded.get(name) != inputs[name]]
+    changed = [name for name, value in json.loads(manifest).items() if recorded.get(name) != value]
     if changed:
         raise TargetError(f"{folder} was begun with other inputs: {', '.join(changed)}.")
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from chartveil.functions import labs
 from chartveil.functions.dates import clock_seconds, day_of, days_between, shift_day
+from chartveil.operators.distinct import distinct_in_parts
 from chartveil.operators.joins import join_derived, union_all
 from chartveil.plans.orders import releasable_reports, visit_lab_orders
 from chartveil.plans.selections import attended_encounters, final_reports, lab_orders
@@ -175,11 +176,12 @@ class OrderResultMatch(StreamJob):
 
         first_result = F.min("result_date")
         turnaround = clock_seconds(first_result) - clock_seconds(F.min("ordering_date"))
+        earliest = (F.min(name).alias(name) for name in ("ordering_date", "result_date"))
         matches = (
-            union_all([orders, answers])
+            distinct_in_parts(union_all([orders, answers]), ["order_proc_id"], "line_no", *earliest)
             .groupBy("order_proc_id")
             .agg(
-                F.count_distinct("line_no").alias("n_results"),
+                F.sum("n_distinct").alias("n_results"),
                 first_result.alias("first_result_at"),
                 turnaround.alias("turnaround_seconds"),
             )

@@ -1,11 +1,19 @@
 """Pseudonyms: one-to-one, evenly spread, secret and stable."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from chartveil.errors import CrosswalkError
-from chartveil.functions.pseudonyms import date_offset, new_key
+from chartveil.functions.pseudonyms import (
+    SecretKey,
+    date_offset,
+    new_secret,
+    scrambled_order,
+    with_patid,
+)
 from chartveil.release import crosswalks
 from chartveil.release.studies import study_cohort_release
 from tests.support.extracts import read_table, visit, write_extract
@@ -109,11 +117,15 @@ def test_more_patients_than_ids_are_refused(spark, awkward, monkeypatch):
         crosswalks.patient_crosswalk(spark, awkward)
 
 
-def test_plans_do_not_show_the_key(spark, capsys):
-    key = new_key()
-    spark.range(1).select(date_offset(F.col("id"), key).alias("date_shift")).explain("extended")
+def test_no_key_is_part_of_a_plan(spark, capsys):
+    key, number = SecretKey(spark, new_secret()), F.col("id")
+    result = with_patid(spark.range(1), number, key).withColumns(
+        {"date_shift": date_offset(number, key), "place": scrambled_order(number, key)}
+    )
+    result.collect()
+    result.explain("extended")
     plan = capsys.readouterr().out
-    assert "sha2" in plan and key not in plan
+    assert "sha2" in plan and "xxhash64" in plan and not re.search("[0-9a-f]{16}|redacted", plan)
 
 
 def test_a_study_gets_its_cohort_under_own_ids_and_shifted_days(spark, source, tmp_path):
@@ -123,7 +135,8 @@ def test_a_study_gets_its_cohort_under_own_ids_and_shifted_days(spark, source, t
 
     crosswalk = read_table(tmp_path / "study_vault/patient_crosswalk")
     shifts = {row["patid"]: row["date_shift"] for row in crosswalk}
-    cohort = [{**row, "date_shift": shifts[row["study_id"]]} for row in read_table(tmp_path / "cohort")]
+    written = read_table(tmp_path / "cohort")
+    cohort = [{**row, "date_shift": shifts[row["study_id"]]} for row in written]
     assert_same_rows(without(unshifted(cohort), "date_shift"), without(traced, "pat_id"))
 
 

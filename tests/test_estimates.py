@@ -3,7 +3,6 @@
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -112,8 +111,8 @@ def test_the_sample_holds_fifty_kept_encounters_of_each_type_or_all(spark, sourc
 
 def test_the_sample_favours_no_ids_and_ignores_the_order_of_rows(spark, tmp_path):
     visits = [visit(csn, "a", None) for csn in range(10_000)]
-    samples = []
-    for name, rows in {"sorted": visits, "shuffled": random.Random(0).sample(visits, 10_000)}.items():
+    shuffled, samples = random.Random(0).sample(visits, len(visits)), []
+    for name, rows in (("sorted", visits), ("shuffled", shuffled)):
         extract = write_extract(tmp_path / name, patient=[{"pat_id": "a"}], pat_enc=rows)
         samples.append(rows_of(chart_review_sample(spark, extract, per_type=1000)))
     assert_same_rows(*samples)

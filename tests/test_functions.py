@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartveil.functions import clinical, dates, demographics, labs, values, vitals
-from chartveil.functions.pseudonyms import keyed_permutation, new_key
+from chartveil.functions.pseudonyms import SecretKey, new_secret, permute
 from tests.support.extracts import INFINITY, NAN, at
 
 
@@ -32,8 +32,8 @@ def test_procedure_codes_are_classed_by_their_whole_text(check):
 
 def test_diagnosis_codes_are_repaired_only_where_tidying_is_enough(check):
     tidied = {" 401.9": "401.9", "v07.2": "V07.2", "25000": "250.00", "E8120": "E812.0"}
-    hopeless = ["LOCAL1", "25", "250.000", "", None]
-    check(clinical.repaired_diagnosis, "string", {**tidied, "250.": "250"} | dict.fromkeys(hopeless))
+    hopeless = dict.fromkeys(["LOCAL1", "25", "250.000", "", None])
+    check(clinical.repaired_diagnosis, "string", {**tidied, "250.": "250", **hopeless})
 
 
 def test_heights_must_be_feet_and_inches(check):
@@ -102,6 +102,6 @@ def test_clock_seconds_drop_fractions_downwards(check):
 
 @pytest.mark.parametrize("factors", [(1, 7), (30, 31), (64, 10)])
 def test_keyed_permutation_reaches_every_number_once(spark, factors):
-    size = factors[0] * factors[1]
-    permuted = spark.range(size).select(keyed_permutation(F.col("id"), new_key(), factors))
+    size, key = factors[0] * factors[1], SecretKey(spark, new_secret())
+    permuted = permute(spark.range(size), "id", key, factors)
     assert sorted(number for (number,) in permuted.collect()) == list(range(size))

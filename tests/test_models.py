@@ -121,7 +121,7 @@ def test_suggestions_beat_the_nearest_median(spark, test_data):
 
 def test_the_only_mapped_component_gets_no_suggestion(spark, tmp_path):
     report = {"order_proc_id": 1, "line_no": 1, "result_status_c": 3, "ord_num_value": Decimal(5)}
-    reports = [{**report, "component_id": id} for id in [1] * 30 + [2] * 30 + [3] * 29]
+    reports = [{**report, "component_id": test} for test in [1] * 30 + [2] * 30 + [3] * 29]
     codes = [{"code_set": "loinc", "source_code": code, "target_code": "1-1"} for code in "13"]
     extract = write_extract(tmp_path, order_results=reports, code_mapping=codes)
     suggestions = sorted(lab_mapping_suggestions(spark, extract).collect())
@@ -145,7 +145,9 @@ def test_segments_recover_planted_groups_and_name_their_traits(spark, tmp_path):
             for n in people
             for code in (f"{families[n % 3]}.0", f"V{n:02}", None)
         ),
-        order_med=({"order_med_id": n, "pat_enc_csn_id": n, "medication_id": n % 3} for n in people),
+        order_med=(
+            {"order_med_id": n, "pat_enc_csn_id": n, "medication_id": n % 3} for n in people
+        ),
     )
     rows = rows_of(patient_segments(spark, extract, n_segments=3))
     planted = [{**row, "group": int(row["pat_id"]) % 3} for row in rows]

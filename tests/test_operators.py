@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from chartveil.operators.asof import asof_join
 from chartveil.operators.components import connected_components
 from chartveil.operators.cooccurrence import count_shared_baskets
+from chartveil.operators.distinct import distinct_in_parts
 from chartveil.operators.intervals import merge_intervals
 from chartveil.operators.joins import join_null_safe, not_yet_in, pad_children
 from chartveil.operators.numbering import number_rows
@@ -61,6 +62,13 @@ def test_padded_children_make_an_inner_join_act_as_a_left_join(spark):
     assert tuples(parents.join(padded, "key")) == tuples(parents.join(children, "key", "left"))
 
 
+def test_distinct_counts_in_parts_add_up(spark):
+    numbers = [*range(-70, 200), 5, 5, -(2**63), 2**63 - 1, None]
+    rows = spark.createDataFrame([*(("a", n) for n in numbers), ("b", None)], "key string, n long")
+    counts = distinct_in_parts(rows, ["key"], "n").groupBy("key").sum("n_distinct")
+    assert tuples(counts) == Counter([("a", len(set(numbers)) - 1), ("b", 0)])
+
+
 def test_a_rank_limit_that_spark_would_not_apply_early_is_refused(spark):
     with pytest.raises(ValueError, match="rows per group"):
         top_per_group(spark.range(1), ["id"], ["id"], MAX_TOP + 1, "rank")

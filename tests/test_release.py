@@ -9,7 +9,7 @@ from chartveil.errors import ConfigurationError, ExtractError, TargetError
 from chartveil.jobs import JOBS
 from chartveil.plans.model import RESEARCH_TABLES
 from chartveil.release import loads
-from chartveil.release.pipeline import Release, full_release, open_release, resume_release
+from chartveil.release.pipeline import Policy, Release, full_release, open_release, resume_release
 from chartveil.sources.extract import Extract
 from chartveil.sources.locations import Location
 from tests.support.extracts import read_table, visit, write_extract
@@ -75,6 +75,19 @@ def test_the_billing_feeds_load_alone_as_they_do_together(spark, awkward, worksp
         next_id += len(part)
 
 
+@pytest.mark.parametrize(("strict", "codes"), [(False, ["11111", "22222"]), (True, ["22222"])])
+def test_slips_that_span_encounters_are_left_out_only_on_request(spark, tmp_path, strict, codes):
+    lines = [("course", 1, "11111"), ("course", 2, "11111"), ("single", 1, "22222")]
+    charges = [
+        {"charge_slip_number": slip, "int_pat_id": "a", "pat_enc_csn_id": csn, "cpt_code": code}
+        for slip, csn, code in lines
+    ]
+    extract = write_extract(tmp_path / "extract", tdl_tran=charges, **ONE_VISIT)
+    policy = Policy(billing_feeds=("facility",), strict_slips=strict)
+    procedures = open_release(spark, extract, tmp_path, policy).load("procedures")
+    assert sorted(column(rows_of(procedures), "px")) == codes
+
+
 def test_enrollment_takes_more_than_thirty_calendar_days(spark, tmp_path):
     contacts = [
         visit(1, "thirty", "2020-01-01"),
@@ -105,10 +118,9 @@ def test_a_stopped_release_resumes_without_redoing_anything(spark, awkward, tmp_
 
     report = resume_release(spark, awkward, tmp_path)
     unbroken = only(stated(awkward, "full_release"), "table_name", "n_rows")
-    assert_same_rows(
-        report,
-        [{**row, "reused": row["table_name"] in finished, "n_unknown_patids": 0} for row in unbroken],
-    )
+    for row in unbroken:
+        row.update(reused=row["table_name"] in finished, n_unknown_patids=0)
+    assert_same_rows(report, unbroken)
     for name in RESEARCH_TABLES:
         assert_table_is_right(awkward, tmp_path, name)
     resumed = file_states(tmp_path)

@@ -22,22 +22,24 @@ from tests.support.results import (
     without,
 )
 
+PSEUDONYMS = {"pat_enc_csn_id": "encounterid", "pat_id": "patid", "visit_provider_id": "providerid"}
+
 
 def assert_result_is_right(name, result, source, workspace):
     rows = rows_of(result)
     if name == "encounter_load":
         assert_table_is_right(source, workspace, "encounter")
-        ids = {"pat_enc_csn_id": "encounterid", "pat_id": "patid", "visit_provider_id": "providerid"}
-        facts = (*ids, "admit_date", "admit_time", "enc_type")
+        facts = (*PSEUDONYMS, "admit_date", "admit_time", "enc_type")
         expected = stated(source, "encounter_rows")
         assert_same_rows(only(unshifted(rows), *facts), only(expected, *facts))
-        for source_id, pseudonym in ids.items():
+        for source_id, pseudonym in PSEUDONYMS.items():
             assert_one_to_one(rows, source_id, pseudonym)
     elif name == "lab_results":
         crosswalk = read_table(workspace / "vault/patient_crosswalk")
         patients = {entry["patid"]: entry["pat_id"] for entry in crosswalk}
         traced = [{**row, "pat_id": patients[row["patid"]]} for row in unshifted(rows)]
-        assert_same_rows(without(traced, "patid", "date_shift"), stated(source, "coded_lab_reports"))
+        expected = stated(source, "coded_lab_reports")
+        assert_same_rows(without(traced, "patid", "date_shift"), expected)
         written = read_table(workspace / "release/lab_result")
         private = ("order_proc_id", "line_no", "date_shift")
         assert_same_rows(without(written, "batch"), without(rows, *private))
@@ -91,6 +93,6 @@ def test_a_crash_between_writing_and_committing_loses_and_doubles_nothing(
 
 def test_a_replay_takes_several_batches_and_keeps_its_settings_to_itself(spark, awkward, tmp_path):
     JOBS["stream_enrollment"](spark, awkward, tmp_path)
-    assert sorted(path.name for path in tmp_path.glob("checkpoint/commits/[0-9]")) == ["0", "1", "2"]
+    assert {path.name for path in tmp_path.glob("checkpoint/commits/[0-9]")} == {"0", "1", "2"}
     assert "RocksDB" in (tmp_path / "checkpoint/offsets/0").read_text()
     assert all(spark.conf.get(name, None) is None for name in STREAM_DEFAULTS)
