@@ -23,8 +23,8 @@ from chartveil.sources.extract import Extract
 from chartveil.sources.locations import Location
 from chartveil.sources.tables import store_once
 
-# Exit statuses: all is well, a check found faults, and a job refused to run.
-DONE, FAULTS_FOUND, REFUSED = 0, 1, 2
+# Exit statuses: all is well, a job refused to run, and a check found faults. A crash gives 1.
+DONE, REFUSED, FAULTS_FOUND = 0, 2, 3
 
 # More rows than any summary has.
 SUMMARY_ROWS = 1000

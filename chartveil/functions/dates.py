@@ -6,12 +6,24 @@ that pass through the session's zone, which would move readings around a dayligh
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chartveil.errors import ConfigurationError
 from chartveil.functions.values import ColumnOrName, as_column
 
 
+def clock_time(text: str) -> Column:
+    """Return a day or moment that is written as in ``2022-01-01`` or ``2022-01-01 08:30``."""
+    try:
+        moment = datetime.fromisoformat(text)
+    except ValueError:
+        raise ConfigurationError(f"{text!r} is not a day such as 2022-01-01.") from None
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def day_of(moment: ColumnOrName) -> Column:
     """Return the calendar day, without the time."""
     return as_column(moment).cast("date")

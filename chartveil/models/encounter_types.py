@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartveil.functions.dates import days_between
+from chartveil.functions.dates import clock_time, days_between
 from chartveil.models.training import training_rows, with_features
 from chartveil.operators.joins import union_all
 from chartveil.plans.lookups import with_encounter_type
@@ -76,7 +76,7 @@ def _described_encounters(extract: Extract, train_before: str) -> DataFrame:
         *(F.count_if(F.col("table_no") == no).alias(name) for no, name in enumerate(ACTIVITIES)),
     )
     encounters = extract.table("pat_enc").join(per_encounter, "pat_enc_csn_id", "left")
-    is_early = F.col("contact_date") < F.lit(train_before).cast("timestamp_ntz")
+    is_early = F.col("contact_date") < clock_time(train_before)
     return with_features(with_encounter_type(encounters, extract), _signs()).select(
         "pat_enc_csn_id",
         F.col("enc_type").alias("known_type"),

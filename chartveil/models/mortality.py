@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,9 @@ SEX_BUCKETS = 64
 # Each coefficient is expected to be about this large, which keeps rare diagnoses from overfitting.
 PRIOR_DEVIATION = 0.2
 
+# A diagnosis with fewer patients than this would get next to no weight, yet slow the fit manyfold.
+FEWEST_CASES = 50
+
 # Further digits of a risk would only show the order in which the learner's tasks finished.
 RISK_DIGITS = 5
 
@@ -45,19 +50,33 @@ def mortality_risk(spark: SparkSession, source: Source, year: int = 2022) -> Dat
     with Scratch(spark) as scratch:
         history = scratch.keep(_eligible_on(extract, date(year - HORIZON_MONTHS // 12, 1, 1)))
         n_patients, n_deaths = history.agg(F.count("*"), F.count_if("died")).first()
-        if 0 < n_deaths < n_patients:
-            learner = LogisticRegression(
-                regParam=1 / (n_patients * PRIOR_DEVIATION**2), standardization=False
-            )
-            labeled = history.withColumn("label", F.col("died").cast("double"))
-            with training_rows(labeled, "pat_id", n_patients) as rows:
-                patients = learner.fit(rows).transform(patients)
-            risk = vector_to_array(F.col("probability"))[1]
-        else:
-            risk = F.lit((n_deaths + 0.5) / (n_patients + 1))
+        model = _fit(history, n_patients) if 0 < n_deaths < n_patients else None
+    if model:
+        patients, risk = model.transform(patients), vector_to_array(F.col("probability"))[1]
+    else:
+        risk = F.lit((n_deaths + 0.5) / (n_patients + 1))
     return patients.select("pat_id", F.round(risk, RISK_DIGITS).alias("risk"), "died")
 
 
+def _fit(history: DataFrame, n_patients: int) -> PipelineModel | None:
+    """Learn from the features that vary enough; None if there are none."""
+    selector = VarianceThresholdSelector(
+        outputCol="telling", varianceThreshold=FEWEST_CASES / n_patients
+    )
+    learner = LogisticRegression(
+        featuresCol="telling",
+        regParam=1 / (n_patients * PRIOR_DEVIATION**2),
+        standardization=False,
+        tol=1e-3,
+    )
+    labeled = history.withColumn("label", F.col("died").cast("double"))
+    with training_rows(labeled, "pat_id", n_patients) as rows:
+        selection = selector.fit(rows)
+        if not selection.selectedFeatures:
+            return None
+        return PipelineModel([selection, learner.fit(selection.transform(rows))])
+
+
 def _eligible_on(extract: Extract, day: date) -> DataFrame:
     """Describe the patients who are alive on ``day`` and have a birth date and an earlier visit."""
     earlier = attended_encounters(extract).where(F.col("contact_day") < day)

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartveil.errors import ConfigurationError
 from chartveil.functions.values import ColumnOrName
 
 # The default of spark.sql.optimizer.windowGroupLimitThreshold.
@@ -22,7 +23,7 @@ def top_per_group(
 ) -> DataFrame:
     """Keep the first ``n`` rows of each group, numbered from 1 in the column ``rank``."""
     if not 1 <= n <= MAX_TOP:
-        raise ValueError(f"Can keep 1 to {MAX_TOP} rows per group, not {n}.")
+        raise ConfigurationError(f"Can keep 1 to {MAX_TOP} rows per group, not {n}.")
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= n)
 

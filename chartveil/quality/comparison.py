@@ -9,6 +9,7 @@ from chartveil.errors import ConfigurationError
 from chartveil.functions.values import total
 from chartveil.operators.joins import union_all
 from chartveil.plans.model import RESEARCH_TABLES
+from chartveil.release.pipeline import require_tables
 from chartveil.sources.locations import Location
 from chartveil.sources.tables import Table, recorded_inputs
 
@@ -20,6 +21,8 @@ def compare_releases(earlier: Location, later: Location) -> DataFrame:
     the rows kept, removed and added, and the patients who vanish from it or first appear in it.
     Row numbers are ignored, and a row that changed counts as removed and added.
     """
+    require_tables(earlier)
+    require_tables(later)
     if recorded_inputs(earlier).get("vault") != recorded_inputs(later).get("vault"):
         raise ConfigurationError("Releases from different vaults share no pseudonyms to compare.")
     in_both = set(earlier.names()).intersection(later.names())

@@ -14,7 +14,7 @@ from chartveil.functions.values import matches_whole, total
 from chartveil.operators.distinct import distinct_in_parts
 from chartveil.operators.joins import union_all
 from chartveil.plans.model import RESEARCH_TABLES
-from chartveil.release.pipeline import open_release
+from chartveil.release.pipeline import open_release, require_tables
 from chartveil.session import run_each
 from chartveil.sources.extract import Source
 from chartveil.sources.locations import Location, Place
@@ -22,9 +22,10 @@ from chartveil.sources.schemas import literal_rows, no_rows
 
 CHECK = {"table_name": "string", "column_name": "string", "rule": "string"}
 FINDING = {**CHECK, "n_violations": "bigint"}
+WHOLE_TABLE = "*"
 
 # Rules that no fault in the source data can break. If one fails, the tables themselves are damaged.
-STRUCTURAL_RULES = ("declared_type", "undeclared_column", "unfilled", "consecutive_ids")
+STRUCTURAL_RULES = ("present", "declared_type", "undeclared_column", "unfilled", "consecutive_ids")
 
 # Fields that other tables copy from their encounter.
 ENCOUNTER_FIELDS = ("patid", "enc_type", "admit_date", "providerid")
@@ -64,11 +65,12 @@ def release_conformance_check(
 def check_conformance(target: Location) -> DataFrame:
     """Count each rule's violations in the tables under ``target``. The vault is not needed.
 
-    Rules on the layout: declared_type and undeclared_column. On single rows: required, value_set,
-    format, unfilled and date_order. On keys: unique_key and consecutive_ids. On references:
-    known_patient, known_encounter and same_as_encounter. A broken rule has the ``status`` error if
-    it is one of ``STRUCTURAL_RULES``, and otherwise warning.
+    Rules on the layout: present, declared_type and undeclared_column. On single rows: required,
+    value_set, format, unfilled and date_order. On keys: unique_key and consecutive_ids. On
+    references: known_patient, known_encounter and same_as_encounter. A broken rule has the
+    ``status`` error if it is one of ``STRUCTURAL_RULES``, and otherwise warning.
     """
+    require_tables(target)
     opened = run_each(target.spark, partial(_open, target), RESEARCH_TABLES)
     tables = {name: rows for name, (rows, _) in zip(RESEARCH_TABLES, opened, strict=True)}
     settled = [finding for _, layout in opened for finding in layout]
@@ -100,11 +102,13 @@ def check_conformance(target: Location) -> DataFrame:
 def _open(target: Location, name: str) -> tuple[DataFrame, list[tuple]]:
     """Read a table and judge its layout. A column that is missing or mistyped is read as null."""
     declared, location = RESEARCH_TABLES[name].schema, target / name
-    exists = location.exists()
-    rows = target.spark.read.parquet(location.path) if exists else no_rows(target.spark, declared)
-    found = dict(rows.dtypes) if exists else {}
+    if not location.exists():
+        return no_rows(target.spark, declared), [(name, WHOLE_TABLE, "present", 1)]
+    rows = target.spark.read.parquet(location.path)
+    found = dict(rows.dtypes)
     faulty = {column for column, kind in declared.items() if found.get(column) != kind}
-    findings = [(name, column, "declared_type", int(column in faulty)) for column in declared]
+    findings = [(name, WHOLE_TABLE, "present", 0)]
+    findings += [(name, column, "declared_type", int(column in faulty)) for column in declared]
     findings += [(name, column, "undeclared_column", 1) for column in found.keys() - declared]
     columns = (
         f"CAST(NULL AS {kind}) AS {column}" if column in faulty else column

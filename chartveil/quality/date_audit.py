@@ -7,7 +7,6 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartveil.errors import ConfigurationError
 from chartveil.functions.clinical import medication_start
 from chartveil.functions.dates import day_of, shift_day
 from chartveil.functions.values import ColumnOrName, total
@@ -15,8 +14,7 @@ from chartveil.operators.joins import union_all
 from chartveil.plans.encounters import contact_periods
 from chartveil.plans.identities import Pseudonyms
 from chartveil.plans.selections import final_reports, lab_orders
-from chartveil.release.crosswalks import Vault
-from chartveil.release.pipeline import Release, open_release
+from chartveil.release.pipeline import Release, open_release, require_tables
 from chartveil.sources.extract import Extract, Source
 from chartveil.sources.locations import Location, Place, Scratch
 from chartveil.sources.schemas import literal_rows
@@ -41,12 +39,9 @@ def release_date_audit(
 
 def audit_release(extract: Extract, target: Place, vault: Place) -> DataFrame:
     """Audit the finished tables under ``target``, which were made with ``vault``."""
-    if not Vault.exists(Location(extract.spark, vault)):
-        raise ConfigurationError(f"There is no vault in {vault}.")
+    require_tables(Location(extract.spark, target))
     release = Release(extract, target, vault)
     tables = {name: release.table(name).read() for name in release.finished()}
-    if not tables:
-        raise ConfigurationError(f"There is no research table in {target}.")
     return audit_date_shifts(tables, extract, release.vault.read())
 
 

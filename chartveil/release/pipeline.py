@@ -24,7 +24,7 @@ from chartveil.release.crosswalks import RELEASE_FOLDER, VAULT_FOLDER, Vault
 from chartveil.session import run_each
 from chartveil.sources.extract import Extract, Source, open_extract
 from chartveil.sources.locations import Location, Place, Scratch, open_workspace
-from chartveil.sources.tables import Table, claim_folder, store_once
+from chartveil.sources.tables import Table, claim_folder, recorded_inputs, store_once
 
 logger = logging.getLogger(__name__)
 
@@ -94,9 +94,7 @@ class Release:
         self.extract = extract
         self.policy = policy
         self.target = Location(self.spark, target)
-        if self.target.overlaps(Location(self.spark, vault)):
-            raise ConfigurationError("The vault must lie apart from the released tables.")
-        self.vault = Vault(Location(self.spark, vault))
+        self.vault = _vault_for(self.target, Location(self.spark, vault))
 
     def table(self, name: str) -> Table:
         return Table(self.target / name, RESEARCH_TABLES[name].schema)
@@ -105,7 +103,7 @@ class Release:
         present = self.target.names()
         return [name for name in RESEARCH_TABLES if name in present]
 
-    def run(self, tables: Iterable[str] = tuple(RESEARCH_TABLES), at_once: int = 4) -> list[str]:
+    def run(self, tables: Iterable[str] = tuple(RESEARCH_TABLES), at_once: int = 8) -> list[str]:
         """Write the unfinished ones of ``tables``, and what they need. Return their names."""
         due = self._prepare(tables)
         run_each(self.spark, self._write, [name for name in due if name in FIRST_WAVE], at_once)
@@ -211,6 +209,22 @@ class Release:
         return self.vault.folder / f"audit_trails/{release_id}/{name}"
 
 
+def require_tables(target: Location) -> None:
+    """Stop unless ``target`` holds any research table, as it doesn't if its path was mistyped."""
+    if RESEARCH_TABLES.keys().isdisjoint(target.names()):
+        raise ConfigurationError(f"There is no research table in {target}.")
+
+
+def _vault_for(target: Location, folder: Location) -> Vault:
+    """Open the vault in ``folder``. A target that has been begun accepts only its own."""
+    if target.overlaps(folder):
+        raise ConfigurationError("The vault must lie apart from the released tables.")
+    begun_with = recorded_inputs(target).get("vault")
+    if begun_with and not (Vault.exists(folder) and Vault(folder).fingerprint == begun_with):
+        raise TargetError(f"{folder} is not the vault with which {target} was begun.")
+    return Vault(folder)
+
+
 def open_release(
     spark: SparkSession, source: Source, workspace: Place | None, policy: Policy = DEFAULT_POLICY
 ) -> Release:

@@ -7,7 +7,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from threading import Event
+from threading import Event, Lock
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -35,6 +35,8 @@ STARTUP_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = Lock()
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for these jobs. Leave ``master`` out under ``spark-submit``."""
@@ -56,25 +58,26 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str
 
 @contextmanager
 def passing_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``defaults`` for the length of a block."""
-    applied = apply_defaults(spark, defaults)
-    try:
-        yield
-    finally:
-        for name in applied:
-            spark.conf.unset(name)
+    """Apply ``defaults`` for the length of a block, which one thread enters at a time."""
+    with _SETTINGS_LOCK:
+        applied = apply_defaults(spark, defaults)
+        try:
+            yield
+        finally:
+            for name in applied:
+                spark.conf.unset(name)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out. It then gets a temporary folder.
+    Only a session on one machine may leave the setting out. It then gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="chartveil-"))
     return context.getCheckpointDir()

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartveil.errors import ExtractError
+from chartveil.functions.dates import clock_time
 from chartveil.session import JOB_DEFAULTS, apply_defaults, run_each
 from chartveil.sources.locations import Place
 from chartveil.sources.schemas import IDENTITY_COLUMNS, MAPPING_TABLES, SOURCE_TABLES, text_columns
@@ -30,6 +31,7 @@ class Extract:
         self._clinical = open_store(spark, clinical)
         self._mappings = open_store(spark, mappings or clinical)
         self._replaced: dict[str, DataFrame] = {}
+        self._column_types: dict[str, dict[str, str]] = {}
 
     def table(self, name: str, having: Sequence[str] = ()) -> DataFrame:
         """Return a table with empty text as null, without rows that lack a ``having`` column.
@@ -49,8 +51,14 @@ class Extract:
         )
 
     def stored(self, name: str) -> DataFrame:
-        """Return a table's declared columns exactly as they are stored."""
-        return self._replaced[name] if name in self._replaced else self._store(name).read(name)
+        """Return a table's declared columns exactly as they are stored.
+
+        Stops if the table lacks one, which Spark would silently read as null.
+        """
+        if name in self._replaced:
+            return self._replaced[name]
+        _refuse(self._missing(name))
+        return self._store(name).read(name)
 
     def broadcast_if_small(self, name: str, part: DataFrame) -> DataFrame:
         """Have Spark broadcast ``part`` of a table in a join, if the whole table is found small.
@@ -68,7 +76,7 @@ class Extract:
 
     def split_at(self, moment: str, *names: str) -> tuple[Extract, Extract]:
         """Cut the named tables into the rows loaded before ``moment`` and those loaded since."""
-        is_early = F.col("loaded_at") < F.lit(moment).cast("timestamp_ntz")
+        is_early = F.col("loaded_at") < clock_time(moment)
         tables = {name: self.stored(name) for name in names}
         return (
             self.replacing(**{name: rows.where(is_early) for name, rows in tables.items()}),
@@ -81,9 +89,8 @@ class Extract:
 
     def check_schemas(self, names: Iterable[str] = tuple(SOURCE_TABLES)) -> None:
         """Stop, naming every fault, if a table or column is missing or has the wrong type."""
-        faults = [fault for found in run_each(self.spark, self._faults, names) for fault in found]
-        if faults:
-            raise ExtractError(f"The extract can't be used: {'; '.join(faults)}.")
+        found = run_each(self.spark, lambda name: self._missing(name) + self._mistyped(name), names)
+        _refuse([fault for faults in found for fault in faults])
 
     def check_ids(self, names: Iterable[str] = tuple(SOURCE_TABLES)) -> None:
         """Stop if a patient or encounter id is missing or repeats in its own table."""
@@ -100,17 +107,24 @@ class Extract:
         if n_distinct < n_present:
             raise ExtractError(f"{name}.{column} repeats in {n_present - n_distinct} row(s).")
 
-    def _faults(self, name: str) -> list[str]:
+    def _missing(self, name: str) -> list[str]:
         if not self._store(name).exists(name):
-            return [f"table {name} is missing"]
-        found = self._store(name).column_types(name)
-        faults = []
-        for column, kind in SOURCE_TABLES[name].items():
-            if column not in found:
-                faults.append(f"column {name}.{column} is missing")
-            elif found[column] != kind:
-                faults.append(f"column {name}.{column} is {found[column]}, not {kind}")
-        return faults
+            return [f"table {name} is missing from {self._store(name).address}"]
+        absent = (column for column in SOURCE_TABLES[name] if column not in self._found(name))
+        return [f"column {name}.{column} is missing" for column in absent]
+
+    def _mistyped(self, name: str) -> list[str]:
+        found = self._found(name) if self._store(name).exists(name) else {}
+        return [
+            f"column {name}.{column} is {found[column]}, not {kind}"
+            for column, kind in SOURCE_TABLES[name].items()
+            if found.get(column, kind) != kind
+        ]
+
+    def _found(self, name: str) -> dict[str, str]:
+        if name not in self._column_types:
+            self._column_types[name] = self._store(name).column_types(name)
+        return self._column_types[name]
 
     def _store(self, name: str) -> Store:
         return self._mappings if name in MAPPING_TABLES else self._clinical
@@ -124,5 +138,10 @@ def open_extract(spark: SparkSession, source: Source) -> Extract:
     return source if isinstance(source, Extract) else Extract(spark, source)
 
 
+def _refuse(faults: Sequence[str]) -> None:
+    if faults:
+        raise ExtractError(f"The extract can't be used: {'; '.join(faults)}.")
+
+
 def _is_present(table: str, column: str) -> Column:
     return F.col(column) != "" if column in text_columns(table) else F.isnotnull(column)

@@ -2,12 +2,16 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cache
+from inspect import signature
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
 from pyspark.sql import SparkSession
 
+from chartveil.jobs import JOBS
 from chartveil.release.pipeline import full_release
 from chartveil.session import build_session
 from chartveil.sources.locations import Scratch
@@ -15,6 +19,17 @@ from tests.support.extracts import awkward_tables, write_extract
 
 pytest.register_assert_rewrite("tests.support.releases", "tests.support.results")
 
+JOBS_AT_ONCE = 6
+
+
+class Run(NamedTuple):
+    rows: list[dict]
+    workspace: Path
+
+
+def pytest_configure(config: pytest.Config) -> None:
+    config.addinivalue_line("markers", "job(name): the job whose outcome the fixture `run` gives")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -60,6 +75,32 @@ def source(request: pytest.FixtureRequest) -> Path:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def runs(
+    request: pytest.FixtureRequest,
+    spark: SparkSession,
+    source: Path,
+    tmp_path_factory: pytest.TempPathFactory,
+) -> dict[str, Future[Run]]:
+    """Run the jobs of all selected tests side by side, as each alone leaves most cores idle."""
+    names = {mark.args[0] for test in request.session.items for mark in test.iter_markers("job")}
+    folder = tmp_path_factory.mktemp("workspaces")
+
+    def run_job(name: str) -> Run:
+        job, workspace = JOBS[name], folder / name
+        options = {"workspace": workspace} if "workspace" in signature(job).parameters else {}
+        return Run(job(spark, source, **options).toArrow().to_pylist(), workspace)
+
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        return {name: pool.submit(run_job, name) for name in sorted(names)}
+
+
+@pytest.fixture
+def run(request: pytest.FixtureRequest, runs: dict[str, Future[Run]]) -> Run:
+    """The outcome on ``source`` of the job that the test is marked with."""
+    return runs[request.node.get_closest_marker("job").args[0]].result()
+
+
 @pytest.fixture(scope="session")
 def released(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable:
     """Give the workspace of an extract's finished release. Tests must leave it as it is."""

@@ -48,6 +48,12 @@ def test_a_missing_extract_is_refused_with_its_reason(tmp_path, capsys):
     assert "table patient is missing" in capsys.readouterr().err
 
 
+def test_a_cutoff_that_is_no_day_is_refused_before_the_workspace_is_begun(awkward, tmp_path):
+    options = {"source": awkward, "workspace": tmp_path / "work", "show": 1, "cutoff": "soon"}
+    assert chartveil("run", "enrollment_merge", **options) == REFUSED
+    assert not options["workspace"].exists()
+
+
 def test_merging_and_streaming_store_the_same_periods(awkward, tmp_path):
     (tmp_path / "landing/pat_enc").mkdir(parents=True)
     shutil.copy(awkward / "pat_enc.parquet", tmp_path / "landing/pat_enc")

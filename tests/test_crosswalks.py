@@ -83,11 +83,11 @@ def test_the_pool_has_a_distinct_id_for_every_patient(spark, crowd, empty):
     assert crosswalks.pseudonym_pool(spark, empty).isEmpty()
 
 
-def test_every_encounter_gets_the_next_number(spark, source):
-    rows = rows_of(crosswalks.encounter_crosswalk(spark, source))
+@pytest.mark.job("encounter_crosswalk")
+def test_every_encounter_gets_the_next_number(source, run):
     encounters = query(source, "SELECT pat_enc_csn_id FROM pat_enc")
-    assert_same_rows(without(rows, "encounterid"), encounters)
-    assert_consecutive(column(rows, "encounterid"), 9_999_999)
+    assert_same_rows(without(run.rows, "encounterid"), encounters)
+    assert_consecutive(column(run.rows, "encounterid"), 9_999_999)
 
 
 def test_encounter_numbers_hide_the_order_of_the_source_ids(spark, crowd):
@@ -95,11 +95,11 @@ def test_encounter_numbers_hide_the_order_of_the_source_ids(spark, crowd):
     assert_unrelated(column(rows, "pat_enc_csn_id"), column(rows, "encounterid"))
 
 
-def test_every_provider_and_the_missing_one_get_the_next_number(spark, source):
-    rows = rows_of(crosswalks.provider_crosswalk(spark, source))
+@pytest.mark.job("provider_crosswalk")
+def test_every_provider_and_the_missing_one_get_the_next_number(source, run):
     providers = "SELECT DISTINCT nullif(visit_provider_id, '') AS visit_provider_id FROM pat_enc"
-    assert_same_rows(without(rows, "providerid"), query(source, providers))
-    assert_consecutive(column(rows, "providerid"), 10_000)
+    assert_same_rows(without(run.rows, "providerid"), query(source, providers))
+    assert_consecutive(column(run.rows, "providerid"), 10_000)
 
 
 @pytest.mark.parametrize(
@@ -128,14 +128,15 @@ def test_no_key_is_part_of_a_plan(spark, capsys):
     assert "sha2" in plan and "xxhash64" in plan and not re.search("[0-9a-f]{16}|redacted", plan)
 
 
-def test_a_study_gets_its_cohort_under_own_ids_and_shifted_days(spark, source, tmp_path):
-    traced = rows_of(study_cohort_release(spark, source, tmp_path))
+@pytest.mark.job("study_cohort_release")
+def test_a_study_gets_its_cohort_under_own_ids_and_shifted_days(source, run):
+    traced = run.rows
     assert_same_rows(without(traced, "study_id"), stated(source, "study_cohort"))
     assert_one_to_one(traced, "pat_id", "study_id")
 
-    crosswalk = read_table(tmp_path / "study_vault/patient_crosswalk")
+    crosswalk = read_table(run.workspace / "study_vault/patient_crosswalk")
     shifts = {row["patid"]: row["date_shift"] for row in crosswalk}
-    written = read_table(tmp_path / "cohort")
+    written = read_table(run.workspace / "cohort")
     cohort = [{**row, "date_shift": shifts[row["study_id"]]} for row in written]
     assert_same_rows(without(unshifted(cohort), "date_shift"), without(traced, "pat_id"))
 

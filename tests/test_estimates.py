@@ -9,7 +9,6 @@ import pytest
 
 from chartveil.analytics.diagnoses import approx_patients_per_diagnosis
 from chartveil.analytics.encounters import chart_review_sample
-from chartveil.analytics.labs import approx_lab_quantiles, lab_trimmed_ranges
 from tests.support.extracts import visit, write_extract
 from tests.support.results import (
     assert_consecutive,
@@ -32,8 +31,7 @@ def lab_values_by(source, *keys):
     return {tuple(map(row.get, keys)): row["numbers"] for row in query(source, sql)}
 
 
-def assert_patient_estimates_are_close(spark, source):
-    rows = rows_of(approx_patients_per_diagnosis(spark, source))
+def assert_patient_estimates_are_close(rows, source):
     exact = stated(source, "patients_per_diagnosis")
     assert_same_rows(without(rows, "approx_patients"), without(exact, "n_patients"))
     n_patients = {(row["dx_family"], row["contact_year"]): row["n_patients"] for row in exact}
@@ -42,8 +40,9 @@ def assert_patient_estimates_are_close(spark, source):
         assert row["approx_patients"] == pytest.approx(truth, rel=0.05, abs=2)
 
 
-def test_patients_per_diagnosis_are_estimated_within_five_percent(spark, source):
-    assert_patient_estimates_are_close(spark, source)
+@pytest.mark.job("approx_patients_per_diagnosis")
+def test_patients_per_diagnosis_are_estimated_within_five_percent(source, run):
+    assert_patient_estimates_are_close(run.rows, source)
 
 
 def test_patient_estimates_hold_beyond_the_size_of_the_sketch(spark, tmp_path):
@@ -54,12 +53,14 @@ def test_patient_estimates_hold_beyond_the_size_of_the_sketch(spark, tmp_path):
         pat_enc=(visit(csn, str(csn % 50_000), f"{2020 + csn % 3}-01-01") for csn in visits),
         pat_enc_dx=({"pat_enc_csn_id": csn, "icd9_code": "250.00"} for csn in visits),
     )
-    assert_patient_estimates_are_close(spark, extract)
+    estimates = rows_of(approx_patients_per_diagnosis(spark, extract))
+    assert_patient_estimates_are_close(estimates, extract)
 
 
-def test_lab_quantiles_are_off_by_at_most_half_a_percent_of_the_values(spark, source):
+@pytest.mark.job("approx_lab_quantiles")
+def test_lab_quantiles_are_off_by_at_most_half_a_percent_of_the_values(source, run):
     groups = lab_values_by(source, "component_id", "reference_unit")
-    for row in rows_of(approx_lab_quantiles(spark, source)):
+    for row in run.rows:
         numbers = groups.pop((row["component_id"], row["reference_unit"]))
         n = len(numbers)
         assert (row["n_values"], row["min_value"], row["max_value"]) == (n, numbers[0], numbers[-1])
@@ -70,7 +71,8 @@ def test_lab_quantiles_are_off_by_at_most_half_a_percent_of_the_values(spark, so
     assert not groups
 
 
-def test_trimmed_ranges_equal_trimming_each_component_in_memory(spark, source):
+@pytest.mark.job("lab_trimmed_ranges")
+def test_trimmed_ranges_equal_trimming_each_component_in_memory(source, run):
     expected = []
     for (component_id,), numbers in lab_values_by(source, "component_id").items():
         kept, sizes = np.array(numbers), []
@@ -90,19 +92,19 @@ def test_trimmed_ranges_equal_trimming_each_component_in_memory(spark, source):
                 "kept_max": kept.max(),
             }
         )
-    assert_same_rows(lab_trimmed_ranges(spark, source), expected)
+    assert_same_rows(run.rows, expected)
 
 
-def test_the_sample_holds_fifty_kept_encounters_of_each_type_or_all(spark, source):
+@pytest.mark.job("chart_review_sample")
+def test_the_sample_holds_fifty_kept_encounters_of_each_type_or_all(source, run):
     kept = {
         (row["enc_type"] or "NI", row["pat_enc_csn_id"], row["pat_id"])
         for row in stated(source, "encounter_rows")
     }
-    rows = rows_of(chart_review_sample(spark, source))
-    drawn = {(row["enc_type"], row["pat_enc_csn_id"], row["pat_id"]) for row in rows}
-    assert len(drawn) == len(rows) and drawn <= kept
+    drawn = {(row["enc_type"], row["pat_enc_csn_id"], row["pat_id"]) for row in run.rows}
+    assert len(drawn) == len(run.rows) and drawn <= kept
     for enc_type, size in Counter(enc_type for enc_type, _, _ in kept).items():
-        of_type = [row for row in rows if row["enc_type"] == enc_type]
+        of_type = [row for row in run.rows if row["enc_type"] == enc_type]
         assert len(of_type) == min(size, 50)
         assert_consecutive(column(of_type, "sample_no"), 1)
         weights = {(row["n_encounters"], row["sampling_weight"]) for row in of_type}

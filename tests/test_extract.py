@@ -38,6 +38,12 @@ def test_every_fault_of_the_layout_is_named_before_anything_is_staged(spark, tmp
     assert not (tmp_path / "staged").exists()
 
 
+def test_a_missing_column_is_never_read_as_nulls(spark, tmp_path):
+    pq.write_table(pa.table({"pat_enc_csn_id": [7]}), tmp_path / "pat_enc_dx.parquet")
+    with pytest.raises(ExtractError, match="icd9_code is missing"):
+        Extract(spark, tmp_path).table("pat_enc_dx")
+
+
 @pytest.mark.parametrize(
     ("tables", "message"),
     [

@@ -28,14 +28,14 @@ def area_under_curve(scores, outcomes):
     return (np.sign(scores[outcomes][:, None] - scores[~outcomes]).mean() + 1) / 2
 
 
-def test_every_encounter_not_trained_on_gets_a_trained_type(spark, source):
+@pytest.mark.job("encounter_type_imputation")
+def test_every_encounter_not_trained_on_gets_a_trained_type(source, run):
     encounters = stated(source, "typed_encounters")
     types = {row["known_type"] for row in encounters if row["is_training"]}
     others = [row for row in encounters if not row["is_training"]]
-    rows = rows_of(encounter_type_imputation(spark, source))
     facts = ("pat_enc_csn_id", "known_type")
-    assert_same_rows(only(rows, *facts), only(others, *facts))
-    assert all(row["predicted_type"] in types and 0 < row["confidence"] <= 1 for row in rows)
+    assert_same_rows(only(run.rows, *facts), only(others, *facts))
+    assert all(row["predicted_type"] in types and 0 < row["confidence"] <= 1 for row in run.rows)
 
 
 def test_encounter_types_beat_a_guess_from_check_in_and_weight(spark, sample):
@@ -59,11 +59,11 @@ def test_encounter_types_with_nothing_to_tell_apart(spark, tmp_path, trained_on,
     assert encounter_type_imputation(spark, extract).collect() == [(9, "IP", *proposal)]
 
 
-def test_every_eligible_patient_gets_a_risk(spark, source):
-    rows = rows_of(mortality_risk(spark, source))
+@pytest.mark.job("mortality_risk")
+def test_every_eligible_patient_gets_a_risk(source, run):
     eligible = stated(source, "patients_at_risk")
-    assert_same_rows(only(rows, "pat_id", "died"), only(eligible, "pat_id", "died"))
-    assert all(0 <= row["risk"] <= 1 for row in rows)
+    assert_same_rows(only(run.rows, "pat_id", "died"), only(eligible, "pat_id", "died"))
+    assert all(0 <= row["risk"] <= 1 for row in run.rows)
 
 
 def test_risk_ranks_patients_as_well_as_age_and_is_of_the_right_size(spark, test_data):
@@ -77,6 +77,18 @@ def test_risk_ranks_patients_as_well_as_age_and_is_of_the_right_size(spark, test
     assert 0.5 < mean(column(rows, "risk")) / mean(died) < 2
 
 
+def test_patients_who_look_alike_all_get_the_overall_risk(spark, tmp_path):
+    deaths = {"a": at("2021-01-01"), "b": None, "c": at("2023-12-31 23:59")}
+    born = at("1950-01-01")
+    extract = write_extract(
+        tmp_path,
+        patient=({"pat_id": who, "birth_date": born, "death_date": deaths[who]} for who in deaths),
+        pat_enc=(visit(csn, who, "2019-01-01") for csn, who in enumerate(deaths)),
+    )
+    risks = sorted(mortality_risk(spark, extract).collect())
+    assert risks == [("b", 0.375, False), ("c", 0.375, True)]
+
+
 def test_risk_knows_nothing_of_the_years_that_it_predicts(spark, sample, tmp_path):
     start = at("2022-01-01")
     tables = {name: read_table(sample / f"{name}.parquet") for name in ("patient", "pat_enc")}
@@ -92,12 +104,12 @@ def test_risk_knows_nothing_of_the_years_that_it_predicts(spark, sample, tmp_pat
     assert with_another_future == as_it_was
 
 
-def test_every_busy_component_gets_the_code_of_another(spark, source):
-    rows = rows_of(lab_mapping_suggestions(spark, source))
+@pytest.mark.job("lab_mapping_suggestions")
+def test_every_busy_component_gets_the_code_of_another(source, run):
     facts = ("component_id", "n_values", "known_target")
-    assert_same_rows(only(rows, *facts), only(stated(source, "lab_components"), *facts))
-    targets = {row["component_id"]: row["known_target"] for row in rows if row["known_target"]}
-    for row in rows:
+    assert_same_rows(only(run.rows, *facts), only(stated(source, "lab_components"), *facts))
+    targets = {row["component_id"]: row["known_target"] for row in run.rows if row["known_target"]}
+    for row in run.rows:
         assert row["similar_component"] != row["component_id"]
         assert row["suggested_target"] == targets[row["similar_component"]]
 
@@ -128,10 +140,11 @@ def test_the_only_mapped_component_gets_no_suggestion(spark, tmp_path):
     assert suggestions == [(1, 30, "1-1", None, None), (2, 30, None, 1, "1-1")]
 
 
-def test_every_patient_is_in_one_segment(spark, source):
-    rows = rows_of(patient_segments(spark, source))
-    assert_same_rows(only(rows, "pat_id"), query(source, "SELECT pat_id FROM patient"))
-    assert {row["segment"]: row["segment_size"] for row in rows} == Counter(column(rows, "segment"))
+@pytest.mark.job("patient_segments")
+def test_every_patient_is_in_one_segment(source, run):
+    assert_same_rows(only(run.rows, "pat_id"), query(source, "SELECT pat_id FROM patient"))
+    sizes = {row["segment"]: row["segment_size"] for row in run.rows}
+    assert sizes == Counter(column(run.rows, "segment"))
 
 
 def test_segments_recover_planted_groups_and_name_their_traits(spark, tmp_path):

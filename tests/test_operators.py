@@ -10,6 +10,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from chartveil.errors import ConfigurationError
 from chartveil.operators.asof import asof_join
 from chartveil.operators.components import connected_components
 from chartveil.operators.cooccurrence import count_shared_baskets
@@ -70,7 +71,7 @@ def test_distinct_counts_in_parts_add_up(spark):
 
 
 def test_a_rank_limit_that_spark_would_not_apply_early_is_refused(spark):
-    with pytest.raises(ValueError, match="rows per group"):
+    with pytest.raises(ConfigurationError, match="rows per group"):
         top_per_group(spark.range(1), ["id"], ["id"], MAX_TOP + 1, "rank")
 
 

@@ -155,8 +155,10 @@ def test_a_later_release_with_the_same_vault_keeps_all_pseudonyms(spark, awkward
 def test_a_target_is_not_continued_with_other_inputs(spark, awkward, empty, released, tmp_path):
     with pytest.raises(TargetError, match="other inputs: extract"):
         full_release(spark, empty, released(awkward))
-    with pytest.raises(TargetError, match="other inputs: vault"):
-        Release(Extract(spark, awkward), released(awkward) / "release", tmp_path).run()
+    for vault in (released(empty) / "vault", tmp_path / "mistyped"):
+        with pytest.raises(TargetError, match="not the vault"):
+            Release(Extract(spark, awkward), released(awkward) / "release", vault)
+    assert not (tmp_path / "mistyped").exists()
 
 
 def test_the_vault_must_lie_outside_the_target(spark, empty, tmp_path):

@@ -98,7 +98,7 @@ def test_damaged_tables_are_errors(spark, awkward, released, tmp_path):
         diagnosis=lambda rows: [*rows, rows[0]],
     )
     assert broken(rows_of(check_conformance(Location(spark, target))), "error") == {
-        **{("death", name, "declared_type"): 1 for name in RESEARCH_TABLES["death"].fields},
+        ("death", "*", "present"): 1,
         ("enrollment", "pat_id", "undeclared_column"): 1,
         ("demographics", "raw_sex", "unfilled"): 1,
         ("vital", "vitalid", "consecutive_ids"): 2,
@@ -134,9 +134,9 @@ def test_the_audit_tells_leaked_dates_from_wrongly_shifted_ones(spark, awkward,
     assert findings == [("death", "death_date", n_deaths, n_deaths - 3, 1, 2, 3)]
 
 
-def test_an_audit_never_makes_a_vault(spark, awkward, released, tmp_path):
-    with pytest.raises(ConfigurationError, match="no vault"):
-        audit_release(Extract(spark, awkward), released(awkward) / "release", tmp_path / "vault")
+def test_an_audit_of_mistyped_paths_is_refused_and_makes_no_vault(spark, awkward, tmp_path):
+    with pytest.raises(ConfigurationError, match="no research table"):
+        audit_release(Extract(spark, awkward), tmp_path / "release", tmp_path / "vault")
     assert not (tmp_path / "vault").exists()
 
 

@@ -9,9 +9,11 @@ from tests.support.results import assert_same_rows, stated
 STATED_JOBS = sorted(JOBS.keys() & statement_names())
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_returns_what_its_statement_says(spark, source, name):
-    assert_same_rows(JOBS[name](spark, source), stated(source, name))
+@pytest.mark.parametrize(
+    "name", [pytest.param(name, marks=pytest.mark.job(name)) for name in STATED_JOBS]
+)
+def test_job_returns_what_its_statement_says(source, run, name):
+    assert_same_rows(run.rows, stated(source, name))
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)

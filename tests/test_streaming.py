@@ -25,38 +25,35 @@ from tests.support.results import (
 PSEUDONYMS = {"pat_enc_csn_id": "encounterid", "pat_id": "patid", "visit_provider_id": "providerid"}
 
 
-def assert_result_is_right(name, result, source, workspace):
-    rows = rows_of(result)
-    if name == "encounter_load":
+def assert_encounters_are_released(source, rows, workspace):
+    facts = (*PSEUDONYMS, "admit_date", "admit_time", "enc_type")
+    assert_same_rows(only(unshifted(rows), *facts), only(stated(source, "encounter_rows"), *facts))
+    for source_id, pseudonym in PSEUDONYMS.items():
+        assert_one_to_one(rows, source_id, pseudonym)
+    assert (workspace / "release").exists() == bool(rows)
+    if rows:
         assert_table_is_right(source, workspace, "encounter")
-        facts = (*PSEUDONYMS, "admit_date", "admit_time", "enc_type")
-        expected = stated(source, "encounter_rows")
-        assert_same_rows(only(unshifted(rows), *facts), only(expected, *facts))
-        for source_id, pseudonym in PSEUDONYMS.items():
-            assert_one_to_one(rows, source_id, pseudonym)
-    elif name == "lab_results":
-        crosswalk = read_table(workspace / "vault/patient_crosswalk")
-        patients = {entry["patid"]: entry["pat_id"] for entry in crosswalk}
-        traced = [{**row, "pat_id": patients[row["patid"]]} for row in unshifted(rows)]
-        expected = stated(source, "coded_lab_reports")
-        assert_same_rows(without(traced, "patid", "date_shift"), expected)
-        written = read_table(workspace / "release/lab_result")
-        private = ("order_proc_id", "line_no", "date_shift")
-        assert_same_rows(without(written, "batch"), without(rows, *private))
-    else:
-        assert_same_rows(rows, stated(source, f"stream_{name}"))
 
 
-@pytest.mark.parametrize("name", ["encounter_load", "lab_results"])
-@pytest.mark.parametrize("source", ["sample", "awkward"], indirect=True)
-def test_a_replayed_extract_is_released_under_pseudonyms(spark, source, tmp_path, name):
-    assert_result_is_right(name, JOBS[f"stream_{name}"](spark, source, tmp_path), source, tmp_path)
+def assert_lab_results_are_released(source, rows, workspace):
+    crosswalk = read_table(workspace / "vault/patient_crosswalk")
+    patients = {entry["patid"]: entry["pat_id"] for entry in crosswalk}
+    traced = [{**row, "pat_id": patients[row["patid"]]} for row in unshifted(rows)]
+    assert_same_rows(without(traced, "patid", "date_shift"), stated(source, "coded_lab_reports"))
+    assert (workspace / "release").exists() == bool(rows)
+    if rows:
+        written = without(read_table(workspace / "release/lab_result"), "batch")
+        assert_same_rows(written, without(rows, "order_proc_id", "line_no", "date_shift"))
+
+
+@pytest.mark.job("stream_encounter_load")
+def test_replayed_encounters_are_released_under_pseudonyms(source, run):
+    assert_encounters_are_released(source, *run)
 
 
-@pytest.mark.parametrize("name", ["encounter_load", "lab_results"])
-def test_a_stream_to_which_nothing_comes_releases_nothing(spark, empty, tmp_path, name):
-    assert JOBS[f"stream_{name}"](spark, empty, tmp_path).isEmpty()
-    assert not (tmp_path / "release").exists()
+@pytest.mark.job("stream_lab_results")
+def test_replayed_lab_results_are_released_under_pseudonyms(source, run):
+    assert_lab_results_are_released(source, *run)
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -88,7 +85,14 @@ def test_a_crash_between_writing_and_committing_loses_and_doubles_nothing(
         restarted().catch_up()
     job = restarted()
     job.catch_up()
-    assert_result_is_right(name, job.result(), awkward, tmp_path)
+
+    rows = rows_of(job.result())
+    if name == "encounter_load":
+        assert_encounters_are_released(awkward, rows, tmp_path)
+    elif name == "lab_results":
+        assert_lab_results_are_released(awkward, rows, tmp_path)
+    else:
+        assert_same_rows(rows, stated(awkward, f"stream_{name}"))
 
 
 def test_a_replay_takes_several_batches_and_keeps_its_settings_to_itself(spark, awkward, tmp_path):

@@ -78,7 +78,7 @@ def test_work_tables_lie_in_the_shared_folder_until_their_block_ends(spark):
     assert not path.parents[1].exists()
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://localhost:7077"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = Mock(**{"conf.get.return_value": None})
     session.sparkContext = Mock(master=master, **{"getCheckpointDir.return_value": None})
