@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartveil.functions.dates import day_of, days_between
+from chartveil.functions.values import is_true
 from chartveil.operators.intervals import merge_intervals
 from chartveil.operators.joins import union_all
 from chartveil.operators.numbering import number_rows
@@ -126,7 +127,7 @@ def readmissions_30_day(spark: SparkSession, source: Source) -> DataFrame:
         )
         .transform(of_registered_patients, extract)
     )
-    readmitted = (F.col("days_to_next") <= READMISSION_DAYS).eqNullSafe(True)
+    readmitted = is_true(F.col("days_to_next") <= READMISSION_DAYS)
     return admissions.join(days, ["pat_id", "admit_day"]).select(
         *admissions.columns, "days_to_next", readmitted.alias("readmitted"), "n_prior_year"
     )

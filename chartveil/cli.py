@@ -56,6 +56,8 @@ def release(arguments: Namespace) -> int:
     policy = Policy(site=arguments.site, strict_slips=arguments.strict_slips)
     job = Release(_extract(arguments), arguments.target, arguments.vault, policy)
     job.run(arguments.tables)
+    if arguments.register:
+        job.register(arguments.register)
     _show(job.measure())
     return DONE
 
@@ -135,6 +137,7 @@ def _parser() -> ArgumentParser:
     releasing.add_argument(
         "--strict-slips", action="store_true", help="leave out slips that span several encounters"
     )
+    releasing.add_argument("--register", metavar="NAMESPACE", help="name the tables in the catalog")
     command(check, "target")
     command(audit, "source", "target", "vault")
     command(compare, "earlier", "later")

@@ -14,6 +14,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def is_true(condition: Column) -> Column:
+    """Return the condition with false in place of null."""
+    return condition.eqNullSafe(True)
+
+
 def first_match(cases: Iterable[tuple[Column, object]], default: object = None) -> Column:
     """Return the result of the first case whose condition is true, else ``default``."""
     (condition, result), *others = cases

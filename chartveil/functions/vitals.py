@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartveil.functions.values import ColumnOrName, as_column, first_match, value_map
+from chartveil.functions.values import ColumnOrName, as_column, first_match, is_true, value_map
 
 # Feet and inches, as in 5' 4.5". The closing quote may be left out.
 HEIGHT_PATTERN = r"""\A([0-9]+)' ([0-9]+(?:\.[0-9]+)?)"?\z"""
@@ -52,4 +52,4 @@ def tobacco_codes(status_label: ColumnOrName) -> list[Column]:
 
 
 def _any_yes(flags: tuple[str, ...]) -> Column:
-    return F.lit("Y").isin(*map(F.col, flags)).eqNullSafe(True)
+    return is_true(F.lit("Y").isin(*map(F.col, flags)))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartveil.functions.dates import clock_time, days_between
+from chartveil.functions.values import is_true
 from chartveil.models.training import training_rows, with_features
 from chartveil.operators.joins import union_all
 from chartveil.plans.lookups import with_encounter_type
@@ -80,7 +81,7 @@ def _described_encounters(extract: Extract, train_before: str) -> DataFrame:
     return with_features(with_encounter_type(encounters, extract), _signs()).select(
         "pat_enc_csn_id",
         F.col("enc_type").alias("known_type"),
-        (F.isnotnull("enc_type") & is_early).eqNullSafe(True).alias("is_training"),
+        is_true(F.isnotnull("enc_type") & is_early).alias("is_training"),
         "features",
     )
 

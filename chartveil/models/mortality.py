@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chartveil.functions.clinical import diagnosis_family
 from chartveil.functions.dates import day_of, days_between
+from chartveil.functions.values import is_true
 from chartveil.models.training import hashed_set, training_rows, with_features, with_presence
 from chartveil.plans.selections import attended_encounters, coded_diagnoses
 from chartveil.sources.extract import Extract, Source, open_extract
@@ -103,7 +104,7 @@ def _eligible_on(extract: Extract, day: date) -> DataFrame:
             {
                 "age": days_between("birth_date", F.lit(day)) / 365.25,
                 "families": F.coalesce("families", F.array()),
-                "died": (death_day < F.add_months(F.lit(day), HORIZON_MONTHS)).eqNullSafe(True),
+                "died": is_true(death_day < F.add_months(F.lit(day), HORIZON_MONTHS)),
             }
         )
     )

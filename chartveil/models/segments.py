@@ -40,7 +40,9 @@ def patient_segments(spark: SparkSession, source: Source, n_segments: int = 8) -
         else:
             assigned = rows.withColumn("segment", F.lit(0))
         members = scratch.keep(assigned.select("pat_id", "segment", *COUNTS))
-    return members.join(_describe_segments(members, traits, n_patients), "segment").select(
+    # The descriptions, like the sizes below, have at most n_segments rows.
+    described = F.broadcast(_describe_segments(members, traits, n_patients))
+    return members.join(described, "segment").select(
         "pat_id", "segment", *COUNTS, "segment_size", "segment_traits"
     )
 
@@ -84,7 +86,7 @@ def _describe_segments(members: DataFrame, traits: DataFrame, n_patients: int) -
         traits.join(members, "pat_id")
         .groupBy("segment", "trait")
         .count()
-        .join(sizes, "segment")
+        .join(F.broadcast(sizes), "segment")
         .withColumn("excess", F.col("count") / F.col("segment_size") - overall_share)
         .where(F.col("excess") > 0)
     )

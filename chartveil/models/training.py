@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -11,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartveil.functions.values import ColumnOrName
+from chartveil.session import count_tasks
 
 # Learners pass over their rows many times, so each task should have enough of them to be worth it.
 ROWS_PER_TASK = 50_000
@@ -41,7 +41,7 @@ def hashed_set(value: ColumnOrName, n_buckets: int) -> Column:
 @contextmanager
 def training_rows(rows: DataFrame, key: str, n_rows: int) -> Iterator[DataFrame]:
     """Hold ``rows`` for a learner, laid out by ``key`` alone so that a fit can be repeated."""
-    n_tasks = max(math.ceil(n_rows / ROWS_PER_TASK), FEWEST_TASKS)
+    n_tasks = max(count_tasks(rows.sparkSession, n_rows, ROWS_PER_TASK), FEWEST_TASKS)
     held = rows.repartition(n_tasks, key).sortWithinPartitions(key).persist()
     try:
         yield held

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chartveil.functions import labs
 from chartveil.functions.clinical import is_procedure_code
-from chartveil.functions.values import first_match
+from chartveil.functions.values import first_match, is_true
 from chartveil.operators.joins import join_derived, union_all
 from chartveil.plans.billing import PROCEDURE_KEY, ambiguous_slips
 from chartveil.plans.lookups import category, code_set
@@ -156,14 +156,14 @@ def lab_result_attrition(spark: SparkSession, source: Source) -> DataFrame:
     orders = (
         extract.table("order_proc")
         .join(kept, "pat_enc_csn_id", "left")
-        .select("order_proc_id", labs.is_lab_order().eqNullSafe(True).alias("is_lab"), "kept")
+        .select("order_proc_id", is_true(labs.is_lab_order()).alias("is_lab"), "kept")
     )
     reports = extract.table("order_results").select(
         "order_proc_id",
         "component_id",
-        labs.is_final().eqNullSafe(True).alias("is_final"),
+        is_true(labs.is_final()).alias("is_final"),
         F.isnotnull("ord_num_value").alias("has_value"),
-        labs.is_interpretable().eqNullSafe(True).alias("is_interpretable"),
+        is_true(labs.is_interpretable()).alias("is_interpretable"),
     )
     mapped = code_set(extract, "loinc").select("source_code").distinct()
     losses = [

@@ -127,9 +127,6 @@ def slip_linked_patients(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _both_feeds(extract: Extract, columns: Sequence[str]) -> DataFrame:
-    facility = extract.table("tdl_tran", having=columns)
-    professional = professional_charges(extract, having=columns)
-    return union_all(
-        charges.select(*columns, F.lit(charges is facility).alias("is_facility"))
-        for charges in (facility, professional)
-    )
+    facility = extract.table("tdl_tran", columns).withColumn("is_facility", F.lit(True))
+    professional = professional_charges(extract, columns).withColumn("is_facility", F.lit(False))
+    return union_all([facility, professional]).select(*columns, "is_facility")

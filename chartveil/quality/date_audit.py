@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chartveil.functions.clinical import medication_start
 from chartveil.functions.dates import day_of, shift_day
-from chartveil.functions.values import ColumnOrName, total
+from chartveil.functions.values import ColumnOrName, is_true, total
 from chartveil.operators.joins import union_all
 from chartveil.plans.encounters import contact_periods
 from chartveil.plans.identities import Pseudonyms
@@ -82,7 +82,7 @@ def audit_date_shifts(
         return total(F.when(verdict, F.col("n")))
 
     correct, column_list = F.col("correct"), literal_rows(extract.spark, COLUMN_LIST, columns)
-    affected = F.when(~correct.eqNullSafe(True), F.col("patid"))
+    affected = F.when(~is_true(correct), F.col("patid"))
     counts = (
         union_all([judged, column_list])
         .groupBy("column_no")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartveil.functions import labs
 from chartveil.functions.clinical import medication_start
 from chartveil.functions.dates import days_between
-from chartveil.functions.values import ColumnOrName, finite
+from chartveil.functions.values import ColumnOrName, finite, is_true
 from chartveil.functions.vitals import height_inches, weight_pounds
 from chartveil.operators.joins import union_all
 from chartveil.plans.selections import final_values
@@ -97,7 +97,7 @@ def vital_plausibility(spark: SparkSession, source: Source) -> DataFrame:
         .table("pat_enc")
         .withColumns({"ht": height_inches("height"), "wt": weight_pounds(finite("weight"))})
         .withColumn("computed_bmi", bmi)
-        .withColumns({name: fault.eqNullSafe(True) for name, fault in faults.items()})
+        .withColumns({name: is_true(fault) for name, fault in faults.items()})
         .where(" OR ".join(faults))
         .select("pat_enc_csn_id", ht, wt, computed, *faults)
     )
@@ -112,7 +112,7 @@ def lab_flag_agreement(spark: SparkSession, source: Source) -> DataFrame:
     value, low, high = F.col("ord_num_value"), F.col("low"), F.col("high")
     flag = F.col("result_flag_c")
     in_range = value.between(low, high)
-    flagged = flag.isin(*labs.ABNORMAL_CODES).eqNullSafe(True)
+    flagged = is_true(flag.isin(*labs.ABNORMAL_CODES))
     wrong_side = ((value < low) & flag.isin(*labs.HIGH_FLAGS)) | (
         (value > high) & flag.isin(*labs.LOW_FLAGS)
     )

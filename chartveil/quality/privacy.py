@@ -71,13 +71,13 @@ def generalized_demographics(
         .fillna({"hispanic": "NI"})
         .withColumn("born", F.year("birth_date"))
     )
-    # The windows see one row per birth year and pair of codes, however many patients there are.
+    # One cell per birth year and pair of codes: that bounds the windows and the broadcast.
     cells = patients.groupBy(*traits).count().withColumn("level", F.lit(len(GENERALIZATIONS)))
     descriptions = {level: _described(*way) for level, way in enumerate(GENERALIZATIONS)}
     for level, description in descriptions.items():
         n_alike = F.sum("count").over(Window.partitionBy("level", description))
         cells = cells.withColumn("level", F.least("level", F.when(n_alike >= min_patients, level)))
-    described = cells.withColumn("shown", value_map("level", descriptions))
+    described = F.broadcast(cells.withColumn("shown", value_map("level", descriptions)))
     return join_null_safe(patients, described, traits, "inner").select("pat_id", "level", "shown.*")
 
 

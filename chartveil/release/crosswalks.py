@@ -6,7 +6,6 @@ Crosswalks grow by batches and never change, so a pseudonym holds for good once
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,7 @@ from chartveil.functions.pseudonyms import (
 from chartveil.operators.joins import not_yet_in, union_all
 from chartveil.operators.numbering import Numbered, number_rows
 from chartveil.plans.identities import Pseudonyms
-from chartveil.session import run_each
+from chartveil.session import count_tasks, run_each
 from chartveil.sources.extract import Extract, Source, open_extract
 from chartveil.sources.locations import Location, Place, Scratch, open_workspace
 from chartveil.sources.schemas import Schema
@@ -99,8 +98,7 @@ class PatientCrosswalk(Crosswalk):
 
     def _issue(self, batch: int, new_ids: Numbered, wanted: DataFrame) -> None:
         _check_capacity(new_ids.next_number)
-        most_tasks = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_tasks = min(math.ceil(new_ids.n_rows / PATIENTS_PER_TASK), most_tasks)
+        n_tasks = count_tasks(wanted.sparkSession, new_ids.n_rows, PATIENTS_PER_TASK)
         spread = new_ids.rows.repartition(n_tasks, "index") if n_tasks > 1 else new_ids.rows
         issued = with_patid(spread, F.col("index"), self._key).withColumn(
             "date_shift", date_offset(F.col("pat_id"), self._key)

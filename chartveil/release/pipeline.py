@@ -5,9 +5,10 @@ from __future__ import annotations
 import logging
 import operator
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,11 @@ from pyspark.sql import functions as F
 from chartveil.errors import ConfigurationError, TargetError
 from chartveil.functions.values import total
 from chartveil.operators.joins import union_all
-from chartveil.operators.numbering import number_rows
+from chartveil.operators.numbering import Keep, number_rows
 from chartveil.plans import billing, encounters, orders, patients
 from chartveil.plans.identities import linked_visits
 from chartveil.plans.lookups import check_encounter_types
-from chartveil.plans.model import RESEARCH_TABLES
+from chartveil.plans.model import RESEARCH_TABLES, ResearchTable
 from chartveil.release.crosswalks import RELEASE_FOLDER, VAULT_FOLDER, Vault
 from chartveil.session import run_each
 from chartveil.sources.extract import Extract, Source, open_extract
@@ -118,13 +119,23 @@ class Release:
 
         The trail holds the released rows with their source ids and offsets. It stays in the vault.
         """
-        due, trail = self._prepare([name]), self._trail(name)
-        if name not in due and not trail.exists():
+        due = self._prepare([name])
+        if name not in due and not self._trail(name).exists():
             raise TargetError(f"{self.target / name} was written without an audit trail.")
         if "encounter" in due and name != "encounter":
             self._write("encounter")
-        trail.make_folder()
-        return self._write(name)
+        rows = self._store_trail(name, self._feeds(name))
+        self._publish(name, rows)
+        return rows
+
+    def register(self, namespace: str) -> None:
+        """Name the finished tables in a namespace of the catalog, so that SQL can query them."""
+        self.spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(?)", [namespace])
+        paths = {f"{namespace}.{name}": (self.target / name).uri for name in self.finished()}
+        if taken := [table for table in paths if self.spark.catalog.tableExists(table)]:
+            raise TargetError(f"The catalog has a table {taken[0]} already.")
+        for table, path in paths.items():
+            self.spark.catalog.createTable(table, path, "parquet")
 
     def measure(self) -> DataFrame:
         """Count the rows, patients and encounters of every finished table."""
@@ -165,24 +176,29 @@ class Release:
         self.vault.extend(self.extract, *sources)
         return [name for name in RESEARCH_TABLES if name in missing]
 
-    def _write(self, name: str, visits: DataFrame | None = None) -> DataFrame:
-        """Write a table. The returned rows can be read only if it has an audit trail."""
-        model, trail = RESEARCH_TABLES[name], self._trail(name)
-        audited, next_id, feeds = trail.exists(), model.first_id, []
+    def _write(self, name: str, visits: DataFrame | None = None) -> None:
+        feeds, model = self._feeds(name, visits), RESEARCH_TABLES[name]
+        # A load that stopped may have begun a trail, whose row numbers the table must share.
+        if self._trail(name).exists():
+            self._publish(name, self._store_trail(name, feeds))
+            return
         with Scratch(self.spark) as scratch:
-            for number, rows in enumerate(self._feeds(name, visits), start=1):
-                keep = partial(store_once, trail / f"feed-{number}") if audited else scratch.keep
-                if next_id is not None:
-                    rows, _, next_id = number_rows(rows, model.key, next_id, keep)
-                elif audited:
-                    rows = keep(rows)
-                feeds.append(rows)
-            rows = model.complete(union_all(feeds))
-            if self.table(name).publish(rows):
-                logger.info("Wrote %s/%s", self.target, name)
-        return rows
+            contents = [(rows.select(*model.content), scratch.keep) for rows in feeds]
+            self._publish(name, _stack(model, contents))
 
-    def _feeds(self, name: str, visits: DataFrame | None) -> list[DataFrame]:
+    def _store_trail(self, name: str, feeds: Sequence[DataFrame]) -> DataFrame:
+        """Store the feeds in the vault unless they are there, and return the table's rows."""
+        model, trail = RESEARCH_TABLES[name], self._trail(name)
+        if model.first_id is None:
+            return model.complete(store_once(trail / "rows", union_all(feeds)))
+        keeps = (partial(store_once, trail / f"feed-{number}") for number in count(1))
+        return _stack(model, zip(feeds, keeps, strict=False))
+
+    def _publish(self, name: str, rows: DataFrame) -> None:
+        if self.table(name).publish(rows):
+            logger.info("Wrote %s/%s", self.target, name)
+
+    def _feeds(self, name: str, visits: DataFrame | None = None) -> list[DataFrame]:
         """Return the plans that fill a table, in the order in which their rows are numbered."""
         if name in ON_VISITS:
             visits = self._visits() if visits is None else visits
@@ -209,6 +225,16 @@ class Release:
         return self.vault.folder / f"audit_trails/{release_id}/{name}"
 
 
+def _stack(model: ResearchTable, feeds: Iterable[tuple[DataFrame, Keep]]) -> DataFrame:
+    """Put feeds together as one table. Where it has row numbers, they run on from feed to feed."""
+    next_id, parts = model.first_id, []
+    for rows, keep in feeds:
+        if next_id is not None:
+            rows, _, next_id = number_rows(rows, model.key, next_id, keep)
+        parts.append(rows)
+    return model.complete(union_all(parts))
+
+
 def require_tables(target: Location) -> None:
     """Stop unless ``target`` holds any research table, as it doesn't if its path was mistyped."""
     if RESEARCH_TABLES.keys().isdisjoint(target.names()):

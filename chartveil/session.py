@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -83,6 +84,12 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def count_tasks(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
+    """Return into how many tasks to cut rows that cost more work than their bytes suggest."""
+    most_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(math.ceil(n_rows / rows_per_task), most_tasks)
+
+
 def send_with_tasks(function: Callable) -> Callable:
     """Let tasks carry ``function`` and its helpers, so that executors need no installed copy."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])

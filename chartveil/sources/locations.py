@@ -97,7 +97,7 @@ class Location:
         """
         hidden = self.parent / f"_pending-{uuid.uuid4().hex}"
         try:
-            draft = hidden / "draft"
+            draft = hidden / self._hadoop_path.getName()
             yield draft
             draft.move_to(self)
         finally:

@@ -93,6 +93,10 @@ class BatchTable:
     def batch(self, number: int) -> Table:
         return Table(self.location / f"batch={number}", self.schema)
 
+    def size(self, numbers: Sequence[int]) -> int:
+        """Return the bytes that these batches take."""
+        return sum(self.batch(number).location.size() for number in numbers)
+
     def next_batch(self) -> int:
         return max(self.batches(), default=0) + 1
 
@@ -115,8 +119,11 @@ class KeyedTable:
 
     Plain Parquet has no MERGE, and rewriting a large table for a small batch is wasteful. So a
     batch stores only its changed rows, and reading picks each key's newest: the one with the
-    greatest ``newest_by`` columns, then that of the latest batch. After every ``snapshot_every``
-    batches the newest rows are written out, and reading starts from there.
+    greatest ``newest_by`` columns, then that of the latest batch.
+
+    Now and then the newest rows are written out as a snapshot, and reading starts from there. That
+    is considered every ``snapshot_every`` batches, and done once the changes have grown to half the
+    last snapshot's size, so that its cost stays in proportion to the changes.
     """
 
     def __init__(
@@ -148,7 +155,7 @@ class KeyedTable:
         if "deleted" not in rows.columns:
             rows = rows.withColumn("deleted", F.lit(False))
         self.changes.append(batch, rows)
-        if (len(applied) + 1) % self._snapshot_every == 0:
+        if self._needs_snapshot():
             self._snapshots.append(batch, self.newest())
         return True
 
@@ -165,9 +172,18 @@ class KeyedTable:
 
     def versions(self) -> DataFrame:
         """Return the last snapshot and all later changes, so possibly several rows per key."""
-        snapshot = self._snapshots.batches()[-1:]
-        later = [batch for batch in self.changes.batches() if not snapshot or batch > snapshot[0]]
+        snapshot, later = self._batches_in_use()
         changes = self.changes.read(later).withColumnRenamed("batch", "changed_in")
         if not snapshot:
             return changes
         return self._snapshots.read(snapshot).drop("batch").unionByName(changes)
+
+    def _batches_in_use(self) -> tuple[list[int], list[int]]:
+        snapshot = self._snapshots.batches()[-1:]
+        later = [batch for batch in self.changes.batches() if not snapshot or batch > snapshot[0]]
+        return snapshot, later
+
+    def _needs_snapshot(self) -> bool:
+        snapshot, later = self._batches_in_use()
+        is_considered = len(later) % self._snapshot_every == 0
+        return is_considered and 2 * self.changes.size(later) >= self._snapshots.size(snapshot)

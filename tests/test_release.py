@@ -161,6 +161,19 @@ def test_a_target_is_not_continued_with_other_inputs(spark, awkward, empty, rele
     assert not (tmp_path / "mistyped").exists()
 
 
+def test_registered_tables_can_be_queried_and_replace_no_others(spark, awkward, empty, released):
+    open_release(spark, awkward, released(awkward)).register("research")
+    conditions = read_table(released(awkward) / "release/condition")
+    assert_same_rows(spark.sql("SELECT * FROM research.condition"), conditions)
+    with pytest.raises(TargetError, match="already"):
+        open_release(spark, empty, released(empty)).register("research")
+
+
+def test_a_table_written_without_a_trail_has_none_to_return(spark, awkward, released):
+    with pytest.raises(TargetError, match="without an audit trail"):
+        loads.load_diagnosis(spark, awkward, released(awkward))
+
+
 def test_the_vault_must_lie_outside_the_target(spark, empty, tmp_path):
     with pytest.raises(ConfigurationError, match="apart"):
         Release(Extract(spark, empty), tmp_path, f"file://{tmp_path}/inner/../vault")

@@ -53,6 +53,14 @@ def test_keyed_changes_act_like_a_dictionary(spark, folder, snapshot_every):
         )
 
 
+def test_small_changes_never_rewrite_a_large_keyed_table(spark, folder):
+    table = KeyedTable(folder, SCHEMA, ["key"], snapshot_every=1)
+    for batch, n_rows in enumerate([20_000, 1, 1, 20_000]):
+        table.merge(batch, spark.range(n_rows).selectExpr("id AS key", f"{batch} AS value"))
+    assert sorted((folder / "snapshots").names()) == ["batch=0", "batch=3"]
+    assert table.read().groupBy("value").count().collect() == [(3, 20_000)]
+
+
 def test_a_keyed_table_ignores_a_repeated_batch_and_refuses_an_overtaken_one(spark, folder):
     table = KeyedTable(folder, SCHEMA, ["key"])
     first, second = (literal_rows(spark, SCHEMA, [("a", value)]) for value in (1, 2))
