@@ -11,8 +11,10 @@ from chartveil.functions.clinical import medication_start
 from chartveil.functions.dates import day_of
 from chartveil.operators.asof import asof_join
 from chartveil.operators.intervals import merge_intervals
+from chartveil.operators.joins import union_all
 from chartveil.plans.selections import final_values, kept_encounters, lab_orders
 from chartveil.sources.extract import Source, open_extract
+from chartveil.sources.locations import Scratch
 
 
 def medication_eras(spark: SparkSession, source: Source, max_gap_days: int = 30) -> DataFrame:
@@ -46,15 +48,23 @@ def lab_before_prescription(
     the greatest counts. Orders without a recent enough value stay, with nulls.
     """
     extract = open_extract(spark, source)
-    owners = kept_encounters(extract).select("pat_enc_csn_id", "pat_id")
-    orders = extract.table("order_med").join(owners, "pat_enc_csn_id")
+    orders = extract.table("order_med").select("pat_enc_csn_id", "order_med_id", "ordering_date")
     values = (
         final_values(extract)
         .where(F.col("component_id") == component_id)
         .join(lab_orders(extract), "order_proc_id")
-        .join(owners, "pat_enc_csn_id")
-        .selectExpr("pat_id", "result_date AS lab_at", "ord_num_value AS lab_value")
+        .selectExpr("pat_enc_csn_id", "result_date AS lab_at", "ord_num_value AS lab_value")
+    )
+    keep, is_order = Scratch(spark).keep, F.isnotnull("order_med_id")
+    owners = kept_encounters(extract).select("pat_enc_csn_id", "pat_id")
+    both = keep(union_all([orders, values]).join(owners, "pat_enc_csn_id").drop("pat_enc_csn_id"))
+    matched = asof_join(
+        probes=both.where(is_order).select("pat_id", "order_med_id", "ordering_date"),
+        readings=both.where(~is_order).select("pat_id", "lab_at", "lab_value"),
+        key="pat_id",
+        probed_at="ordering_date",
+        read_at="lab_at",
+        within=timedelta(days=max_age_days),
+        keep=keep,
     )
-    max_age = timedelta(days=max_age_days)
-    matched = asof_join(orders, values, "pat_id", "ordering_date", "lab_at", max_age)
     return matched.select("order_med_id", "pat_id", "lab_at", "lab_value")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chartveil.functions.clinical import diagnosis_family
 from chartveil.functions.dates import day_of, days_between
 from chartveil.functions.values import is_true
-from chartveil.models.training import hashed_set, training_rows, with_features, with_presence
+from chartveil.models.training import hash_bucket, training_rows, with_counts, with_features
 from chartveil.plans.selections import attended_encounters, coded_diagnoses
 from chartveil.sources.extract import Extract, Source, open_extract
 from chartveil.sources.locations import Scratch
@@ -88,11 +88,12 @@ def _eligible_on(extract: Extract, day: date) -> DataFrame:
         F.count_if(is_recent).alias("n_recent"),
         *(F.avg(value).alias(name) for name, value in vitals.items()),
     )
+    family = hash_bucket(diagnosis_family("icd9_code"), FAMILY_BUCKETS)
     families = (
         coded_diagnoses(extract)
         .join(earlier.where(is_recent), "pat_enc_csn_id")
         .groupBy("pat_id")
-        .agg(hashed_set(diagnosis_family("icd9_code"), FAMILY_BUCKETS).alias("families"))
+        .agg(F.collect_set(family).alias("families"))
     )
     death_day = day_of("death_date")
     patients = (
@@ -109,8 +110,8 @@ def _eligible_on(extract: Extract, day: date) -> DataFrame:
         )
     )
     return (
-        patients.transform(with_presence, F.col("families"), "diagnosed", FAMILY_BUCKETS)
-        .transform(with_presence, F.array_compact(F.array("sex_c")), "sex", SEX_BUCKETS)
+        patients.transform(with_counts, F.col("families"), "diagnosed", FAMILY_BUCKETS)
+        .transform(with_counts, F.array_compact(F.array("sex_c")), "sex", SEX_BUCKETS)
         .transform(with_features, _risk_factors(), "diagnosed", "sex")
         .select("pat_id", "died", "features")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartveil.functions.clinical import diagnosis_family
-from chartveil.models.training import hashed_set, training_rows, with_features, with_presence
+from chartveil.models.training import hash_bucket, training_rows, with_counts, with_features
 from chartveil.operators.joins import union_all
 from chartveil.operators.ranking import top_per_group
 from chartveil.plans.selections import attended_encounters, coded_diagnoses
@@ -19,7 +19,7 @@ TRAIT_BUCKETS = 8192
 TRAITS_SHOWN = 3
 
 # A patient's traits form a vector of length 1. Next to it, ten times the encounters weigh this.
-TENFOLD_USE_WEIGHT = 0.5
+TENFOLD_USE_WEIGHT = 0.25
 
 COUNTS = ["n_encounters", "n_diagnosis_families", "n_medications"]
 
@@ -27,28 +27,33 @@ COUNTS = ["n_encounters", "n_diagnosis_families", "n_medications"]
 def patient_segments(spark: SparkSession, source: Source, n_segments: int = 8) -> DataFrame:
     """Cluster all registered patients by k-means, to discover subgroups worth studying.
 
-    Each patient's row has their ``segment`` and the counts behind it. ``segment_traits`` names the
-    diagnosis families and medications that most set the segment apart from the other patients.
+    A diagnosis family or medication weighs more the more often it recurs, which brings out chronic
+    disease. Each patient's row has their ``segment``, from 1, and the counts behind it. Those with
+    nothing to go by are in segment 0. ``segment_traits`` names what most sets the segment apart.
     """
     extract, scratch = open_extract(spark, source), Scratch(spark)
     traits = scratch.keep(_traits(extract))
-    n_patients = extract.stored("patient").count()
-    with training_rows(_described_patients(extract, traits), "pat_id", n_patients) as rows:
-        if n_patients:
-            model = KMeans(k=n_segments, predictionCol="segment", seed=0).fit(rows)
-            assigned = model.transform(rows)
-        else:
-            assigned = rows.withColumn("segment", F.lit(0))
-        members = scratch.keep(assigned.select("pat_id", "segment", *COUNTS))
-    # The descriptions, like the sizes below, have at most n_segments rows.
+    patients = scratch.keep(_histories(extract, traits))
+    has_traits = F.isnotnull("traits")
+    n_patients, n_with_traits = patients.agg(F.count("*"), F.count_if(has_traits)).first()
+
+    parts = [patients.where(~has_traits).select("pat_id", F.lit(0).alias("segment"), *COUNTS)]
+    if n_with_traits:
+        learner = KMeans(k=n_segments, distanceMeasure="cosine", tol=1e-3, seed=0)
+        segment = (F.col("prediction") + 1).alias("segment")
+        with training_rows(_profiles(patients.where(has_traits)), "pat_id", n_with_traits) as rows:
+            assigned = learner.fit(rows).transform(rows)
+            parts.append(scratch.keep(assigned.select("pat_id", segment, *COUNTS)))
+    members = union_all(parts)
+    # The descriptions, like the sizes behind them, have a row per segment.
     described = F.broadcast(_describe_segments(members, traits, n_patients))
     return members.join(described, "segment").select(
-        "pat_id", "segment", *COUNTS, "segment_size", "segment_traits"
+        *members.columns, "segment_size", "segment_traits"
     )
 
 
 def _traits(extract: Extract) -> DataFrame:
-    """Return each patient's distinct traits, such as ``dx 250`` and ``rx 20031``."""
+    """Return each patient's traits, such as ``dx 250`` and ``rx 20031``, with their ``count``."""
     diagnoses = coded_diagnoses(extract).select(
         "pat_enc_csn_id", F.concat(F.lit("dx "), diagnosis_family("icd9_code")).alias("trait")
     )
@@ -56,24 +61,36 @@ def _traits(extract: Extract) -> DataFrame:
         "pat_enc_csn_id", F.concat(F.lit("rx "), "medication_id").alias("trait")
     )
     noted = union_all([diagnoses, medications]).join(attended_encounters(extract), "pat_enc_csn_id")
-    return noted.select("pat_id", "trait").distinct()
+    return noted.groupBy("pat_id", "trait").count()
 
 
-def _described_patients(extract: Extract, traits: DataFrame) -> DataFrame:
+def _histories(extract: Extract, traits: DataFrame) -> DataFrame:
+    """Return every patient's counts, and their ``traits`` as a bounded set of weighted buckets."""
+    weighted = F.struct(
+        hash_bucket("trait", TRAIT_BUCKETS).alias("bucket"),
+        (F.log2("count").cast("int") + 1).alias("weight"),
+    )
     visits = attended_encounters(extract).groupBy("pat_id").agg(F.count("*").alias("n_encounters"))
     histories = traits.groupBy("pat_id").agg(
         F.count_if(F.col("trait").startswith("dx")).alias("n_diagnosis_families"),
         F.count_if(F.col("trait").startswith("rx")).alias("n_medications"),
-        hashed_set("trait", TRAIT_BUCKETS).alias("traits"),
+        F.collect_set(weighted).alias("traits"),
     )
-    use_of_care = F.log10(F.col("n_encounters") + 1) * TENFOLD_USE_WEIGHT
     return (
         extract.table("patient")
+        .select("pat_id")
         .join(visits, "pat_id", "left")
         .join(histories, "pat_id", "left")
         .fillna(0, COUNTS)
-        .transform(with_presence, F.coalesce("traits", F.array()), "present", TRAIT_BUCKETS)
-        .transform(Normalizer(inputCol="present", outputCol="profile").transform)
+    )
+
+
+def _profiles(patients: DataFrame) -> DataFrame:
+    repeated = F.transform("traits", lambda trait: F.array_repeat(trait.bucket, trait.weight))
+    use_of_care = F.log10(F.col("n_encounters") + 1) * TENFOLD_USE_WEIGHT
+    return (
+        patients.transform(with_counts, F.flatten(repeated), "weights", TRAIT_BUCKETS)
+        .transform(Normalizer(inputCol="weights", outputCol="profile").transform)
         .transform(with_features, {"use_of_care": use_of_care}, "profile")
         .select("pat_id", *COUNTS, "features")
     )
@@ -81,13 +98,13 @@ def _described_patients(extract: Extract, traits: DataFrame) -> DataFrame:
 
 def _describe_segments(members: DataFrame, traits: DataFrame, n_patients: int) -> DataFrame:
     sizes = members.groupBy("segment").agg(F.count("*").alias("segment_size"))
-    overall_share = F.sum("count").over(Window.partitionBy("trait")) / n_patients
+    overall_share = F.sum("n_having").over(Window.partitionBy("trait")) / n_patients
     standing_out = (
         traits.join(members, "pat_id")
         .groupBy("segment", "trait")
-        .count()
+        .agg(F.count("*").alias("n_having"))
         .join(F.broadcast(sizes), "segment")
-        .withColumn("excess", F.col("count") / F.col("segment_size") - overall_share)
+        .withColumn("excess", F.col("n_having") / F.col("segment_size") - overall_share)
         .where(F.col("excess") > 0)
     )
     in_order = F.sort_array(F.collect_list(F.struct("rank", "trait")))["trait"]

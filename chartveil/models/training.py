@@ -27,15 +27,15 @@ def with_features(rows: DataFrame, numbers: Mapping[str, Column], *vectors: str)
     return assembler.transform(rows.withColumns(filled)).drop(*filled)
 
 
-def with_presence(rows: DataFrame, items: Column, name: str, n_buckets: int) -> DataFrame:
-    """Add the sparse vector ``name``, with a 1 in the hash bucket of each of a list's ``items``."""
-    marks = HashingTF(inputCol="items", outputCol=name, numFeatures=n_buckets, binary=True)
-    return marks.transform(rows.withColumn("items", items)).drop("items")
+def with_counts(rows: DataFrame, items: Column, name: str, size: int) -> DataFrame:
+    """Add the sparse vector ``name``, which counts a list's ``items`` by their hash."""
+    counter = HashingTF(inputCol="items", outputCol=name, numFeatures=size)
+    return counter.transform(rows.withColumn("items", items)).drop("items")
 
 
-def hashed_set(value: ColumnOrName, n_buckets: int) -> Column:
-    """Collect a group's values as hash buckets, so that the set never exceeds ``n_buckets``."""
-    return F.collect_set(F.when(F.isnotnull(value), F.pmod(F.xxhash64(value), F.lit(n_buckets))))
+def hash_bucket(value: ColumnOrName, n_buckets: int) -> Column:
+    """Return a value's bucket. A set of those is bounded, however many values a patient has."""
+    return F.pmod(F.xxhash64(value), F.lit(n_buckets))
 
 
 @contextmanager

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chartveil.functions.dates import day_of
 from chartveil.operators.joins import join_derived, union_all
+from chartveil.operators.numbering import Keep
 
 
 def greatest_before(
@@ -19,10 +20,8 @@ def greatest_before(
 
     The column ``chunk`` cuts each group into pieces and must never fall along ``order``. One window
     runs within each piece and another over the pieces' maxima, so no task sees a whole group. Keys
-    and chunks must not be null.
+    and chunks must not be null. ``rows`` is read twice, and so should be a stored table.
     """
-    # The join implies this filter for one use of the rows. On both, it lets them share shuffles.
-    rows = rows.where(F.isnotnull(chunk))
     earlier = (Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(*keys, chunk).orderBy(*order).rowsBetween(*earlier)
     earlier_chunks = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(*earlier)
@@ -45,6 +44,7 @@ def asof_join(
     probed_at: str,
     read_at: str,
     within: timedelta,
+    keep: Keep,
 ) -> DataFrame:
     """Give each probe its key's latest reading at or before it, if that is recent enough.
 
@@ -60,16 +60,14 @@ def asof_join(
         F.struct(read_at, *details).alias("reading"),
     )
     as_probes = probes.select(key, F.col(probed_at).alias("moment"), F.lit(True).alias("is_probe"))
-    moments = (
+    moments = keep(
         union_all([as_readings, as_probes])
         .where(F.isnotnull(key) & F.isnotnull("moment"))
         .groupBy(key, "moment", "is_probe")
         .agg(F.max("reading").alias("reading"))
         .withColumn("day", day_of("moment"))
     )
-    is_recent = F.col("latest")[read_at] >= F.col("moment") - F.make_dt_interval(
-        secs=F.lit(within.total_seconds())
-    )
+    is_recent = F.col("latest")[read_at] >= F.col("moment") - F.lit(within)
     answers = (
         greatest_before(moments, "reading", [key], "day", ["moment", "is_probe"], "latest")
         .where(F.col("is_probe") & is_recent)

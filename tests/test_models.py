@@ -151,7 +151,7 @@ def test_segments_recover_planted_groups_and_name_their_traits(spark, tmp_path):
     families, people = ["250", "401", "496"], range(90)
     extract = write_extract(
         tmp_path,
-        patient=({"pat_id": str(n)} for n in people),
+        patient=[{"pat_id": "never seen"}, *({"pat_id": str(n)} for n in people)],
         pat_enc=(visit(n, str(n), None) for n in people),
         pat_enc_dx=(
             {"pat_enc_csn_id": n, "icd9_code": code}
@@ -163,7 +163,8 @@ def test_segments_recover_planted_groups_and_name_their_traits(spark, tmp_path):
         ),
     )
     rows = rows_of(patient_segments(spark, extract, n_segments=3))
-    planted = [{**row, "group": int(row["pat_id"]) % 3} for row in rows]
+    assert [row["pat_id"] for row in rows if row["segment"] == 0] == ["never seen"]
+    planted = [{**row, "group": int(row["pat_id"]) % 3} for row in rows if row["segment"]]
     assert_one_to_one(planted, "group", "segment")
     for row in planted:
         assert row["segment_traits"].startswith(f"dx {families[row['group']]}, rx {row['group']}")

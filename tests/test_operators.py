@@ -95,7 +95,7 @@ def test_intervals_merge_as_they_do_one_by_one(spark):
     assert tuples(merged) == Counter(map(tuple, periods))
 
 
-def test_asof_join_finds_what_a_search_of_all_readings_finds(spark):
+def test_asof_join_finds_what_a_search_of_all_readings_finds(spark, scratch):
     draw, within = random.Random(2), timedelta(days=2)
 
     def key_and_moment():
@@ -117,6 +117,7 @@ def test_asof_join_finds_what_a_search_of_all_readings_finds(spark):
         "probed_at",
         "read_at",
         within,
+        scratch.keep,
     )
     assert tuples(joined) == Counter((*probe, *latest(*probe[:2])) for probe in probes)
 

@@ -20,7 +20,7 @@ LAZY_JOBS = """
     comorbidity_index cross_feed_procedures date_plausibility demographics_exclusions
     diagnosis_code_repairs duplicate_charges encounter_completeness encounter_link_attrition
     encounter_monthly_trend enrollment_spells feed_latency generalized_demographics
-    lab_before_prescription lab_flag_agreement lab_result_attrition latest_vitals mapping_fanout
+    lab_flag_agreement lab_result_attrition latest_vitals mapping_fanout
     medication_eras multi_encounter_charge_slips patient_mismatches patient_race_resolution
     patient_summary population_counts_suppressed readmissions_30_day survival_curve tobacco_status
     top_diagnoses unmapped_codes
