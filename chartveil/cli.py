@@ -84,15 +84,16 @@ def compare(arguments: Namespace) -> int:
 
 def merge(arguments: Namespace) -> int:
     """Merge an extract into a table that is kept current. A batch is applied only once."""
-    extract = _extract(arguments)
-    table = INCREMENTAL_TABLES[arguments.table](Location(extract.spark, arguments.workspace))
+    extract, kind = _extract(arguments), INCREMENTAL_TABLES[arguments.table]
+    table = kind(Location(extract.spark, arguments.workspace), **_site(kind, arguments))
     table.merge(arguments.batch, extract)
     return DONE
 
 
 def stream(arguments: Namespace) -> int:
     """Process the files that have landed, and with --every go on waiting for more."""
-    job = STREAMS[arguments.stream](_extract(arguments), arguments.landing, arguments.workspace)
+    extract, kind = _extract(arguments), STREAMS[arguments.stream]
+    job = kind(extract, arguments.landing, arguments.workspace, **_site(kind, arguments))
     job.start(arguments.every).awaitTermination()
     return DONE
 
@@ -132,7 +133,6 @@ def _parser() -> ArgumentParser:
         return added
 
     releasing = command(release, "source", "target", "vault")
-    releasing.add_argument("--site", default=DEFAULT_SITE, help="the facility id of all encounters")
     releasing.add_argument("--tables", nargs="+", choices=RESEARCH_TABLES, default=RESEARCH_TABLES)
     releasing.add_argument(
         "--strict-slips", action="store_true", help="leave out slips that span several encounters"
@@ -150,6 +150,9 @@ def _parser() -> ArgumentParser:
     streaming.add_argument("stream", choices=STREAMS)
     streaming.add_argument("--every", help='how often to look for new files, as in "10 minutes"')
 
+    for writing in (releasing, merging, streaming):
+        writing.add_argument("--site", default=DEFAULT_SITE, help="the encounters' facility id")
+
     by_job = command(run).add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         _add_job_arguments(by_job.add_parser(name, description=inspect.getdoc(job)), job)
@@ -193,6 +196,11 @@ def _extract(arguments: Namespace) -> Extract:
     return Extract(build_session(), arguments.source, arguments.mappings)
 
 
+def _site(kind: type, arguments: Namespace) -> dict[str, str]:
+    """Return the site as an option for those tables and streams that write encounters."""
+    return {"site": arguments.site} if "site" in inspect.signature(kind).parameters else {}
+
+
 def _show(summary: DataFrame) -> DataFrame:
     """Print a summary, whose size the data model bounds, and return it as computed."""
     computed = summary.orderBy(*summary.columns).cache()

@@ -8,7 +8,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from threading import Event, Lock
+from threading import Event, RLock
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -19,6 +19,8 @@ from chartveil.errors import ConfigurationError
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 JOB_DEFAULTS = {
     # Split a hot key's partition in a join even where the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -36,7 +38,7 @@ STARTUP_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_SETTINGS_LOCK = Lock()
+_SETTINGS_LOCK = RLock()
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -49,24 +51,26 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return spark
 
 
-def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
-    """Set each of ``defaults`` unless the session's owner has chosen a value. Return those set."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    return unset
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Set each of ``defaults`` unless the session's owner has chosen a value."""
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 @contextmanager
-def passing_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``defaults`` for the length of a block, which one thread enters at a time."""
+def restoring_settings(spark: SparkSession, names: Iterable[str]) -> Iterator[None]:
+    """Put settings back after a block that changes them. One thread enters at a time."""
     with _SETTINGS_LOCK:
-        applied = apply_defaults(spark, defaults)
+        before = {name: spark.conf.get(name, None) for name in names}
         try:
             yield
         finally:
-            for name in applied:
-                spark.conf.unset(name)
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -86,7 +90,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def count_tasks(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
     """Return into how many tasks to cut rows that cost more work than their bytes suggest."""
-    most_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most_tasks = int(spark.conf.get(SHUFFLE_PARTITIONS))
     return min(math.ceil(n_rows / rows_per_task), most_tasks)
 
 

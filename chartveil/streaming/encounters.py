@@ -11,6 +11,7 @@ from chartveil.plans.encounters import contact_periods, is_enrolled
 from chartveil.plans.lookups import check_encounter_types
 from chartveil.plans.selections import of_registered_patients
 from chartveil.release.incremental import EncounterTable
+from chartveil.release.pipeline import DEFAULT_SITE
 from chartveil.sources.extract import Extract, Source
 from chartveil.sources.locations import Place
 from chartveil.sources.tables import KeyedTable
@@ -25,10 +26,12 @@ class EncounterLoad(StreamJob):
 
     feeds = {"pat_enc": ("pat_enc_csn_id", *CONTACT, "checkin_time", "enc_type_c")}
 
-    def __init__(self, extract: Extract, landing: Place, workspace: Place) -> None:
+    def __init__(
+        self, extract: Extract, landing: Place, workspace: Place, site: str = DEFAULT_SITE
+    ) -> None:
         super().__init__(extract, landing, workspace)
         check_encounter_types(extract)
-        self._encounters = EncounterTable(self.workspace)
+        self._encounters = EncounterTable(self.workspace, site)
         self._encounters.vault.extend(extract, "patient")
 
     def result(self) -> DataFrame:
@@ -65,13 +68,13 @@ class Enrollment(StreamJob):
 
 
 def stream_encounter_load(
-    spark: SparkSession, source: Source, workspace: Place | None = None
+    spark: SparkSession, source: Source, workspace: Place | None = None, site: str = DEFAULT_SITE
 ) -> DataFrame:
     """De-identify encounters as they arrive, extending the crosswalks on the way.
 
     Returns the released rows, traced back to their source ids through the vault.
     """
-    return replay(EncounterLoad, spark, source, workspace)
+    return replay(EncounterLoad, spark, source, workspace, site=site)
 
 
 def stream_enrollment(

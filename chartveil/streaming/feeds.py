@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chartveil.functions.dates import clock_seconds
 from chartveil.operators.joins import union_all
-from chartveil.session import passing_defaults
+from chartveil.session import SHUFFLE_PARTITIONS, apply_defaults, count_tasks, restoring_settings
 from chartveil.sources.extract import Extract, Source, open_extract
 from chartveil.sources.locations import Location, Place, open_workspace
 from chartveil.sources.schemas import SOURCE_TABLES, ddl
@@ -40,6 +40,13 @@ LOCAL_DISK_DEFAULTS = {
     ),
 }
 
+# A backlog is worked off in batches of at most this size.
+MAX_BATCH_BYTES = 256 * 2**30
+
+# A backfill gives its state a partition per this many rows, which leaves much room for growth.
+ROWS_PER_STATE_PARTITION = 10_000
+FEWEST_STATE_PARTITIONS = 2
+
 # Source tables, each with the columns that its landing files must have.
 Feeds = Mapping[str, Sequence[str]]
 
@@ -59,18 +66,26 @@ class StreamJob(ABC):
         self.landing = Location(self.spark, landing)
         self.workspace = Location(self.spark, workspace)
 
-    def start(self, every: str | None = None, max_batch_bytes: int = 2**38) -> StreamingQuery:
-        """Look for new files ``every`` so often, as in "10 minutes"; without it, only once."""
-        streams = {name: self._read_feed(name, max_batch_bytes) for name in self.feeds}
+    def start(self, every: str | None = None, n_partitions: int | None = None) -> StreamingQuery:
+        """Look for new files ``every`` so often, as in "10 minutes"; without it, only once.
+
+        The first start cuts the state into ``n_partitions`` for good, by default as many as the
+        session's shuffles have.
+        """
+        streams = {name: self._read_feed(name) for name in self.feeds}
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(self.extract.replacing(**streams)).trigger(**trigger)
         for_disk = LOCAL_DISK_DEFAULTS if self.workspace.uri.startswith("file:") else {}
-        with passing_defaults(self.spark, STREAM_DEFAULTS | for_disk):
+        # A stream copies the session's settings as it starts.
+        with restoring_settings(self.spark, [*STREAM_DEFAULTS, *for_disk, SHUFFLE_PARTITIONS]):
+            apply_defaults(self.spark, STREAM_DEFAULTS | for_disk)
+            if n_partitions:
+                self.spark.conf.set(SHUFFLE_PARTITIONS, n_partitions)
             return writer.option("checkpointLocation", f"{self.workspace}/checkpoint").start()
 
-    def catch_up(self) -> None:
+    def catch_up(self, n_partitions: int | None = None) -> None:
         """Process all files that have landed, and stop."""
-        self.start().awaitTermination()
+        self.start(n_partitions=n_partitions).awaitTermination()
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -80,12 +95,12 @@ class StreamJob(ABC):
     def _writer(self, arriving: Extract) -> DataStreamWriter:
         """Describe the work on ``arriving``, an extract whose feed tables are streams."""
 
-    def _read_feed(self, name: str, max_batch_bytes: int) -> DataFrame:
+    def _read_feed(self, name: str) -> DataFrame:
         folder = self.landing / name
         folder.make_folder()
         return (
             self.spark.readStream.schema(ddl(SOURCE_TABLES[name]))
-            .options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
+            .options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES)
             # A moved file keeps its old modification time, and must not be skipped for that.
             .option("maxFileAge", "36500d")
             .parquet(folder.path)
@@ -112,6 +127,7 @@ def replay(
     source: Source,
     workspace: Place | None = None,
     n_deliveries: int = 3,
+    **job_options: str,
 ) -> DataFrame:
     """Backfill a streaming job from an extract, and return its result.
 
@@ -122,9 +138,11 @@ def replay(
     extract = open_extract(spark, source)
     folder = open_workspace(spark, workspace, "stream")
     claim_folder(folder, {"extract": extract.identity(), "job": job_type.__name__})
-    job = job_type(extract, folder / "landing", folder)
+    job = job_type(extract, folder / "landing", folder, **job_options)
+    n_rows = sum(extract.stored(name).count() for name in job.feeds)
+    n_partitions = count_tasks(spark, n_rows, ROWS_PER_STATE_PARTITION)
     for _ in _deliver(extract, job.feeds, folder / "undelivered", job.landing, n_deliveries):
-        job.catch_up()
+        job.catch_up(max(n_partitions, FEWEST_STATE_PARTITIONS))
     return job.result()
 
 

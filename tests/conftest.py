@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack
 from functools import cache
 from inspect import signature
 from pathlib import Path
@@ -13,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from chartveil.jobs import JOBS
 from chartveil.release.pipeline import full_release
-from chartveil.session import build_session
+from chartveil.session import build_session, restoring_settings
 from chartveil.sources.locations import Scratch
 from tests.support.extracts import awkward_tables, write_extract
 
@@ -123,16 +124,11 @@ def scratch(spark: SparkSession) -> Iterator[Scratch]:
 @pytest.fixture
 def settings(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], None]]:
     """Give a way to change the session's settings for one test."""
-    before: dict[str, str | None] = {}
-
-    def change(changes: Mapping[str, str]) -> None:
-        for name, value in changes.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as afterwards:
+
+        def change(changes: Mapping[str, str]) -> None:
+            afterwards.enter_context(restoring_settings(spark, changes))
+            for name, value in changes.items():
+                spark.conf.set(name, value)
+
+        yield change

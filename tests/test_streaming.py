@@ -99,4 +99,6 @@ def test_a_replay_takes_several_batches_and_keeps_its_settings_to_itself(spark,
     JOBS["stream_enrollment"](spark, awkward, tmp_path)
     assert {path.name for path in tmp_path.glob("checkpoint/commits/[0-9]")} == {"0", "1", "2"}
     assert "RocksDB" in (tmp_path / "checkpoint/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert {path.name for path in tmp_path.glob("checkpoint/state/0/[0-9]*")} == {"0", "1"}
     assert all(spark.conf.get(name, None) is None for name in STREAM_DEFAULTS)

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from chartveil.errors import ConfigurationError, TargetError
-from chartveil.session import apply_defaults, passing_defaults, run_each, shared_folder
+from chartveil.session import apply_defaults, restoring_settings, run_each, shared_folder
 from chartveil.sources.locations import Location, Scratch
 from chartveil.sources.schemas import literal_rows
 from chartveil.sources.tables import BatchTable, KeyedTable, Table, claim_folder
@@ -94,11 +94,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(session)
 
 
-def test_defaults_never_replace_a_chosen_setting(spark):
+def test_defaults_leave_chosen_settings_alone_and_changes_can_be_undone(spark):
     chosen, unchosen = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
-    assert apply_defaults(spark, {chosen: "1"}) == []
-    with passing_defaults(spark, {chosen: "1", unchosen: "5"}):
+    with restoring_settings(spark, [chosen, unchosen]):
+        apply_defaults(spark, {chosen: "1", unchosen: "5"})
         assert (spark.conf.get(chosen), spark.conf.get(unchosen)) == ("8", "5")
+        spark.conf.set(chosen, "2")
     assert (spark.conf.get(chosen), spark.conf.get(unchosen, None)) == ("8", None)
 
 
