@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from chartveil.errors import ChartveilError, ConfigurationError
 from chartveil.jobs import INCREMENTAL_TABLES, JOB_GROUPS, JOBS, STREAMS, Job
 from chartveil.plans.model import RESEARCH_TABLES
+from chartveil.plans.recipes import DEFAULT_SITE, Policy
 from chartveil.quality.comparison import compare_releases
 from chartveil.quality.conformance import check_conformance
 from chartveil.quality.date_audit import audit_release
-from chartveil.release.pipeline import DEFAULT_SITE, Policy, Release
+from chartveil.release.pipeline import Release
 from chartveil.session import build_session
 from chartveil.sources.extract import Extract
 from chartveil.sources.locations import Location

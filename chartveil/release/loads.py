@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartveil.release.pipeline import Policy, open_release
+from chartveil.plans.recipes import Policy
+from chartveil.release.pipeline import open_release
 from chartveil.sources.extract import Source
 from chartveil.sources.locations import Place
 

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import logging
 import operator
-import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 from functools import partial
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +15,10 @@ from chartveil.errors import ConfigurationError, TargetError
 from chartveil.functions.values import total
 from chartveil.operators.joins import union_all
 from chartveil.operators.numbering import Keep, number_rows
-from chartveil.plans import billing, encounters, orders, patients
 from chartveil.plans.identities import linked_visits
 from chartveil.plans.lookups import check_encounter_types
 from chartveil.plans.model import RESEARCH_TABLES, ResearchTable
+from chartveil.plans.recipes import DEFAULT_POLICY, DEFAULT_SITE, Policy
 from chartveil.release.crosswalks import RELEASE_FOLDER, VAULT_FOLDER, Vault
 from chartveil.session import run_each
 from chartveil.sources.extract import Extract, Source, open_extract
@@ -29,57 +27,10 @@ from chartveil.sources.tables import Table, claim_folder, recorded_inputs, store
 
 logger = logging.getLogger(__name__)
 
-DEFAULT_SITE = "SITE"
-
-# The source tables that each research table's own plan reads, and those of each billing feed.
-SOURCES = {
-    "demographics": ("patient", "zc_category"),
-    "encounter": ("patient", "pat_enc", "zc_category"),
-    "enrollment": (),
-    "diagnosis": ("pat_enc_dx",),
-    "vital": ("pat_enc", "social_hx", "zc_category"),
-    "death": ("patient",),
-    "procedures": (),
-    "prescribing": ("order_med", "code_mapping"),
-    "lab_result": ("order_results", "order_proc", "code_mapping"),
-    "condition": ("problem_list", "patient", "pat_enc"),
-}
-BILLING_FEEDS = {"facility": "tdl_tran", "professional": "arpb_transactions"}
-
-# Plans that need only the crosswalks, and plans that need the released encounters.
-PATIENT_PLANS = {
-    "demographics": patients.demographics,
-    "death": patients.death,
-    "condition": patients.condition,
-}
-VISIT_PLANS = {
-    "diagnosis": encounters.diagnosis,
-    "vital": encounters.vital,
-    "prescribing": orders.prescribing,
-    "lab_result": orders.lab_result,
-}
-ON_VISITS = {*VISIT_PLANS, "procedures"}
-
-# These tables are finished before any other is begun.
+# The tables up to the one that most others read. They are finished before any other is begun.
 FIRST_WAVE = ("demographics", "encounter")
 
 
-@dataclass(frozen=True)
-class Policy:
-    """A site's choices for a release.
-
-    ``site`` is the facility id of all encounters. ``billing_feeds`` fill the procedures table, in
-    this order. With ``strict_slips``, charge slips that span several encounters are left out.
-    """
-
-    site: str = DEFAULT_SITE
-    billing_feeds: tuple[str, ...] = tuple(BILLING_FEEDS)
-    strict_slips: bool = False
-
-
-DEFAULT_POLICY = Policy()
-
-
 class Release:
     """One release of an extract: research tables in ``target``, and their crosswalks in ``vault``.
 
@@ -109,7 +60,7 @@ class Release:
         due = self._prepare(tables)
         run_each(self.spark, self._write, [name for name in due if name in FIRST_WAVE], at_once)
         with Scratch(self.spark) as scratch:
-            shared = len(ON_VISITS.intersection(due)) > 1
+            shared = len(self._taking(due, "visits")) > 1
             write = partial(self._write, visits=scratch.keep(self._visits()) if shared else None)
             run_each(self.spark, write, [name for name in due if name not in FIRST_WAVE], at_once)
         return due
@@ -124,7 +75,7 @@ class Release:
             raise TargetError(f"{self.target / name} was written without an audit trail.")
         if "encounter" in due and name != "encounter":
             self._write("encounter")
-        rows = self._store_trail(name, self._feeds(name))
+        rows = self._store_trail(name, self._parts(name))
         self._publish(name, rows)
         return rows
 
@@ -157,14 +108,11 @@ class Release:
     def _prepare(self, tables: Iterable[str]) -> list[str]:
         """Check the inputs and issue the pseudonyms for ``tables``. Return the tables to write."""
         wanted = set(tables)
-        if unknown := wanted.difference(RESEARCH_TABLES):
-            raise ConfigurationError(f"There is no research table {min(unknown)}.")
-        if wanted.difference(PATIENT_PLANS):
+        if self._taking(wanted, "encounter_table", "visits"):
             wanted.add("encounter")
         missing = wanted.difference(self.finished())
-        sources = sorted({source for name in missing for source in SOURCES[name]})
-        if "procedures" in missing:
-            sources += [BILLING_FEEDS[feed] for feed in self.policy.billing_feeds]
+        recipes = (recipe for name in missing for recipe in self.policy.recipes(name))
+        sources = sorted({source for recipe in recipes for source in recipe.reads})
 
         self.extract.check_schemas(sources)
         checks = [partial(self.extract.check_ids, sources)]
@@ -176,63 +124,60 @@ class Release:
         self.vault.extend(self.extract, *sources)
         return [name for name in RESEARCH_TABLES if name in missing]
 
+    def _taking(self, tables: Iterable[str], *arguments: str) -> set[str]:
+        """Return those of ``tables`` that have a plan which takes any of ``arguments``."""
+        recipes = ((name, recipe) for name in tables for recipe in self.policy.recipes(name))
+        return {name for name, recipe in recipes if not set(arguments).isdisjoint(recipe.takes)}
+
     def _write(self, name: str, visits: DataFrame | None = None) -> None:
-        feeds, model = self._feeds(name, visits), RESEARCH_TABLES[name]
+        parts, model = self._parts(name, visits), RESEARCH_TABLES[name]
         # A load that stopped may have begun a trail, whose row numbers the table must share.
         if self._trail(name).exists():
-            self._publish(name, self._store_trail(name, feeds))
+            self._publish(name, self._store_trail(name, parts))
             return
         with Scratch(self.spark) as scratch:
-            contents = [(rows.select(*model.content), scratch.keep) for rows in feeds]
+            contents = ((rows.select(*model.content), scratch.keep) for rows in parts)
             self._publish(name, _stack(model, contents))
 
-    def _store_trail(self, name: str, feeds: Sequence[DataFrame]) -> DataFrame:
-        """Store the feeds in the vault unless they are there, and return the table's rows."""
-        model, trail = RESEARCH_TABLES[name], self._trail(name)
-        if model.first_id is None:
-            return model.complete(store_once(trail / "rows", union_all(feeds)))
-        keeps = (partial(store_once, trail / f"feed-{number}") for number in count(1))
-        return _stack(model, zip(feeds, keeps, strict=False))
+    def _parts(self, name: str, visits: DataFrame | None = None) -> list[DataFrame]:
+        """Return the rows of each of a table's recipes."""
+        given = {"extract": self.extract, "ids": self.vault.read(), **asdict(self.policy)}
+        if self._taking([name], "encounter_table"):
+            given["encounter_table"] = self.table("encounter").read()
+        if self._taking([name], "visits"):
+            given["visits"] = self._visits() if visits is None else visits
+        return [
+            recipe.plan(**{argument: given[argument] for argument in recipe.takes})
+            for recipe in self.policy.recipes(name)
+        ]
+
+    def _visits(self) -> DataFrame:
+        return linked_visits(self.table("encounter").read(), self.vault.read())
 
     def _publish(self, name: str, rows: DataFrame) -> None:
         if self.table(name).publish(rows):
             logger.info("Wrote %s/%s", self.target, name)
 
-    def _feeds(self, name: str, visits: DataFrame | None = None) -> list[DataFrame]:
-        """Return the plans that fill a table, in the order in which their rows are numbered."""
-        if name in ON_VISITS:
-            visits = self._visits() if visits is None else visits
-            if name == "procedures":
-                return [self._billed(feed, visits) for feed in self.policy.billing_feeds]
-            return [VISIT_PLANS[name](self.extract, visits)]
-        ids = self.vault.read()
-        if name == "encounter":
-            return [encounters.encounter(self.extract, ids, self.policy.site)]
-        if name == "enrollment":
-            return [encounters.enrollment(self.table("encounter").read(), ids)]
-        return [PATIENT_PLANS[name](self.extract, ids)]
-
-    def _billed(self, feed: str, visits: DataFrame) -> DataFrame:
-        if feed == "facility":
-            return billing.facility_procedures(self.extract, visits, self.policy.strict_slips)
-        return billing.professional_procedures(self.extract, visits)
-
-    def _visits(self) -> DataFrame:
-        return linked_visits(self.table("encounter").read(), self.vault.read())
-
     def _trail(self, name: str) -> Location:
-        release_id = uuid.uuid5(uuid.NAMESPACE_URL, self.target.uri).hex
-        return self.vault.folder / f"audit_trails/{release_id}/{name}"
+        return self.vault.folder / f"audit_trails/{recorded_inputs(self.target)['id']}/{name}"
+
+    def _store_trail(self, name: str, parts: Sequence[DataFrame]) -> DataFrame:
+        """Store the parts in the vault unless they are there, and return the table's rows."""
+        model, trail = RESEARCH_TABLES[name], self._trail(name)
+        if model.first_id is None:
+            return model.complete(store_once(trail, union_all(parts)))
+        keeps = (partial(store_once, trail / f"rows-{number}") for number in range(len(parts)))
+        return _stack(model, zip(parts, keeps, strict=True))
 
 
-def _stack(model: ResearchTable, feeds: Iterable[tuple[DataFrame, Keep]]) -> DataFrame:
-    """Put feeds together as one table. Where it has row numbers, they run on from feed to feed."""
-    next_id, parts = model.first_id, []
-    for rows, keep in feeds:
+def _stack(model: ResearchTable, parts: Iterable[tuple[DataFrame, Keep]]) -> DataFrame:
+    """Put parts together as one table. Where it has row numbers, they run on from part to part."""
+    next_id, stacked = model.first_id, []
+    for rows, keep in parts:
         if next_id is not None:
             rows, _, next_id = number_rows(rows, model.key, next_id, keep)
-        parts.append(rows)
-    return model.complete(union_all(parts))
+        stacked.append(rows)
+    return model.complete(union_all(stacked))
 
 
 def require_tables(target: Location) -> None:

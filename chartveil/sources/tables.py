@@ -8,6 +8,7 @@ table takes one writer at a time.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -33,13 +34,14 @@ def recorded_inputs(folder: Location) -> dict[str, object]:
 def claim_folder(folder: Location, inputs: Mapping[str, object]) -> None:
     """Record what the folder's tables are made from, or stop if that was something else.
 
-    A job that resumes keeps the finished tables, which is only right for the same inputs.
+    A job that resumes keeps the finished tables, which is only right for the same inputs. The
+    record gets an ``id``, which tells this folder from an earlier one at the same path.
     """
-    recorded, manifest = recorded_inputs(folder), json.dumps(inputs, indent=2)
+    recorded = recorded_inputs(folder)
     if not recorded:
-        (folder / MANIFEST).write_text(manifest)
+        (folder / MANIFEST).write_text(json.dumps({"id": uuid.uuid4().hex, **inputs}, indent=2))
         return
-    changed = [name for name, value in json.loads(manifest).items() if recorded.get(name) != value]
+    changed = [key for key in inputs if json.dumps(recorded.get(key)) != json.dumps(inputs[key])]
     if changed:
         raise TargetError(f"{folder} was begun with other inputs: {', '.join(changed)}.")
 

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from chartveil.plans.encounters import contact_periods, is_enrolled
 from chartveil.plans.lookups import check_encounter_types
+from chartveil.plans.recipes import DEFAULT_SITE
 from chartveil.plans.selections import of_registered_patients
 from chartveil.release.incremental import EncounterTable
-from chartveil.release.pipeline import DEFAULT_SITE
 from chartveil.sources.extract import Extract, Source
 from chartveil.sources.locations import Place
 from chartveil.sources.tables import KeyedTable

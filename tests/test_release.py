@@ -8,11 +8,12 @@ import pytest
 from chartveil.errors import ConfigurationError, ExtractError, TargetError
 from chartveil.jobs import JOBS
 from chartveil.plans.model import RESEARCH_TABLES
+from chartveil.plans.recipes import Policy
 from chartveil.release import loads
-from chartveil.release.pipeline import Policy, Release, full_release, open_release, resume_release
+from chartveil.release.pipeline import Release, full_release, open_release, resume_release
 from chartveil.sources.extract import Extract
 from chartveil.sources.locations import Location
-from tests.support.extracts import read_table, visit, write_extract
+from tests.support.extracts import at, read_table, visit, write_extract
 from tests.support.releases import assert_table_is_right, traced_table
 from tests.support.results import (
     assert_consecutive,
@@ -63,6 +64,21 @@ def test_loading_again_returns_the_same_trail_and_writes_nothing(spark, awkward,
     assert file_states(workspace) == before
 
 
+def test_a_new_release_at_an_old_path_does_not_reuse_the_old_trail(spark, tmp_path):
+    for pat_id in ("a", "b"):
+        patient = {"pat_id": pat_id, "death_date": at("2020-01-01")}
+        extract = write_extract(tmp_path / pat_id, patient=[patient])
+        assert column(rows_of(loads.load_death(spark, extract, tmp_path)), "pat_id") == [pat_id]
+        assert_table_is_right(extract, tmp_path, "death")
+        (tmp_path / "release").rename(tmp_path / f"archived-{pat_id}")
+
+
+@pytest.mark.parametrize("feeds", [(), ("facility", "facility"), ("facility", "dental")])
+def test_a_policy_takes_only_known_billing_feeds_and_each_once(feeds):
+    with pytest.raises(ConfigurationError, match="facility, professional"):
+        Policy(billing_feeds=feeds)
+
+
 def test_the_billing_feeds_load_alone_as_they_do_together(spark, awkward, workspace):
     together = rows_of(loads.load_procedures(spark, awkward, workspace))
     next_id, facts = 10_000_000, ("pat_enc_csn_id", "enc_type", "px", "px_type")
