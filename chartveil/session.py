@@ -24,9 +24,11 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 JOB_DEFAULTS = {
     # Split a hot key's partition in a join even where the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A placeholder's rows are alike and compress well, so their partition looks smaller than it is.
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Spark judges partitions by their compressed size. Rows of ids and codes shrink to a few dozen
+    # bytes, and a placeholder's to less, so its usual limits let millions of them into one task.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
 }
 
 STARTUP_DEFAULTS = {
