@@ -58,7 +58,8 @@ def comorbidity_index(spark: SparkSession, source: Source) -> DataFrame:
     found = (
         coded_diagnoses(extract)
         .where(_starts_with("|".join(group.code_starts for _, group in groups)))
-        .select("pat_enc_csn_id", group_bit.alias("found"))
+        .groupBy("pat_enc_csn_id")
+        .agg(F.bit_or(group_bit).alias("found"))
         .join(attended_encounters(extract), "pat_enc_csn_id")
         .groupBy("pat_id")
         .agg(F.bit_or("found").alias("found"))

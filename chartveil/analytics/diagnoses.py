@@ -28,10 +28,9 @@ def top_diagnoses(spark: SparkSession, source: Source, top: int = 10) -> DataFra
     seen = encounters.groupBy("enc_type").agg(F.count_distinct("pat_id").alias("n_seen"))
     counts = (
         coded_diagnoses(extract)
-        .join(encounters, "pat_enc_csn_id")
-        .select("enc_type", F.col("icd9_code").alias("dx"), "pat_id", "pat_enc_csn_id")
         .distinct()
-        .groupBy("enc_type", "dx")
+        .join(encounters, "pat_enc_csn_id")
+        .groupBy("enc_type", F.col("icd9_code").alias("dx"))
         .agg(F.count_distinct("pat_id").alias("n_patients"), F.count("*").alias("n_encounters"))
     )
     share = (F.col("n_patients") / F.col("n_seen")).alias("patient_share")

@@ -52,8 +52,10 @@ def lab_before_prescription(
     values = (
         final_values(extract)
         .where(F.col("component_id") == component_id)
+        .groupBy("order_proc_id", F.col("result_date").alias("lab_at"))
+        .agg(F.max("ord_num_value").alias("lab_value"))
         .join(lab_orders(extract), "order_proc_id")
-        .selectExpr("pat_enc_csn_id", "result_date AS lab_at", "ord_num_value AS lab_value")
+        .select("pat_enc_csn_id", "lab_at", "lab_value")
     )
     keep, is_order = Scratch(spark).keep, F.isnotnull("order_med_id")
     owners = kept_encounters(extract).select("pat_enc_csn_id", "pat_id")

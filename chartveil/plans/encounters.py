@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from chartveil.functions.dates import shift_day, time_of_day
 from chartveil.functions.vitals import height_inches, tobacco_codes, weight_pounds
-from chartveil.operators.joins import join_derived, pad_children
+from chartveil.operators.joins import pad_children
+from chartveil.operators.salting import join_salted
 from chartveil.plans.identities import Pseudonyms
 from chartveil.plans.lookups import with_encounter_type, with_label
 from chartveil.plans.selections import attended_encounters
@@ -83,7 +84,7 @@ def diagnosis(extract: Extract, visits: DataFrame) -> DataFrame:
     """One row per diagnosis noted at a released encounter, with its code as it was typed."""
     return (
         extract.table("pat_enc_dx")
-        .join(visits, "pat_enc_csn_id")
+        .transform(join_salted, visits, extract.join_key("pat_enc_dx", "pat_enc_csn_id"))
         .select(
             "pat_enc_csn_id",
             "pat_id",
@@ -103,7 +104,7 @@ def vital(extract: Extract, visits: DataFrame) -> DataFrame:
     measured = extract.table("pat_enc").join(visits, "pat_enc_csn_id")
     histories = pad_children(extract.table("social_hx"), extract.table("pat_enc"), "pat_enc_csn_id")
     return (
-        join_derived(histories, measured, "pat_enc_csn_id")
+        join_salted(histories, measured, extract.join_key("social_hx", "pat_enc_csn_id"))
         .transform(with_label, extract, "tobacco_user")
         .select(
             "pat_enc_csn_id",

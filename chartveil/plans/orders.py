@@ -9,6 +9,7 @@ from chartveil.functions import labs
 from chartveil.functions.clinical import medication_start
 from chartveil.functions.dates import shift_day, shift_timestamp, time_of_day
 from chartveil.functions.values import decimal_text
+from chartveil.operators.salting import join_salted
 from chartveil.plans.lookups import with_standard_code
 from chartveil.plans.selections import final_reports, lab_orders
 from chartveil.sources.extract import Extract
@@ -58,7 +59,8 @@ def releasable_reports(extract: Extract, orders: DataFrame) -> DataFrame:
         final_reports(extract, having=["component_id"])
         .where(labs.is_interpretable())
         .withColumn("result_qual", labs.qualitative_result())
-        .join(orders, "order_proc_id")
+        .drop("ord_value", "result_status_c", "loaded_at")
+        .transform(join_salted, orders, extract.join_key("order_results", "order_proc_id"))
         .transform(with_standard_code, extract, "loinc", "inner")
     )
 

@@ -9,6 +9,7 @@ from chartveil.functions import labs
 from chartveil.functions.clinical import is_procedure_code
 from chartveil.functions.values import first_match, is_true
 from chartveil.operators.joins import join_derived, union_all
+from chartveil.operators.salting import join_salted
 from chartveil.plans.billing import PROCEDURE_KEY, ambiguous_slips
 from chartveil.plans.lookups import category, code_set
 from chartveil.plans.selections import kept_encounters
@@ -176,7 +177,7 @@ def lab_result_attrition(spark: SparkSession, source: Source) -> DataFrame:
         (~F.col("is_interpretable"), "uninterpretable"),
     ]
     return (
-        reports.join(orders, "order_proc_id", "left")
+        join_salted(reports, orders, extract.join_key("order_results", "order_proc_id"), "left")
         .groupBy("component_id", "is_final", "is_lab", "kept", "has_value", "is_interpretable")
         .count()
         .join(mapped, F.col("component_id").cast("string") == F.col("source_code"), "left")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chartveil.errors import ExtractError
 from chartveil.functions.dates import clock_time
+from chartveil.operators.salting import JoinKey, find_hot_values
 from chartveil.session import JOB_DEFAULTS, apply_defaults, run_each
 from chartveil.sources.locations import Place
 from chartveil.sources.schemas import IDENTITY_COLUMNS, MAPPING_TABLES, SOURCE_TABLES, text_columns
@@ -68,6 +69,12 @@ class Extract:
         is_small = name not in self._replaced and self._store(name).is_small(name)
         return F.broadcast(part) if is_small else part
 
+    def join_key(self, name: str, column: str) -> JoinKey:
+        """Return a column with its hot values. A small table or a replaced one is not searched."""
+        if name in self._replaced or self._store(name).is_small(name):
+            return JoinKey(column)
+        return find_hot_values(self.stored(name), column)
+
     def replacing(self, **tables: DataFrame) -> Extract:
         """Return the extract with other rows, such as a stream or a batch, for some tables."""
         changed = copy.copy(self)

@@ -19,6 +19,7 @@ from chartveil.operators.intervals import merge_intervals
 from chartveil.operators.joins import join_null_safe, not_yet_in, pad_children
 from chartveil.operators.numbering import number_rows
 from chartveil.operators.ranking import MAX_TOP, top_per_group
+from chartveil.operators.salting import find_hot_values, join_salted
 from chartveil.operators.trimming import trim_outliers
 from tests.support.extracts import at
 from tests.support.results import assert_consecutive, assert_same_rows, column, rows_of
@@ -63,6 +64,21 @@ def test_padded_children_make_an_inner_join_act_as_a_left_join(spark):
     assert tuples(parents.join(padded, "key")) == tuples(parents.join(children, "key", "left"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_spreads_a_group_of_copies_and_changes_no_row(spark, settings, how):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    key = "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 50 > 0 THEN id % 1000 END AS key"
+    facts = spark.range(0, 60_000, numPartitions=64).selectExpr(key)
+    parents = spark.range(900).selectExpr("id AS key", "-id AS detail")
+    on = find_hot_values(facts, "key")
+    assert on.hot_values == (7,)
+
+    joined = join_salted(facts, parents, on, how)
+    assert tuples(joined) == tuples(facts.join(parents, "key", how))
+    per_task = tuples(joined.select(F.spark_partition_id()))
+    assert max(per_task.values()) < 0.2 * per_task.total()
+
+
 def test_distinct_counts_in_parts_add_up(spark):
     numbers = [*range(-70, 200), 5, 5, -(2**63), 2**63 - 1, None]
     rows = spark.createDataFrame([*(("a", n) for n in numbers), ("b", None)], "key string, n long")

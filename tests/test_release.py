@@ -11,6 +11,7 @@ from chartveil.plans.model import RESEARCH_TABLES
 from chartveil.plans.recipes import Policy
 from chartveil.release import loads
 from chartveil.release.pipeline import Release, full_release, open_release, resume_release
+from chartveil.sources import stores
 from chartveil.sources.extract import Extract
 from chartveil.sources.locations import Location
 from tests.support.extracts import at, read_table, visit, write_extract
@@ -57,6 +58,19 @@ def test_a_load_returns_the_written_rows_with_their_source_ids(spark, awkward, w
     assert_same_rows(only(trail, *in_both), only(traced, *in_both))
 
 
+def test_an_extract_that_is_treated_as_large_gives_the_same_tables(
+    spark, awkward, tmp_path, settings, monkeypatch
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(stores, "SMALL_BYTES", 0)
+    assert 0 in Extract(spark, awkward).join_key("order_results", "order_proc_id").hot_values
+    full_release(spark, awkward, tmp_path)
+    for name in RESEARCH_TABLES:
+        assert_table_is_right(awkward, tmp_path, name)
+    attrition = JOBS["lab_result_attrition"](spark, awkward)
+    assert_same_rows(attrition, stated(awkward, "lab_result_attrition"))
+
+
 def test_loading_again_returns_the_same_trail_and_writes_nothing(spark, awkward, workspace):
     trail = rows_of(loads.load_diagnosis(spark, awkward, workspace))
     before = file_states(workspace)
