@@ -29,6 +29,7 @@ from chartveil.sources.locations import Location, Place, Scratch, open_workspace
 from chartveil.sources.schemas import Schema
 from chartveil.sources.tables import BatchTable
 
+# The first research ids of encounters and providers.
 FIRST_ENCOUNTERID = 9_999_999
 FIRST_PROVIDERID = 10_000
 

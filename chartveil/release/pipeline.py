@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import operator
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict
@@ -25,8 +24,6 @@ from chartveil.sources.extract import Extract, Source, open_extract
 from chartveil.sources.locations import Location, Place, Scratch, open_workspace
 from chartveil.sources.tables import Table, claim_folder, recorded_inputs, store_once
 
-logger = logging.getLogger(__name__)
-
 # The tables up to the one that most others read. They are finished before any other is begun.
 FIRST_WAVE = ("demographics", "encounter")
 
@@ -76,7 +73,7 @@ class Release:
         if "encounter" in due and name != "encounter":
             self._write("encounter")
         rows = self._store_trail(name, self._parts(name))
-        self._publish(name, rows)
+        self.table(name).publish(rows)
         return rows
 
     def register(self, namespace: str) -> None:
@@ -133,11 +130,11 @@ class Release:
         parts, model = self._parts(name, visits), RESEARCH_TABLES[name]
         # A load that stopped may have begun a trail, whose row numbers the table must share.
         if self._trail(name).exists():
-            self._publish(name, self._store_trail(name, parts))
+            self.table(name).publish(self._store_trail(name, parts))
             return
         with Scratch(self.spark) as scratch:
             contents = ((rows.select(*model.content), scratch.keep) for rows in parts)
-            self._publish(name, _stack(model, contents))
+            self.table(name).publish(_stack(model, contents))
 
     def _parts(self, name: str, visits: DataFrame | None = None) -> list[DataFrame]:
         """Return the rows of each of a table's recipes."""
@@ -154,10 +151,6 @@ class Release:
     def _visits(self) -> DataFrame:
         return linked_visits(self.table("encounter").read(), self.vault.read())
 
-    def _publish(self, name: str, rows: DataFrame) -> None:
-        if self.table(name).publish(rows):
-            logger.info("Wrote %s/%s", self.target, name)
-
     def _trail(self, name: str) -> Location:
         return self.vault.folder / f"audit_trails/{recorded_inputs(self.target)['id']}/{name}"
 

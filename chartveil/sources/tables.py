@@ -8,6 +8,7 @@ table takes one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 
@@ -20,6 +21,8 @@ from chartveil.operators.ranking import first_per_group
 from chartveil.sources.locations import Location
 from chartveil.sources.schemas import Schema, conform, ddl, no_rows
 
+logger = logging.getLogger(__name__)
+
 MANIFEST = "_inputs.json"
 
 Check = Callable[[DataFrame], None]
@@ -65,11 +68,13 @@ class Table:
         ``check`` sees the written rows before anyone else can, and may raise to withhold them.
         """
         if self.exists():
+            logger.info("Left %s as it is: it was written before", self.location)
             return False
         with self.location.pending() as draft:
             conform(rows, self.schema).write.parquet(draft.path)
             if check:
                 check(Table(draft, self.schema).read())
+        logger.info("Wrote %s", self.location)
         return True
 
 
@@ -151,6 +156,7 @@ class KeyedTable:
         """
         applied = self.changes.batches()
         if batch in applied:
+            logger.info("Left %s as it is: batch %d was applied", self.changes.location, batch)
             return False
         if applied and batch < applied[-1]:
             raise TargetError(f"{self.changes.location} already holds batches after {batch}.")

@@ -31,7 +31,7 @@ class EncounterLoad(StreamJob):
     ) -> None:
         super().__init__(extract, landing, workspace)
         check_encounter_types(extract)
-        self._encounters = EncounterTable(self.workspace, site)
+        self._encounters = EncounterTable(self.workspace, site, streamed=True)
         self._encounters.vault.extend(extract, "patient")
 
     def result(self) -> DataFrame:

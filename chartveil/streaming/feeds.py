@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from chartveil.errors import TargetError
 from chartveil.functions.dates import clock_seconds
 from chartveil.operators.joins import union_all
 from chartveil.session import SHUFFLE_PARTITIONS, apply_defaults, count_tasks, restoring_settings
@@ -72,6 +73,7 @@ class StreamJob(ABC):
         The first start cuts the state into ``n_partitions`` for good, by default as many as the
         session's shuffles have.
         """
+        checkpoint = self._claim_checkpoint()
         streams = {name: self._read_feed(name) for name in self.feeds}
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(self.extract.replacing(**streams)).trigger(**trigger)
@@ -81,7 +83,7 @@ class StreamJob(ABC):
             apply_defaults(self.spark, STREAM_DEFAULTS | for_disk)
             if n_partitions:
                 self.spark.conf.set(SHUFFLE_PARTITIONS, n_partitions)
-            return writer.option("checkpointLocation", f"{self.workspace}/checkpoint").start()
+            return writer.option("checkpointLocation", checkpoint.path).start()
 
     def catch_up(self, n_partitions: int | None = None) -> None:
         """Process all files that have landed, and stop."""
@@ -95,6 +97,18 @@ class StreamJob(ABC):
     def _writer(self, arriving: Extract) -> DataStreamWriter:
         """Describe the work on ``arriving``, an extract whose feed tables are streams."""
 
+    def _claim_checkpoint(self) -> Location:
+        """Stop if batches would be numbered anew, and so be taken for those already stored."""
+        owner, checkpoint = self.workspace / "_stream", self.workspace / "checkpoint"
+        if not owner.exists():
+            checkpoint.make_folder()
+            owner.write_text(type(self).__name__)
+        if owner.read_text() != type(self).__name__:
+            raise TargetError(f"{self.workspace} belongs to the stream {owner.read_text()}.")
+        if not checkpoint.exists():
+            raise TargetError(f"{self.workspace} has lost its checkpoint. Begin a new workspace.")
+        return checkpoint
+
     def _read_feed(self, name: str) -> DataFrame:
         folder = self.landing / name
         folder.make_folder()

@@ -6,8 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from chartveil.errors import TargetError
 from chartveil.jobs import JOBS, STREAMS
+from chartveil.release.incremental import EncounterTable
 from chartveil.sources.extract import Extract
+from chartveil.sources.locations import Location
 from chartveil.sources.tables import BatchTable
 from chartveil.streaming.feeds import STREAM_DEFAULTS
 from tests.support.extracts import read_table, write_table
@@ -95,6 +98,22 @@ def test_a_crash_between_writing_and_committing_loses_and_doubles_nothing(
         assert_same_rows(rows, stated(awkward, f"stream_{name}"))
 
 
+def test_a_stream_refuses_a_workspace_whose_batches_it_did_not_number(spark, empty, tmp_path):
+    def catch_up(name, workspace):
+        STREAMS[name](Extract(spark, empty), tmp_path / "landing", workspace).catch_up()
+
+    catch_up("enrollment", tmp_path)
+    with pytest.raises(TargetError, match="belongs to the stream Enrollment"):
+        catch_up("charge_dedupe", tmp_path)
+    (tmp_path / "checkpoint").rename(tmp_path / "mislaid")
+    with pytest.raises(TargetError, match="lost its checkpoint"):
+        catch_up("enrollment", tmp_path)
+
+    EncounterTable(Location(spark, tmp_path / "merged"))
+    with pytest.raises(TargetError, match="other inputs: streamed"):
+        catch_up("encounter_load", tmp_path / "merged")
+
+
 def test_a_replay_takes_several_batches_and_keeps_its_settings_to_itself(spark, awkward, tmp_path):
     JOBS["stream_enrollment"](spark, awkward, tmp_path)
     assert {path.name for path in tmp_path.glob("checkpoint/commits/[0-9]")} == {"0", "1", "2"}
