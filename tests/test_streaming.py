@@ -1,6 +1,8 @@
 """Streams: their results, and surviving crashes and rows that arrive in any order."""
 
+import os
 import random
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -98,6 +100,24 @@ def test_a_crash_between_writing_and_committing_loses_and_doubles_nothing(
         assert_same_rows(rows, stated(awkward, f"stream_{name}"))
 
 
+def test_a_running_stream_takes_in_files_that_land_later_however_old(spark, awkward, tmp_path):
+    charges = read_table(awkward / "tdl_tran.parquet")
+    job = STREAMS["charge_dedupe"](Extract(spark, awkward), tmp_path / "landing", tmp_path)
+    running = job.start(every="200 milliseconds")
+    try:
+        for half, age in enumerate([timedelta(0), timedelta(days=400)]):
+            file, written_at = tmp_path / f"{half}.parquet", (datetime.now() - age).timestamp()
+            write_table(file, "tdl_tran", charges[half::2])
+            os.utime(file, (written_at, written_at))
+            file.rename(tmp_path / "landing/tdl_tran" / file.name)
+            # The first wait may end on a look for files that began before this one landed.
+            running.processAllAvailable()
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_same_rows(job.result(), stated(awkward, "stream_charge_dedupe"))
+
+
 def test_a_stream_refuses_a_workspace_whose_batches_it_did_not_number(spark, empty, tmp_path):
     def catch_up(name, workspace):
         STREAMS[name](Extract(spark, empty), tmp_path / "landing", workspace).catch_up()
