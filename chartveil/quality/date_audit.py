@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartveil.errors import TargetError
 from chartveil.functions.clinical import medication_start
 from chartveil.functions.dates import day_of, shift_day
 from chartveil.functions.values import ColumnOrName, is_true, total
@@ -18,11 +19,12 @@ from chartveil.release.pipeline import Release, open_release, require_tables
 from chartveil.sources.extract import Extract, Source
 from chartveil.sources.locations import Location, Place, Scratch
 from chartveil.sources.schemas import literal_rows
+from chartveil.sources.tables import recorded_inputs
 
 COLUMN_LIST = {"column_no": "int", "table_name": "string", "column_name": "string"}
 
-# Source rows under their pseudonyms, and the true date behind each released date column.
-Origin = tuple[DataFrame, Mapping[str, ColumnOrName]]
+# The research tables whose dates are traced through their encounter.
+BY_ENCOUNTER = {"encounter", "diagnosis", "vital", "procedures", "prescribing", "lab_result"}
 
 
 def release_date_audit(
@@ -41,6 +43,8 @@ def audit_release(extract: Extract, target: Place, vault: Place) -> DataFrame:
     """Audit the finished tables under ``target``, which were made with ``vault``."""
     require_tables(Location(extract.spark, target))
     release = Release(extract, target, vault)
+    if recorded_inputs(release.target).get("extract") not in (None, extract.identity()):
+        raise TargetError(f"{target} was made from another extract.")
     tables = {name: release.table(name).read() for name in release.finished()}
     return audit_date_shifts(tables, extract, release.vault.read())
 
@@ -54,10 +58,14 @@ def audit_date_shifts(
     and unshifted if it is such a day itself. The result has a row per table and date column, with
     those counts, the count of all other dates, and the patients who have any wrong date.
     """
-    origins = _origins(extract, ids)
+    contacts = extract.table("pat_enc").select("pat_enc_csn_id", "pat_id", "contact_date")
+    encounters = _with_ids(contacts, ids)
+    if len(BY_ENCOUNTER.intersection(released)) > 1:
+        encounters = Scratch(extract.spark).keep(encounters)
+
     columns, found, expected = [], [], []
     for name, rows in released.items():
-        source_rows, true_dates = origins[name]
+        source_rows, true_dates = _source_rows(name, extract, ids, encounters), _true_dates(name)
         first_no = len(columns)
         columns += [(number, name, column) for number, column in enumerate(true_dates, first_no)]
         found.append(_days(rows, true_dates.keys(), first_no))
@@ -97,52 +105,51 @@ def audit_date_shifts(
     return column_list.join(counts, "column_no").drop("column_no")
 
 
-def _origins(extract: Extract, ids: Pseudonyms) -> dict[str, Origin]:
-    patients = extract.table("patient").join(ids.patients, "pat_id")
-    encounters = Scratch(extract.spark).keep(
-        extract.table("pat_enc")
-        .select("pat_enc_csn_id", "pat_id", "contact_date")
-        .join(ids.encounters, "pat_enc_csn_id")
-        .join(ids.patients, "pat_id")
-    )
-    lab_reports = final_reports(extract).join(
-        lab_orders(extract).join(encounters, "pat_enc_csn_id"), "order_proc_id"
-    )
-    problems = (
-        extract.table("problem_list")
-        .withColumnRenamed("problem_ept_csn", "pat_enc_csn_id")
-        .join(ids.encounters, "pat_enc_csn_id")
-        .join(ids.patients, "pat_id")
-    )
+def _true_dates(name: str) -> Mapping[str, ColumnOrName]:
+    """Return the source date behind each date column of a research table."""
     return {
-        "demographics": (patients, {"birth_date": "birth_date"}),
-        "encounter": (encounters, {"admit_date": "contact_date", "discharge_date": "contact_date"}),
-        "enrollment": (
-            contact_periods(extract).join(ids.patients, "pat_id"),
-            {"enr_start_date": "first_day", "enr_end_date": "last_day"},
-        ),
-        "diagnosis": (encounters, {"admit_date": "contact_date"}),
-        "vital": (encounters, {"measure_date": "contact_date"}),
-        "death": (patients, {"death_date": "death_date"}),
-        "procedures": (encounters, {"admit_date": "contact_date", "px_date": "contact_date"}),
-        "prescribing": (
-            extract.table("order_med").join(encounters, "pat_enc_csn_id"),
-            {
-                "order_date": "ordering_date",
-                "start_date": medication_start(),
-                "end_date": "order_end_time",
-            },
-        ),
-        "lab_result": (
-            lab_reports,
-            {
-                "lab_order_date": "ordering_date",
-                "specimen_date": F.coalesce("comp_obs_inst_tm", "result_date"),
-                "result_date": "result_date",
-            },
-        ),
-        "condition": (problems, {"report_date": "noted_date", "resolve_date": "resolved_date"}),
-    }
+        "demographics": {"birth_date": "birth_date"},
+        "encounter": {"admit_date": "contact_date", "discharge_date": "contact_date"},
+        "enrollment": {"enr_start_date": "first_day", "enr_end_date": "last_day"},
+        "diagnosis": {"admit_date": "contact_date"},
+        "vital": {"measure_date": "contact_date"},
+        "death": {"death_date": "death_date"},
+        "procedures": {"admit_date": "contact_date", "px_date": "contact_date"},
+        "prescribing": {
+            "order_date": "ordering_date",
+            "start_date": medication_start(),
+            "end_date": "order_end_time",
+        },
+        "lab_result": {
+            "lab_order_date": "ordering_date",
+            "specimen_date": F.coalesce("comp_obs_inst_tm", "result_date"),
+            "result_date": "result_date",
+        },
+        "condition": {"report_date": "noted_date", "resolve_date": "resolved_date"},
+    }[name]
+
+
+def _source_rows(name: str, extract: Extract, ids: Pseudonyms, encounters: DataFrame) -> DataFrame:
+    """Return the rows that hold a research table's true dates, under their pseudonyms."""
+    match name:
+        case "demographics" | "death":
+            return extract.table("patient").join(ids.patients, "pat_id")
+        case "enrollment":
+            return contact_periods(extract).join(ids.patients, "pat_id")
+        case "condition":
+            problems = extract.table("problem_list")
+            return _with_ids(problems.withColumnRenamed("problem_ept_csn", "pat_enc_csn_id"), ids)
+        case "prescribing":
+            return extract.table("order_med").join(encounters, "pat_enc_csn_id")
+        case "lab_result":
+            orders = lab_orders(extract).join(encounters, "pat_enc_csn_id")
+            return final_reports(extract).join(orders, "order_proc_id")
+        case _:
+            return encounters
+
+
+def _with_ids(rows: DataFrame, ids: Pseudonyms) -> DataFrame:
+    return rows.join(ids.encounters, "pat_enc_csn_id").join(ids.patients, "pat_id")
 
 
 def _days(rows: DataFrame, dates: Iterable[ColumnOrName], first_no: int, *keep: str) -> DataFrame:

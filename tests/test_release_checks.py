@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from chartveil.errors import ConfigurationError
+from chartveil.errors import ConfigurationError, TargetError
 from chartveil.plans.model import RESEARCH_TABLES
 from chartveil.quality.comparison import compare_releases
 from chartveil.quality.conformance import DATE_ORDERS, check_conformance, release_conformance_check
@@ -140,6 +140,12 @@ def test_an_audit_of_mistyped_paths_is_refused_and_makes_no_vault(spark, awkward
     assert not (tmp_path / "vault").exists()
 
 
+def test_a_release_is_audited_only_against_its_own_extract(spark, awkward, empty, released):
+    workspace = released(awkward)
+    with pytest.raises(TargetError, match="another extract"):
+        audit_release(Extract(spark, empty), workspace / "release", workspace / "vault")
+
+
 def test_releases_are_compared_by_content_and_not_by_row_number(spark, awkward, released, tmp_path):
     changes = {
         "vital": lambda rows: [{**row, "vitalid": row["vitalid"] + 1} for row in rows],
