@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from chartveil.llm.optimizer import maximize
+
 Chain = Sequence[Sequence[str]]
 
 # Training lays chains side by side, so longer ones are cut into stretches of this length.
@@ -47,7 +49,7 @@ def fit_chain_model(
     steps: int = 120,
     learning_rate: float = 0.2,
 ) -> ChainModel:
-    """Maximize the likelihood of the labels, less an L2 ``penalty``, with Adam."""
+    """Maximize the likelihood of the labels, less an L2 ``penalty``."""
     names = sorted({feature for chain in chains for features in chain for feature in features})
     number = {name: place for place, name in enumerate(names)}
     stretches = [
@@ -64,18 +66,15 @@ def fit_chain_model(
             uses += [(row * len(stretches) + column, number[name]) for name in features]
     item, feature = np.array(uses, int).reshape(-1, 2).T.copy()
 
-    values, mean, variance = np.zeros((3, len(names) + 4))
-    weights, transitions = values[:-4], values[-4:].reshape(2, 2)
-    for step in range(1, steps + 1):
-        scores = np.bincount(item, weights[feature], is_item.size).reshape(is_item.shape)
-        chance_true, expected_pairs = marginals(scores, is_item, transitions)
+    def gradient(values: np.ndarray) -> np.ndarray:
+        scores = np.bincount(item, values[feature], is_item.size).reshape(is_item.shape)
+        chance_true, expected_pairs = marginals(scores, is_item, values[-4:].reshape(2, 2))
         surplus = np.bincount(feature, (is_true - chance_true).ravel()[item], len(names))
-        gradient = np.append(surplus, seen_pairs - expected_pairs) - penalty * values
-        mean += 0.1 * (gradient - mean)
-        variance += 0.01 * (gradient**2 - variance)
-        spread = np.sqrt(variance / (1 - 0.99**step)) + 1e-8
-        values += learning_rate * mean / (1 - 0.9**step) / spread
-    return ChainModel(dict(zip(names, weights.tolist(), strict=True)), transitions.tolist())
+        return np.append(surplus, seen_pairs - expected_pairs) - penalty * values
+
+    values = maximize(gradient, np.full(len(names) + 4, -np.inf), steps, learning_rate)
+    weights = dict(zip(names, values[:-4].tolist(), strict=True))
+    return ChainModel(weights, values[-4:].reshape(2, 2).tolist())
 
 
 def marginals(

@@ -10,7 +10,6 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -36,15 +35,23 @@ LOOK_ALIKES = {
 # What each trick costs in the channel, in nats.
 SUBSTITUTION_COST = 3.0
 INSERTION_COST = 1.5
-DOUBLING_COST = 4.0
+DOUBLING_COST = 6.0
 STRETCHING_COST = 1.0
+# Among letters that are spelled out one by one, it is the real end of a word that is rare.
+WORD_END_COST = 4.0
+# The corpus holds disguised words too, so the model alone is too ready to take them as they stand.
+AS_TYPED_COST = 3.0
 
 # Three or more single characters in a row are one span, as is any other word. Commas and full
 # stops at its end have a single reading, so they are left out.
-_SPAN = re.compile(r"(?:\S {1,3}){2,}\S(?=[.,;:!?]*(?!\S))|\S*[^\s.,]")
-_SUSPECT = re.compile(rf"(.)\1|[{re.escape(''.join(LOOK_ALIKES))}]")
+_SPAN = re.compile(r"(?:\S {1,3}){2,}\S(?=[.,;:!?]*(?!\S))|[^\s.,]++(?:[.,]++[^\s.,]++)*")
+_TWO_LETTERS = re.compile(r"[^\W_]{2}")
+_LOOK_ALIKE = re.escape("".join(LOOK_ALIKES))
+# A run of one character that may have several readings: a sign, a look-alike, or a repeated letter.
+_DOUBTFUL_RUN = re.compile(rf"([\W_{_LOOK_ALIKE}])\1*|(.)\2+")
+_LATIN_LETTER = re.compile("[a-z]")
 
-Reading = tuple[str, list[int], float]
+Reading = tuple[str, float]
 
 
 def symbol_of(character: str) -> int:
@@ -104,7 +111,8 @@ class Restorer:
     def __init__(self, character_costs: np.ndarray) -> None:
         self._costs = memoryview(character_costs)
         self._spans = Memo(self._restore_span)
-        self._readings = Memo(lambda run: readings(*run))
+        self._readings = Memo(lambda arguments: readings(*arguments))
+        self._symbols = Memo(symbol_of)
 
     def restore(self, text: str) -> str:
         """Return the likeliest words of ``text``, in lower case and without punctuation."""
@@ -114,54 +122,64 @@ class Restorer:
         return [self.restore(text) for text in texts]
 
     def _restore_span(self, span: str) -> str:
-        if span.isalpha() and not _SUSPECT.search(span):
+        if not _DOUBTFUL_RUN.search(span):
             return span
         # A span without a Latin letter, such as a number or a Russian word, hides none.
-        may_hide = re.search("[a-z]", span) is not None
-        lattice = [self._readings["".join(run), may_hide] for _, run in groupby(span + "\n")]
-        return " ".join(self.best_path(lattice).split())
+        if not _LATIN_LETTER.search(span):
+            return " ".join("".join(c if self._symbols[c] else " " for c in span).split())
+        return " ".join(self.best_path(self.lattice(span)).split())
+
+    def lattice(self, span: str) -> list[list[Reading]]:
+        """List the readings of each part of ``span``, and of the gap that ends it."""
+        is_spelled_out = not _TWO_LETTERS.search(span)
+        lattice, done = [], 0
+        for run in _DOUBTFUL_RUN.finditer(span):
+            lattice += [[(span[done : run.start()], 0.0)], self._readings[run[0], is_spelled_out]]
+            done = run.end()
+        return [*lattice, [(span[done:] + " ", 0.0)]]
 
     def best_path(self, lattice: list[list[Reading]]) -> str:
         """Return the cheapest reading of a lattice. A state is the model's context."""
-        costs = self._costs
+        costs, symbol_of = self._costs, self._symbols.__getitem__
         paths = {GAP: (0.0, None)}
         for choices in lattice:
             extended = {}
             for before, (cost_before, trail) in paths.items():
-                for text, symbols, cost in choices:
+                for text, cost in choices:
                     context, cost = before, cost + cost_before
-                    for symbol in symbols:
+                    for symbol in map(symbol_of, text):
                         if gram := context * N_SYMBOLS + symbol:
                             cost += costs[gram]
                             context = gram % N_CONTEXTS if symbol else GAP
                     if context not in extended or cost < extended[context][0]:
                         extended[context] = (cost, (trail, text))
             paths = extended
-        _, trail = min(paths.values(), key=lambda path: path[0])
-        parts = []
+        (_, trail), parts = paths[GAP], []
         while trail:
             trail, text = trail
             parts.append(text)
         return "".join(reversed(parts))
 
 
-def readings(run: str, may_hide: bool = True) -> list[Reading]:
-    """List what a run of one character may stand for: the text, its symbols and its cost."""
+def readings(run: str, is_spelled_out: bool) -> list[Reading]:
+    """List what a run of one character may stand for, each with its cost in the channel."""
     character = run[0]
-    is_gap = symbol_of(character) == GAP
-    found = {" " if is_gap else run: 0.0}
-    if may_hide and character != "\n":
-        letters = dict.fromkeys(LOOK_ALIKES.get(character, ""), SUBSTITUTION_COST)
-        if is_gap:
-            found[""] = INSERTION_COST
-        elif character.isalpha():
-            letters[character] = 0.0
-        repetition = {1: 0.0, 2: DOUBLING_COST}.get(len(run), STRETCHING_COST)
-        for letter, cost in letters.items():
-            found.setdefault(letter, cost + repetition)
-            if len(run) > 1:
-                found.setdefault(2 * letter, cost + (repetition if len(run) > 2 else 0.0))
-    return [(text, [symbol_of(each) for each in text], cost) for text, cost in found.items()]
+    letters = dict.fromkeys(LOOK_ALIKES.get(character, ""), SUBSTITUTION_COST)
+    is_odd = bool(letters) or len(run) > 2
+    if character.isalpha():
+        letters[character] = 0.0
+    if symbol_of(character) != GAP:
+        found = {run: AS_TYPED_COST if is_odd else 0.0}
+    elif is_spelled_out and len(run) == 1:
+        found = {" ": WORD_END_COST, "": 0.0}
+    else:
+        found = {" ": 0.0, "": INSERTION_COST}
+    repetition = {1: 0.0, 2: DOUBLING_COST}.get(len(run), STRETCHING_COST)
+    for letter, cost in letters.items():
+        found.setdefault(letter, cost + repetition)
+        if len(run) > 1:
+            found.setdefault(2 * letter, cost + (repetition if len(run) > 2 else 0.0))
+    return list(found.items())
 
 
 def restored(text: Column | str, character_costs: np.ndarray) -> Column:

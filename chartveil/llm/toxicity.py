@@ -1,15 +1,15 @@
 """Scoring texts for toxicity, after undoing leetspeak, spacing and repetition.
 
-The score is a noisy OR over a learned lexicon of words and stems: every use of a term is one more
-chance for the text to be toxic. An insult therefore weighs the same in a book as in a sentence.
+The score is a logistic regression on how often the restored text uses each word and stem of a
+learned lexicon. No weight is negative, so friendly words can't cancel an insult.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,47 +19,71 @@ from pyspark.sql import functions as F
 from chartveil.llm.batches import Memo, TextFunction, map_texts
 from chartveil.llm.deobfuscation import Restorer, fit_character_model, restored
 from chartveil.llm.frames import draw, sample_per_class
+from chartveil.llm.optimizer import maximize
 from chartveil.operators.ranking import first_per_group
 from chartveil.sources.locations import Scratch
 
 STEM_LENGTHS = (4, 5, 6, 7)
-
 # A term is considered if its share of toxic texts is this many standard errors above the usual.
-MIN_Z_SCORE = 4.0
-EM_STEPS = 100
-# As if each term had been seen this often in clean texts too.
-PRIOR_USES = 1.0
+MIN_Z_SCORE = 3.0
+# A text with more words than this may need more evidence, as it has more room for chance matches.
+SHORT_TEXT_WORDS = 256
+L1_PENALTY, L2_PENALTY = 0.3, 0.03
+
+# The features that every text has. Those of the terms follow.
+BIAS, LENGTH, FIRST_TERM = range(3)
+FEATURES = "array<struct<feature: int, value: double>>"
+
+
+def terms_of(word: str) -> list[str]:
+    """Return the word itself, closed by a space, and its stems."""
+    return [f"{word} ", *[word[:length] for length in STEM_LENGTHS if length <= len(word)]]
+
+
+class Lexicon:
+    """Turns restored texts into sparse features."""
+
+    def __init__(self, terms: Sequence[str]) -> None:
+        feature_of = {term: number for number, term in enumerate(terms, FIRST_TERM)}.get
+        self._in_word = Memo(lambda word: tuple(filter(None, map(feature_of, terms_of(word)))))
+
+    def __call__(self, texts: list[str]) -> list[list[tuple[int, float]]]:
+        return [self._features(text.split()) for text in texts]
+
+    def _features(self, words: list[str]) -> list[tuple[int, float]]:
+        uses = Counter(chain.from_iterable(map(self._in_word.__getitem__, words)))
+        length = -np.log(max(len(words) / SHORT_TEXT_WORDS, 1.0))
+        values = np.log2(1 + np.fromiter(uses.values(), float)).tolist()
+        return [(BIAS, 1.0), (LENGTH, length), *zip(uses, values, strict=True)]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text is clean with probability ``exp(-(background + the weights of its terms))``."""
+    """The character model that restores a text, and the terms and weights that then score it."""
 
     character_costs: np.ndarray
-    weights: dict[str, float]
-    background: float
+    terms: list[str]
+    weights: list[float]
 
     def scorer(self) -> TextFunction:
-        restorer = Restorer(self.character_costs)
-        weight = Memo(lambda word: sum([self.weights.get(term, 0.0) for term in terms_of(word)]))
+        restorer, lexicon = Restorer(self.character_costs), Lexicon(self.terms)
 
-        def score(text: str) -> float:
-            evidence = sum(map(weight.__getitem__, restorer.restore(text).split()))
-            return -math.expm1(-self.background - evidence)
+        def score(texts: list[str]) -> np.ndarray:
+            described = lexicon(restorer.restore_all(texts))
+            return _sigmoid([sum(self.weights[n] * value for n, value in row) for row in described])
 
-        return lambda texts: [score(text) for text in texts]
+        return score
 
 
-def terms_of(word: str) -> list[str]:
-    """Return the word itself, closed by a space, and its stems."""
-    return [f"{word} ", *[word[:length] for length in STEM_LENGTHS if length <= len(word)]]
+def _sigmoid(log_odds: Sequence[float]) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, np.negative(log_odds)))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add ``toxicity``, from 0 to 1, for the whole text of every row. Nothing is shuffled.
 
-    A null or empty text gets the score of a text without any known term. Repeated rows stay, and
-    a column of the added name is replaced.
+    A null or empty text gets the score of a short text without any known term. Repeated rows
+    stay, and a column of the added name is replaced.
     """
     return documents.withColumn("toxicity", map_texts(text, model.scorer, "double"))
 
@@ -78,24 +102,21 @@ def fit_toxicity(
     The lexicon is fitted on a sample of about ``rows_per_label`` toxic and as many clean texts,
     three times that at most, and holds up to ``max_terms`` terms. Labels other than 0 and 1, and
     those without a document, are ignored. A key counts once: as toxic if its labels disagree, and
-    with its first text in sort order. Without toxic examples, every text scores 0.
+    with its first text in sort order. Without toxic examples, every text scores below one half.
     """
     costs = fit_character_model(documents, text)
     known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic"))
     drawn = sample_per_class(known.where("toxic IN (0, 1)"), "key", "toxic", rows_per_label)
-    sample = drawn.orderBy(draw("key"), "toxic").limit(3 * rows_per_label)
+    sample = drawn.orderBy(draw("key") * F.col("weight"), "toxic").limit(3 * rows_per_label)
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    examples = first_per_group(
-        texts.join(F.broadcast(sample), "key"), ["key"], [F.desc("toxic"), "text"]
-    )
+    labelled = texts.join(F.broadcast(sample), "key")
+    examples = first_per_group(labelled, ["key"], [F.desc("toxic"), "text"])
     with Scratch(documents.sparkSession) as scratch:
-        examples = scratch.keep(
-            examples.select(restored("text", costs).alias("text"), "toxic", "weight", "key")
-        )
+        examples = scratch.keep(examples.withColumn("text", restored("text", costs)))
         terms = _telling_terms(examples, max_terms)
-        uses = examples.select(_term_uses(terms).alias("uses"), "toxic", "weight", "key").toArrow()
-    *weights, background = _fit_noisy_or(uses.sort_by("key"), len(terms)).tolist()
-    return ToxicityModel(costs, dict(zip(terms, weights, strict=True)), background)
+        features = map_texts("text", lambda: Lexicon(terms), FEATURES).alias("features")
+        described = examples.select("key", "toxic", "weight", features).toArrow()
+    return ToxicityModel(costs, terms, _fit_weights(described.sort_by("key"), len(terms)))
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
@@ -105,7 +126,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
         for batch in batches:
             n_texts, n_toxic = Counter(), Counter()
             for text, toxic in zip(batch["text"], batch["toxic"].to_pylist(), strict=True):
-                terms = {term for word in set(text.as_py().split()) for term in terms_of(word)}
+                terms = set(chain.from_iterable(map(terms_of, set(text.as_py().split()))))
                 n_texts.update(terms)
                 n_toxic.update(terms if toxic else ())
             if n_texts:
@@ -121,32 +142,18 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     return [row.term for row in telling.orderBy(F.desc("z"), "term").limit(max_terms).collect()]
 
 
-def _term_uses(terms: list[str]):
-    """Count each term in the column ``text``. One more term, used once, is the background."""
-    number = {term: place for place, term in enumerate(terms)}
-
-    def start() -> TextFunction:
-        in_word = Memo(lambda word: [number[term] for term in terms_of(word) if term in number])
-
-        def uses(text: str) -> list[tuple[int, int]]:
-            counts = Counter(term for word in text.split() for term in in_word[word])
-            return [*counts.items(), (len(terms), 1)]
-
-        return lambda texts: [uses(text) for text in texts]
-
-    return map_texts("text", start, "array<struct<term: int, n: int>>")
+def _fit_weights(examples: pa.Table, n_terms: int) -> list[float]:
+    features = examples["features"].combine_chunks()
+    text = features.value_parent_indices().to_numpy()
+    feature, value = (column.to_numpy() for column in features.flatten().flatten())
+    weight, toxic = examples["weight"].to_numpy(), examples["toxic"].to_numpy()
+    weight = weight / weight.min(initial=np.inf)
+    is_bias = np.arange(FIRST_TERM + n_terms) == BIAS
 
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        errors = toxic - _sigmoid(np.bincount(text, weights[feature] * value, len(examples)))
+        fit = np.bincount(feature, (weight * errors)[text] * value, len(weights))
+        # The bias is not penalized, but an empty text is taken for one more clean example.
+        return fit - np.where(is_bias, _sigmoid(weights), L1_PENALTY + L2_PENALTY * weights)
 
-def _fit_noisy_or(examples: pa.Table, n_terms: int) -> np.ndarray:
-    """Fit the weights by expectation maximization, sharing each toxic text among its terms."""
-    uses = examples["uses"].combine_chunks()
-    text = uses.value_parent_indices().to_numpy()
-    term, n_uses = (column.to_numpy() for column in uses.flatten().flatten())
-    weight, toxic = examples["weight"].to_numpy(), examples["toxic"].to_numpy()
-    exposure = np.bincount(term, weight[text] * n_uses, n_terms + 1) + PRIOR_USES
-    weights = np.full(n_terms + 1, 0.1)
-    for _ in range(EM_STEPS):
-        evidence = np.bincount(text, weights[term] * n_uses, len(examples))
-        blame = weight * toxic / np.maximum(-np.expm1(-evidence), 1e-300)
-        weights *= np.bincount(term, blame[text] * n_uses, n_terms + 1) / exposure
-    return weights
+    return maximize(gradient, np.where(is_bias, -np.inf, 0.0), 400, 0.1).tolist()
