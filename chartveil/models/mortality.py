@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VarianceThresholdSelector
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +26,6 @@ SEX_BUCKETS = 64
 # Each coefficient is expected to be about this large, which keeps rare diagnoses from overfitting.
 PRIOR_DEVIATION = 0.2
 
-# A diagnosis with fewer patients than this would get next to no weight, yet slow the fit manyfold.
-FEWEST_CASES = 50
-
 # Further digits of a risk would only show the order in which the learner's tasks finished.
 RISK_DIGITS = 5
 
@@ -59,23 +54,14 @@ def mortality_risk(spark: SparkSession, source: Source, year: int = 2022) -> Dat
     return patients.select("pat_id", F.round(risk, RISK_DIGITS).alias("risk"), "died")
 
 
-def _fit(history: DataFrame, n_patients: int) -> PipelineModel | None:
-    """Learn from the features that vary enough; None if there are none."""
-    selector = VarianceThresholdSelector(
-        outputCol="telling", varianceThreshold=FEWEST_CASES / n_patients
-    )
+def _fit(history: DataFrame, n_patients: int) -> LogisticRegressionModel:
+    """Learn from all features. The penalty shrinks a diagnosis the more, the rarer it is."""
     learner = LogisticRegression(
-        featuresCol="telling",
-        regParam=1 / (n_patients * PRIOR_DEVIATION**2),
-        standardization=False,
-        tol=1e-3,
+        regParam=1 / (n_patients * PRIOR_DEVIATION**2), standardization=False, tol=1e-5
     )
     labeled = history.withColumn("label", F.col("died").cast("double"))
     with training_rows(labeled, "pat_id", n_patients) as rows:
-        selection = selector.fit(rows)
-        if not selection.selectedFeatures:
-            return None
-        return PipelineModel([selection, learner.fit(selection.transform(rows))])
+        return learner.fit(rows)
 
 
 def _eligible_on(extract: Extract, day: date) -> DataFrame:
@@ -111,7 +97,7 @@ def _eligible_on(extract: Extract, day: date) -> DataFrame:
     )
     return (
         patients.transform(with_counts, F.col("families"), "diagnosed", FAMILY_BUCKETS)
-        .transform(with_counts, F.array_compact(F.array("sex_c")), "sex", SEX_BUCKETS)
+        .transform(with_counts, F.array(hash_bucket("sex_c", SEX_BUCKETS)), "sex", SEX_BUCKETS)
         .transform(with_features, _risk_factors(), "diagnosed", "sex")
         .select("pat_id", "died", "features")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +27,12 @@ def with_features(rows: DataFrame, numbers: Mapping[str, Column], *vectors: str)
     return assembler.transform(rows.withColumns(filled)).drop(*filled)
 
 
-def with_counts(rows: DataFrame, items: Column, name: str, size: int) -> DataFrame:
-    """Add the sparse vector ``name``, which counts a list's ``items`` by their hash."""
-    counter = HashingTF(inputCol="items", outputCol=name, numFeatures=size)
-    return counter.transform(rows.withColumn("items", items)).drop("items")
+def with_counts(rows: DataFrame, buckets: Column, name: str, size: int) -> DataFrame:
+    """Add the sparse vector ``name``, which counts how often a list holds each bucket."""
+    every_bucket = [str(bucket) for bucket in range(size)]
+    counter = CountVectorizerModel.from_vocabulary(every_bucket, "buckets", name)
+    listed = rows.withColumn("buckets", buckets.cast("array<string>"))
+    return counter.transform(listed).drop("buckets")
 
 
 def hash_bucket(value: ColumnOrName, n_buckets: int) -> Column:

@@ -86,7 +86,26 @@ def test_patients_who_look_alike_all_get_the_overall_risk(spark, tmp_path):
         pat_enc=(visit(csn, who, "2019-01-01") for csn, who in enumerate(deaths)),
     )
     risks = sorted(mortality_risk(spark, extract).collect())
-    assert risks == [("b", 0.375, False), ("c", 0.375, True)]
+    overall = pytest.approx(1 / 3, abs=1e-4)
+    assert risks == [("b", overall, False), ("c", overall, True)]
+
+
+def test_a_rare_diagnosis_moves_the_risk(spark, tmp_path):
+    people, dead, rare = range(400), range(40), [0, 1, 2, 399]
+    extract = write_extract(
+        tmp_path,
+        patient=(
+            {"pat_id": str(n), "birth_date": at("1950-01-01"), "death_date": died}
+            for n in people
+            for died in [at("2021-01-01") if n in dead else None]
+        ),
+        pat_enc=(visit(n, str(n), "2021-06-01" if n >= 398 else "2019-06-01") for n in people),
+        pat_enc_dx=(
+            {"pat_enc_csn_id": n, "icd9_code": "162" if n in rare else "401"} for n in people
+        ),
+    )
+    risks = dict(mortality_risk(spark, extract).select("pat_id", "risk").collect())
+    assert risks["399"] > 1.1 * risks["398"]
 
 
 def test_risk_knows_nothing_of_the_years_that_it_predicts(spark, sample, tmp_path):
