@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartveil.functions.clinical import listed_diagnoses, repaired_diagnosis
 from chartveil.functions.values import first_match
 from chartveil.plans.selections import attended_encounters, coded_diagnoses
 from chartveil.sources.extract import Source, open_extract
@@ -49,14 +50,16 @@ BITS = {name: 2**place for place, name in enumerate(CHARLSON_GROUPS)}
 def comorbidity_index(spark: SparkSession, source: Source) -> DataFrame:
     """Score each registered patient's chronic diseases by the Charlson index, to adjust studies.
 
-    The diagnoses of all attended encounters count, with their codes as they were typed.
+    The diagnoses of all attended encounters count: every code of a list, trimmed and capitalized.
     ``conditions`` names the groups that make up the ``score``.
     """
     extract = open_extract(spark, source)
     groups = CHARLSON_GROUPS.items()
     group_bit = first_match((_starts_with(group.code_starts), BITS[name]) for name, group in groups)
+    codes = F.transform(listed_diagnoses("icd9_code"), repaired_diagnosis)
     found = (
         coded_diagnoses(extract)
+        .withColumn("code", F.explode(codes))
         .where(_starts_with("|".join(group.code_starts for _, group in groups)))
         .groupBy("pat_enc_csn_id")
         .agg(F.bit_or(group_bit).alias("found"))
@@ -80,7 +83,7 @@ def comorbidity_index(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _starts_with(pattern: str) -> Column:
-    return F.col("icd9_code").rlike(rf"\A(?:{pattern})")
+    return F.col("code").rlike(rf"\A(?:{pattern})")
 
 
 def _counts(name: str) -> Column:

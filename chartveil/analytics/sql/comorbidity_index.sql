@@ -13,11 +13,21 @@ condition_groups (name, weight, codes) AS (
         ('severe_liver', 3, '456[.][0-2]|572[.][2-8]'), ('metastatic_cancer', 6, '19[6-9]'),
         ('aids', 6, '04[2-4]')
 ),
+typed AS (
+    SELECT pat_enc_csn_id,
+        upper(trim(unnest(string_split(replace(icd9_code, ';', ','), ',')), ' ')) AS part
+    FROM pat_enc_dx
+),
+tidied AS (
+    SELECT pat_enc_csn_id, left(part, 3) || '.' || ltrim(substr(part, 4), '.') AS code
+    FROM typed
+    WHERE regexp_full_match(part, '[0-9V][0-9]{2}[.]?[0-9]{0,2}')
+),
 found AS (
     SELECT DISTINCT pat_id, name, condition_groups.weight
-    FROM pat_enc_dx
+    FROM tidied
     JOIN pat_enc USING (pat_enc_csn_id)
-    JOIN condition_groups ON regexp_matches(icd9_code, '^(' || codes || ')')
+    JOIN condition_groups ON regexp_matches(code, '^(' || codes || ')')
     WHERE visit_provider_id <> '' AND pat_id <> ''
 ),
 counted AS (

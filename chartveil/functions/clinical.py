@@ -50,6 +50,11 @@ def diagnosis_family(code: ColumnOrName) -> Column:
     return F.substring(code, 1, DIAGNOSIS_FAMILY_LENGTH)
 
 
+def listed_diagnoses(value: ColumnOrName) -> Column:
+    """Split a value into the codes that were typed into it."""
+    return F.split(value, "[,;]")
+
+
 def repaired_diagnosis(code: ColumnOrName) -> Column:
     """Trim and capitalize a diagnosis code and put its point in place; null if that is no code."""
     text = F.upper(F.trim(code))

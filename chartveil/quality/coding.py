@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chartveil.functions import labs
 from chartveil.functions.clinical import (
     DIAGNOSIS_SHAPE,
+    listed_diagnoses,
     medication_start,
     medication_start_source,
     repaired_diagnosis,
@@ -77,7 +78,7 @@ def diagnosis_code_repairs(spark: SparkSession, source: Source) -> DataFrame:
         codes.where(~matches_whole("icd9_code", DIAGNOSIS_SHAPE))
         .groupBy("icd9_code")
         .agg(F.count("*").alias("n_rows"))
-        .select("*", F.posexplode(F.split("icd9_code", "[,;]")).alias("place", "part"))
+        .select("*", F.posexplode(listed_diagnoses("icd9_code")).alias("place", "part"))
         .select(
             "icd9_code",
             (F.col("place") + 1).alias("part_no"),

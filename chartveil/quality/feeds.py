@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chartveil.functions.dates import days_between
 from chartveil.operators.joins import union_all
+from chartveil.operators.ranking import top_per_group
 from chartveil.plans.lookups import with_encounter_type
 from chartveil.plans.selections import (
     coded_diagnoses,
@@ -38,6 +39,12 @@ REFERENCES = {
     "problem_list": ("problem_ept_csn", "pat_id"),
 }
 
+# An id's size is its rows, but a real slip may have many: it is its patients that give it away.
+SIZED_BY = {"charge_slip_number": "int_pat_id"}
+
+# Stand-ins are few. Any more ids than this that stand apart together are a real class of their own.
+MOST_PLACEHOLDERS = 10
+
 
 def feed_latency(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how many days rows take to reach the extract, to tell how recent a release can be.
@@ -106,31 +113,39 @@ def encounter_completeness(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def placeholder_ids(spark: SparkSession, source: Source, min_share: float = 0.01) -> DataFrame:
-    """List the ids that hold at least ``min_share`` of the references in a column.
+def placeholder_ids(
+    spark: SparkSession, source: Source, min_ratio: float = 2.5, min_size: int = 10
+) -> DataFrame:
+    """List the stand-in ids that collect unrelated records, as studies should know of them.
 
-    No real patient, provider, encounter, slip or order does. Such ids are stand-ins that collect
-    unrelated records, and studies should know of them.
+    Real patients, providers, encounters, slips and orders come in all sizes without a break. So the
+    stand-ins of a column are its few largest ids, if each has at least ``min_size`` and is
+    ``min_ratio`` times as large as all others, of which ``largest_real`` is the largest.
     """
     extract = open_extract(spark, source)
-    return union_all(
-        _frequent_values(extract.table(name, having=[column]), column, min_share).select(
+    ids = union_all(
+        _sized_ids(extract.table(name, having=[column]), column).select(
             F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "*"
         )
         for name, columns in REFERENCES.items()
         for column in columns
     )
-
-
-def _frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
-    n_references = rows.agg(F.count("*")).scalar()
+    place, size = ["table_name", "column_name"], F.col("size")
+    in_column = Window.partitionBy(*place)
+    is_break = (size >= min_ratio * F.col("next_size")) & (size >= min_size)
+    # A break with most ids above it only sets a few small ones apart.
+    is_near_top = 2 * F.col("rank") < F.count("*").over(in_column)
     return (
-        rows.groupBy(column)
-        .count()
-        .select(
-            F.col(column).cast("string").alias("id"),
-            F.col("count").alias("n_rows"),
-            (F.col("count") / n_references).alias("share"),
-        )
-        .where(F.col("share") >= min_share)
+        top_per_group(ids, place, [size.desc(), "id"], 2 * MOST_PLACEHOLDERS + 1, "rank")
+        .withColumn("next_size", F.lead(size).over(in_column.orderBy("rank")))
+        .withColumn("below_break", F.when(is_break & is_near_top, F.col("next_size")))
+        .withColumn("largest_real", F.min("below_break").over(in_column))
+        .where(size > F.col("largest_real"))
+        .select(*place, "id", "n_rows", "size", "largest_real")
     )
+
+
+def _sized_ids(rows: DataFrame, column: str) -> DataFrame:
+    size = F.count_distinct(SIZED_BY[column]) if column in SIZED_BY else F.count("*")
+    sized = rows.groupBy(column).agg(F.count("*").alias("n_rows"), size.alias("size"))
+    return sized.select(F.col(column).cast("string").alias("id"), "n_rows", "size")

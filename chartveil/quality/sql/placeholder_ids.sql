@@ -16,7 +16,26 @@ WITH mentions (table_name, column_name, id) AS (
 ),
 counted AS (
     SELECT table_name, column_name, id, count(*) AS n_rows FROM mentions WHERE id <> '' GROUP BY ALL
+),
+slips AS (
+    SELECT 'charge_slip_number' AS column_name, charge_slip_number AS id,
+        count(DISTINCT nullif(int_pat_id, '')) AS n_patients
+    FROM tdl_tran
+    GROUP BY ALL
+),
+sized AS (
+    SELECT table_name, column_name, id, n_rows, coalesce(n_patients, n_rows) AS size
+    FROM counted LEFT JOIN slips USING (column_name, id)
+),
+breaks AS (
+    SELECT table_name, column_name, lead(size) OVER largest_first AS next_size
+    FROM sized
+    WINDOW in_column AS (PARTITION BY table_name, column_name),
+        largest_first AS (PARTITION BY table_name, column_name ORDER BY size DESC, id)
+    QUALIFY size >= greatest(2.5 * next_size, 10)
+        AND 2 * row_number() OVER largest_first < least(count(*) OVER in_column, 21)
 )
-SELECT *, n_rows / sum(n_rows) OVER (PARTITION BY table_name, column_name) AS share
-FROM counted
-QUALIFY share >= 0.01::DOUBLE
+SELECT sized.*, min(next_size) AS largest_real
+FROM sized JOIN breaks USING (table_name, column_name)
+WHERE size > next_size
+GROUP BY ALL
