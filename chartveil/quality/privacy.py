@@ -12,6 +12,7 @@ from chartveil.plans.lookups import category, with_encounter_type, with_sex
 from chartveil.plans.model import SMALLEST_PUBLISHED_COUNT
 from chartveil.plans.selections import attended_encounters
 from chartveil.sources.extract import Source, open_extract
+from chartveil.sources.locations import Scratch
 
 # Ever coarser ways to describe a patient: the years in a band of birth, and the codes still shown.
 GENERALIZATIONS = (
@@ -21,6 +22,8 @@ GENERALIZATIONS = (
     (20, ("sex",)),
 )
 
+COUNT_KEYS = ("contact_year", "enc_type", "sex")
+
 
 def reidentification_risk(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how many patients birth year, sex, ethnicity, races and vital status single out.
@@ -92,7 +95,8 @@ def population_counts_suppressed(
 ) -> DataFrame:
     """Count patients and encounters by year, encounter type and sex, with small cells hidden.
 
-    Subtotals show ALL in the columns they span, and count each patient once.
+    Subtotals show ALL in the columns they span, and count each patient once. Further cells are
+    hidden until no single one can be worked out from a subtotal.
     """
     extract = open_extract(spark, source)
     both = ("contact_year", "enc_type")
@@ -112,12 +116,28 @@ def population_counts_suppressed(
         .groupBy("contact_year", "enc_type", "sex")
         .agg(F.sum("n_patients").alias("n_patients"), F.sum("n_encounters").alias("n_encounters"))
     )
-    small = F.col("n_patients") < min_patients
-    return cells.select(
-        F.coalesce(F.col("contact_year").cast("string"), F.lit("ALL")).alias("contact_year"),
-        F.coalesce("enc_type", F.lit("ALL")).alias("enc_type"),
-        "sex",
-        F.when(~small, F.col("n_patients")).alias("n_patients"),
-        F.when(~small, F.col("n_encounters")).alias("n_encounters"),
-        small.alias("suppressed"),
+    labelled = cells.withColumns(
+        {
+            "contact_year": F.coalesce(F.col("contact_year").cast("string"), F.lit("ALL")),
+            "enc_type": F.coalesce("enc_type", F.lit("ALL")),
+            "suppressed": F.col("n_patients") < min_patients,
+        }
     )
+    counts = ("n_patients", "n_encounters")
+    shown = (F.when(~F.col("suppressed"), F.col(name)).alias(name) for name in counts)
+    return _hide_complements(labelled, Scratch(spark)).select(*COUNT_KEYS, *shown, "suppressed")
+
+
+def _hide_complements(cells: DataFrame, scratch: Scratch) -> DataFrame:
+    """In every line with just one hidden cell, hide the smallest other one, until there is none."""
+    is_next = F.lit(False)
+    for along in COUNT_KEYS:
+        line = Window.partitionBy(*(key for key in COUNT_KEYS if key != along))
+        smallest_first = line.orderBy("suppressed", "n_patients", F.col(along) == "ALL", along)
+        is_exposed = F.count_if("suppressed").over(line) == 1
+        is_next |= is_exposed & (F.row_number().over(smallest_first) == 1)
+    while True:
+        marked = cells.withColumn("is_next", is_next & ~F.col("suppressed"))
+        cells = scratch.keep(marked.withColumn("suppressed", F.expr("suppressed OR is_next")))
+        if cells.where("is_next").isEmpty():
+            return cells
