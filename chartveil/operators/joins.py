@@ -39,16 +39,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def pad_children(children: DataFrame, parents: DataFrame, on: str) -> DataFrame:
-    """Add a row of nulls for every childless parent, so that an inner join loses no parent.
-
-    A left join from the parents would do the same, but only its left side can be split, and one
-    parent may own a large share of all children. An inner join can be split on either side.
-    """
-    childless = parents.select(on).join(children.select(on).distinct(), on, "left_anti")
-    return union_all([children, childless])
-
-
 def not_yet_in(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Return the rows of ``batch``, one per key, whose key is not in ``stored``.
 

@@ -11,7 +11,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartveil.operators.joins import join_derived
 from chartveil.session import SHUFFLE_PARTITIONS
 
 # A key is hot from this share of the rows on, so there are at most about a hundred.
@@ -22,6 +21,8 @@ SAMPLE_ROWS = 50_000
 SALTS_PER_PARTITION = 8
 FEWEST_SALTS = 1024
 
+SALT = "salt"
+
 
 class JoinKey(NamedTuple):
     column: str
@@ -38,20 +39,21 @@ def find_hot_values(rows: DataFrame, column: str) -> JoinKey:
 
 
 def join_salted(facts: DataFrame, parents: DataFrame, on: JoinKey, how: str = "inner") -> DataFrame:
-    """Join ``facts`` to their ``parents``, by an inner or a left join.
+    """Join ``facts`` to their ``parents``, by an inner, a left or a right join.
 
     A hot key's facts get a salt, and its parent is repeated for every salt. The salt follows from
-    a row's values and input partition, so copies spread too, and a rerun task salts alike.
+    a row's values and input partition, so copies spread too, and a rerun task salts alike. It stays
+    in the result as ``SALT``, so that a later shuffle can keep the copies apart.
     """
-    if not on.hot_values:
-        return join_derived(facts, parents, on.column, how)
     n_partitions = int(facts.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     is_hot = F.col(on.column).isin(*on.hot_values)
     n_salts = F.when(is_hot, max(SALTS_PER_PARTITION * n_partitions, FEWEST_SALTS)).otherwise(1)
     salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), n_salts)
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-    return (
-        facts.withColumn("salt", salt)
-        .join(parents.withColumn("salt", every_salt), [on.column, "salt"], how)
-        .drop("salt")
+    joined = facts.withColumns({SALT: salt, "is_fact": F.lit(True)}).join(
+        parents.withColumn(SALT, every_salt), [on.column, SALT], how
     )
+    if how == "right":
+        # A hot key is known to have facts, so a salt that none of them got is no childless parent.
+        joined = joined.where(F.col("is_fact") | (n_salts == 1))
+    return joined.drop("is_fact")

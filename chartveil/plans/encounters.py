@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from chartveil.functions.dates import shift_day, time_of_day
 from chartveil.functions.vitals import height_inches, tobacco_codes, weight_pounds
-from chartveil.operators.joins import pad_children
-from chartveil.operators.salting import join_salted
+from chartveil.operators.salting import SALT, join_salted
 from chartveil.plans.identities import Pseudonyms
 from chartveil.plans.lookups import with_encounter_type, with_label
 from chartveil.plans.selections import attended_encounters
@@ -95,6 +94,7 @@ def diagnosis(extract: Extract, visits: DataFrame) -> DataFrame:
             "admit_date",
             "providerid",
             F.col("icd9_code").alias("dx"),
+            SALT,
         )
     )
 
@@ -102,9 +102,9 @@ def diagnosis(extract: Extract, visits: DataFrame) -> DataFrame:
 def vital(extract: Extract, visits: DataFrame) -> DataFrame:
     """One row per released encounter and tobacco history taken there, and one if none was."""
     measured = extract.table("pat_enc").join(visits, "pat_enc_csn_id")
-    histories = pad_children(extract.table("social_hx"), extract.table("pat_enc"), "pat_enc_csn_id")
+    encounter_id = extract.join_key("social_hx", "pat_enc_csn_id")
     return (
-        join_salted(histories, measured, extract.join_key("social_hx", "pat_enc_csn_id"))
+        join_salted(extract.table("social_hx"), measured, encounter_id, "right")
         .transform(with_label, extract, "tobacco_user")
         .select(
             "pat_enc_csn_id",
@@ -119,5 +119,6 @@ def vital(extract: Extract, visits: DataFrame) -> DataFrame:
             F.col("bp_systolic").alias("systolic"),
             F.col("bmi").alias("original_bmi"),
             *tobacco_codes("tobacco_user_label"),
+            SALT,
         )
     )

@@ -6,6 +6,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+# What other tables take from a released encounter, and what ties that to the source.
+VISIT_FIELDS = ("encounterid", "patid", "providerid", "enc_type", "admit_date", "admit_time")
+VISIT_LINKS = ("pat_enc_csn_id", "pat_id", "date_shift")
+
 
 class Pseudonyms(NamedTuple):
     """The three crosswalks. Joining one swaps an id, and drops the rows whose id it lacks."""
@@ -15,14 +19,15 @@ class Pseudonyms(NamedTuple):
     providers: DataFrame
 
 
-def linked_visits(encounter_table: DataFrame, ids: Pseudonyms) -> DataFrame:
+def linked_visits(
+    encounter_table: DataFrame, ids: Pseudonyms, links: DataFrame | None = None
+) -> DataFrame:
     """Return the released encounters with their source ids and their patient's offset.
 
-    Joining source rows to these by ``pat_enc_csn_id`` de-identifies them in a single step.
+    Joining source rows to these by ``pat_enc_csn_id`` de-identifies them in a single step. The
+    ``links`` that were kept as the table was written save the way back through two crosswalks.
     """
-    fields = ("encounterid", "patid", "providerid", "enc_type", "admit_date", "admit_time")
-    return (
-        encounter_table.select(*fields)
-        .join(ids.patients, "patid")
-        .join(ids.encounters, "encounterid")
-    )
+    visits = encounter_table.select(*VISIT_FIELDS)
+    if links is None:
+        return visits.join(ids.patients, "patid").join(ids.encounters, "encounterid")
+    return visits.join(links.select("encounterid", *VISIT_LINKS), "encounterid")

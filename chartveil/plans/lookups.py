@@ -59,12 +59,16 @@ def code_set(extract: Extract, name: str) -> DataFrame:
 
 
 def with_standard_code(rows: DataFrame, extract: Extract, name: str, how: str) -> DataFrame:
-    """Add ``<name>_code`` and ``<name>_name``, once for each map row of the row's local code."""
+    """Add ``<name>_code`` and ``<name>_name``, once for each map row of the row's local code.
+
+    After a left join, ``<name>_mapped`` is null where there was none.
+    """
     _, local_code = CODE_SET_USES[name]
     codes = code_set(extract, name).select(
         "source_code",
         F.col("target_code").alias(f"{name}_code"),
         F.col("source_name").alias(f"{name}_name"),
+        F.lit(True).alias(f"{name}_mapped"),
     )
     codes = extract.broadcast_if_small("code_mapping", codes)
     same_code = F.col(local_code).cast("string") == F.col("source_code")

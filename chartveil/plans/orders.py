@@ -9,7 +9,7 @@ from chartveil.functions import labs
 from chartveil.functions.clinical import medication_start
 from chartveil.functions.dates import shift_day, shift_timestamp, time_of_day
 from chartveil.functions.values import decimal_text
-from chartveil.operators.salting import join_salted
+from chartveil.operators.salting import SALT, join_salted
 from chartveil.plans.lookups import with_standard_code
 from chartveil.plans.selections import final_reports, lab_orders
 from chartveil.sources.extract import Extract
@@ -43,35 +43,42 @@ def prescribing(extract: Extract, visits: DataFrame) -> DataFrame:
     )
 
 
-def visit_lab_orders(extract: Extract, visits: DataFrame) -> DataFrame:
-    """Return the lab orders of ``visits``, with the columns of both."""
-    orders = lab_orders(extract).select("order_proc_id", "pat_enc_csn_id", "ordering_date")
-    return orders.join(visits, "pat_enc_csn_id")
+def interpretable_reports(extract: Extract) -> DataFrame:
+    """Return the final reports that hold a number or a known word, with that as ``result_qual``."""
+    reports = final_reports(extract, having=["component_id"]).where(labs.is_interpretable())
+    return reports.withColumn("result_qual", labs.qualitative_result())
 
 
-def releasable_reports(extract: Extract, orders: DataFrame) -> DataFrame:
-    """Return the final, interpretable reports on ``orders``, once per map row of their test.
+def lab_reports(extract: Extract, visits: DataFrame) -> DataFrame:
+    """One row per interpretable report on a lab order of a released encounter, and test code.
 
-    The reports are the largest table. They are shuffled once, after their text has been reduced to
-    ``result_qual`` and before test names are added.
+    The reports are the largest table. They are joined, shuffled and numbered in this narrow form,
+    and ``lab_result`` spells out their fields only as they are written.
     """
+    orders = lab_orders(extract).select("order_proc_id", "pat_enc_csn_id", "ordering_date")
+    order_id = extract.join_key("order_results", "order_proc_id")
     return (
-        final_reports(extract, having=["component_id"])
-        .where(labs.is_interpretable())
-        .withColumn("result_qual", labs.qualitative_result())
+        interpretable_reports(extract)
         .drop("ord_value", "result_status_c", "loaded_at")
-        .transform(join_salted, orders, extract.join_key("order_results", "order_proc_id"))
+        .transform(join_salted, orders.join(visits, "pat_enc_csn_id"), order_id)
         .transform(with_standard_code, extract, "loinc", "inner")
+        .select(
+            *("order_proc_id", "line_no", "date_shift", "patid", "encounterid", SALT),
+            *("loinc_name", "loinc_code", "ordering_date", "comp_obs_inst_tm", "result_date"),
+            *("result_qual", "ord_num_value", "result_flag_c"),
+            *("reference_unit", "reference_low", "reference_high"),
+        )
     )
 
 
-def lab_result(extract: Extract, visits: DataFrame) -> DataFrame:
-    """One row per releasable report on a lab order of a released encounter."""
+def lab_result(reports: DataFrame) -> DataFrame:
+    """Turn numbered ``lab_reports`` into the rows of the lab result table."""
     collected_at = F.coalesce("comp_obs_inst_tm", "result_date")
-    return releasable_reports(extract, visit_lab_orders(extract, visits)).select(
+    return reports.select(
         "order_proc_id",
         "line_no",
         "date_shift",
+        "lab_result_id",
         "patid",
         "encounterid",
         F.col("loinc_name").alias("lab_name"),

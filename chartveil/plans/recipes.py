@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chartveil.errors import ConfigurationError
+from chartveil.operators.joins import union_all
+from chartveil.operators.numbering import Keep
 from chartveil.plans import billing, encounters, orders, patients
+from chartveil.plans.identities import VISIT_FIELDS, VISIT_LINKS, Pseudonyms
+from chartveil.plans.model import RESEARCH_TABLES
+from chartveil.sources.extract import Extract
 
 DEFAULT_SITE = "SITE"
 
@@ -18,12 +24,17 @@ class Recipe(NamedTuple):
     """A plan, the names of the arguments that it takes, and the source tables that it reads.
 
     The arguments are ``extract``, the crosswalks as ``ids``, the written ``encounter_table``, that
-    table with its source ids as ``visits``, and the fields of a ``Policy``.
+    table with its source ids as ``visits``, and the fields of a ``Policy``. A plan may leave
+    fields for ``finish`` to derive, once the rows are numbered.
     """
 
     plan: Callable[..., DataFrame]
     takes: tuple[str, ...]
     reads: tuple[str, ...]
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def rows(self, given: Mapping[str, object]) -> DataFrame:
+        return self.plan(**{argument: given[argument] for argument in self.takes})
 
 
 ON_IDS = ("extract", "ids")
@@ -40,7 +51,10 @@ RECIPES = {
     "death": Recipe(patients.death, ON_IDS, ("patient",)),
     "prescribing": Recipe(orders.prescribing, ON_VISITS, ("order_med", "code_mapping")),
     "lab_result": Recipe(
-        orders.lab_result, ON_VISITS, ("order_results", "order_proc", "code_mapping")
+        orders.lab_reports,
+        ON_VISITS,
+        ("order_results", "order_proc", "code_mapping"),
+        orders.lab_result,
     ),
     "condition": Recipe(patients.condition, ON_IDS, ("problem_list", "patient", "pat_enc")),
 }
@@ -79,3 +93,32 @@ class Policy:
 
 
 DEFAULT_POLICY = Policy()
+
+
+class Contents:
+    """What each research table should hold for an extract, without row ids or constant fields."""
+
+    def __init__(self, extract: Extract, ids: Pseudonyms, policy: Policy, keep: Keep) -> None:
+        hub = keep(encounters.encounter(extract, ids, policy.site))
+        self._policy = policy
+        self._given = {
+            "extract": extract,
+            "ids": ids,
+            "encounter_table": hub,
+            "visits": hub.select(*VISIT_FIELDS, *VISIT_LINKS),
+            **asdict(policy),
+        }
+
+    def of(self, name: str) -> DataFrame:
+        return union_all(self.parts(name))
+
+    def parts(self, name: str) -> list[DataFrame]:
+        """Return the rows of each of a table's recipes."""
+        model = RESEARCH_TABLES[name]
+        if name == "encounter":
+            return [self._given["encounter_table"].select(*model.content)]
+        unnumbered = {} if model.first_id is None else {model.key: F.lit(None)}
+        return [
+            recipe.finish(recipe.rows(self._given).withColumns(unnumbered)).select(*model.content)
+            for recipe in self._policy.recipes(name)
+        ]

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartveil.errors import CrosswalkError
@@ -23,10 +23,10 @@ from chartveil.functions.pseudonyms import (
 from chartveil.operators.joins import not_yet_in, union_all
 from chartveil.operators.numbering import Numbered, number_rows
 from chartveil.plans.identities import Pseudonyms
+from chartveil.release.consent import WithdrawnPatients
 from chartveil.session import count_tasks, run_each
 from chartveil.sources.extract import Extract, Source, open_extract
 from chartveil.sources.locations import Location, Place, Scratch, open_workspace
-from chartveil.sources.schemas import Schema
 from chartveil.sources.tables import BatchTable
 
 # The first research ids of encounters and providers.
@@ -44,26 +44,30 @@ KEY_FILE = "_key"
 
 
 class Crosswalk(ABC):
-    """The stored pseudonyms of one source column. The first column of ``schema`` names it."""
+    """The stored pseudonyms of one source column, which is the first of ``table``.
 
-    def __init__(
-        self, location: Location, source_table: str, schema: Schema, key: SecretKey
-    ) -> None:
+    Each batch notes how many have been issued with it, so that extending never has to count.
+    """
+
+    def __init__(self, table: BatchTable, source_table: str, key: SecretKey) -> None:
         self.source_table = source_table
-        self.source_id, self.pseudonym, *_ = schema
-        self.table = BatchTable(location, schema)
+        self.source_id, self.pseudonym, *_ = table.schema
+        self.table = table
         self._key = key
 
     def read(self) -> DataFrame:
         return self.table.read().drop("batch")
 
-    def extend(self, rows: DataFrame) -> None:
-        """Issue pseudonyms to the ids in ``rows`` that have none yet."""
+    def extend(self, rows: DataFrame, within: Column | None = None) -> None:
+        """Issue pseudonyms to the ids in ``rows`` that have none yet.
+
+        ``within`` is a test that all those ids pass, to shorten the search among the issued ones.
+        """
         ids, batch = rows.select(self.source_id), self.table.next_batch()
-        new_ids, n_issued = ids.distinct(), 0
+        new_ids, n_issued = ids.distinct(), int(self.table.last_note("0"))
         if batch > 1:
-            issued = self.read()
-            new_ids, n_issued = not_yet_in(new_ids, issued, self.source_id), issued.count()
+            issued = self.read() if within is None else self.read().where(within)
+            new_ids = not_yet_in(new_ids, issued, self.source_id)
         # Source ids rise with time, so numbers issued in their order would give true dates away.
         scrambled = new_ids.sortWithinPartitions(scrambled_order(F.col(self.source_id), self._key))
         with Scratch(rows.sparkSession) as scratch:
@@ -79,15 +83,13 @@ class Crosswalk(ABC):
 class SequenceCrosswalk(Crosswalk):
     """Pseudonyms that run on from ``first`` without gaps."""
 
-    def __init__(
-        self, location: Location, source_table: str, schema: Schema, key: SecretKey, first: int
-    ) -> None:
-        super().__init__(location, source_table, schema, key)
+    def __init__(self, table: BatchTable, source_table: str, key: SecretKey, first: int) -> None:
+        super().__init__(table, source_table, key)
         self._first = first
 
     def _issue(self, batch: int, new_ids: Numbered, wanted: DataFrame) -> None:
         issued = new_ids.rows.withColumn(self.pseudonym, F.col("index") + self._first)
-        self.table.append(batch, issued)
+        self.table.append(batch, issued, note=str(new_ids.next_number))
 
 
 class PatientCrosswalk(Crosswalk):
@@ -95,7 +97,7 @@ class PatientCrosswalk(Crosswalk):
 
     def __init__(self, location: Location, key: SecretKey) -> None:
         schema = {"pat_id": "string", "patid": "bigint", "date_shift": "int"}
-        super().__init__(location, "patient", schema, key)
+        super().__init__(BatchTable(location, schema), "patient", key)
 
     def _issue(self, batch: int, new_ids: Numbered, wanted: DataFrame) -> None:
         _check_capacity(new_ids.next_number)
@@ -104,9 +106,11 @@ class PatientCrosswalk(Crosswalk):
         issued = with_patid(spread, F.col("index"), self._key).withColumn(
             "date_shift", date_offset(F.col("pat_id"), self._key)
         )
-        self.table.append(
-            batch, issued, lambda draft: check_one_to_one(self.read().unionByName(draft), wanted)
-        )
+
+        def check(draft: DataFrame) -> None:
+            check_one_to_one(self.read().unionByName(draft), wanted)
+
+        self.table.append(batch, issued, check, str(new_ids.next_number))
 
 
 def check_one_to_one(crosswalk: DataFrame, patients: DataFrame) -> None:
@@ -135,30 +139,31 @@ def _check_capacity(n_patients: int) -> None:
 
 
 class Vault:
-    """A folder with the secret key and the three crosswalks. A new vault draws a new key."""
+    """A folder with the secret key, the three crosswalks and the withdrawn patients.
+
+    A new vault draws a new key. One that serves ``small_batches`` stores new encounters sorted by
+    their source id, so that a batch can look up its own without reading the rest.
+    """
 
-    def __init__(self, folder: Location) -> None:
+    def __init__(self, folder: Location, small_batches: bool = False) -> None:
         self.folder = folder
         key_file = folder / KEY_FILE
         if not key_file.exists():
             key_file.write_text(new_secret())
-        key = SecretKey(folder.spark, key_file.read_text())
+        self.key = key = SecretKey(folder.spark, key_file.read_text())
         self.fingerprint = key.derive("fingerprint")
-        self.patients = PatientCrosswalk(folder / "patient_crosswalk", key)
-        self.encounters = SequenceCrosswalk(
+        encounters = BatchTable(
             folder / "encounter_crosswalk",
-            "pat_enc",
             {"pat_enc_csn_id": "bigint", "encounterid": "bigint"},
-            key,
-            FIRST_ENCOUNTERID,
+            sorted_by=["pat_enc_csn_id"] if small_batches else [],
         )
-        self.providers = SequenceCrosswalk(
-            folder / "provider_crosswalk",
-            "pat_enc",
-            {"visit_provider_id": "string", "providerid": "bigint"},
-            key,
-            FIRST_PROVIDERID,
+        providers = BatchTable(
+            folder / "provider_crosswalk", {"visit_provider_id": "string", "providerid": "bigint"}
         )
+        self.patients = PatientCrosswalk(folder / "patient_crosswalk", key)
+        self.encounters = SequenceCrosswalk(encounters, "pat_enc", key, FIRST_ENCOUNTERID)
+        self.providers = SequenceCrosswalk(providers, "pat_enc", key, FIRST_PROVIDERID)
+        self.withdrawn = WithdrawnPatients(folder)
 
     @staticmethod
     def exists(folder: Location) -> bool:
@@ -173,7 +178,9 @@ class Vault:
         )
 
     def read(self) -> Pseudonyms:
-        return Pseudonyms(*(crosswalk.read() for crosswalk in self._all()))
+        """Return the crosswalks without withdrawn patients, whose rows a join to them so drops."""
+        patients = self.withdrawn.leave_out(self.patients.read(), "pat_id")
+        return Pseudonyms(patients, self.encounters.read(), self.providers.read())
 
     def _all(self) -> tuple[Crosswalk, ...]:
         return self.patients, self.encounters, self.providers

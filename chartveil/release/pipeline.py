@@ -6,22 +6,26 @@ import operator
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict
 from functools import partial
+from itertools import count, repeat
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartveil.errors import ConfigurationError, TargetError
 from chartveil.functions.values import total
+from chartveil.operators.distinct import distinct_in_parts
 from chartveil.operators.joins import union_all
 from chartveil.operators.numbering import Keep, number_rows
+from chartveil.operators.scrambling import scrambled
 from chartveil.plans.identities import linked_visits
 from chartveil.plans.lookups import check_encounter_types
-from chartveil.plans.model import RESEARCH_TABLES, ResearchTable
+from chartveil.plans.model import RESEARCH_TABLES
 from chartveil.plans.recipes import DEFAULT_POLICY, DEFAULT_SITE, Policy
 from chartveil.release.crosswalks import RELEASE_FOLDER, VAULT_FOLDER, Vault
 from chartveil.session import run_each
 from chartveil.sources.extract import Extract, Source, open_extract
 from chartveil.sources.locations import Location, Place, Scratch, open_workspace
+from chartveil.sources.schemas import literal_rows
 from chartveil.sources.tables import Table, claim_folder, recorded_inputs, store_once
 
 # The tables up to the one that most others read. They are finished before any other is begun.
@@ -31,9 +35,9 @@ FIRST_WAVE = ("demographics", "encounter")
 class Release:
     """One release of an extract: research tables in ``target``, and their crosswalks in ``vault``.
 
-    A table's folder appears only once it is complete, and is never written again. So a run that
+    A table counts only once it is recorded as finished, and is never written again. So a run that
     stopped is resumed by starting it once more. To keep pseudonyms stable from release to release,
-    give each a new target and the same vault.
+    give each a new target and the same vault. Rows are stored and numbered in a scrambled order.
     """
 
     def __init__(
@@ -49,16 +53,17 @@ class Release:
         return Table(self.target / name, RESEARCH_TABLES[name].schema)
 
     def finished(self) -> list[str]:
-        present = self.target.names()
+        present = self.target.finished_names()
         return [name for name in RESEARCH_TABLES if name in present]
 
     def run(self, tables: Iterable[str] = tuple(RESEARCH_TABLES), at_once: int = 8) -> list[str]:
         """Write the unfinished ones of ``tables``, and what they need. Return their names."""
         due = self._prepare(tables)
-        run_each(self.spark, self._write, [name for name in due if name in FIRST_WAVE], at_once)
         with Scratch(self.spark) as scratch:
-            shared = len(self._taking(due, "visits")) > 1
-            write = partial(self._write, visits=scratch.keep(self._visits()) if shared else None)
+            first = [name for name in due if name in FIRST_WAVE]
+            written = run_each(self.spark, partial(self._write, scratch), first, at_once)
+            links = dict(zip(first, written, strict=True)).get("encounter")
+            write = partial(self._write_later, visits=self._visits(due, links, scratch))
             run_each(self.spark, write, [name for name in due if name not in FIRST_WAVE], at_once)
         return due
 
@@ -70,10 +75,11 @@ class Release:
         due = self._prepare([name])
         if name not in due and not self._trail(name).exists():
             raise TargetError(f"{self.target / name} was written without an audit trail.")
-        if "encounter" in due and name != "encounter":
-            self._write("encounter")
-        rows = self._store_trail(name, self._parts(name))
-        self.table(name).publish(rows)
+        with Scratch(self.spark) as scratch:
+            needs_hub = "encounter" in due and name != "encounter"
+            links = self._write(scratch, "encounter") if needs_hub else None
+            rows = self._store_trail(name, self._parts(name, self._visits([name], links, scratch)))
+        self._publish(name, rows)
         return rows
 
     def register(self, namespace: str) -> None:
@@ -87,20 +93,25 @@ class Release:
 
     def measure(self) -> DataFrame:
         """Count the rows, patients and encounters of every finished table."""
-        counts = []
-        for name in self.finished():
-            rows = self.table(name).read()
-            has_encounters = "encounterid" in rows.columns
-            n_encounters = F.count_distinct("encounterid") if has_encounters else F.lit(None)
-            counts.append(
-                rows.agg(
-                    F.lit(name).alias("table_name"),
-                    F.count("*").alias("n_rows"),
-                    F.count_distinct("patid").alias("n_patients"),
-                    n_encounters.cast("bigint").alias("n_encounters"),
-                )
-            )
-        return union_all(counts)
+        tables = {
+            name: self.table(name).read().withColumn("table_name", F.lit(name))
+            for name in self.finished()
+        }
+        by_encounter = [name for name, rows in tables.items() if "encounterid" in rows.columns]
+        counts = dict.fromkeys(("n_rows", "n_patients", "n_encounters"), "bigint")
+        zeros = [(name, 0, 0, 0 if name in by_encounter else None) for name in tables]
+        # Counted apart, as two distinct counts in one aggregate would triple the rows.
+        parts = [
+            literal_rows(self.spark, {"table_name": "string", **counts}, zeros),
+            union_all(rows.select("table_name", "patid") for rows in tables.values())
+            .groupBy("table_name", "patid")
+            .agg(F.count("*").alias("n_rows"), F.lit(1).alias("n_patients")),
+        ]
+        if by_encounter:
+            ids = (tables[name].select("table_name", "encounterid") for name in by_encounter)
+            distinct = distinct_in_parts(union_all(ids), ["table_name"], "encounterid")
+            parts.append(distinct.withColumnRenamed("n_distinct", "n_encounters"))
+        return union_all(parts).groupBy("table_name").agg(*(F.sum(n).alias(n) for n in counts))
 
     def _prepare(self, tables: Iterable[str]) -> list[str]:
         """Check the inputs and issue the pseudonyms for ``tables``. Return the tables to write."""
@@ -126,56 +137,76 @@ class Release:
         recipes = ((name, recipe) for name in tables for recipe in self.policy.recipes(name))
         return {name for name, recipe in recipes if not set(arguments).isdisjoint(recipe.takes)}
 
-    def _write(self, name: str, visits: DataFrame | None = None) -> None:
+    def _write(self, scratch: Scratch, name: str, visits: DataFrame | None = None) -> DataFrame:
+        """Write a table, and return its rows with their source ids, as ``scratch`` holds them."""
         parts, model = self._parts(name, visits), RESEARCH_TABLES[name]
-        # A load that stopped may have begun a trail, whose row numbers the table must share.
-        if self._trail(name).exists():
-            self.table(name).publish(self._store_trail(name, parts))
-            return
+        if self._has_trail(name):
+            rows = self._store_trail(name, parts)
+        elif model.first_id is not None:
+            rows = self._numbered(name, parts, repeat(scratch.keep))
+        else:
+            rows = model.complete(scratch.keep(*parts) if name == "encounter" else union_all(parts))
+        self._publish(name, rows)
+        return rows
+
+    def _publish(self, name: str, rows: DataFrame) -> None:
+        self.table(name).publish(rows)
+
+    def _write_later(self, name: str, visits: DataFrame | None) -> None:
+        """Write a table that no other reads, and free its work tables at once."""
         with Scratch(self.spark) as scratch:
-            contents = ((rows.select(*model.content), scratch.keep) for rows in parts)
-            self.table(name).publish(_stack(model, contents))
+            self._write(scratch, name, visits)
 
-    def _parts(self, name: str, visits: DataFrame | None = None) -> list[DataFrame]:
-        """Return the rows of each of a table's recipes."""
-        given = {"extract": self.extract, "ids": self.vault.read(), **asdict(self.policy)}
+    def _parts(self, name: str, visits: DataFrame | None) -> list[DataFrame]:
+        """Return the rows of each of a table's recipes, scrambled."""
+        given = {"extract": self.extract, "visits": visits, **asdict(self.policy)}
+        if self._taking([name], "ids"):
+            given["ids"] = self.vault.read()
         if self._taking([name], "encounter_table"):
             given["encounter_table"] = self.table("encounter").read()
-        if self._taking([name], "visits"):
-            given["visits"] = self._visits() if visits is None else visits
-        return [
-            recipe.plan(**{argument: given[argument] for argument in recipe.takes})
-            for recipe in self.policy.recipes(name)
-        ]
-
-    def _visits(self) -> DataFrame:
-        return linked_visits(self.table("encounter").read(), self.vault.read())
+        return [scrambled(each.rows(given), self.vault.key) for each in self.policy.recipes(name)]
+
+    def _visits(
+        self, tables: Iterable[str], links: DataFrame | None, scratch: Scratch
+    ) -> DataFrame | None:
+        """Link the encounter table to the source: once, however many recipes take the result."""
+        n_takers = sum("visits" in each.takes for t in tables for each in self.policy.recipes(t))
+        if not n_takers:
+            return None
+        visits = linked_visits(self.table("encounter").read(), self.vault.read(), links)
+        return scratch.keep(visits) if n_takers > 1 else visits
 
     def _trail(self, name: str) -> Location:
         return self.vault.folder / f"audit_trails/{recorded_inputs(self.target)['id']}/{name}"
 
+    def _has_trail(self, name: str) -> bool:
+        """A load that stopped may have begun a trail, whose row numbers the table must share."""
+        return self._trail(name).exists()
+
     def _store_trail(self, name: str, parts: Sequence[DataFrame]) -> DataFrame:
         """Store the parts in the vault unless they are there, and return the table's rows."""
         model, trail = RESEARCH_TABLES[name], self._trail(name)
         if model.first_id is None:
-            return model.complete(store_once(trail, union_all(parts)))
-        keeps = (partial(store_once, trail / f"rows-{number}") for number in range(len(parts)))
-        return _stack(model, zip(parts, keeps, strict=True))
-
-
-def _stack(model: ResearchTable, parts: Iterable[tuple[DataFrame, Keep]]) -> DataFrame:
-    """Put parts together as one table. Where it has row numbers, they run on from part to part."""
-    next_id, stacked = model.first_id, []
-    for rows, keep in parts:
-        if next_id is not None:
-            rows, _, next_id = number_rows(rows, model.key, next_id, keep)
-        stacked.append(rows)
-    return model.complete(union_all(stacked))
+            rows = model.complete(store_once(trail, union_all(parts)))
+        else:
+            keeps = (partial(store_once, trail / f"rows-{number}") for number in count())
+            rows = self._numbered(name, parts, keeps)
+        # A patient may have withdrawn since the trail was stored.
+        return self.vault.withdrawn.leave_out(rows, "patid", self.vault.patients.read())
+
+    def _numbered(self, name: str, parts: Sequence[DataFrame], keeps: Iterable[Keep]) -> DataFrame:
+        """Put parts together as one table, with row numbers that run on from part to part."""
+        model, stacked = RESEARCH_TABLES[name], []
+        next_id = model.first_id
+        for recipe, rows, keep in zip(self.policy.recipes(name), parts, keeps):
+            numbered, _, next_id = number_rows(rows, model.key, next_id, keep)
+            stacked.append(recipe.finish(numbered))
+        return model.complete(union_all(stacked))
 
 
 def require_tables(target: Location) -> None:
     """Stop unless ``target`` holds any research table, as it doesn't if its path was mistyped."""
-    if RESEARCH_TABLES.keys().isdisjoint(target.names()):
+    if RESEARCH_TABLES.keys().isdisjoint(target.finished_names()):
         raise ConfigurationError(f"There is no research table in {target}.")
 
 

@@ -21,16 +21,18 @@ Result = TypeVar("Result")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-JOB_DEFAULTS = {
+# These only affect joins with a hot key. Spark judges partitions by their compressed size. Rows of
+# ids and codes shrink to a few dozen bytes, so its usual limits let millions of them into one task.
+SKEW_DEFAULTS = {
     # Split a hot key's partition in a join even where the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Spark judges partitions by their compressed size. Rows of ids and codes shrink to a few dozen
-    # bytes, and a placeholder's to less, so its usual limits let millions of them into one task.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
 }
 
+# The size of a task affects every query, so it is only set in a session built for these jobs.
+JOB_DEFAULTS = {**SKEW_DEFAULTS, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -11,9 +11,15 @@ from pyspark.sql import functions as F
 from chartveil.errors import ExtractError
 from chartveil.functions.dates import clock_time
 from chartveil.operators.salting import JoinKey, find_hot_values
-from chartveil.session import JOB_DEFAULTS, apply_defaults, run_each
+from chartveil.session import SKEW_DEFAULTS, apply_defaults, run_each
 from chartveil.sources.locations import Place
-from chartveil.sources.schemas import IDENTITY_COLUMNS, MAPPING_TABLES, SOURCE_TABLES, text_columns
+from chartveil.sources.schemas import (
+    DECLARED_TABLES,
+    IDENTITY_COLUMNS,
+    MAPPING_TABLES,
+    SOURCE_TABLES,
+    text_columns,
+)
 from chartveil.sources.stores import Store, open_store
 
 
@@ -21,13 +27,13 @@ class Extract:
     """The twelve source tables, from any place that ``stores.open_store`` accepts.
 
     The two hand-kept mapping tables may lie in a place of their own, ``mappings``. Opening an
-    extract gives the session those of ``session.JOB_DEFAULTS`` that its owner has not set.
+    extract gives the session those of ``session.SKEW_DEFAULTS`` that its owner has not set.
     """
 
     def __init__(
         self, spark: SparkSession, clinical: Store | Place, mappings: Store | Place | None = None
     ) -> None:
-        apply_defaults(spark, JOB_DEFAULTS)
+        apply_defaults(spark, SKEW_DEFAULTS)
         self.spark = spark
         self._clinical = open_store(spark, clinical)
         self._mappings = open_store(spark, mappings or clinical)
@@ -47,7 +53,7 @@ class Extract:
         return rows.selectExpr(
             *(
                 f"NULLIF({column}, '') AS {column}" if column in rewritten else column
-                for column in SOURCE_TABLES[name]
+                for column in DECLARED_TABLES[name]
             )
         )
 
@@ -70,9 +76,7 @@ class Extract:
         return F.broadcast(part) if is_small else part
 
     def join_key(self, name: str, column: str) -> JoinKey:
-        """Return a column with its hot values. A small table or a replaced one is not searched."""
-        if name in self._replaced or self._store(name).is_small(name):
-            return JoinKey(column)
+        """Return a column with its hot values."""
         return find_hot_values(self.stored(name), column)
 
     def replacing(self, **tables: DataFrame) -> Extract:
@@ -94,6 +98,14 @@ class Extract:
         """Describe the stored tables, so that a job that resumes can tell them from others."""
         return {name: self._store(name).describe(name) for name in SOURCE_TABLES}
 
+    def edition(self, names: Iterable[str]) -> list[str]:
+        """Describe the stored tables so closely that any new delivery of one is noticed."""
+        return [self._store(name).edition(name) for name in names]
+
+    def check(self, names: Sequence[str]) -> None:
+        self.check_schemas(names)
+        self.check_ids(names)
+
     def check_schemas(self, names: Iterable[str] = tuple(SOURCE_TABLES)) -> None:
         """Stop, naming every fault, if a table or column is missing or has the wrong type."""
         found = run_each(self.spark, lambda name: self._missing(name) + self._mistyped(name), names)
@@ -117,14 +129,14 @@ class Extract:
     def _missing(self, name: str) -> list[str]:
         if not self._store(name).exists(name):
             return [f"table {name} is missing from {self._store(name).address}"]
-        absent = (column for column in SOURCE_TABLES[name] if column not in self._found(name))
+        absent = (column for column in DECLARED_TABLES[name] if column not in self._found(name))
         return [f"column {name}.{column} is missing" for column in absent]
 
     def _mistyped(self, name: str) -> list[str]:
         found = self._found(name) if self._store(name).exists(name) else {}
         return [
             f"column {name}.{column} is {found[column]}, not {kind}"
-            for column, kind in SOURCE_TABLES[name].items()
+            for column, kind in DECLARED_TABLES[name].items()
             if found.get(column, kind) != kind
         ]
 

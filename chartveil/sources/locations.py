@@ -7,6 +7,7 @@ that it has made itself.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -18,6 +19,9 @@ from chartveil.session import shared_folder
 
 Place = str | os.PathLike
 
+# The file that is written into a folder last, to record that the folder is complete.
+FINISHED = "_finished"
+
 
 class Location:
     """A path, with the few file operations that the jobs need."""
@@ -55,10 +59,31 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path)]
 
+    def folder_names(self) -> list[str]:
+        entries = self._files.listStatus(self._hadoop_path) if self.exists() else ()
+        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
     def size(self) -> int:
         """Return the bytes in this file or under this folder."""
         return self._files.getContentSummary(self._hadoop_path).getLength()
 
+    def changed_at(self) -> int:
+        return self._files.getFileStatus(self._hadoop_path).getModificationTime()
+
+    def is_finished(self) -> bool:
+        return (self / FINISHED).exists()
+
+    def finished_names(self) -> list[str]:
+        """Return the names of the finished folders in this one, leaving out hidden ones."""
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+        pattern = Location(self.spark, f"{literal}/[^_.]*/{FINISHED}")._hadoop_path
+        records = self._files.globStatus(pattern) or ()
+        return [record.getPath().getParent().getName() for record in records]
+
+    def note(self) -> str:
+        """Return what was noted when the folder was finished."""
+        return (self / FINISHED).read_text()
+
     def overlaps(self, other: Location) -> bool:
         """Tell whether the two are the same place, or one lies inside the other."""
         mine, theirs = f"{self.uri}/", f"{other.uri}/"
@@ -103,6 +128,22 @@ class Location:
         finally:
             self._files.delete(hidden._hadoop_path, True)
 
+    @contextmanager
+    def publishing(self, note: str = "") -> Iterator[Location]:
+        """Like ``pending``, for a folder that counts as finished only by a record written last.
+
+        Where a rename is a copy, a killed job may leave half the files in place. They lack the
+        record, so the next attempt sets them aside under a hidden name.
+        """
+        with self.pending() as draft:
+            yield draft
+            if self.exists() and not self.is_finished():
+                self.move_to(self.parent / f"_unfinished-{uuid.uuid4().hex}")
+        if note:
+            (self / FINISHED).write_text(note)
+        else:
+            self._files.create((self / FINISHED)._hadoop_path, False).close()
+
     def _qualified(self):
         return self._files.makeQualified(self._hadoop_path)
 

@@ -128,6 +128,20 @@ MAPPING_TABLES: dict[str, Schema] = {
 
 SOURCE_TABLES = CLINICAL_TABLES | MAPPING_TABLES
 
+# Kept beside an extract, and needed only by the jobs that read it.
+NOTICE_TABLES: dict[str, Schema] = {
+    "consent_withdrawal": {
+        "withdrawal_id": "bigint",
+        "pat_id": "string",
+        "withdrawn_at": "timestamp_ntz",
+    },
+}
+
+DECLARED_TABLES = SOURCE_TABLES | NOTICE_TABLES
+
+# The tables that tell when each row reached the extract.
+TIMED_TABLES = tuple(name for name, schema in SOURCE_TABLES.items() if "loaded_at" in schema)
+
 # The ids that get a pseudonym each, and so must be present and unique.
 IDENTITY_COLUMNS = {"patient": "pat_id", "pat_enc": "pat_enc_csn_id"}
 
@@ -137,7 +151,7 @@ def source_columns(table: str, *names: str) -> Schema:
 
 
 def text_columns(table: str) -> list[str]:
-    return [name for name, kind in SOURCE_TABLES[table].items() if kind == "string"]
+    return [name for name, kind in DECLARED_TABLES[table].items() if kind == "string"]
 
 
 def ddl(schema: Schema) -> str:

@@ -16,8 +16,7 @@ from chartveil.sources.tables import Table, claim_folder
 
 def stage(extract: Extract, folder: Location) -> Extract:
     """Check schemas and ids, then copy every table with empty text as null. Return the copy."""
-    extract.check_schemas()
-    extract.check_ids()
+    extract.check(list(SOURCE_TABLES))
     claim_folder(folder, {"extract": extract.identity()})
 
     def copy(name: str) -> None:

@@ -6,9 +6,10 @@ import os
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartveil.sources.locations import Location, Place
-from chartveil.sources.schemas import SOURCE_TABLES, conform, ddl
+from chartveil.sources.schemas import DECLARED_TABLES, conform, ddl
 
 # A table counts as small up to this size on disk or, where that is unknown, this many rows.
 SMALL_BYTES = 4 * 2**20
@@ -38,12 +39,16 @@ class Store(ABC):
     def _as_found(self, name: str) -> DataFrame:
         """Return the table with the columns and types that it really has."""
 
+    def edition(self, name: str) -> str:
+        """Like ``describe``, but it may also change when the same table is delivered again."""
+        return self.describe(name)
+
     def column_types(self, name: str) -> dict[str, str]:
         return {column.lower(): kind for column, kind in self._as_found(name).dtypes}
 
     def read(self, name: str) -> DataFrame:
         """Return the table's declared columns, with their declared types."""
-        return conform(self._as_found(name), SOURCE_TABLES[name])
+        return conform(self._as_found(name), DECLARED_TABLES[name])
 
 
 class _Folder(Store):
@@ -59,6 +64,10 @@ class _Folder(Store):
         location = Location(self.spark, self.path(name))
         return f"{location.size()} bytes" if location.exists() else "missing"
 
+    def edition(self, name: str) -> str:
+        location = Location(self.spark, self.path(name))
+        return f"{location.uri}: {self.describe(name)}, changed at {location.changed_at()}"
+
     def is_small(self, name: str) -> bool:
         return Location(self.spark, self.path(name)).size() <= SMALL_BYTES
 
@@ -69,7 +78,7 @@ class ParquetFolder(_Folder):
     extension = "parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(ddl(SOURCE_TABLES[name])).parquet(self.path(name))
+        return self.spark.read.schema(ddl(DECLARED_TABLES[name])).parquet(self.path(name))
 
     def _as_found(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
@@ -83,7 +92,7 @@ class CsvFolder(_Folder):
     def column_types(self, name: str) -> dict[str, str]:
         """Text files have no types, so every declared column that is there counts as right."""
         found = super().column_types(name)
-        return {column: kind for column, kind in SOURCE_TABLES[name].items() if column in found}
+        return {column: kind for column, kind in DECLARED_TABLES[name].items() if column in found}
 
     def _as_found(self, name: str) -> DataFrame:
         return self.spark.read.csv(
@@ -95,16 +104,25 @@ class CatalogNamespace(Store):
     """A namespace of a Spark catalog, such as a metastore database or a schema behind JDBC."""
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.describe(name))
+        return self.spark.catalog.tableExists(f"{self.address}.{name}")
 
     def describe(self, name: str) -> str:
-        return f"{self.address}.{name}"
+        """A table keeps its name when it is refreshed, so its rows have to tell."""
+        if not self.exists(name):
+            return "missing"
+        rows = self._as_found(name)
+        if "loaded_at" in self.column_types(name):
+            state = F.max("loaded_at")
+        else:
+            state = F.sum(F.hash(*rows.columns).cast("decimal(30,0)"))
+        n_rows, state = rows.agg(F.count("*"), state.cast("string")).first()
+        return f"{self.address}.{name}: {n_rows} rows, at {state}"
 
     def is_small(self, name: str) -> bool:
         return self._as_found(name).limit(SMALL_ROWS + 1).count() <= SMALL_ROWS
 
     def _as_found(self, name: str) -> DataFrame:
-        return self.spark.table(self.describe(name))
+        return self.spark.table(f"{self.address}.{name}")
 
 
 PREFIXES = {"csv:": CsvFolder, "catalog:": CatalogNamespace}

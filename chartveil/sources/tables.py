@@ -1,7 +1,7 @@
 """Parquet tables that jobs write: once, batch by batch, or as changes by key.
 
-Every write goes to a hidden folder and is then renamed, so it shows whole or not at all, and a
-folder that exists is the record that its write has finished. Nothing is ever overwritten. Each
+Every write goes to a hidden folder, is renamed, and only then recorded as finished. So it counts
+whole or not at all, also on storage where a rename is a copy. Nothing is ever overwritten. Each
 table takes one writer at a time.
 """
 
@@ -12,19 +12,22 @@ import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartveil.errors import TargetError
 from chartveil.operators.joins import join_null_safe
 from chartveil.operators.ranking import first_per_group
-from chartveil.sources.locations import Location
+from chartveil.sources.locations import Location, Scratch
 from chartveil.sources.schemas import Schema, conform, ddl, no_rows
 
 logger = logging.getLogger(__name__)
 
 MANIFEST = "_inputs.json"
 
+# A sorted table is written in pages of this many rows, the unit that a scan can skip.
+SORTED_PAGE_ROWS = 2000
+
 Check = Callable[[DataFrame], None]
 
 
@@ -50,33 +53,47 @@ def claim_folder(folder: Location, inputs: Mapping[str, object]) -> None:
 
 
 class Table:
-    """A table with a declared schema that is written once."""
+    """A table with a declared schema that is written once.
+
+    One that is ``sorted_by`` some columns lets a scan for ranges of them skip all other rows.
+    """
 
-    def __init__(self, location: Location, schema: Schema) -> None:
+    def __init__(self, location: Location, schema: Schema, sorted_by: Sequence[str] = ()) -> None:
         self.location = location
         self.schema = schema
+        self._sorted_by = sorted_by
 
     def exists(self) -> bool:
-        return self.location.exists()
+        return self.location.is_finished()
 
     def read(self) -> DataFrame:
         return self.location.spark.read.schema(ddl(self.schema)).parquet(self.location.path)
 
-    def publish(self, rows: DataFrame, check: Check | None = None) -> bool:
+    def publish(self, rows: DataFrame, check: Check | None = None, note: str = "") -> bool:
         """Write the declared columns of ``rows`` unless the table exists. Tell whether it wrote.
 
         ``check`` sees the written rows before anyone else can, and may raise to withhold them.
+        The ``note`` is stored with the record that the table is finished.
         """
         if self.exists():
             logger.info("Left %s as it is: it was written before", self.location)
             return False
-        with self.location.pending() as draft:
-            conform(rows, self.schema).write.parquet(draft.path)
+        with self.location.publishing(note) as draft:
+            self._write(conform(rows, self.schema), draft)
             if check:
                 check(Table(draft, self.schema).read())
         logger.info("Wrote %s", self.location)
         return True
 
+    def _write(self, rows: DataFrame, draft: Location) -> None:
+        if not self._sorted_by:
+            rows.write.parquet(draft.path)
+            return
+        # A sort reads its input twice, which a stream's stateful plan must not be.
+        with Scratch(rows.sparkSession) as scratch:
+            writer = scratch.keep(rows).orderBy(*self._sorted_by).write
+            writer.option("parquet.page.row.count.limit", SORTED_PAGE_ROWS).parquet(draft.path)
+
 
 def store_once(location: Location, rows: DataFrame) -> DataFrame:
     """Write ``rows`` unless an earlier run has done so, and return the stored rows."""
@@ -88,17 +105,23 @@ def store_once(location: Location, rows: DataFrame) -> DataFrame:
 class BatchTable:
     """A table that grows by numbered batches, each in a folder ``batch=<number>``."""
 
-    def __init__(self, location: Location, schema: Schema) -> None:
+    def __init__(self, location: Location, schema: Schema, sorted_by: Sequence[str] = ()) -> None:
         self.location = location
         self.schema = schema
+        self._sorted_by = sorted_by
 
     def batches(self) -> list[int]:
         """Return the numbers of the finished batches, in order."""
-        names = (name.partition("=") for name in self.location.names())
+        names = (name.partition("=") for name in self.location.finished_names())
         return sorted(int(number) for label, _, number in names if label == "batch")
 
     def batch(self, number: int) -> Table:
-        return Table(self.location / f"batch={number}", self.schema)
+        return Table(self.location / f"batch={number}", self.schema, self._sorted_by)
+
+    def last_note(self, default: str) -> str:
+        """Return the note of the latest batch, or ``default`` if there is no batch."""
+        numbers = self.batches()
+        return self.batch(numbers[-1]).location.note() if numbers else default
 
     def size(self, numbers: Sequence[int]) -> int:
         """Return the bytes that these batches take."""
@@ -107,9 +130,11 @@ class BatchTable:
     def next_batch(self) -> int:
         return max(self.batches(), default=0) + 1
 
-    def append(self, number: int, rows: DataFrame, check: Check | None = None) -> bool:
+    def append(
+        self, number: int, rows: DataFrame, check: Check | None = None, note: str = ""
+    ) -> bool:
         """Add a batch unless it is there already, as after a restart. Tell whether it was added."""
-        return self.batch(number).publish(rows, check)
+        return self.batch(number).publish(rows, check, note)
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """Return the rows of all batches, or of those in ``numbers``, with a ``batch`` column."""
@@ -140,16 +165,18 @@ class KeyedTable:
         keys: Sequence[str],
         newest_by: Sequence[str] = (),
         snapshot_every: int = 16,
+        sorted_by: Sequence[str] = (),
     ) -> None:
         self.schema = schema
         self.keys = list(keys)
         self._newest_by = [*newest_by, "changed_in"]
         self._snapshot_every = snapshot_every
         row = {**schema, "deleted": "boolean"}
-        self.changes = BatchTable(location / "changes", row)
-        self._snapshots = BatchTable(location / "snapshots", {**row, "changed_in": "int"})
+        self.changes = BatchTable(location / "changes", row, sorted_by)
+        version = {**row, "changed_in": "int"}
+        self._snapshots = BatchTable(location / "snapshots", version, sorted_by)
 
-    def merge(self, batch: int, rows: DataFrame) -> bool:
+    def merge(self, batch: int, rows: DataFrame, note: str = "") -> bool:
         """Apply ``rows``, at most one per key, unless this batch has been applied already.
 
         A row deletes its key if it has a ``deleted`` column that is true. Batch numbers must rise.
@@ -162,18 +189,24 @@ class KeyedTable:
             raise TargetError(f"{self.changes.location} already holds batches after {batch}.")
         if "deleted" not in rows.columns:
             rows = rows.withColumn("deleted", F.lit(False))
-        self.changes.append(batch, rows)
+        self.changes.append(batch, rows, note=note)
         if self._needs_snapshot():
             self._snapshots.append(batch, self.newest())
         return True
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """Return the table as it stands, or its rows that match ``among`` on some key columns."""
-        return self.newest(among).where(~F.col("deleted")).select(*self.schema)
+    def next_batch(self) -> int:
+        return self.changes.next_batch()
+
+    def read(self, among: DataFrame | None = None, within: Column | None = None) -> DataFrame:
+        """Return the table as it stands, or its rows that match ``among`` on some key columns.
+
+        ``within`` is a test of the key that all wanted rows pass, to shorten the scan.
+        """
+        return self.newest(among, within).where(~F.col("deleted")).select(*self.schema)
 
-    def newest(self, among: DataFrame | None = None) -> DataFrame:
+    def newest(self, among: DataFrame | None = None, within: Column | None = None) -> DataFrame:
         """Like ``read``, but with the deletes, and with each row's batch in ``changed_in``."""
-        versions = self.versions()
+        versions = self.versions() if within is None else self.versions().where(within)
         if among is not None:
             versions = join_null_safe(versions, among, among.columns, "left_semi")
         return first_per_group(versions, self.keys, [F.desc(name) for name in self._newest_by])

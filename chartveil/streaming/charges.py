@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from chartveil.functions.clinical import procedure_type
+from chartveil.operators.ranges import covering_ranges, in_ranges
 from chartveil.operators.ranking import top_per_group
 from chartveil.plans.billing import PROCEDURE_KEY, complete_charges
 from chartveil.sources.extract import Extract, Source
@@ -26,6 +27,7 @@ PROCEDURE = {
 }
 SLIP_PATIENT = {
     SLIP: "string",
+    "slip_place": "bigint",
     "int_pat_id": "string",
     "n_charges": "bigint",
     "first_loaded_at": "timestamp_ntz",
@@ -74,7 +76,8 @@ class AmbiguousSlips(StreamJob):
 
     @cached_property
     def _billed(self) -> KeyedTable:
-        return KeyedTable(self.workspace / "slip_patients", SLIP_PATIENT, [SLIP, "int_pat_id"])
+        location, keys = self.workspace / "slip_patients", [SLIP, "int_pat_id"]
+        return KeyedTable(location, SLIP_PATIENT, keys, sorted_by=["slip_place"])
 
     @cached_property
     def _flagged(self) -> KeyedTable:
@@ -92,9 +95,12 @@ class AmbiguousSlips(StreamJob):
         return write_changes(totals, self._judge)
 
     def _judge(self, batch: int, changed: DataFrame) -> bool:
-        stored = self._billed.merge(batch, changed)
-        touched = self._billed.changes.batch(batch).read().select(SLIP).distinct()
-        billed = self._billed.read(among=touched)
+        # Slips are mostly numbers that rise with time, so those of one batch lie close together.
+        place = F.coalesce(F.col(SLIP).try_cast("bigint"), F.xxhash64(SLIP))
+        stored = self._billed.merge(batch, changed.withColumn("slip_place", place))
+        touched = self._billed.changes.batch(batch).read()
+        nearby = in_ranges("slip_place", covering_ranges(touched, "slip_place"))
+        billed = self._billed.read(touched.select(SLIP).distinct(), nearby)
         totals = billed.groupBy(SLIP).agg(
             F.count("*").alias("n_patients"), F.sum("n_charges").alias("n_charges")
         )
@@ -108,17 +114,17 @@ class AmbiguousSlips(StreamJob):
 
 
 def stream_charge_dedupe(
-    spark: SparkSession, source: Source, workspace: Place | None = None
+    spark: SparkSession, source: Source, workspace: Place | None = None, state_partitions: int = 0
 ) -> DataFrame:
     """Pass each facility procedure on once, however often and however late it is posted again."""
-    return replay(ChargeDedupe, spark, source, workspace)
+    return replay(ChargeDedupe, spark, source, workspace, state_partitions)
 
 
 def stream_ambiguous_slips(
-    spark: SparkSession, source: Source, workspace: Place | None = None
+    spark: SparkSession, source: Source, workspace: Place | None = None, state_partitions: int = 0
 ) -> DataFrame:
     """Keep a running list of the charge slips that turn out to be billed to several patients.
 
     ``flagged_at`` is when the first charge for a second patient reached the extract.
     """
-    return replay(AmbiguousSlips, spark, source, workspace)
+    return replay(AmbiguousSlips, spark, source, workspace, state_partitions)

@@ -5,51 +5,82 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from chartveil.plans.encounters import contact_periods, is_enrolled
+from chartveil.operators.joins import not_yet_in, union_all
+from chartveil.operators.ranges import covering_ranges, in_ranges
+from chartveil.operators.ranking import first_per_group
+from chartveil.plans.encounters import contact_periods, encounter, is_enrolled
 from chartveil.plans.lookups import check_encounter_types
+from chartveil.plans.model import RESEARCH_TABLES
 from chartveil.plans.recipes import DEFAULT_SITE
-from chartveil.plans.selections import of_registered_patients
+from chartveil.plans.selections import attended_encounters, of_registered_patients
 from chartveil.release.incremental import EncounterTable
 from chartveil.sources.extract import Extract, Source
-from chartveil.sources.locations import Place
+from chartveil.sources.locations import Place, Scratch
+from chartveil.sources.schemas import source_columns
 from chartveil.sources.tables import KeyedTable
 from chartveil.streaming.feeds import StreamJob, replay, write_changes
+from chartveil.streaming.releasing import ReleasingStream
 
+CSN = "pat_enc_csn_id"
 CONTACT = ("pat_id", "visit_provider_id", "contact_date")
 PERIOD = {"pat_id": "string", "first_day": "date", "last_day": "date", "n_encounters": "bigint"}
 
 
-class EncounterLoad(StreamJob):
-    """Issues pseudonyms for arriving encounters and appends them to a released encounter table."""
+class EncounterLoad(ReleasingStream):
+    """Issues pseudonyms for arriving encounters and appends them to a released encounter table.
 
-    feeds = {"pat_enc": ("pat_enc_csn_id", *CONTACT, "checkin_time", "enc_type_c")}
+    An encounter waits until its patient is registered, and is released once however often it comes.
+    """
+
+    feeds = {"pat_enc": (CSN, *CONTACT, "checkin_time", "enc_type_c")}
+    static = ("patient",)
+    links = {**source_columns("pat_enc", CSN, "pat_id", "visit_provider_id"), "date_shift": "int"}
+    trail_order = (CSN,)
 
     def __init__(
         self, extract: Extract, landing: Place, workspace: Place, site: str = DEFAULT_SITE
     ) -> None:
         super().__init__(extract, landing, workspace)
         check_encounter_types(extract)
-        self._encounters = EncounterTable(self.workspace, site, streamed=True)
-        self._encounters.vault.extend(extract, "patient")
+        encounters = EncounterTable(self.workspace, site, streamed=True)
+        self._vault, self._released, self._site = encounters.vault, encounters.table, site
+        self._vault.extend(extract, "patient")
 
     def result(self) -> DataFrame:
-        providers = self._encounters.vault.providers.read()
-        traced = self._encounters.traced().join(providers, "providerid")
-        from_vault = ("pat_enc_csn_id", "pat_id", "visit_provider_id", "date_shift")
         released = ("encounterid", "patid", "providerid", "admit_date", "admit_time", "enc_type")
-        return traced.select(*from_vault, *released)
-
-    def _writer(self, arriving: Extract) -> DataStreamWriter:
-        def load(encounters: DataFrame, batch: int) -> None:
-            self._encounters.append(batch, self.extract.replacing(pat_enc=encounters))
-
-        return arriving.stored("pat_enc").writeStream.foreachBatch(load)
+        return self._traced().select(*self.links, *released)
+
+    def _settle(self, arrived: Extract, scratch: Scratch) -> DataFrame:
+        attended, columns = attended_encounters(arrived), self.feeds["pat_enc"]
+        nearby = in_ranges(CSN, covering_ranges(attended, CSN))
+        once = first_per_group(attended, [CSN], [F.desc(name) for name in ("loaded_at", *columns)])
+        new = scratch.keep(not_yet_in(once, self._traced().where(nearby), CSN))
+
+        self._vault.encounters.extend(new, nearby)
+        self._vault.providers.extend(new)
+        ids = self._vault.read()
+        ids = ids._replace(
+            patients=scratch.keep(ids.patients.join(new, "pat_id", "left_semi")),
+            encounters=ids.encounters.where(nearby),
+        )
+        rows = encounter(arrived.replacing(pat_enc=new), ids, self._site)
+        waiting = new.join(ids.patients, "pat_id", "left_anti")
+        return union_all(
+            [
+                RESEARCH_TABLES["encounter"].complete(rows),
+                waiting.select(CSN, F.struct(*columns).alias("source")),
+            ]
+        ).withColumn("is_waiting", F.isnotnull("source"))
 
 
 class Enrollment(StreamJob):
-    """Keeps each patient's period of contact as state, and upserts enrolled ones that change."""
+    """Keeps each patient's period of contact as state, and upserts enrolled ones that change.
+
+    A period is stored even before its patient is registered, and shows in the result from then on.
+    """
 
     feeds = {"pat_enc": CONTACT}
 
@@ -58,13 +89,10 @@ class Enrollment(StreamJob):
         return KeyedTable(self.workspace / "enrollment", PERIOD, ["pat_id"])
 
     def result(self) -> DataFrame:
-        return self._periods.read()
+        return of_registered_patients(self._periods.read(), self.extract)
 
     def _writer(self, arriving: Extract) -> DataStreamWriter:
-        def upsert(batch: int, changed: DataFrame) -> bool:
-            return self._periods.merge(batch, of_registered_patients(changed, self.extract))
-
-        return write_changes(contact_periods(arriving).where(is_enrolled()), upsert)
+        return write_changes(contact_periods(arriving).where(is_enrolled()), self._periods.merge)
 
 
 def stream_encounter_load(
@@ -78,7 +106,7 @@ def stream_encounter_load(
 
 
 def stream_enrollment(
-    spark: SparkSession, source: Source, workspace: Place | None = None
+    spark: SparkSession, source: Source, workspace: Place | None = None, state_partitions: int = 0
 ) -> DataFrame:
     """Keep each patient's enrollment period current as encounters arrive, late ones included."""
-    return replay(Enrollment, spark, source, workspace)
+    return replay(Enrollment, spark, source, workspace, state_partitions)

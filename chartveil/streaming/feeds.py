@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from chartveil.errors import TargetError
 from chartveil.functions.dates import clock_seconds
 from chartveil.operators.joins import union_all
-from chartveil.session import SHUFFLE_PARTITIONS, apply_defaults, count_tasks, restoring_settings
+from chartveil.session import SHUFFLE_PARTITIONS, apply_defaults, restoring_settings
 from chartveil.sources.extract import Extract, Source, open_extract
 from chartveil.sources.locations import Location, Place, open_workspace
 from chartveil.sources.schemas import SOURCE_TABLES, ddl
@@ -44,10 +44,6 @@ LOCAL_DISK_DEFAULTS = {
 # A backlog is worked off in batches of at most this size.
 MAX_BATCH_BYTES = 256 * 2**30
 
-# A backfill gives its state a partition per this many rows, which leaves much room for growth.
-ROWS_PER_STATE_PARTITION = 10_000
-FEWEST_STATE_PARTITIONS = 2
-
 # Source tables, each with the columns that its landing files must have.
 Feeds = Mapping[str, Sequence[str]]
 
@@ -67,27 +63,27 @@ class StreamJob(ABC):
         self.landing = Location(self.spark, landing)
         self.workspace = Location(self.spark, workspace)
 
-    def start(self, every: str | None = None, n_partitions: int | None = None) -> StreamingQuery:
+    def start(self, every: str | None = None, state_partitions: int = 0) -> StreamingQuery:
         """Look for new files ``every`` so often, as in "10 minutes"; without it, only once.
 
-        The first start cuts the state into ``n_partitions`` for good, by default as many as the
-        session's shuffles have.
+        The first start cuts the state into ``state_partitions`` for good, so choose them for the
+        size that the stream will reach. By default they are as many as the session's shuffles have.
         """
         checkpoint = self._claim_checkpoint()
-        streams = {name: self._read_feed(name) for name in self.feeds}
+        streams = {name: self._read_feed(name, self.landing / name) for name in self.feeds}
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(self.extract.replacing(**streams)).trigger(**trigger)
         for_disk = LOCAL_DISK_DEFAULTS if self.workspace.uri.startswith("file:") else {}
         # A stream copies the session's settings as it starts.
         with restoring_settings(self.spark, [*STREAM_DEFAULTS, *for_disk, SHUFFLE_PARTITIONS]):
             apply_defaults(self.spark, STREAM_DEFAULTS | for_disk)
-            if n_partitions:
-                self.spark.conf.set(SHUFFLE_PARTITIONS, n_partitions)
+            if state_partitions:
+                self.spark.conf.set(SHUFFLE_PARTITIONS, state_partitions)
             return writer.option("checkpointLocation", checkpoint.path).start()
 
-    def catch_up(self, n_partitions: int | None = None) -> None:
+    def catch_up(self, state_partitions: int = 0) -> None:
         """Process all files that have landed, and stop."""
-        self.start(n_partitions=n_partitions).awaitTermination()
+        self.start(state_partitions=state_partitions).awaitTermination()
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -109,8 +105,7 @@ class StreamJob(ABC):
             raise TargetError(f"{self.workspace} has lost its checkpoint. Begin a new workspace.")
         return checkpoint
 
-    def _read_feed(self, name: str) -> DataFrame:
-        folder = self.landing / name
+    def _read_feed(self, name: str, folder: Location) -> DataFrame:
         folder.make_folder()
         return (
             self.spark.readStream.schema(ddl(SOURCE_TABLES[name]))
@@ -140,6 +135,7 @@ def replay(
     spark: SparkSession,
     source: Source,
     workspace: Place | None = None,
+    state_partitions: int = 0,
     n_deliveries: int = 3,
     **job_options: str,
 ) -> DataFrame:
@@ -153,10 +149,8 @@ def replay(
     folder = open_workspace(spark, workspace, "stream")
     claim_folder(folder, {"extract": extract.identity(), "job": job_type.__name__})
     job = job_type(extract, folder / "landing", folder, **job_options)
-    n_rows = sum(extract.stored(name).count() for name in job.feeds)
-    n_partitions = count_tasks(spark, n_rows, ROWS_PER_STATE_PARTITION)
-    for _ in _deliver(extract, job.feeds, folder / "undelivered", job.landing, n_deliveries):
-        job.catch_up(max(n_partitions, FEWEST_STATE_PARTITIONS))
+    for _ in _deliver(extract, job.feeds, folder / "_undelivered", job.landing, n_deliveries):
+        job.catch_up(state_partitions)
     return job.result()
 
 
@@ -164,7 +158,7 @@ def _deliver(
     extract: Extract, feeds: Feeds, waiting: Location, landing: Location, n_spans: int
 ) -> Iterator[None]:
     """Move one span of every table after another into ``landing``, yielding after each."""
-    if not waiting.exists():
+    if not waiting.is_finished():
         _cut_into_spans(extract, feeds, waiting, n_spans)
     for number in range(n_spans):
         for name in feeds:
@@ -180,7 +174,7 @@ def _cut_into_spans(extract: Extract, feeds: Feeds, folder: Location, n_spans: i
     ends = (F.coalesce(clock_seconds(end("loaded_at")), F.lit(0)) for end in (F.min, F.max))
     first, last = arrivals.agg(*ends).first()
     span = F.floor((clock_seconds("loaded_at") - first) * n_spans / (last - first + 1))
-    with folder.pending() as draft:
+    with folder.publishing() as draft:
         for name, columns in feeds.items():
             spans = extract.stored(name).select(*columns, span.alias("span"))
             spans.write.partitionBy("span").parquet(f"{draft}/{name}")

@@ -11,15 +11,20 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from chartveil.functions import labs
 from chartveil.functions.dates import clock_seconds, day_of, days_between, shift_day
+from chartveil.functions.values import is_true
 from chartveil.operators.distinct import distinct_in_parts
 from chartveil.operators.joins import join_derived, union_all
-from chartveil.plans.orders import releasable_reports, visit_lab_orders
-from chartveil.plans.selections import attended_encounters, final_reports, lab_orders
+from chartveil.operators.ranges import covering_ranges, in_ranges
+from chartveil.operators.salting import join_salted
+from chartveil.plans.lookups import with_standard_code
+from chartveil.plans.orders import interpretable_reports
+from chartveil.plans.selections import final_reports, lab_orders
 from chartveil.release.crosswalks import RELEASE_FOLDER, VAULT_FOLDER, Vault
 from chartveil.sources.extract import Extract, Source
 from chartveil.sources.locations import Place, Scratch
-from chartveil.sources.tables import BatchTable, KeyedTable
+from chartveil.sources.tables import BatchTable, KeyedTable, Table
 from chartveil.streaming.feeds import StreamJob, replay, write_changes
+from chartveil.streaming.releasing import ReleasingStream
 
 # A report is late if it reaches the extract more days after it was made than this.
 LATE_REPORT_DAYS = 7
@@ -30,7 +35,7 @@ ANSWER_WINDOW = timedelta(days=7)
 RESULT_KEY = ("order_proc_id", "line_no")
 FLAGGED_REPORT = ("component_id", "result_date", "result_flag_c", "result_status_c")
 
-LAB_SOURCE = {"order_proc_id": "bigint", "line_no": "int", "date_shift": "int"}
+ORDER = {"order_proc_id": "bigint", "patid": "bigint", "date_shift": "int", "is_barred": "boolean"}
 LAB_RESULT = {
     "patid": "bigint",
     "lab_loinc": "string",
@@ -46,14 +51,14 @@ DAILY_COUNT = {
     "n_critical": "bigint",
     "n_late": "bigint",
 }
-# An order, or with a line number one of its reports.
+# An order, or with a line number one of its reports. Days are counted from 1970.
 ARRIVAL = {
     "order_proc_id": "bigint",
     "ordering_date": "timestamp_ntz",
     "line_no": "int",
     "result_date": "timestamp_ntz",
     "loaded_at": "timestamp_ntz",
-    "loaded_day": "date",
+    "loaded_day": "bigint",
 }
 MATCH = {
     "order_proc_id": "bigint",
@@ -63,42 +68,69 @@ MATCH = {
 }
 
 
-class LabResults(StreamJob):
-    """Appends de-identified lab results to a table, and their audit trail to the vault."""
+class LabResults(ReleasingStream):
+    """Appends de-identified lab results to a table, and their audit trail to the vault.
+
+    A report waits until the extract has its order, encounter and patient, and a code for its test.
+    """
 
     feeds = {"order_results": (*RESULT_KEY, *FLAGGED_REPORT, "ord_num_value", "ord_value")}
+    static = ("order_proc", "pat_enc", "patient", "code_mapping")
+    links = {"order_proc_id": "bigint", "line_no": "int", "date_shift": "int"}
 
     def __init__(self, extract: Extract, landing: Place, workspace: Place) -> None:
         super().__init__(extract, landing, workspace)
         self._vault = Vault(self.workspace / VAULT_FOLDER)
-        self._trail = BatchTable(self._vault.folder / "lab_result_trail", LAB_SOURCE | LAB_RESULT)
         self._released = BatchTable(self.workspace / RELEASE_FOLDER / "lab_result", LAB_RESULT)
+        self._orders = self._stored_orders()
 
     def result(self) -> DataFrame:
-        return self._trail.read(self._released.batches()).drop("batch")
-
-    @cached_property
-    def _orders(self) -> DataFrame:
-        """The static side of the join, worked out once for all batches."""
-        self._vault.extend(self.extract, "patient")
-        visits = attended_encounters(self.extract).join(self._vault.patients.read(), "pat_id")
-        orders = visit_lab_orders(self.extract, visits)
-        return Scratch(self.spark).keep(orders.select("order_proc_id", "patid", "date_shift"))
-
-    def _writer(self, arriving: Extract) -> DataStreamWriter:
-        results = releasable_reports(arriving, self._orders).withColumns(
-            {
-                "lab_loinc": F.col("loinc_code"),
-                "result_date": shift_day("result_date"),
-                "result_value": labs.numeric_result(),
-                "abn_ind": labs.abnormal_code("result_flag_c"),
-            }
+        return self._traced()
+
+    def _stored_orders(self) -> DataFrame:
+        """Every order with its patient's pseudonym, stored once per edition of the static tables.
+
+        An order ``is_barred`` if it is no lab work or its encounter is not one that is released.
+        """
+        location = self._vault.folder / f"orders/{self._edition}"
+        table = Table(location, ORDER, sorted_by=["order_proc_id"])
+        if not table.exists():
+            self._vault.extend(self.extract, "patient")
+            unattended = F.isnull("pat_id") | F.isnull("visit_provider_id")
+            visits = self.extract.table("pat_enc").withColumn("is_unattended", unattended)
+            visits = visits.join(self._vault.read().patients, "pat_id", "left")
+            orders = self.extract.table("order_proc").join(visits, "pat_enc_csn_id", "left")
+            is_barred = ~is_true(labs.is_lab_order()) | is_true(F.col("is_unattended"))
+            table.publish(orders.withColumn("is_barred", is_barred))
+        return table.read()
+
+    def _settle(self, arrived: Extract, scratch: Scratch) -> DataFrame:
+        source = F.struct(*self.feeds["order_results"])
+        # The text counts only where it is the result, and may else be a long narrative.
+        reports = (
+            interpretable_reports(arrived)
+            .withColumn("ord_value", F.when(~labs.is_numeric(), F.col("ord_value")))
+            .select(*self.feeds["order_results"], "result_qual")
+        )
+        order_id = arrived.join_key("order_results", "order_proc_id")
+        nearby = in_ranges(order_id.column, covering_ranges(reports, order_id.column))
+        return (
+            join_salted(reports, self._orders.where(nearby), order_id, "left")
+            .where(~is_true(F.col("is_barred")))
+            .withColumn("source", source)
+            # Without a code to match, a report that waits stays one row however many its test has.
+            .withColumn("component_id", F.when(F.isnotnull("patid"), F.col("component_id")))
+            .transform(with_standard_code, arrived, "loinc", "left")
+            .withColumns(
+                {
+                    "is_waiting": F.isnull("loinc_mapped"),
+                    "lab_loinc": F.col("loinc_code"),
+                    "result_date": shift_day("result_date"),
+                    "result_value": labs.numeric_result(),
+                    "abn_ind": labs.abnormal_code("result_flag_c"),
+                }
+            )
         )
-        return results.select(*self._trail.schema).writeStream.foreachBatch(self._append)
-
-    def _append(self, results: DataFrame, batch: int) -> None:
-        self._trail.append(batch, results)
-        self._released.append(batch, self._trail.batch(batch).read())
 
 
 class DailyCriticalLabs(StreamJob):
@@ -133,7 +165,7 @@ class OrderResultMatch(StreamJob):
 
     A join of two streams would hold all reports of a busy order in one task's state, drop rows
     behind its watermark and hold back the last unanswered orders. Matching against the log has
-    none of these faults, and reads only the days that the batch can affect.
+    none of these faults, and as the log is sorted, it reads only the batch's orders and days.
     """
 
     feeds = {
@@ -143,7 +175,7 @@ class OrderResultMatch(StreamJob):
 
     @cached_property
     def _arrivals(self) -> BatchTable:
-        return BatchTable(self.workspace / "arrivals", ARRIVAL)
+        return BatchTable(self.workspace / "arrivals", ARRIVAL, ["order_proc_id", "loaded_day"])
 
     @cached_property
     def _matches(self) -> KeyedTable:
@@ -154,22 +186,23 @@ class OrderResultMatch(StreamJob):
 
     def _writer(self, arriving: Extract) -> DataStreamWriter:
         both = union_all([lab_orders(arriving), final_reports(arriving)])
-        arrivals = both.withColumn("loaded_day", day_of("loaded_at")).select(*ARRIVAL)
+        arrivals = both.withColumn("loaded_day", F.unix_date(day_of("loaded_at"))).select(*ARRIVAL)
         return arrivals.writeStream.foreachBatch(self._match)
 
     def _match(self, arrivals: DataFrame, batch: int) -> None:
         self._arrivals.append(batch, arrivals)
         new = self._arrivals.batch(batch).read()
-        (first_day,) = new.agg(F.min("loaded_day")).first()
-        if first_day is None:
+        days = covering_ranges(new, "loaded_day", block_bits=0)
+        if not days:
             return
-        log, is_order, day = self._arrivals.read(), F.isnull("line_no"), F.col("loaded_day")
+        nearby = in_ranges("order_proc_id", covering_ranges(new, "order_proc_id"))
+        log, is_order = self._arrivals.read().where(nearby), F.isnull("line_no")
         orders = (
-            log.where(is_order & (day >= first_day - ANSWER_WINDOW))
+            log.where(is_order & in_ranges("loaded_day", days, ANSWER_WINDOW.days))
             .join(new.select("order_proc_id").distinct(), "order_proc_id", "left_semi")
             .select("order_proc_id", "ordering_date", F.col("loaded_at").alias("order_loaded_at"))
         )
-        may_answer = ~is_order & (day >= first_day - 2 * ANSWER_WINDOW)
+        may_answer = ~is_order & in_ranges("loaded_day", days, 2 * ANSWER_WINDOW.days)
         reports = log.where(may_answer).drop("ordering_date")
         in_time = F.abs(F.col("loaded_at") - F.col("order_loaded_at")) <= F.lit(ANSWER_WINDOW)
         answers = join_derived(reports, orders, "order_proc_id").where(in_time)
@@ -200,10 +233,10 @@ def stream_lab_results(
 
 
 def stream_daily_critical_labs(
-    spark: SparkSession, source: Source, workspace: Place | None = None
+    spark: SparkSession, source: Source, workspace: Place | None = None, state_partitions: int = 0
 ) -> DataFrame:
     """Count final, critical and late lab reports per component and day, as they arrive."""
-    return replay(DailyCriticalLabs, spark, source, workspace)
+    return replay(DailyCriticalLabs, spark, source, workspace, state_partitions)
 
 
 def stream_order_result_match(

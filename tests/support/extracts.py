@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 
 from chartveil.functions.demographics import HISPANIC_CODES, RACE_CODES
 from chartveil.functions.labs import HIGH_BOUNDS
-from chartveil.sources.schemas import SOURCE_TABLES
+from chartveil.sources.schemas import DECLARED_TABLES, SOURCE_TABLES
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -34,7 +34,8 @@ def at(moment: str) -> datetime:
 
 def write_table(path: Path, name: str, rows: Iterable[Mapping]) -> None:
     """Write rows of a source table. Columns left out are null, except for ``loaded_at``."""
-    schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in SOURCE_TABLES[name].items()})
+    columns = DECLARED_TABLES[name].items()
+    schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in columns})
     filled = [{"loaded_at": at("2020-01-01"), **row} for row in rows]
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(filled, schema), path)
@@ -42,7 +43,7 @@ def write_table(path: Path, name: str, rows: Iterable[Mapping]) -> None:
 
 def write_extract(folder: Path, **tables: Iterable[Mapping]) -> Path:
     """Write an extract in which the tables left out are empty."""
-    for name in SOURCE_TABLES:
+    for name in DECLARED_TABLES:
         write_table(folder / f"{name}.parquet", name, tables.get(name, ()))
     return folder
 
@@ -255,9 +256,19 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             (row, maybe(encounter()), patient(), moment(), moment(), maybe(1, 2, 3, 4), diagnosis())
             for row in range(200)
         ],
+        "consent_withdrawal": [
+            (1, "P3", at("2023-12-31 23:59")),
+            (2, "P3", at("2024-06-01")),
+            (3, "P4", at("2024-01-01")),
+            (4, "P1 ", None),
+            (5, "P0", None),
+            (6, "unregistered", None),
+            (7, "", None),
+            (8, None, None),
+        ],
     }
     tables = {
-        name: [dict(zip(SOURCE_TABLES[name], row, strict=True)) for row in table]
+        name: [dict(zip(DECLARED_TABLES[name], row, strict=True)) for row in table]
         for name, table in rows.items()
     }
     return {**tables, "zc_category": category_rows(), "code_mapping": mapping_rows()}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from pathlib import Path
 
 from chartveil.plans.model import RESEARCH_TABLES
@@ -39,6 +40,12 @@ def traced_table(workspace: Path, name: str) -> list[dict]:
     return without(rows, "batch")
 
 
+def contents(name: str, rows: list[dict]) -> Counter:
+    """Count a table's rows by all that they say, where NaN equals NaN and -0.0 equals 0.0."""
+    fields = RESEARCH_TABLES[name].content
+    return Counter(tuple(repr(row[field] or row[field] == 0) for field in fields) for row in rows)
+
+
 def assert_table_is_right(source: Path, workspace: Path, name: str) -> None:
     """Compare a table with its SQL statement. Fields that the statement leaves out must be null."""
     rows, model = unshifted(traced_table(workspace, name)), RESEARCH_TABLES[name]

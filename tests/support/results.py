@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-from chartveil.sources.schemas import SOURCE_TABLES
+from chartveil.sources.schemas import DECLARED_TABLES
 from chartveil.statements import statement
 
 Rows = Sequence[Mapping]
@@ -24,7 +24,7 @@ def rows_of(result: DataFrame) -> list[dict]:
 def query(source: Path, sql: str) -> list[dict]:
     """Run SQL in DuckDB over the tables of an extract."""
     with duckdb.connect() as database:
-        for name in SOURCE_TABLES:
+        for name in DECLARED_TABLES:
             database.execute(f"CREATE VIEW {name} AS FROM '{source}/{name}.parquet'")
         result = database.sql(sql)
         return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]

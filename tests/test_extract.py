@@ -5,8 +5,11 @@ import csv
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from chartveil.errors import ExtractError
+from chartveil.errors import ExtractError, TargetError
+from chartveil.release.pipeline import open_release
+from chartveil.session import restoring_settings
 from chartveil.sources.extract import Extract
 from chartveil.sources.schemas import CLINICAL_TABLES, MAPPING_TABLES, SOURCE_TABLES
 from chartveil.sources.staging import stage_extract
@@ -77,6 +80,28 @@ def test_mapping_tables_may_be_csv_files_in_a_folder_of_their_own(spark, awkward
         assert_same_rows(extract.table(name), rows_of(Extract(spark, awkward).table(name)))
 
 
+def test_a_refreshed_catalog_table_is_not_the_one_a_release_began_with(spark, awkward, tmp_path):
+    patients = Extract(spark, awkward).table("patient")
+
+    def run(rows):
+        rows.createOrReplaceGlobalTempView("patient")
+        return open_release(spark, "catalog:global_temp", tmp_path).run(["death"])
+
+    assert (run(patients), run(patients)) == (["death"], [])
+    reloaded = patients.withColumn("loaded_at", F.expr("loaded_at + INTERVAL 1 DAY"))
+    for refreshed in (reloaded, patients.where("pat_id <> 'P7'")):
+        with pytest.raises(TargetError, match="other inputs: extract"):
+            run(refreshed)
+
+
+def test_opening_an_extract_leaves_the_size_of_tasks_alone(spark, empty):
+    task_size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    with restoring_settings(spark, [task_size]):
+        spark.conf.unset(task_size)
+        Extract(spark, empty)
+        assert spark.conf.get(task_size, None) is None
+
+
 def test_tables_may_come_from_a_catalog_that_spells_columns_in_capitals(spark, awkward):
     patients = Extract(spark, awkward).table("patient")
     patients.toDF(*map(str.upper, patients.columns)).createOrReplaceGlobalTempView("patient")

@@ -16,10 +16,11 @@ from chartveil.operators.components import connected_components
 from chartveil.operators.cooccurrence import count_shared_baskets
 from chartveil.operators.distinct import distinct_in_parts
 from chartveil.operators.intervals import merge_intervals
-from chartveil.operators.joins import join_null_safe, not_yet_in, pad_children
+from chartveil.operators.joins import join_null_safe, not_yet_in
 from chartveil.operators.numbering import number_rows
+from chartveil.operators.ranges import MAX_RANGES, covering_ranges, in_ranges
 from chartveil.operators.ranking import MAX_TOP, top_per_group
-from chartveil.operators.salting import find_hot_values, join_salted
+from chartveil.operators.salting import SALT, find_hot_values, join_salted
 from chartveil.operators.trimming import trim_outliers
 from tests.support.extracts import at
 from tests.support.results import assert_consecutive, assert_same_rows, column, rows_of
@@ -57,14 +58,16 @@ def test_null_keys_match_each_other(spark):
     assert tuples(not_yet_in(left, right, "key")) == Counter([(2,)])
 
 
-def test_padded_children_make_an_inner_join_act_as_a_left_join(spark):
-    parents = spark.createDataFrame([(1,), (2,)], "key int")
-    children = spark.createDataFrame([(1, "a"), (1, "a"), (3, "b")], "key int, name string")
-    padded = pad_children(children, parents, "key")
-    assert tuples(parents.join(padded, "key")) == tuples(parents.join(children, "key", "left"))
+def test_ranges_cover_all_keys_and_leave_the_wide_gaps_open(spark):
+    keys = spark.range(20_000).selectExpr("IF(id < 3, -id * 1e15, id * 300) AS key")
+    keys = keys.selectExpr("CAST(key AS bigint) AS key").union(spark.sql("SELECT NULL"))
+    ranges = covering_ranges(keys, "key")
+    assert keys.where(in_ranges("key", ranges)).count() == 20_000
+    assert len(ranges) <= MAX_RANGES and sum(high - low for low, high in ranges) < 6_000_000
+    assert covering_ranges(keys.limit(0), "key") == []
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "right"])
 def test_salting_spreads_a_group_of_copies_and_changes_no_row(spark, settings, how):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     key = "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 50 > 0 THEN id % 1000 END AS key"
@@ -73,7 +76,7 @@ def test_salting_spreads_a_group_of_copies_and_changes_no_row(spark, settings, h
     on = find_hot_values(facts, "key")
     assert on.hot_values == (7,)
 
-    joined = join_salted(facts, parents, on, how)
+    joined = join_salted(facts, parents, on, how).drop(SALT)
     assert tuples(joined) == tuples(facts.join(parents, "key", how))
     per_task = tuples(joined.select(F.spark_partition_id()))
     assert max(per_task.values()) < 0.2 * per_task.total()

@@ -4,6 +4,7 @@ import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from chartveil.jobs import JOBS
 from chartveil.plans import billing, encounters, orders
@@ -22,8 +23,7 @@ LAZY_JOBS = """
     encounter_monthly_trend enrollment_spells feed_latency generalized_demographics
     lab_flag_agreement lab_result_attrition latest_vitals mapping_fanout
     medication_eras multi_encounter_charge_slips patient_mismatches patient_race_resolution
-    patient_summary population_counts_suppressed readmissions_30_day survival_curve tobacco_status
-    top_diagnoses unmapped_codes
+    patient_summary readmissions_30_day survival_curve tobacco_status top_diagnoses unmapped_codes
 """.split()
 
 
@@ -95,19 +95,18 @@ def visits(spark):
     return spark.range(N_PARENTS).selectExpr(*ids, *unknown, "-1 AS date_shift")
 
 
-@pytest.mark.parametrize(
-    ("rows_of_table", "n_hot_joins"),
-    [
-        (encounters.diagnosis, 1),
-        (encounters.vital, 1),
-        (billing.facility_procedures, 2),
-        (orders.lab_result, 1),
-    ],
-)
-def test_every_join_on_a_hot_key_is_split(skewed, visits, plan_of, rows_of_table, n_hot_joins):
-    rows = rows_of_table(skewed, visits)
+def test_both_joins_of_the_charges_split_their_hot_keys(skewed, visits, plan_of):
+    rows = billing.facility_procedures(skewed, visits)
     assert rows.toArrow().num_rows == N_ROWS
-    assert plan_of(rows).count("Join(skew=true)") == n_hot_joins
+    assert plan_of(rows).count("Join(skew=true)") == 2
+
+
+@pytest.mark.parametrize("plan", [encounters.diagnosis, encounters.vital, orders.lab_reports])
+def test_a_hot_key_is_spread_without_adaptive_execution(skewed, visits, settings, plan):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    per_task = plan(skewed, visits).groupBy(F.spark_partition_id()).count().collect()
+    sizes = [size for _, size in per_task]
+    assert sum(sizes) == N_ROWS and max(sizes) < N_ROWS / 5
 
 
 @pytest.mark.parametrize("name", LAZY_JOBS)
@@ -117,7 +116,7 @@ def test_a_job_needs_no_nested_loop_single_task_or_python(spark, awkward, plan_o
 
 
 def test_lab_filters_and_columns_reach_the_scans(spark, awkward, visits, plan_of):
-    plan = plan_of(orders.lab_result(Extract(spark, awkward), visits), "formatted")
+    plan = plan_of(orders.lab_reports(Extract(spark, awkward), visits), "formatted")
     assert "EqualTo(result_status_c,3)" in plan and "In(order_type_c, [61,7])" in plan
     assert "loaded_at" not in plan
 

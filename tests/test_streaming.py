@@ -15,11 +15,12 @@ from chartveil.sources.extract import Extract
 from chartveil.sources.locations import Location
 from chartveil.sources.tables import BatchTable
 from chartveil.streaming.feeds import STREAM_DEFAULTS
-from tests.support.extracts import read_table, write_table
+from tests.support.extracts import at, awkward_tables, read_table, write_extract, write_table
 from tests.support.releases import assert_table_is_right
 from tests.support.results import (
     assert_one_to_one,
     assert_same_rows,
+    file_states,
     only,
     rows_of,
     stated,
@@ -76,8 +77,8 @@ def test_a_crash_between_writing_and_committing_loses_and_doubles_nothing(
 
     append = BatchTable.append
 
-    def crash_after_writing(table, *arguments):
-        written = append(table, *arguments)
+    def crash_after_writing(table, *arguments, **options):
+        written = append(table, *arguments, **options)
         if Path(table.location).name.endswith("_crosswalk"):
             return written
         raise OSError("The file system has gone away.")
@@ -100,6 +101,42 @@ def test_a_crash_between_writing_and_committing_loses_and_doubles_nothing(
         assert_same_rows(rows, stated(awkward, f"stream_{name}"))
 
 
+@pytest.mark.parametrize(
+    ("name", "assert_released"),
+    [
+        ("encounter_load", assert_encounters_are_released),
+        ("lab_results", assert_lab_results_are_released),
+    ],
+)
+def test_rows_that_come_before_their_parents_are_released_once_those_are_there(
+    spark, awkward, tmp_path, name, assert_released
+):
+    tables, (feed,) = awkward_tables(), STREAMS[name].feeds
+    write_table(tmp_path / f"landing/{feed}/all.parquet", feed, tables[feed])
+
+    def catch_up(extract):
+        job = STREAMS[name](Extract(spark, extract), tmp_path / "landing", tmp_path)
+        job.catch_up()
+        return rows_of(job.result()), job.waiting().count()
+
+    def as_of(day):
+        parents = {"patient", "pat_enc", "order_proc"}
+        early = {t: [row for row in tables[t] if row["loaded_at"] < at(day)] for t in parents}
+        unmapped = {"code_mapping": tables["code_mapping"][1:]}
+        return write_extract(tmp_path / day, **tables | early | unmapped)
+
+    (first, waited), (second, _) = catch_up(as_of("2020-06-01")), catch_up(as_of("2022-01-01"))
+    if name == "encounter_load":
+        write_table(tmp_path / f"landing/{feed}/again.parquet", feed, tables[feed][::2] * 2)
+    last, still_waiting = catch_up(awkward)
+    assert 0 < len(first) < len(second) < len(last) and still_waiting < waited
+    assert_released(awkward, last, tmp_path)
+
+    stored = file_states(tmp_path / "vault")
+    assert_same_rows(catch_up(awkward)[0], last)
+    assert file_states(tmp_path / "vault") == stored
+
+
 def test_a_running_stream_takes_in_files_that_land_later_however_old(spark, awkward, tmp_path):
     charges = read_table(awkward / "tdl_tran.parquet")
     job = STREAMS["charge_dedupe"](Extract(spark, awkward), tmp_path / "landing", tmp_path)
@@ -135,7 +172,7 @@ def test_a_stream_refuses_a_workspace_whose_batches_it_did_not_number(spark, emp
 
 
 def test_a_replay_takes_several_batches_and_keeps_its_settings_to_itself(spark, awkward, tmp_path):
-    JOBS["stream_enrollment"](spark, awkward, tmp_path)
+    JOBS["stream_enrollment"](spark, awkward, tmp_path, state_partitions=2)
     assert {path.name for path in tmp_path.glob("checkpoint/commits/[0-9]")} == {"0", "1", "2"}
     assert "RocksDB" in (tmp_path / "checkpoint/offsets/0").read_text()
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

@@ -1,5 +1,6 @@
 """Written tables, work tables and the shared folder."""
 
+import shutil
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -33,6 +34,24 @@ def test_rows_that_fail_their_check_leave_nothing_behind(spark, folder):
     assert folder.names() == []
 
 
+def test_a_folder_that_was_only_half_copied_is_no_table(spark, folder, monkeypatch):
+    def copy_one_file(draft, target):
+        Path(target).mkdir()
+        written = Path(draft.path.removeprefix("file:"))
+        for file in (written / "_SUCCESS", min(written.glob("part-*"))):
+            shutil.copy(file, Path(target))
+        raise OSError("The job was killed.")
+
+    table, rows = BatchTable(folder, {"id": "bigint"}), spark.range(0, 10, numPartitions=2)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="killed"):
+        patch.setattr(Location, "move_to", copy_one_file)
+        table.append(1, rows)
+    assert folder.names() == ["batch=1"]
+    assert not table.batch(1).exists() and table.read().isEmpty()
+    assert table.append(1, rows, note="second attempt")
+    assert (table.read().count(), table.last_note("")) == (10, "second attempt")
+
+
 def test_a_batch_is_appended_once(spark, folder):
     table = BatchTable(folder, {"id": "bigint"})
     assert table.read().count() == 0
