@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartveil.functions.dates import day_of
-from chartveil.functions.values import matches_whole, total
+from chartveil.functions.values import first_match, matches_whole, total
 from chartveil.operators.distinct import distinct_in_parts
 from chartveil.operators.joins import union_all
 from chartveil.plans.model import RESEARCH_TABLES
@@ -24,8 +24,23 @@ CHECK = {"table_name": "string", "column_name": "string", "rule": "string"}
 FINDING = {**CHECK, "n_violations": "bigint"}
 WHOLE_TABLE = "*"
 
-# Rules that no fault in the source data can break. If one fails, the tables themselves are damaged.
-STRUCTURAL_RULES = ("present", "declared_type", "undeclared_column", "unfilled", "consecutive_ids")
+# The rules that dirty source data or maps can break, with the tables or columns where they can.
+# Any other broken rule means that the tables themselves are damaged.
+SOURCE_FAULTS = {
+    "required": (
+        *("admit_date", "measure_date", "result_date"),
+        *("enc_type", "dx", "condition", "lab_loinc"),
+    ),
+    "value_set": ("enc_type", "rx_frequency"),
+    "format": ("dx", "condition", "lab_loinc", "rxnorm_cui", "norm_range_low", "norm_range_high"),
+    "date_order": ("end_date", "result_date", "resolve_date"),
+    "known_patient": ("patid",),
+}
+SOURCE_FAULTS_BY_TABLE = {
+    "unique_key": ("demographics",),
+    "known_encounter": ("condition",),
+    "same_as_encounter": ("condition",),
+}
 
 # Fields that other tables copy from their encounter.
 ENCOUNTER_FIELDS = ("patid", "enc_type", "admit_date", "providerid")
@@ -68,7 +83,7 @@ def check_conformance(target: Location) -> DataFrame:
     Rules on the layout: present, declared_type and undeclared_column. On single rows: required,
     value_set, format, unfilled and date_order. On keys: unique_key and consecutive_ids. On
     references: known_patient, known_encounter and same_as_encounter. A broken rule has the
-    ``status`` error if it is one of ``STRUCTURAL_RULES``, and otherwise warning.
+    ``status`` warning where the source data can be the cause, and otherwise error.
     """
     require_tables(target)
     opened = run_each(target.spark, partial(_open, target), RESEARCH_TABLES)
@@ -80,7 +95,13 @@ def check_conformance(target: Location) -> DataFrame:
     listed += [_row_findings(name, rows) for name, rows in tables.items()]
     across_rows = [_key_findings(tables), _patient_findings(tables), _encounter_findings(tables)]
 
-    severity = F.when(F.col("rule").isin(*STRUCTURAL_RULES), "error").otherwise("warning")
+    excused = (("column_name", SOURCE_FAULTS), ("table_name", SOURCE_FAULTS_BY_TABLE))
+    warnings = (
+        ((F.col("rule") == rule) & F.col(place).isin(*names), "warning")
+        for place, faults in excused
+        for rule, names in faults.items()
+    )
+    severity = first_match(warnings, "error")
     return (
         union_all([union_all(listed).withColumn("applies", F.lit(True)), *across_rows])
         .groupBy(*CHECK)
@@ -102,7 +123,7 @@ def check_conformance(target: Location) -> DataFrame:
 def _open(target: Location, name: str) -> tuple[DataFrame, list[tuple]]:
     """Read a table and judge its layout. A column that is missing or mistyped is read as null."""
     declared, location = RESEARCH_TABLES[name].schema, target / name
-    if not location.exists():
+    if not location.is_finished():
         return no_rows(target.spark, declared), [(name, WHOLE_TABLE, "present", 1)]
     rows = target.spark.read.parquet(location.path)
     found = dict(rows.dtypes)

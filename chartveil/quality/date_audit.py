@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import fields
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartveil.errors import TargetError
-from chartveil.functions.clinical import medication_start
 from chartveil.functions.dates import day_of, shift_day
-from chartveil.functions.values import ColumnOrName, is_true, total
+from chartveil.functions.values import total
 from chartveil.operators.joins import union_all
-from chartveil.plans.encounters import contact_periods
 from chartveil.plans.identities import Pseudonyms
-from chartveil.plans.selections import final_reports, lab_orders
+from chartveil.plans.model import RESEARCH_TABLES
+from chartveil.plans.recipes import DEFAULT_POLICY, Contents, Policy
 from chartveil.release.pipeline import Release, open_release, require_tables
 from chartveil.sources.extract import Extract, Source
 from chartveil.sources.locations import Location, Place, Scratch
@@ -22,9 +22,10 @@ from chartveil.sources.schemas import literal_rows
 from chartveil.sources.tables import recorded_inputs
 
 COLUMN_LIST = {"column_no": "int", "table_name": "string", "column_name": "string"}
+DATE_TYPES = ("date", "timestamp_ntz")
 
-# The research tables whose dates are traced through their encounter.
-BY_ENCOUNTER = {"encounter", "diagnosis", "vital", "procedures", "prescribing", "lab_result"}
+# Dates that agree in these can't be told apart but by their day. The last covers all other values.
+LOOK_ALIKES = ("column_no", "patid", "other_values")
 
 
 def release_date_audit(
@@ -43,125 +44,96 @@ def audit_release(extract: Extract, target: Place, vault: Place) -> DataFrame:
     """Audit the finished tables under ``target``, which were made with ``vault``."""
     require_tables(Location(extract.spark, target))
     release = Release(extract, target, vault)
-    if recorded_inputs(release.target).get("extract") not in (None, extract.identity()):
+    recorded = recorded_inputs(release.target)
+    if recorded.get("extract") not in (None, extract.identity()):
         raise TargetError(f"{target} was made from another extract.")
+    policy = Policy(**{each.name: recorded.get(each.name, each.default) for each in fields(Policy)})
     tables = {name: release.table(name).read() for name in release.finished()}
-    return audit_date_shifts(tables, extract, release.vault.read())
+    return audit_date_shifts(tables, extract, release.vault.read(), policy)
 
 
 def audit_date_shifts(
-    released: Mapping[str, DataFrame], extract: Extract, ids: Pseudonyms
+    released: Mapping[str, DataFrame],
+    extract: Extract,
+    ids: Pseudonyms,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Link ``released`` tables back to their sources, and judge every date in them.
 
-    A date is correct if it is a source day of its patient and encounter plus the patient's offset,
-    and unshifted if it is such a day itself. The result has a row per table and date column, with
-    those counts, the count of all other dates, and the patients who have any wrong date.
-    """
-    contacts = extract.table("pat_enc").select("pat_enc_csn_id", "pat_id", "contact_date")
-    encounters = _with_ids(contacts, ids)
-    if len(BY_ENCOUNTER.intersection(released)) > 1:
-        encounters = Scratch(extract.spark).keep(encounters)
+    The true dates come from making the tables anew with no offset at all. Rows are matched on all
+    their other values, and each true date vouches for one released date only. That one is correct
+    if it lies the patient's offset away, and unshifted if it is the true day.
 
-    columns, found, expected = [], [], []
+    The result has a row per table and date column with those counts, the count of all other dates,
+    the patients who have a wrong date, and the dates that are missing altogether.
+    """
+    unshifted = ids._replace(patients=ids.patients.withColumn("date_shift", F.lit(0)))
+    contents = Contents(extract, unshifted, policy, Scratch(extract.spark).keep)
+    columns, found, true = [], [], []
     for name, rows in released.items():
-        source_rows, true_dates = _source_rows(name, extract, ids, encounters), _true_dates(name)
-        first_no = len(columns)
-        columns += [(number, name, column) for number, column in enumerate(true_dates, first_no)]
-        found.append(_days(rows, true_dates.keys(), first_no))
-        expected.append(_days(source_rows, true_dates.values(), first_no, "date_shift"))
-
-    shifted_or_not = F.array(
-        F.struct(shift_day("day").alias("day"), F.lit(True).alias("is_shifted")),
-        F.struct("day", F.lit(False).alias("is_shifted")),
-    )
-    owner = ["column_no", "patid", "encounterid"]
-    judged = (
-        union_all([*found, union_all(expected).select(*owner, F.inline(shifted_or_not))])
-        .groupBy(*owner, "day")
-        .agg(
-            F.count_if(F.isnull("is_shifted")).alias("n"),
-            F.bool_or("is_shifted").alias("correct"),
-        )
-        .where(F.col("n") > 0)
-    )
-
-    def count(verdict: Column) -> Column:
-        return total(F.when(verdict, F.col("n")))
-
-    correct, column_list = F.col("correct"), literal_rows(extract.spark, COLUMN_LIST, columns)
-    affected = F.when(~is_true(correct), F.col("patid"))
+        model = RESEARCH_TABLES[name]
+        present = [field for field in model.content if field in rows.columns]
+        dates = [field for field in present if model.schema[field] in DATE_TYPES]
+        others = [field for field in present if field not in dates]
+        found.append(_days(rows, dates, others, len(columns)))
+        true.append(_days(contents.of(name), dates, others, len(columns)))
+        columns += [(number, name, date) for number, date in enumerate(dates, len(columns))]
+
+    column_list = literal_rows(extract.spark, COLUMN_LIST, columns)
+    judged = _judge(union_all(found), union_all(true).join(ids.patients, "patid"))
+    affected = F.when(F.col("n_correct") < F.col("n_found"), F.col("patid"))
     counts = (
         union_all([judged, column_list])
         .groupBy("column_no")
         .agg(
-            total("n").alias("n_values"),
-            count(correct).alias("n_correct"),
-            count(~correct).alias("n_unshifted"),
-            count(correct.isNull()).alias("n_other_offset"),
+            total("n_found").alias("n_values"),
+            total("n_correct").alias("n_correct"),
+            total(F.col("n_explained") - F.col("n_correct")).alias("n_unshifted"),
+            total(F.col("n_found") - F.col("n_explained")).alias("n_other_offset"),
             F.count_distinct(affected).alias("n_patients_affected"),
+            total("n_missing").alias("n_missing"),
         )
     )
     return column_list.join(counts, "column_no").drop("column_no")
 
 
-def _true_dates(name: str) -> Mapping[str, ColumnOrName]:
-    """Return the source date behind each date column of a research table."""
-    return {
-        "demographics": {"birth_date": "birth_date"},
-        "encounter": {"admit_date": "contact_date", "discharge_date": "contact_date"},
-        "enrollment": {"enr_start_date": "first_day", "enr_end_date": "last_day"},
-        "diagnosis": {"admit_date": "contact_date"},
-        "vital": {"measure_date": "contact_date"},
-        "death": {"death_date": "death_date"},
-        "procedures": {"admit_date": "contact_date", "px_date": "contact_date"},
-        "prescribing": {
-            "order_date": "ordering_date",
-            "start_date": medication_start(),
-            "end_date": "order_end_time",
-        },
-        "lab_result": {
-            "lab_order_date": "ordering_date",
-            "specimen_date": F.coalesce("comp_obs_inst_tm", "result_date"),
-            "result_date": "result_date",
-        },
-        "condition": {"report_date": "noted_date", "resolve_date": "resolved_date"},
-    }[name]
-
-
-def _source_rows(name: str, extract: Extract, ids: Pseudonyms, encounters: DataFrame) -> DataFrame:
-    """Return the rows that hold a research table's true dates, under their pseudonyms."""
-    match name:
-        case "demographics" | "death":
-            return extract.table("patient").join(ids.patients, "pat_id")
-        case "enrollment":
-            return contact_periods(extract).join(ids.patients, "pat_id")
-        case "condition":
-            problems = extract.table("problem_list")
-            return _with_ids(problems.withColumnRenamed("problem_ept_csn", "pat_enc_csn_id"), ids)
-        case "prescribing":
-            return extract.table("order_med").join(encounters, "pat_enc_csn_id")
-        case "lab_result":
-            orders = lab_orders(extract).join(encounters, "pat_enc_csn_id")
-            return final_reports(extract).join(orders, "order_proc_id")
-        case _:
-            return encounters
-
-
-def _with_ids(rows: DataFrame, ids: Pseudonyms) -> DataFrame:
-    return rows.join(ids.encounters, "pat_enc_csn_id").join(ids.patients, "pat_id")
-
-
-def _days(rows: DataFrame, dates: Iterable[ColumnOrName], first_no: int, *keep: str) -> DataFrame:
+def _days(rows: DataFrame, dates: Sequence[str], others: Sequence[str], first_no: int) -> DataFrame:
     """Return a row for each of ``dates`` that is present, under the number of its column."""
-    encounterid = F.col("encounterid") if "encounterid" in rows.columns else F.lit(None)
     cells = (
         F.struct(F.lit(number).alias("column_no"), day_of(date).alias("day"))
         for number, date in enumerate(dates, first_no)
     )
-    return rows.select(
-        "patid",
-        encounterid.cast("bigint").alias("encounterid"),
-        *keep,
-        F.inline(F.array(*cells)),
-    ).where(F.isnotnull("day"))
+    # A hash skips nulls, so it is also told where they are.
+    other_values = F.xxhash64(*others, *map(F.isnull, others)).alias("other_values")
+    return rows.select("patid", other_values, F.inline(F.array(*cells))).where(F.isnotnull("day"))
+
+
+def _judge(found: DataFrame, true: DataFrame) -> DataFrame:
+    """Compare, among look-alike dates, how many each day has with how many it should have."""
+    readings = F.array(
+        F.struct("day", F.lit("true").alias("kind")),
+        F.struct(shift_day("day").alias("day"), F.lit("due").alias("kind")),
+    )
+    expected = true.select(*LOOK_ALIKES, F.inline(readings))
+    kinds = ("found", "true", "due")
+    n_found, n_true, n_due = map(F.col, kinds)
+
+    def matching(limit: Column, available: Column = n_found) -> Column:
+        return F.sum(F.least(available, limit))
+
+    # One row's true day may be another's due day. It then counts as most of its look-alikes do.
+    n_correct = F.when(
+        matching(n_true) > matching(n_due), matching(n_due, n_found - F.least(n_found, n_true))
+    ).otherwise(matching(n_due))
+    return (
+        union_all([found.withColumn("kind", F.lit("found")), expected])
+        .groupBy(*LOOK_ALIKES, "day")
+        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds))
+        .groupBy(*LOOK_ALIKES)
+        .agg(
+            F.sum(n_found).alias("n_found"),
+            n_correct.alias("n_correct"),
+            matching(n_due + n_true).alias("n_explained"),
+            F.greatest(F.sum(n_due - n_found), F.lit(0)).alias("n_missing"),
+        )
+    )
