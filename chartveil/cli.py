@@ -18,7 +18,11 @@ from chartveil.plans.recipes import DEFAULT_SITE, Policy
 from chartveil.quality.comparison import compare_releases
 from chartveil.quality.conformance import check_conformance
 from chartveil.quality.date_audit import audit_release
+from chartveil.quality.offset_recovery import AUDITED_DATES, guess_offsets, recovered_shares
+from chartveil.release.crosswalks import Vault
 from chartveil.release.pipeline import Release
+from chartveil.release.withdrawals import withdraw as withdraw_patients
+from chartveil.release.withdrawals import withdrawn_patients
 from chartveil.session import build_session
 from chartveil.sources.extract import Extract
 from chartveil.sources.locations import Location
@@ -64,16 +68,31 @@ def release(arguments: Namespace) -> int:
 
 
 def check(arguments: Namespace) -> int:
-    """List the data model's rules that a release breaks. Fails if its structure is damaged."""
+    """List the data model's rules that a release breaks. Fails unless the source is the cause."""
     findings = check_conformance(Location(build_session(), arguments.target))
     broken = _show(findings.where(F.col("status") != "passed"))
     return DONE if broken.where(F.col("status") == "error").isEmpty() else FAULTS_FOUND
 
 
 def audit(arguments: Namespace) -> int:
-    """Trace a release's dates to the extract. Fails if any lacks its patient's offset."""
-    findings = _show(audit_release(_extract(arguments), arguments.target, arguments.vault))
-    return DONE if findings.where("n_correct < n_values").isEmpty() else FAULTS_FOUND
+    """Trace a release's dates to the extract. Fails if any is wrong, or offsets can be guessed."""
+    places = _extract(arguments), arguments.target, arguments.vault
+    faults = [_show(audit_release(*places)).where("n_correct < n_values + n_missing")]
+    audited = Release(*places)
+    if AUDITED_DATES.keys() & audited.finished():
+        faults.append(_show(recovered_shares(guess_offsets(audited))).where("leaks"))
+    return DONE if all(found.isEmpty() for found in faults) else FAULTS_FOUND
+
+
+def withdraw(arguments: Namespace) -> int:
+    """Take patients who withdrew their consent out of stored tables, and of all later ones."""
+    extract = _extract(arguments)
+    vault, *folders = (Location(extract.spark, at) for at in (arguments.vault, *arguments.folders))
+    if not (Vault.exists(vault) and all(folder.exists() for folder in folders)):
+        raise ConfigurationError("The vault or one of the folders does not exist.")
+    patients = withdrawn_patients(extract.stored("consent_withdrawal"), arguments.effective_before)
+    withdraw_patients(patients, extract, Vault(vault), folders)
+    return DONE
 
 
 def compare(arguments: Namespace) -> int:
@@ -86,6 +105,7 @@ def compare(arguments: Namespace) -> int:
 def merge(arguments: Namespace) -> int:
     """Merge an extract into a table that is kept current. A batch is applied only once."""
     extract, kind = _extract(arguments), INCREMENTAL_TABLES[arguments.table]
+    extract.check(kind.reads)
     table = kind(Location(extract.spark, arguments.workspace), **_site(kind, arguments))
     table.merge(arguments.batch, extract)
     return DONE
@@ -95,7 +115,7 @@ def stream(arguments: Namespace) -> int:
     """Process the files that have landed, and with --every go on waiting for more."""
     extract, kind = _extract(arguments), STREAMS[arguments.stream]
     job = kind(extract, arguments.landing, arguments.workspace, **_site(kind, arguments))
-    job.start(arguments.every).awaitTermination()
+    job.start(arguments.every, arguments.state_partitions).awaitTermination()
     return DONE
 
 
@@ -143,6 +163,10 @@ def _parser() -> ArgumentParser:
     command(audit, "source", "target", "vault")
     command(compare, "earlier", "later")
 
+    withdrawing = command(withdraw, "source", "vault")
+    withdrawing.add_argument("folders", nargs="*", help="the targets and workspaces to clear")
+    withdrawing.add_argument("--effective-before", required=True, metavar="DAY")
+
     merging = command(merge, "source", "workspace")
     merging.add_argument("table", choices=INCREMENTAL_TABLES)
     merging.add_argument("--batch", type=int, required=True, help="rises from merge to merge")
@@ -150,6 +174,9 @@ def _parser() -> ArgumentParser:
     streaming = command(stream, "source", "landing", "workspace")
     streaming.add_argument("stream", choices=STREAMS)
     streaming.add_argument("--every", help='how often to look for new files, as in "10 minutes"')
+    streaming.add_argument(
+        "--state-partitions", type=int, default=0, help="fixed for good at the first start"
+    )
 
     for writing in (releasing, merging, streaming):
         writing.add_argument("--site", default=DEFAULT_SITE, help="the encounters' facility id")

@@ -10,21 +10,42 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from chartveil.analytics import comorbidity, diagnoses, encounters, labs, medications, patients
+from chartveil.analytics import (
+    comorbidity,
+    controls,
+    diagnoses,
+    encounters,
+    incidence,
+    labs,
+    medications,
+    patients,
+)
 from chartveil.models import encounter_types, lab_mappings, mortality, segments
 from chartveil.quality import (
     attrition,
     billing,
     coding,
+    comparison,
     conformance,
     date_audit,
     feeds,
     mappings,
+    offset_recovery,
     plausibility,
     privacy,
     profiles,
 )
-from chartveil.release import backfills, crosswalks, incremental, loads, pipeline, studies
+from chartveil.release import (
+    backfills,
+    catalog,
+    crosswalks,
+    incremental,
+    loads,
+    pipeline,
+    refresh,
+    studies,
+    withdrawals,
+)
 from chartveil.sources import staging
 from chartveil.streaming import charges as charge_streams
 from chartveil.streaming import encounters as encounter_streams
@@ -38,6 +59,7 @@ JOB_GROUPS: dict[str, list[Job]] = {
         staging.stage_extract,
         pipeline.full_release,
         pipeline.resume_release,
+        catalog.catalog_release,
         crosswalks.patient_crosswalk,
         crosswalks.encounter_crosswalk,
         crosswalks.provider_crosswalk,
@@ -55,10 +77,13 @@ JOB_GROUPS: dict[str, list[Job]] = {
         loads.load_lab_result,
         loads.load_condition,
         studies.study_cohort_release,
+        withdrawals.patient_withdrawal,
     ],
     "Checking a release": [
         conformance.release_conformance_check,
         date_audit.release_date_audit,
+        offset_recovery.offset_recovery_audit,
+        comparison.release_comparison,
         privacy.reidentification_risk,
         privacy.generalized_demographics,
         privacy.population_counts_suppressed,
@@ -99,6 +124,7 @@ JOB_GROUPS: dict[str, list[Job]] = {
         encounter_types.encounter_type_imputation,
     ],
     "Backfilling tables that are kept current": [
+        refresh.release_refresh,
         backfills.patient_crosswalk_refresh,
         backfills.encounter_refresh,
         backfills.enrollment_merge,
@@ -124,6 +150,8 @@ JOB_GROUPS: dict[str, list[Job]] = {
         diagnoses.top_diagnoses,
         diagnoses.comorbidity_pairs,
         diagnoses.approx_patients_per_diagnosis,
+        incidence.diagnosis_incidence,
+        controls.matched_controls,
         comorbidity.comorbidity_index,
         medications.medication_eras,
         medications.lab_before_prescription,
@@ -135,6 +163,7 @@ JOB_GROUPS: dict[str, list[Job]] = {
 JOBS = {job.__name__: job for group in JOB_GROUPS.values() for job in group}
 
 INCREMENTAL_TABLES: dict[str, type[incremental.IncrementalTable]] = {
+    "release": refresh.CurrentRelease,
     "encounter": incremental.EncounterTable,
     "enrollment": incremental.ContactPeriods,
     "lab_results": incremental.CurrentLabResults,

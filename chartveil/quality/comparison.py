@@ -2,30 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartveil.errors import ConfigurationError
 from chartveil.functions.values import total
 from chartveil.operators.joins import union_all
 from chartveil.plans.model import RESEARCH_TABLES
-from chartveil.release.pipeline import require_tables
-from chartveil.sources.locations import Location
-from chartveil.sources.tables import Table, recorded_inputs
+from chartveil.release.backfills import DEFAULT_CUTOFF
+from chartveil.release.crosswalks import RELEASE_FOLDER, VAULT_FOLDER
+from chartveil.release.pipeline import Release, require_tables
+from chartveil.sources.extract import Source, open_extract
+from chartveil.sources.locations import Location, Place, open_workspace
+from chartveil.sources.schemas import TIMED_TABLES
+from chartveil.sources.tables import Table, claim_folder, recorded_inputs
+
+
+def release_comparison(
+    spark: SparkSession,
+    source: Source,
+    workspace: Place | None = None,
+    cutoff: str = DEFAULT_CUTOFF,
+) -> DataFrame:
+    """Count the rows and patients that a release keeps, loses and gains against an earlier one.
+
+    The earlier one is made from the rows that had arrived before ``cutoff``. Both are written to
+    the workspace if it lacks them, with one vault. The result is that of ``compare_releases``.
+    """
+    extract, folder = open_extract(spark, source), open_workspace(spark, workspace, "comparison")
+    earlier, later = folder / "earlier_release", folder / RELEASE_FOLDER
+    seen_then, _ = extract.split_at(cutoff, *TIMED_TABLES)
+    claim_folder(folder, {"cutoff": cutoff})
+    Release(seen_then, earlier, folder / VAULT_FOLDER).run()
+    Release(extract, later, folder / VAULT_FOLDER).run()
+    return compare_releases(earlier, later)
 
 
 def compare_releases(earlier: Location, later: Location) -> DataFrame:
     """Show what a study loses and gains when it moves from one release to the next.
 
     Both must have been made with one vault. The result has a row per table that both hold, with
-    the rows kept, removed and added, and the patients who vanish from it or first appear in it.
-    Row numbers are ignored, and a row that changed counts as removed and added.
+    the rows kept, lost and gained, and the patients who vanish from it or first appear in it.
+    Row numbers are ignored, and a row that changed counts as lost and gained.
     """
     require_tables(earlier)
     require_tables(later)
     if recorded_inputs(earlier).get("vault") != recorded_inputs(later).get("vault"):
         raise ConfigurationError("Releases from different vaults share no pseudonyms to compare.")
-    in_both = set(earlier.names()).intersection(later.names())
+    in_both = set(earlier.finished_names()).intersection(later.finished_names())
     names = [name for name in RESEARCH_TABLES if name in in_both]
     if not names:
         raise ConfigurationError(f"{earlier} and {later} have no research table in common.")
@@ -50,8 +74,8 @@ def _compare_table(name: str, earlier: Location, later: Location) -> DataFrame:
         .agg(
             F.lit(name).alias("table_name"),
             total("kept").alias("n_rows_kept"),
-            total(F.col("before") - F.col("kept")).alias("n_rows_removed"),
-            total(F.col("after") - F.col("kept")).alias("n_rows_added"),
+            total(F.col("before") - F.col("kept")).alias("n_rows_lost"),
+            total(F.col("after") - F.col("kept")).alias("n_rows_gained"),
             F.count_if(F.col("after") == 0).alias("n_patients_lost"),
             F.count_if(F.col("before") == 0).alias("n_patients_gained"),
         )

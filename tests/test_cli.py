@@ -5,9 +5,10 @@ import shutil
 import pytest
 
 from chartveil.cli import DONE, FAULTS_FOUND, REFUSED, main
-from chartveil.jobs import JOBS
-from tests.support.extracts import read_table
-from tests.support.results import assert_same_rows, column, stated, without
+from chartveil.jobs import JOBS, STREAMS
+from chartveil.sources.extract import Extract
+from tests.support.extracts import read_table, visit, write_extract
+from tests.support.results import assert_same_rows, column, rows_of, stated, without
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -54,12 +55,20 @@ def test_a_cutoff_that_is_no_day_is_refused_before_the_workspace_is_begun(awkwar
     assert not options["workspace"].exists()
 
 
-def test_merging_and_streaming_store_the_same_periods(awkward, tmp_path):
+def test_a_merge_checks_its_extract_before_it_writes(tmp_path, capsys):
+    extract = write_extract(tmp_path / "extract", pat_enc=[visit(1, "a", None)] * 2)
+    places = {"source": extract, "workspace": tmp_path / "work"}
+    assert chartveil("merge", "encounter", batch=1, **places) == REFUSED
+    assert "repeats" in capsys.readouterr().err and not places["workspace"].exists()
+
+
+def test_merging_and_streaming_store_the_same_periods(spark, awkward, tmp_path):
     (tmp_path / "landing/pat_enc").mkdir(parents=True)
     shutil.copy(awkward / "pat_enc.parquet", tmp_path / "landing/pat_enc")
     places = {"source": awkward, "workspace": tmp_path}
     assert chartveil("stream", "enrollment", landing=tmp_path / "landing", **places) == DONE
     assert chartveil("merge", "enrollment", batch=0, **places) == DONE
-    streamed = without(read_table(tmp_path / "enrollment/changes"), "n_encounters")
+    job = STREAMS["enrollment"](Extract(spark, awkward), tmp_path / "landing", tmp_path)
+    streamed = without(rows_of(job.result()), "n_encounters")
     merged = read_table(tmp_path / "contact_periods/changes")
     assert streamed and all(period in merged for period in streamed)

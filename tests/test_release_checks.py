@@ -9,15 +9,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from chartveil.cli import DONE, FAULTS_FOUND, main
 from chartveil.errors import ConfigurationError, TargetError
 from chartveil.plans.model import RESEARCH_TABLES
 from chartveil.quality.comparison import compare_releases
 from chartveil.quality.conformance import DATE_ORDERS, check_conformance, release_conformance_check
 from chartveil.quality.date_audit import audit_release, release_date_audit
 from chartveil.sources.extract import Extract
-from chartveil.sources.locations import Location
+from chartveil.sources.locations import FINISHED, Location
 from tests.support.extracts import read_table
-from tests.support.results import assert_same_rows, column, rows_of
+from tests.support.releases import contents
+from tests.support.results import assert_same_rows, column, rows_of, stated
 
 
 def altered_copy(workspace, folder, **changes):
@@ -31,6 +33,7 @@ def altered_copy(workspace, folder, **changes):
             (folder / name).mkdir()
             changed = pa.Table.from_pylist(rows, pa.schema([*table.schema, *added]))
             pq.write_table(changed, folder / name / "rows.parquet")
+            (folder / name / FINISHED).touch()
     return folder
 
 
@@ -103,9 +106,37 @@ def test_damaged_tables_are_errors(spark, awkward, released, tmp_path):
         ("demographics", "raw_sex", "unfilled"): 1,
         ("vital", "vitalid", "consecutive_ids"): 2,
         ("diagnosis", "diagnosisid", "consecutive_ids"): 1,
+        ("diagnosis", "diagnosisid", "unique_key"): 1,
     }
 
 
+def first_with(**values):
+    return lambda rows: [rows[0] | values, *rows[1:]]
+
+
+@pytest.mark.parametrize(
+    ("name", "change", "rule"),
+    [
+        ("encounter", lambda rows: [*rows, rows[0]], "unique_key"),
+        ("diagnosis", first_with(encounterid=1), "known_encounter"),
+        ("procedures", first_with(providerid=1), "same_as_encounter"),
+        ("death", first_with(patid=None), "required"),
+        ("enrollment", first_with(chart="N"), "value_set"),
+    ],
+)
+def test_a_broken_key_or_constant_fails_the_check_command(
+    awkward, released, tmp_path, capsys, name, change, rule
+):
+    target = altered_copy(released(awkward), tmp_path / "damaged", **{name: change})
+    assert main(["check", "--target", str(target)]) == FAULTS_FOUND
+    (error,) = (line for line in capsys.readouterr().out.splitlines() if "error" in line)
+    assert name in error and rule in error
+
+
+def test_an_untouched_release_passes_the_check_command(awkward, released):
+    assert main(["check", "--target", str(released(awkward) / "release")]) == DONE
+
+
 def test_every_released_date_is_audited_and_found_shifted(spark, source, released):
     expected = []
     for name, model in RESEARCH_TABLES.items():
@@ -113,7 +144,7 @@ def test_every_released_date_is_audited_and_found_shifted(spark, source, release
         for field in model.content:
             if model.schema[field] in ("date", "timestamp_ntz"):
                 n_dates = sum(value is not None for value in column(rows, field))
-                expected.append((name, field, n_dates, n_dates, 0, 0, 0))
+                expected.append((name, field, n_dates, n_dates, 0, 0, 0, 0))
     assert sorted(release_date_audit(spark, source, released(source)).collect()) == sorted(expected)
 
 
@@ -131,7 +162,40 @@ def test_the_audit_tells_leaked_dates_from_wrongly_shifted_ones(spark, awkward,
     target = altered_copy(released(awkward), tmp_path / "leaky", death=with_faults, **others)
     n_deaths = len(read_table(target / "death"))
     findings = audit_release(Extract(spark, awkward), target, vault).collect()
-    assert findings == [("death", "death_date", n_deaths, n_deaths - 3, 1, 2, 3)]
+    assert findings == [("death", "death_date", n_deaths, n_deaths - 3, 1, 2, 3, 0)]
+
+
+@pytest.mark.parametrize("only_busiest", [False, True])
+def test_the_audit_counts_every_unshifted_and_every_missing_date(
+    spark, sample, released, tmp_path, only_busiest
+):
+    vault = released(sample) / "vault"
+    shifts = {row["patid"]: row["date_shift"] for row in read_table(vault / "patient_crosswalk")}
+    leaked = Counter()
+
+    def unshift(field):
+        def change(rows):
+            ((busiest, _),) = Counter(column(rows, "encounterid")).most_common(1)
+            for row in rows:
+                if row[field] and (row["encounterid"] == busiest or not only_busiest):
+                    row[field] -= timedelta(shifts[row["patid"]])
+                    leaked[field] += 1
+            return rows
+
+        return change
+
+    changes = {
+        "lab_result": unshift("result_date"),
+        "prescribing": unshift("start_date"),
+        "death": lambda rows: first_with(death_date=None)(rows[1:]),
+    }
+    target = altered_copy(
+        released(sample), tmp_path / "leaky", **dict.fromkeys(RESEARCH_TABLES) | changes
+    )
+    for row in audit_release(Extract(spark, sample), target, vault).collect():
+        n_missing = 2 if row.table_name == "death" else 0
+        assert (row.n_unshifted, row.n_missing) == (leaked[row.column_name], n_missing)
+        assert row.n_correct == row.n_values - row.n_unshifted
 
 
 def test_an_audit_of_mistyped_paths_is_refused_and_makes_no_vault(spark, awkward, tmp_path):
@@ -161,8 +225,8 @@ def test_releases_are_compared_by_content_and_not_by_row_number(spark, awkward,
         return {
             "table_name": name,
             "n_rows_kept": len(read_table(earlier / name)) - removed,
-            "n_rows_removed": removed,
-            "n_rows_added": added,
+            "n_rows_lost": removed,
+            "n_rows_gained": added,
             "n_patients_lost": lost,
             "n_patients_gained": gained,
         }
@@ -173,6 +237,19 @@ def test_releases_are_compared_by_content_and_not_by_row_number(spark, awkward,
     )
 
 
+@pytest.mark.job("release_comparison")
+def test_a_later_release_is_compared_with_an_earlier_one_as_bags_of_rows(source, run):
+    whole = {row["table_name"]: row["n_rows"] for row in stated(source, "full_release")}
+    assert len(run.rows) == len(whole)
+    for name, *counts in (row.values() for row in run.rows):
+        tables = [read_table(run.workspace / at / name) for at in ("earlier_release", "release")]
+        old, new = (contents(name, rows) for rows in tables)
+        had, has = (set(column(rows, "patid")) for rows in tables)
+        by_rows = (each.total() for each in (old & new, old - new, new - old))
+        assert counts == [*by_rows, *map(len, (had & has, had - has, has - had))]
+        assert new.total() == whole[name]
+
+
 def test_releases_from_different_vaults_are_not_compared(spark, awkward, empty, released):
     targets = (Location(spark, released(extract) / "release") for extract in (awkward, empty))
     with pytest.raises(ConfigurationError, match="different vaults"):
