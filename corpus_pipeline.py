@@ -26,8 +26,8 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic documents, as learned from the folder's labelled ones. A null text is clean."""
-    model = fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    scored = score_toxicity(_packed(docs), model)
+    documents, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    scored = score_toxicity(_packed(docs), fit_toxicity(documents, labels))
     return scored.where(F.col("toxicity") < TOXIC_FROM).select("row.*")
 
 
