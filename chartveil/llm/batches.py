@@ -38,9 +38,9 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts, len(sizes)]))
 
 
-def text_batches(texts: pa.Array) -> Iterator[list[str]]:
-    """Yield whole texts in lists of about ``BATCH_BYTES``."""
-    for rows in slices(pc.binary_length(texts).to_numpy(), BATCH_BYTES):
+def text_batches(texts: pa.Array, n_bytes: int = BATCH_BYTES) -> Iterator[list[str]]:
+    """Yield whole texts in lists of about ``n_bytes``."""
+    for rows in slices(pc.binary_length(texts).to_numpy(), n_bytes):
         yield texts[rows].to_pylist()
 
 
@@ -49,7 +49,12 @@ def readable(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def map_texts(text: Column | str, start: Callable[[], TextFunction], result_type: str) -> Column:
+def map_texts(
+    text: Column | str,
+    start: Callable[[], TextFunction],
+    result_type: str,
+    batch_bytes: int = BATCH_BYTES,
+) -> Column:
     """Compute one value per text. Each task calls ``start`` once, for its batch function."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
@@ -57,13 +62,15 @@ def map_texts(text: Column | str, start: Callable[[], TextFunction], result_type
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = start()
         for batch in batches:
-            for texts in text_batches(batch):
+            for texts in text_batches(batch, batch_bytes):
                 yield pa.array(function(texts), arrow_type)
 
     return F.arrow_udf(compute, spark_type)(readable(text))
 
 
-def map_each_text(text: Column | str, function: Callable[[str], object], result_type: str) -> Column:
+def map_each_text(
+    text: Column | str, function: Callable[[str], object], result_type: str
+) -> Column:
     """Compute one value per text with a function that keeps nothing between texts."""
     return map_texts(text, lambda: lambda texts: list(map(function, texts)), result_type)
 

@@ -1,57 +1,34 @@
 """Encoding and decoding with a SentencePiece model of the merge type.
 
-A pre-token starts as single characters. Every adjacent pair that spells a piece goes on an
-agenda, and the pair with the best score is merged until none is left. A task merges each distinct
-pre-token once, and has the sentencepiece library confirm every such result, batch by batch.
+Each distinct pre-token of an Arrow batch is merged once, from a score-ordered agenda of adjacent
+pairs, and the sentencepiece library confirms every such result before the batch is passed on.
 """
 
 from __future__ import annotations
 
 import re
-from array import array
-from collections.abc import Iterator, Mapping
-from heapq import heapify, heappop, heappush
-from itertools import groupby
+from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartveil.llm.batches import BATCH_BYTES, Memo, map_texts, slices
-from chartveil.llm.vocabulary import SPACE, Vocabulary
+from chartveil.llm.batches import BATCH_BYTES, map_characters, map_texts, slices
+from chartveil.llm.pair_agenda import NO_PIECE, SideBySide, merge_pairs
+from chartveil.llm.vocabulary import SPACE, TOKENIZER_BATCH_BYTES, Vocabulary
 
+# Pre-tokens of up to this many characters are merged side by side, and longer ones one by one.
+SHORT_PRE_TOKEN = 32
+
+_IDS = pa.list_(pa.int32())
 # Appended to a model, this message turns its character map, leading space and trimming off.
 _NO_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
-def merge_pairs(pre_token: str, scores: Mapping[str, float]) -> list[str]:
-    """Merge characters into pieces, best score first and leftmost among equals."""
-    size = len(pre_token)
-    # A symbol is known by the place where it starts. One that was merged away ends at 0.
-    end_of, start_before = list(range(1, size + 2)), list(range(-1, size))
-    agenda = [
-        (-score, start, start + 1, start + 2)
-        for start in range(size - 1)
-        if (score := scores.get(pre_token[start : start + 2])) is not None
-    ]
-    heapify(agenda)
-    while agenda:
-        _, start, middle, end = heappop(agenda)
-        if end_of[start] != middle or end_of[middle] != end:
-            continue
-        end_of[start], end_of[middle], start_before[end] = end, 0, start
-        left, right = start_before[start], end_of[end]
-        if left >= 0 and (score := scores.get(pre_token[left:end])) is not None:
-            heappush(agenda, (-score, left, start, end))
-        if end < size and (score := scores.get(pre_token[start:right])) is not None:
-            heappush(agenda, (-score, start, end, right))
-    return [pre_token[start : end_of[start]] for start in range(size) if end_of[start]]
-
-
 class Encoder:
     """Turns batches of texts into piece ids, and fails rather than differ from the library.
 
@@ -63,32 +40,37 @@ class Encoder:
         self.vocabulary = Vocabulary(model)
         self._merger = sentencepiece.SentencePieceProcessor(model_proto=model + _NO_NORMALIZATION)
         self._checked_texts = slice(None if check_all else 1)
-        self._packed_ids = Memo(self._encode_pre_token)
-        self._unchecked: dict[str, list[int]] = {}
+        self._side_by_side = SideBySide(self.vocabulary.ids, self.vocabulary.scores)
 
     def __call__(self, texts: list[str]) -> pa.Array:
-        packed = [
-            b"".join(map(self._packed_ids.__getitem__, self.vocabulary.pre_tokens(text)))
-            for text in texts
-        ]
-        ids = np.frombuffer(b"".join(packed), np.intc)
-        offsets = np.cumsum([0, *map(len, packed)]) // ids.itemsize
-        encoded = pa.ListArray.from_arrays(offsets, ids)
-        merged, self._unchecked = self._unchecked, {}
-        _confirm(list(merged.values()), self._merger.encode(list(merged), num_threads=1))
+        distinct, uses, offsets = self.vocabulary.pre_tokens(texts)
+        merged = self._merge(distinct)
+        _confirm(merged, pa.array(self._merger.encode(distinct, num_threads=1), _IDS))
+        in_order = merged.take(uses)
+        encoded = pa.ListArray.from_arrays(in_order.offsets.take(offsets), in_order.values)
         _confirm(
             encoded[self._checked_texts].to_pylist(),
             self.vocabulary.library.encode(texts[self._checked_texts], num_threads=1),
         )
         return encoded
 
-    def _encode_pre_token(self, pre_token: str) -> bytes:
-        pieces = merge_pairs(pre_token, self.vocabulary.scores)
-        ids = list(map(self.vocabulary.ids.get, pieces))
-        if None in ids:
-            ids = list(self._with_fallback(pieces))
-        self._unchecked[pre_token] = ids
-        return array("i", ids).tobytes()
+    def _merge(self, pre_tokens: list[str]) -> pa.ListArray:
+        ids, scores = self.vocabulary.ids, self.vocabulary.scores
+        characters = map_characters("".join(pre_tokens), lambda each: ids.get(each, NO_PIECE) + 1)
+        characters = characters.astype(np.int32) - 1
+        lengths = np.fromiter(map(len, pre_tokens), int)
+        starts = np.cumsum(lengths) - lengths
+        is_known = np.minimum.reduceat(characters, starts) != NO_PIECE
+        is_plain = is_known & (lengths <= SHORT_PRE_TOKEN)
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+
+        one_by_one = (self._with_fallback(merge_pairs(pre_tokens[n], scores)) for n in others)
+        places, results = [others], [pa.array(map(list, one_by_one), _IDS)]
+        for runs, pieces in self._side_by_side.merge(characters, starts[plain], lengths[plain]):
+            places.append(plain[runs])
+            offsets = np.arange(0, pieces.size + 1, pieces.shape[1])
+            results.append(pa.ListArray.from_arrays(offsets, pieces.ravel()))
+        return pa.concat_arrays(results).take(np.argsort(np.concatenate(places)))
 
     def _with_fallback(self, pieces: list[str]) -> Iterator[int]:
         """Spell unknown characters in bytes, or in a model without those as one unknown piece."""
@@ -109,32 +91,40 @@ class Decoder:
         self._vocabulary = vocabulary = Vocabulary(model)
         unknown = vocabulary.library.unk_id()
         surfaces = {n: piece.replace(SPACE, " ").encode() for piece, n in vocabulary.ids.items()}
-        surfaces |= {n: bytes([byte]) for byte, n in vocabulary.byte_ids.items()}
+        # A control id parts the bytes around it. Byte 255 marks that, and 254 is just as invalid.
+        surfaces |= {n: bytes([min(byte, 254)]) for byte, n in vocabulary.byte_ids.items()}
+        surfaces |= dict.fromkeys(vocabulary.control_ids, b"\xff")
         surfaces[unknown] = vocabulary.library.decode([unknown]).encode()
-        self._surfaces = pa.array([surfaces.get(n, b"") for n in range(len(vocabulary.pieces))])
+        # One more entry, which spells nothing, stands for null.
+        self._surfaces = pa.array([surfaces.get(n, b"") for n in range(len(vocabulary.pieces) + 1)])
         self._adds_space = vocabulary.library.normalize("a") != "a"
 
     def __call__(self, encoded: pa.ListArray) -> list[str]:
-        ids, offsets = encoded.flatten(), pc.subtract(encoded.offsets, encoded.offsets[0])
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self._surfaces.take(ids)), b"")
+        ids = encoded.flatten().fill_null(len(self._vocabulary.pieces))
+        edges = np.cumsum([0, *encoded.value_lengths().to_numpy()])
+        _, starts, data = self._surfaces.take(ids).buffers()
+        starts, ids = np.frombuffer(starts, np.int32), ids.to_numpy()
         texts = [
-            _as_text(data)[self._added_spaces(row.values) :]
-            for data, row in zip(joined.to_pylist(), encoded, strict=True)
+            _as_text(data[starts[first] : starts[stop]])[self._added_spaces(ids[first:stop]) :]
+            for first, stop in pairwise(edges)
         ]
-        _confirm(texts[0], self._vocabulary.library.decode(encoded[0].as_py()))
+        first_ids = encoded[0].values.drop_null().to_pylist()
+        _confirm(texts[0], self._vocabulary.library.decode(first_ids))
         return texts
 
-    def _added_spaces(self, ids: pa.Array) -> int:
-        visible = (n for n in map(int, ids) if n not in self._vocabulary.control_ids)
-        first = next((self._vocabulary.pieces[n] for n in visible), "")
+    def _added_spaces(self, ids: np.ndarray) -> int:
+        pieces = self._vocabulary.pieces
+        visible = (n for n in ids if n < len(pieces) and n not in self._vocabulary.control_ids)
+        first = next((pieces[n] for n in visible), "")
         return int(self._adds_space and first.startswith(SPACE))
 
 
-def _as_text(data: bytes) -> str:
+def _as_text(data: pa.Buffer) -> str:
     try:
-        return data.decode()
+        return str(data, "utf-8")
     except UnicodeDecodeError:
-        return _STRAY_BYTE.sub("�", data.decode(errors="surrogateescape"))
+        without_controls = str(data, "utf-8", "surrogateescape").replace("\udcff", "")
+        return _STRAY_BYTE.sub("\ufffd", without_controls)
 
 
 def _confirm(ours: object, theirs: object) -> None:
@@ -153,7 +143,7 @@ def encode_pieces(
     A null or empty text has no ids. Repeated rows stay, and a column of the added name is
     replaced. Nothing is shuffled.
     """
-    ids = map_texts(text, lambda: Encoder(model, check_all), "array<int>")
+    ids = map_texts(text, lambda: Encoder(model, check_all), "array<int>", TOKENIZER_BATCH_BYTES)
     return documents.withColumn("ids", ids)
 
 
@@ -170,8 +160,5 @@ def decode_pieces(encoded: DataFrame, model: bytes, ids: str = "ids") -> DataFra
             for rows in slices(batch.value_lengths().to_numpy(), BATCH_BYTES):
                 yield pa.array(decoder(batch[rows]), pa.string())
 
-    return encoded.withColumn("decoded", F.arrow_udf(decode, "string")(_without_nulls(ids)))
-
-
-def _without_nulls(ids: str) -> Column:
-    return F.coalesce(F.array_compact(ids), F.array().cast("array<int>"))
+    listed = F.coalesce(F.col(ids), F.array()).cast("array<int>")
+    return encoded.withColumn("decoded", F.arrow_udf(decode, "string")(listed))

@@ -11,10 +11,11 @@ import math
 from array import array
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from chartveil.llm.batches import Memo, TextFunction, map_texts
-from chartveil.llm.vocabulary import Vocabulary
+from chartveil.llm.vocabulary import TOKENIZER_BATCH_BYTES, Vocabulary
 
 # Scores are multiples of this, so sums are exact and a tie does not depend on the order of adding.
 RESOLUTION = 2.0**-16
@@ -99,10 +100,15 @@ def count_tokens(documents: DataFrame, model: bytes, text: str = "text") -> Data
         vocabulary = Vocabulary(model)
         trie = PrefixTrie(log_probabilities(vocabulary.scores), bool(vocabulary.byte_ids))
         terminal_counts = Memo(trie.insert)
-        return lambda texts: [
-            (len(words), sum(map(terminal_counts.__getitem__, words)))
-            for words in map(vocabulary.pre_tokens, texts)
-        ]
 
-    counts = map_texts(text, start, "struct<n_pre_tokens: long, n_tokens: long>")
+        def count(texts: list[str]) -> list[tuple[int, int]]:
+            distinct, uses, offsets = vocabulary.pre_tokens(texts)
+            counts = np.fromiter(map(terminal_counts.__getitem__, distinct), int)
+            before = np.concatenate([[0], np.cumsum(counts[uses])])[offsets]
+            return list(zip(np.diff(offsets), np.diff(before), strict=True))
+
+        return count
+
+    result_type = "struct<n_pre_tokens: long, n_tokens: long>"
+    counts = map_texts(text, start, result_type, TOKENIZER_BATCH_BYTES)
     return documents.withColumns({name: counts[name] for name in ("n_pre_tokens", "n_tokens")})

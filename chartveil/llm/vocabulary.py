@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
-import re
-import string
 from collections.abc import Iterable
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,19 @@ from chartveil.sources.locations import Place
 SPACE = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 MAX_MODEL_BYTES = 32 * 2**20
+# The larger a batch of texts is, the more of its pre-tokens are repeats.
+TOKENIZER_BATCH_BYTES = 8 * 2**20
+
+# Each ASCII byte is a kind of its own. The others belong to a space mark or to any other character.
+OTHER_KIND, SPACE_KIND, N_KINDS = 128, 129, 130
+
+
+class PreTokens(NamedTuple):
+    """Text ``n`` consists of ``distinct[uses[offsets[n] : offsets[n + 1]]]``."""
+
+    distinct: list[str]
+    uses: np.ndarray
+    offsets: np.ndarray
 
 
 def read_model(spark: SparkSession, path: Place | None = None) -> bytes:
@@ -47,18 +61,37 @@ class Vocabulary:
         special = {library.unk_id(), *self.byte_ids.values(), *self.control_ids}
         self.ids = {piece: n for n, piece in enumerate(self.pieces) if n not in special}
         self.scores = dict(zip(self.ids, library.get_score(list(self.ids.values())), strict=True))
-        self._pre_token = _pre_token_pattern(self.ids)
+        kinds, edges, _ = _byte_kinds(self.ids)
+        inner = np.setdiff1d(np.arange(len(kinds)), edges)
+        self._may_cut = np.ones((N_KINDS, N_KINDS), bool)
+        self._may_cut[kinds[inner - 1], kinds[inner]] = False
+        self._may_cut[OTHER_KIND, OTHER_KIND] = self._may_cut[SPACE_KIND, SPACE_KIND] = False
+
+    def pre_tokens(self, texts: Iterable[str]) -> PreTokens:
+        """Normalize texts as the model asks, and cut them into parts that encode on their own.
 
-    def pre_tokens(self, text: str) -> list[str]:
-        """Normalize ``text`` as the model asks, and cut it into parts that encode on their own."""
-        return self._pre_token.findall(self.library.normalize(text))
+        A cut lies between any two bytes whose kinds are adjacent in no piece. In the usual models
+        that is before a space, around a digit, and between a word and its punctuation.
+        """
+        kinds, edges, data = _byte_kinds(map(self.library.normalize, texts))
+        is_cut = np.ones(len(kinds) + 1, bool)
+        is_cut[1:-1] = self._may_cut[kinds[:-1], kinds[1:]]
+        is_cut[edges] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        parts = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
+        return PreTokens(
+            parts.dictionary.to_numpy(zero_copy_only=False).tolist(),
+            parts.indices.to_numpy(),
+            np.searchsorted(cuts, edges),
+        )
 
 
-def _pre_token_pattern(pieces: Iterable[str]) -> re.Pattern:
-    """Cut before spaces, and between a word and its punctuation, where no piece spans the cut."""
-    listed = "\0".join(pieces)
-    if re.search(f"[^{SPACE}\0]{SPACE}", listed):
-        return re.compile(".+", re.DOTALL)
-    attached = set(re.findall(r"(?<=\w)\W", listed)) | {"_"}
-    detached = re.escape("".join(sorted(set(string.punctuation) - attached)))
-    return re.compile(rf"{SPACE}*+(?:\w++(?=[{SPACE}{detached}])|[^{SPACE}]+)|{SPACE}+")
+def _byte_kinds(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray, bytes]:
+    """Join texts in UTF-8, and return each byte's kind, the edges of the texts, and the bytes."""
+    encoded = [text.encode() for text in texts]
+    data, mark = b"".join(encoded), SPACE.encode()
+    # No UTF-8 text has the byte 255, so it can stand in for those of the mark.
+    kind_of = bytes([*range(128), *[OTHER_KIND] * 127, SPACE_KIND])
+    kinds = data.replace(mark, b"\xff" * len(mark)).translate(kind_of)
+    return np.frombuffer(kinds, np.uint8), np.cumsum([0, *map(len, encoded)]), data
