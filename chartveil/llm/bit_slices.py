@@ -48,7 +48,8 @@ def near_pairs(
         probe = np.repeat(np.arange(portion.start, portion.stop), counts)
         step = np.arange(len(probe)) - np.repeat(np.cumsum(counts) - counts, counts)
         block = first[probe] // LANES + step
-        lanes = _lanes_from(first[probe] - block * LANES) & ~_lanes_from(stop[probe] - block * LANES)
+        offset = block * LANES
+        lanes = _lanes_from(first[probe] - offset) & ~_lanes_from(stop[probe] - offset)
         alive, lanes = _within_radius(planes, values[probe], block, lanes, radius)
         row, lane = np.nonzero(bits_of(lanes))
         yield probe[alive][row], block[alive][row] * LANES + lane

@@ -49,9 +49,9 @@ def format_chats(
     """
     if turns_per_part < 1:
         raise ConfigurationError("A part must hold at least one turn.")
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     part = F.floor(F.col("turn") / turns_per_part).alias("part")
-    in_order = F.sort_array(F.collect_list(F.struct("turn", role.alias("role"), text.alias("text"))))
+    in_order = F.sort_array(F.collect_list(F.struct("turn", role, text)))
     return (
         turns.groupBy("conv_id", part)
         .agg(F.transform(in_order, lambda turn: _escaped(turn, trained_roles)).alias("turns"))

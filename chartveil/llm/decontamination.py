@@ -143,7 +143,9 @@ def _candidates(texts: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _containment(texts: DataFrame, items: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
+def _containment(
+    texts: DataFrame, items: DataFrame, candidates: DataFrame, width: int
+) -> DataFrame:
     """Return the exact containment of each candidate. Only suspected texts are shingled again."""
     suspected = texts.join(broadcast_if_small(candidates, ROW_BYTES), "digest", "left_semi")
     suspects = _with_shingle_set(first_per_group(suspected, ["digest"], ["digest"]), width)

@@ -162,7 +162,8 @@ def _zone(tag: str, attributes: dict) -> str | None:
     if tag in ZONE_TAGS or tag in ("html", "body", "main") or not attributes:
         return ZONE_TAGS.get(tag)
     names = " ".join([attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")])
-    zones = {_ZONE_OF_WORD.get(word.lower()) for word in _NAME_WORD.findall(_MODIFIER.sub("", names))}
+    words = _NAME_WORD.findall(_MODIFIER.sub("", names))
+    zones = {_ZONE_OF_WORD.get(word.lower()) for word in words}
     return next((zone for zone in ZONE_WORDS if zone in zones), None) if zones else None
 
 

@@ -79,7 +79,8 @@ def _subwords(texts: Sequence[str]) -> Iterator[tuple[slice, np.ndarray, np.ndar
             hashes = (hashes ^ hashes >> 15 ^ letters[last : last + size]) * np.uint32(0x9E3779B1)
             if last > 1:
                 in_word &= letters[last - 1 : last - 1 + size] != 0
-            buckets[last] = (hashes >> 32 - BUCKET_BITS) * (in_word if last else letters[:size] != 0)
+            is_subword = in_word if last else letters[:size] != 0
+            buckets[last] = (hashes >> 32 - BUCKET_BITS) * is_subword
         rows = slice(edges.searchsorted(start, "right") - 1, edges.searchsorted(start + size))
         yield rows, np.maximum(edges[rows] - start, 0), buckets
 

@@ -53,8 +53,8 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 1000) -> ChainModel:
             if stretches := [stretch for pair in pairs for stretch in _labelled_stretches(*pair)]:
                 yield pa.RecordBatch.from_pylist(stretches)
 
-    columns = ["html", "main_text"]
-    known = labelled.dropna(subset=columns).select(*(readable(name).alias(name) for name in columns))
+    known = labelled.select("html", "main_text").dropna()
+    known = known.withColumns({name: readable(name) for name in known.columns})
     drawn = known.where(draw("html") * known.count() < max_pages)
     stretches = drawn.mapInArrow(describe, "features array<array<string>>, labels array<boolean>")
     sample = stretches.orderBy(draw("features", "labels")).limit(2 * max_pages).toArrow()

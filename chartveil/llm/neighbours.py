@@ -209,6 +209,6 @@ def _search_shard(
         scores = inner_products(_matrix(queries["query"]), components, chosen)
         # One more than asked for, as the query may find itself.
         best = best_columns(np.nan_to_num(scores), min(k + 1, chosen.shape[1]))
-        found, scores = ids[np.take_along_axis(chosen, best, 1)], np.take_along_axis(scores, best, 1)
+        found, scores = (np.take_along_axis(each, best, 1) for each in (ids[chosen], scores))
         row, place = np.nonzero(found != query_ids[:, None])
         yield pa.record_batch([query_ids[row], found[row, place], scores[row, place]], _FOUND)

@@ -102,7 +102,8 @@ class _Composer:
                 zone = self._chance.choice([*STOCK_PHRASES, "sidebar", "comments"])
                 parts.append(self._named(zone, self._several(3, lambda: self._prose(60, zone))))
         if self._style == "tags":
-            return "<{0}>{1}</{0}>".format("article" if self._maybe(0.8) else "main", "".join(parts))
+            marker = "article" if self._maybe(0.8) else "main"
+            return f"<{marker}>{''.join(parts)}</{marker}>"
         return self._box("content", "".join(parts))
 
     def _line(self, tag: str, most_words: int, full_stop: float = 0.8) -> str:
@@ -148,7 +149,7 @@ class _Composer:
         return self._box("sidebar", self._several(3, widget))
 
     def _comments(self) -> str:
-        tag = self._chance.choice(["div", "div", "li", "article" if self._style == "tags" else "li"])
+        tag = self._chance.choice(["div", "li", "article" if self._style == "tags" else "div"])
         signed = self._maybe(0.7)
 
         def comment() -> str:

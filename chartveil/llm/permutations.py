@@ -37,7 +37,8 @@ class InvertedFile:
         """
         farthest = self.depth * (self.depth + 1)
         distances = np.full(queries.n_rows * self.n_rows, farthest, np.uint16)
-        for (asking, wanted), (rows, savings) in zip(queries._postings, self._postings, strict=True):
+        by_pivot = zip(queries._postings, self._postings, strict=True)
+        for (asking, wanted), (rows, savings) in by_pivot:
             cells = np.add.outer(asking * self.n_rows, rows).ravel()
             np.subtract.at(distances, cells, np.minimum.outer(wanted, savings).ravel())
         return distances.reshape(queries.n_rows, self.n_rows)

@@ -57,7 +57,8 @@ def page_main_texts(spark: SparkSession, source: Place) -> DataFrame:
     """Extract the article of every page, without menus, adverts, comments and the like."""
     pages = read_table(spark, source, "pages")
     extracted = extract_main_text(pages, bootstrap_extractor(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long")
+    return extracted.select("page_id", "url", "text", n_chars.alias("n_chars"))
 
 
 def piece_round_trips(spark: SparkSession, source: Place, model: Place | None = None) -> DataFrame:
@@ -72,7 +73,9 @@ def piece_round_trips(spark: SparkSession, source: Place, model: Place | None =
     )
 
 
-def unigram_token_counts(spark: SparkSession, source: Place, model: Place | None = None) -> DataFrame:
+def unigram_token_counts(
+    spark: SparkSession, source: Place, model: Place | None = None
+) -> DataFrame:
     """Count the pre-tokens and the unigram tokens of every document."""
     counted = count_tokens(read_table(spark, source, "documents"), read_model(spark, model))
     return counted.select("doc_id", "n_pre_tokens", "n_tokens")

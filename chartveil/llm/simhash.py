@@ -77,10 +77,10 @@ def group_near_duplicates(
     with Scratch(documents.sparkSession) as steps:
         nodes = steps.keep(rows.groupBy("node").agg(F.min("key").alias("key")))
         links = link_fingerprints(nodes, max_distance, bucket_blocks, tile_size)
-        linked = nodes.join(connected_components(links, "left", "right", steps.keep), "node", "left")
-        rooted = linked.withColumn("root", F.coalesce("root", "node"))
+        roots = connected_components(links, "left", "right", steps.keep)
+        rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         names = rooted.groupBy("root").agg(F.min("key").alias("component_id"))
-        components = scratch.keep(join_derived(rooted, names, "root").select("node", "component_id"))
+        components = scratch.keep(join_derived(rooted, names, "root").drop("root", "key"))
     return rows.join(components, "node").select(
         F.col("key").alias(key), F.col("node").alias("fingerprint"), "component_id"
     )
@@ -144,7 +144,8 @@ def _masks(max_distance: int, bucket_blocks: int) -> list[int]:
 def _tiles(members: DataFrame, tile_size: int) -> DataFrame:
     """Gather buckets as ``nodes``. A large one is dealt into parts, and any two form a tile."""
     sizes = members.groupBy("bucket").count().where(F.col("count") > 1)
-    n_parts = F.when(F.col("count") > tile_size, F.ceil(2 * F.col("count") / tile_size)).otherwise(1)
+    size = F.col("count")
+    n_parts = F.when(size > tile_size, F.ceil(2 * size / tile_size)).otherwise(1)
     dealt = join_derived(members, sizes.select("bucket", n_parts.alias("n_parts")), "bucket")
     part, other = F.pmod(F.xxhash64("node"), F.col("n_parts")), F.col("other")
     return (

@@ -3,12 +3,17 @@ texts AS (
     SELECT sha256(text) AS digest, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words
     FROM (SELECT text FROM documents UNION SELECT text FROM items)
 ),
+words AS (
+    SELECT digest, len(words) AS n_words, unnest(range(len(words))) AS place, unnest(words) AS word
+    FROM texts
+),
 shingles AS (
     SELECT DISTINCT digest,
-           unnest([array_to_string(words[i:i + 4], ' ')
-                   FOR i IN generate_series(1, greatest(len(words) - 4, 1))]) AS shingle
-    FROM texts
-    WHERE len(words) > 0
+           string_agg(word, ' ') OVER (
+               PARTITION BY digest ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+           ) AS shingle
+    FROM words
+    QUALIFY place < greatest(n_words - 4, 1)
 ),
 wanted AS (
     SELECT digest AS item, item_id, shingle, count(*) OVER (PARTITION BY digest) AS n_shingles
