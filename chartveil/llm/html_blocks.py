@@ -43,7 +43,7 @@ ZONE_TAGS = {
 ZONE_WORDS = {
     "comments": "comment comments discussion replies reply responses disqus",
     "advert": "ad ads advert adverts advertisement advertising banner promo sponsor sponsored",
-    "notice": "alert consent cookie cookies gdpr modal notice notification overlay popup",
+    "notice": "alert consent cookie cookies dialog gdpr modal notice notification overlay popup",
     "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination toolbar",
     "sidebar": "aside complementary rail recommended related side sidebar trending widget",
     "footer": "bottom colophon contentinfo copyright foot footer legal",
@@ -67,7 +67,7 @@ _COMMENTS_HEADING = re.compile(r"(?:\d+ |reader |leave a )?(?:comments?|response
 
 @dataclass(eq=False)
 class Element:
-    """An element, with the text and headings that lie anywhere inside it."""
+    """An element, with the text inside it that is not in a menu, sidebar or other furniture."""
 
     tag: str
     parent: Element | None
@@ -75,6 +75,7 @@ class Element:
     zone: str | None = None
     is_unread: bool = False
     depth: int = 0
+    n_boxes: int = 0
     n_chars: int = 0
     n_blocks: int = 0
     has_title: bool = False
@@ -115,6 +116,7 @@ class _BlockParser(HTMLParser):
         is_unread = parent.is_unread or tag in UNREAD_TAGS or _is_hidden(tag, attributes)
         zone = _zone(tag, attributes)
         self._current = Element(tag, parent, block_tag, zone, is_unread, parent.depth + 1)
+        self._current.n_boxes = parent.n_boxes + (tag in CONTAINER_TAGS)
         self.elements.append(self._current)
         self._open[tag] += 1
 
@@ -167,6 +169,11 @@ def _zone(tag: str, attributes: dict) -> str | None:
     return next((zone for zone in ZONE_WORDS if zone in zones), None) if zones else None
 
 
+def _boxes_below(title: Element, element: Element) -> int:
+    """Tell how many more containers an element lies in than the title does, from -1 to 3."""
+    return min(max(element.n_boxes - title.n_boxes, -1), 3)
+
+
 class Page:
     """The ``blocks`` of a page in order, with references decoded and white space collapsed."""
 
@@ -185,23 +192,26 @@ class Page:
         """Name what is true of each block: of its ancestors, its text and its place."""
         free = [block for block in self.blocks if self._zones[block.element] <= {"content"}]
         title = next((block for block in free if block.element.block_tag == "h1"), None)
-        marker = self._strongest_marker(free)
-        in_core, with_title = self._inside(self._core(free)), self._inside(self._around(title))
+        marker, marked = self._marked_part()
+        parts = (marked, self._core(free), self._around(title))
+        in_marked, in_core, with_title = map(self._inside, parts)
         stage, described = "before title" if title else "no title", []
         for block in self.blocks:
             element, lowered = block.element, block.text.lower()
             zones, tags = self._zones[element], self._tags[element]
             if block is title or _COMMENTS_HEADING.fullmatch(lowered):
                 stage = "after title" if block is title else "after comments heading"
-            marked = marker and f"{marker} {marker in tags or marker in zones}"
-            is_furniture = not zones <= {"content"}
+            place = f"in {marker} {element in in_marked}, furniture {not zones <= {'content'}}"
             described.append(
                 [
                     *[f"zone {zone}" for zone in sorted(zones)],
                     *[f"ancestor {tag}" for tag in sorted(tags)],
                     f"tag {element.block_tag}",
-                    f"marked {marked}, furniture {is_furniture}, h1 {element.block_tag == 'h1'}",
-                    f"marked {marked}, core {element in in_core}, title {element in with_title}",
+                    f"{place}, h1 {element.block_tag == 'h1'}",
+                    f"{place}, core {element in in_core}, title {title and element in with_title}",
+                    f"marked {marker and element in in_marked}",
+                    f"with title {title and element in with_title}",
+                    f"boxes below title {title and _boxes_below(title.element, element)}",
                     stage,
                     f"length {min(len(block.text).bit_length(), 10)}",
                     f"links {round(3 * block.link_share)}",
@@ -216,9 +226,10 @@ class Page:
             element.n_chars += round(len(text) * (1 - link_share))
             element.n_blocks += 1
         for element in reversed(self._elements[1:]):
-            element.parent.n_chars += element.n_chars
-            element.parent.n_blocks += element.n_blocks
             element.parent.has_title |= element.has_title or element.tag in ("h1", "main")
+            if element.zone in (None, "content") or element.has_title:
+                element.parent.n_chars += element.n_chars
+                element.parent.n_blocks += element.n_blocks
 
     def _inherited(self) -> tuple[dict, dict]:
         """Return for each element the zones and the block tags that it lies in."""
@@ -226,20 +237,31 @@ class Page:
         zones, tags = {root: frozenset()}, {root: frozenset()}
         for element in others:
             zones[element], tags[element] = zones[element.parent], tags[element.parent]
-            # A form or a named box around the title and most of the text is just the page's frame.
-            is_frame = element.has_title and 2 * element.n_chars > root.n_chars
-            if element.zone and not (is_frame and element.zone not in ("content", "header")):
+            if element.zone == "content" or element.zone and not self._is_frame(element):
                 zones[element] |= {element.zone}
             if element.tag in BLOCK_TAGS and element.tag not in ("html", "body"):
                 tags[element] |= {element.tag}
         return zones, tags
 
-    def _strongest_marker(self, free: list[Block]) -> str | None:
-        """Tell how the page marks its main text, if it does."""
-        found = set()
-        for _, element, _ in free:
-            found |= self._tags[element] | self._zones[element]
-        return next((marker for marker in ("article", "main", "content") if marker in found), None)
+    def _is_frame(self, element: Element) -> bool:
+        """Tell whether something named like furniture in fact wraps the page or its article."""
+        root = self._elements[0]
+        if element.tag == "form" and not root.n_blocks:
+            return True
+        holds_most = element.has_title and 2 * element.n_chars > root.n_chars
+        return holds_most and (element.zone != "header" or element.n_blocks > 2)
+
+    def _marked_part(self) -> tuple[str | None, Element | None]:
+        """Tell how the page marks its main text, if it does, and which element is so marked."""
+        for marker in ("article", "main", "content"):
+            marked = [
+                element
+                for element in self._elements
+                if marker in (element.tag, element.zone) and self._zones[element] <= {"content"}
+            ]
+            if marked := [element for element in marked if element.n_chars]:
+                return marker, max(marked, key=lambda each: (each.has_title, each.n_chars))
+        return None, None
 
     def _core(self, free: list[Block]) -> Element | None:
         """Return the container whose own blocks hold the most text outside links."""

@@ -1,7 +1,8 @@
 """Labelled pages for teams that have none: known articles, set in the layouts that sites use.
 
-A page marks its parts with HTML5 tags, with class names, or not at all. Its article may be a line
-or many screens, and its comments longer than the article, so that no single cue settles a block.
+A page marks its parts with HTML5 tags, with class names, or not at all, and a flat one names all but
+its article. That may be a line or many screens, and shorter than its comments, so that no single
+cue settles a block.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from html import escape
 
 from chartveil.llm.html_blocks import ZONE_TAGS, ZONE_WORDS
 
-STYLES = ("tags", "tags", "classes", "classes", "bare")
+STYLES = ("flat", *("tags", "classes", "bare") * 3)
+TABLE_GRID = "<table><tr><td>{}<tr><td>{}<td>{}<tr><td>{}</table>"
 
 STOCK_PHRASES = {
     "notice": ("We use cookies.", "Read our privacy policy.", "Subscribe to go on."),
@@ -41,9 +43,11 @@ class _Composer:
         before = self._some(0.6, self._notice, self._header, self._menu, self._advert)
         article = self._article()
         after = self._some(0.4, self._extras, self._advert, self._comments, self._form)
+        after += self._some(0.2, self._teasers)
         columns = [self._main(article + after), self._some(0.5, self._sidebar)]
         self._chance.shuffle(columns)
-        body = before + "".join(columns) + self._some(0.8, self._footer)
+        grid = TABLE_GRID if self._maybe(0.1) else "{}{}{}{}"
+        body = grid.format(before, *columns, self._some(0.8, self._footer))
         body += self._some(0.2, self._notice)
         frame = self._chance.choice(["{}", "{}", '<div id="page">{}</div>', "<form>{}</form>"])
         return f"<html><body>{frame.format(body)}</body></html>"
@@ -78,7 +82,7 @@ class _Composer:
     def _box(self, zone: str, inner: str) -> str:
         if self._style == "tags" and zone in _TAG_OF_ZONE and self._maybe(0.8):
             return f"<{_TAG_OF_ZONE[zone]}>{inner}</{_TAG_OF_ZONE[zone]}>"
-        if self._style == "bare" or self._maybe(0.15):
+        if self._style == "bare" or self._style != "flat" and self._maybe(0.25):
             return f"<div>{inner}</div>"
         return self._named(zone, inner)
 
@@ -96,15 +100,23 @@ class _Composer:
         if self._style != "bare" and self._maybe(0.2):
             parts = [self._box("header", "".join(parts))]
         tag = self._chance.choice(["p", "p", "p", "p", "div", "br"])
-        for _ in range(round(24 ** self._chance.random())):
-            parts.append(self._line(tag, 150) if self._maybe(0.85) else self._structure())
-            if self._style != "bare" and self._maybe(0.08):
-                zone = self._chance.choice([*STOCK_PHRASES, "sidebar", "comments"])
-                parts.append(self._named(zone, self._several(3, lambda: self._prose(60, zone))))
+        section = self._chance.choice(["{}"] * 4 + ["<div>{}</div>", "<section>{}</section>"])
+        for _ in range(round(5 ** self._chance.random())):
+            parts.append(section.format(self._several(5, lambda: self._paragraph(tag))))
+            parts.append(self._some(0.2, self._interruption))
         if self._style == "tags":
             marker = "article" if self._maybe(0.8) else "main"
             return f"<{marker}>{''.join(parts)}</{marker}>"
-        return self._box("content", "".join(parts))
+        return "".join(parts) if self._style == "flat" else self._box("content", "".join(parts))
+
+    def _paragraph(self, tag: str) -> str:
+        return self._line(tag, 150) if self._maybe(0.85) else self._structure()
+
+    def _interruption(self) -> str:
+        if self._style == "bare":
+            return self._links(10)
+        zone = self._chance.choice([*STOCK_PHRASES, "sidebar", "comments"])
+        return self._named(zone, self._several(3, lambda: self._prose(60, zone)))
 
     def _line(self, tag: str, most_words: int, full_stop: float = 0.8) -> str:
         """Return a block of the article, now and then with a link or a stock phrase in it."""
@@ -156,8 +168,15 @@ class _Composer:
             return f"<{tag}>{self._label('div', 3) * signed}{self._prose(100)}</{tag}>"
 
         heading = self._chance.choice(["", "<h2>Comments</h2>", "<h3>12 responses</h3>"])
-        box = self._named if tag == "article" else self._box
-        return box("comments", heading + self._several(8, comment))
+        return self._box("comments", heading + self._several(8, comment))
+
+    def _teasers(self) -> str:
+        tag = "article" if self._style == "tags" else "div"
+
+        def teaser() -> str:
+            return f"<{tag}><h3>{self._label('a', 10)}</h3>{self._prose(30)}</{tag}>"
+
+        return f"<div>{self._several(4, teaser)}</div>"
 
     def _footer(self) -> str:
         return self._box("footer", self._some(0.5, self._links) + self._prose(40, "footer"))
