@@ -16,7 +16,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartveil.llm.batches import BATCH_BYTES, map_characters, map_texts, slices
+from chartveil.llm.batches import BATCH_BYTES, TextFunction, map_characters, map_texts, slices
 from chartveil.llm.pair_agenda import NO_PIECE, SideBySide, merge_pairs
 from chartveil.llm.vocabulary import SPACE, TOKENIZER_BATCH_BYTES, Vocabulary
 
@@ -147,6 +147,22 @@ def encode_pieces(
     return documents.withColumn("ids", ids)
 
 
+def round_trip_pieces(documents: DataFrame, model: bytes, text: str = "text") -> DataFrame:
+    """Do both ``encode_pieces`` and ``decode_pieces``, with one Python worker per task, not two."""
+
+    def start() -> TextFunction:
+        encoder, decoder = Encoder(model), Decoder(model)
+
+        def round_trip(texts: list[str]) -> pa.Array:
+            ids = encoder(texts)
+            return pa.StructArray.from_arrays([ids, decoder(ids)], ["ids", "decoded"])
+
+        return round_trip
+
+    both = map_texts(text, start, "struct<ids: array<int>, decoded: string>", TOKENIZER_BATCH_BYTES)
+    return documents.withColumns({name: both[name] for name in ("ids", "decoded")})
+
+
 def decode_pieces(encoded: DataFrame, model: bytes, ids: str = "ids") -> DataFrame:
     """Add ``decoded``, the text that the ids spell, replacing a column of that name.
 
