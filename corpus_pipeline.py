@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chartveil.llm.decontamination import drop_contaminated
 from chartveil.llm.language import fit_language_model, identify_language
-from chartveil.llm.pieces import decode_pieces, encode_pieces
+from chartveil.llm.pieces import round_trip_pieces
 from chartveil.llm.queries import TOXIC_FROM, read_table
 from chartveil.llm.simhash import drop_near_duplicates
 from chartveil.llm.toxicity import fit_toxicity, score_toxicity
@@ -49,8 +49,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace the text by its ``ids`` and ``n_tokens``, and tell if decoding gives it back."""
-    model = read_model(spark)
-    decoded = decode_pieces(encode_pieces(docs, model), model)
+    decoded = round_trip_pieces(docs, read_model(spark))
     is_lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
     added = {"n_tokens": F.size("ids").cast("long"), "is_lossless": is_lossless}
     return decoded.withColumns(added).drop("text", "decoded")
