@@ -29,6 +29,9 @@ from chartveil.sources.locations import Scratch
 SEED = 42
 N_BITS = 64
 VALUES_AT_ONCE = 2**18
+# Bucket keys are made so long that about this many unrelated fingerprints share one at most.
+STRANGERS_PER_BUCKET = 1024
+MOST_BUCKET_BLOCKS = 4
 
 
 def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
@@ -58,14 +61,11 @@ def group_near_duplicates(
     text: str = "text",
     shingle_words: int = 4,
     max_distance: int = 4,
-    bucket_blocks: int = 2,
-    tile_size: int = 4096,
 ) -> DataFrame:
     """Return every row's ``key``, ``fingerprint`` and ``component_id``.
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is
-    the smallest key that links lead to. ``bucket_blocks`` and ``tile_size`` only shape the work,
-    see ``link_fingerprints``.
+    the smallest key that links lead to.
 
     Null and blank texts share the fingerprint 0. Repeated rows stay. A row with a null key links
     like any other, and a group without any key has a null id. Other columns are ignored.
@@ -76,7 +76,7 @@ def group_near_duplicates(
     )
     with Scratch(documents.sparkSession) as steps:
         nodes = steps.keep(rows.groupBy("node").agg(F.min("key").alias("key")))
-        links = link_fingerprints(nodes, max_distance, bucket_blocks, tile_size)
+        links = link_fingerprints(nodes, max_distance, blocks_for(nodes.count(), max_distance))
         roots = connected_components(links, "left", "right", steps.keep)
         rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         names = rooted.groupBy("root").agg(F.min("key").alias("component_id"))
@@ -107,14 +107,25 @@ def drop_near_duplicates(
     return once.join(firsts, "identity", "left_semi").select("row.*")
 
 
+def blocks_for(n_fingerprints: int, max_distance: int) -> int:
+    """Return on how many blocks a bucket's members should agree. That shapes the work only.
+
+    With more, buckets are smaller but each fingerprint is in more of them. At distance 4, two
+    blocks give 15 keys of 21 bits, three give 35 of 27 bits, and four give 70 of 32 bits.
+    """
+    for blocks in range(2, MOST_BUCKET_BLOCKS):
+        key_bits = N_BITS * blocks // max(max_distance + blocks, 1)
+        if n_fingerprints <= STRANGERS_PER_BUCKET * 2**key_bits:
+            return blocks
+    return MOST_BUCKET_BLOCKS
+
+
 def link_fingerprints(
     nodes: DataFrame, max_distance: int, bucket_blocks: int = 2, tile_size: int = 4096
 ) -> DataFrame:
     """Return links (``left``, ``right``) that connect just what all near pairs of ``node`` would.
 
-    A bucket's members agree on ``bucket_blocks`` blocks. With more, buckets are smaller but each
-    fingerprint is in more of them: at distance 4, two give 15 keys of 21 bits and three give 35 of
-    27, which pays from some billions of documents. A tile has about ``tile_size`` members at most.
+    A bucket's members agree on ``bucket_blocks`` blocks. A tile has up to about ``tile_size``.
     """
     if max_distance < 0 or bucket_blocks < 1 or max_distance + bucket_blocks > N_BITS:
         raise ConfigurationError("The distance and the blocks must fit into 64 bits.")

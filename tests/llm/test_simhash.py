@@ -9,7 +9,7 @@ import xxhash
 
 from chartveil.llm.bit_slices import near_pairs
 from chartveil.llm.queries import simhash_groups
-from chartveil.llm.simhash import drop_near_duplicates, link_fingerprints
+from chartveil.llm.simhash import blocks_for, drop_near_duplicates, link_fingerprints
 from tests.llm.support import ODD_TEXTS, prose, table, write_corpus
 from tests.support.extracts import read_table
 
@@ -65,6 +65,10 @@ def test_links_connect_what_all_pairs_would_in_any_buckets(spark, bucket_blocks,
     assert len(links) < len(all_near(values, 4)) / 4
 
 
+def test_bucket_keys_grow_with_the_corpus():
+    assert [blocks_for(n_fingerprints, 4) for n_fingerprints in (0, 10**10, 10**12)] == [2, 3, 4]
+
+
 def test_groups_equal_those_of_comparing_all_documents(spark, sample, tmp_path):
     texts = [row["text"] for row in read_table(sample / "documents.parquet")]
     texts += [*ODD_TEXTS, "A B", "a\x0bb", "É b", "é b", "a\x1cb", prose(0, 30_000)]
