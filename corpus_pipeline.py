@@ -1,7 +1,9 @@
 """From raw documents to token ids that are ready for training.
 
 Each stage takes what the one before it kept. All but the last only remove rows, and leave every
-column as it is.
+column as it is, whatever its name. A row with a null id, language or source is judged by its text
+like any other. One without a letter in its text leaves at the second stage, and repeats at the
+third. An empty table gives an empty result.
 """
 
 from __future__ import annotations
