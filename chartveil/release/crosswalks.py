@@ -26,7 +26,7 @@ from chartveil.plans.identities import Pseudonyms
 from chartveil.release.consent import WithdrawnPatients
 from chartveil.session import count_tasks, run_each
 from chartveil.sources.extract import Extract, Source, open_extract
-from chartveil.sources.locations import Location, Place, Scratch, open_workspace
+from chartveil.sources.locations import FINISHED, Location, Place, Scratch, open_workspace
 from chartveil.sources.tables import BatchTable
 
 # The first research ids of encounters and providers.
@@ -41,6 +41,8 @@ VAULT_FOLDER = "vault"
 RELEASE_FOLDER = "release"
 
 KEY_FILE = "_key"
+# Marks a vault whose batches are recorded as finished, which those of version 0.1 were not.
+RECORDS_FILE = "_keeps_records"
 
 
 class Crosswalk(ABC):
@@ -75,6 +77,16 @@ class Crosswalk(ABC):
             if batch == 1 or numbered.n_rows:
                 self._issue(batch, numbered, ids)
 
+    def record_old_batches(self) -> None:
+        """Take every batch folder for finished, so that no pseudonym is issued a second time."""
+        names = (name.partition("=") for name in self.table.location.names())
+        n_issued = 0
+        for number in sorted(int(number) for label, _, number in names if label == "batch"):
+            batch = self.table.batch(number)
+            n_issued += batch.read().count()
+            if not batch.exists():
+                (batch.location / FINISHED).write_text(str(n_issued))
+
     @abstractmethod
     def _issue(self, batch: int, new_ids: Numbered, wanted: DataFrame) -> None:
         """Store pseudonyms for ``new_ids``, whose ``index`` goes on from the ids issued so far."""
@@ -164,6 +176,10 @@ class Vault:
         self.encounters = SequenceCrosswalk(encounters, "pat_enc", key, FIRST_ENCOUNTERID)
         self.providers = SequenceCrosswalk(providers, "pat_enc", key, FIRST_PROVIDERID)
         self.withdrawn = WithdrawnPatients(folder)
+        if not (folder / RECORDS_FILE).exists():
+            for crosswalk in self._all():
+                crosswalk.record_old_batches()
+            (folder / RECORDS_FILE).write_text("")
 
     @staticmethod
     def exists(folder: Location) -> bool:

@@ -149,12 +149,15 @@ class Location:
 
 
 def open_workspace(spark: SparkSession, workspace: Place | None, job: str) -> Location:
-    """Return ``workspace``, or without one a new folder for ``job`` in the shared folder."""
+    """Return ``workspace``, or a new folder for ``job`` that lasts as long as the application."""
     return _new_folder(spark, job) if workspace is None else Location(spark, workspace)
 
 
 def _new_folder(spark: SparkSession, purpose: str) -> Location:
-    return Location(spark, f"{shared_folder(spark)}/chartveil/{purpose}-{uuid.uuid4().hex}")
+    folder = Location(spark, f"{shared_folder(spark)}/chartveil/{purpose}-{uuid.uuid4().hex}")
+    folder.make_folder()
+    folder._files.deleteOnExit(folder._hadoop_path)
+    return folder
 
 
 class Scratch:
@@ -166,8 +169,6 @@ class Scratch:
 
     def __init__(self, spark: SparkSession) -> None:
         self._folder = _new_folder(spark, "work")
-        self._folder.make_folder()
-        self._folder._files.deleteOnExit(self._folder._hadoop_path)
 
     def __enter__(self) -> Scratch:
         return self

@@ -134,6 +134,9 @@ class BatchTable:
         self, number: int, rows: DataFrame, check: Check | None = None, note: str = ""
     ) -> bool:
         """Add a batch unless it is there already, as after a restart. Tell whether it was added."""
+        begun = {name for name in self.location.names() if name.startswith("batch=")}
+        if unfinished := begun - {*self.location.finished_names(), f"batch={number}"}:
+            raise TargetError(f"{self.location}/{min(unfinished)} must be finished first.")
         return self.batch(number).publish(rows, check, note)
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
@@ -191,7 +194,7 @@ class KeyedTable:
             rows = rows.withColumn("deleted", F.lit(False))
         self.changes.append(batch, rows, note=note)
         if self._needs_snapshot():
-            self._snapshots.append(batch, self.newest())
+            self._snapshots.batch(batch).publish(self.newest())
         return True
 
     def next_batch(self) -> int:

@@ -1,6 +1,7 @@
 """Pseudonyms: one-to-one, evenly spread, secret and stable."""
 
 import re
+import shutil
 
 import numpy as np
 import pytest
@@ -15,7 +16,10 @@ from chartveil.functions.pseudonyms import (
     with_patid,
 )
 from chartveil.release import crosswalks
+from chartveil.release.crosswalks import RECORDS_FILE, Vault
 from chartveil.release.studies import study_cohort_release
+from chartveil.sources.extract import Extract
+from chartveil.sources.locations import FINISHED, Location
 from tests.support.extracts import read_table, visit, write_extract
 from tests.support.results import (
     assert_consecutive,
@@ -144,3 +148,16 @@ def test_a_study_gets_its_cohort_under_own_ids_and_shifted_days(source, run):
 def test_two_studies_share_no_ids(spark, awkward):
     first, second = (rows_of(study_cohort_release(spark, awkward)) for _ in range(2))
     assert first and set(column(first, "study_id")).isdisjoint(column(second, "study_id"))
+
+
+def test_a_vault_from_before_finish_records_keeps_its_pseudonyms(spark, awkward, tmp_path):
+    earlier, _ = Extract(spark, awkward).split_at("2021-01-01", "pat_enc")
+    issued = Vault(Location(spark, tmp_path / "new")).encounters
+    issued.extend(earlier.table("pat_enc"))
+    records = shutil.ignore_patterns(f"*{FINISHED}*", f"*{RECORDS_FILE}*")
+    shutil.copytree(tmp_path / "new", tmp_path / "old", ignore=records)
+
+    extended = Vault(Location(spark, tmp_path / "old")).encounters
+    extended.extend(Extract(spark, awkward).table("pat_enc"))
+    assert set(issued.read().collect()) < set(extended.read().collect())
+    assert_consecutive([row.encounterid for row in extended.read().collect()], 9_999_999)

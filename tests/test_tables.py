@@ -48,6 +48,8 @@ def test_a_folder_that_was_only_half_copied_is_no_table(spark, folder, monkeypat
         table.append(1, rows)
     assert folder.names() == ["batch=1"]
     assert not table.batch(1).exists() and table.read().isEmpty()
+    with pytest.raises(TargetError, match="finished first"):
+        table.append(2, rows)
     assert table.append(1, rows, note="second attempt")
     assert (table.read().count(), table.last_note("")) == (10, "second attempt")
 
