@@ -57,6 +57,8 @@ _ZONE_OF_WORD = {word: zone for zone, words in ZONE_WORDS.items() for word in wo
 _MODIFIER = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# No character has such a number, and Python refuses to read one of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 
 _STOCK_PHRASE = re.compile(
     r"©|all rights reserved|cookies|privacy policy|terms of|advertisement|sponsored|subscribe"
@@ -179,7 +181,7 @@ class Page:
 
     def __init__(self, html: str) -> None:
         parser = _BlockParser()
-        parser.feed(html)
+        parser.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
         # What is left over is text that may end in a reference, or markup that was cut off.
         if not re.match("<[a-zA-Z/!?]", parser.rawdata):
             parser.close()

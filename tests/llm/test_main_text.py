@@ -66,9 +66,10 @@ def test_viterbi_and_marginals_agree_with_listing_all_labellings():
         ('<script>"</p><p>x"</script><style>p{}</style><!-- <p>y --><title>t</title>z', ["z"]),
         ('<p hidden>x</p><div style="display: none">y</div><a title="a>b">1 < 2', ["1 < 2"]),
         ("</div></p><![odd[x]]><p>a<p class='cut", ["a"]),
+        (f"a&#{'9' * 5000};&#xD800;", ["a\ufffd\ufffd"]),
         ("<div>" * 20_000 + "deep &amp", ["deep &"]),
     ],
-    ids=["references", "scripts", "hidden", "broken", "deep"],
+    ids=["references", "scripts", "hidden", "broken", "no characters", "deep"],
 )
 def test_sloppy_markup_gives_the_blocks_that_a_reader_sees(html, blocks):
     page = Page(html)
