@@ -42,7 +42,7 @@ def compare_releases(earlier: Location, later: Location) -> DataFrame:
     """Show what a study loses and gains when it moves from one release to the next.
 
     Both must have been made with one vault. The result has a row per table that both hold, with
-    the rows kept, lost and gained, and the patients who vanish from it or first appear in it.
+    the rows kept, lost and gained, and likewise the patients.
     Row numbers are ignored, and a row that changed counts as lost and gained.
     """
     require_tables(earlier)
@@ -76,6 +76,7 @@ def _compare_table(name: str, earlier: Location, later: Location) -> DataFrame:
             total("kept").alias("n_rows_kept"),
             total(F.col("before") - F.col("kept")).alias("n_rows_lost"),
             total(F.col("after") - F.col("kept")).alias("n_rows_gained"),
+            F.count_if(F.least("before", "after") > 0).alias("n_patients_kept"),
             F.count_if(F.col("after") == 0).alias("n_patients_lost"),
             F.count_if(F.col("before") == 0).alias("n_patients_gained"),
         )

@@ -70,5 +70,5 @@ def test_merging_and_streaming_store_the_same_periods(spark, awkward, tmp_path):
     assert chartveil("merge", "enrollment", batch=0, **places) == DONE
     job = STREAMS["enrollment"](Extract(spark, awkward), tmp_path / "landing", tmp_path)
     streamed = without(rows_of(job.result()), "n_encounters")
-    merged = without(read_table(tmp_path / "contact_periods/changes"), "batch")
+    merged = without(read_table(tmp_path / "contact_periods/changes"), "batch", "deleted")
     assert streamed and all(period in merged for period in streamed)

@@ -227,6 +227,7 @@ def test_releases_are_compared_by_content_and_not_by_row_number(spark, awkward,
             "n_rows_kept": len(read_table(earlier / name)) - removed,
             "n_rows_lost": removed,
             "n_rows_gained": added,
+            "n_patients_kept": len(set(column(read_table(earlier / name), "patid"))) - lost,
             "n_patients_lost": lost,
             "n_patients_gained": gained,
         }
