@@ -9,12 +9,13 @@ are ranked again by their exact inner product. A task holds one shard and one bl
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ from chartveil.llm.permutations import (
 )
 from chartveil.operators.ranking import first_per_group, top_per_group
 from chartveil.sources.locations import Scratch
+from chartveil.sources.schemas import ddl, no_rows
 
 SAMPLE_PER_PIVOT = 4
 QUERIES_PER_BLOCK = 8192
@@ -37,8 +39,7 @@ QUERIES_AT_ONCE = 256
 # However small a shard is, a query reranks this many candidates per wanted neighbour.
 CANDIDATES_PER_NEIGHBOUR = 8
 
-RESULT = "query_id long, rank int, vec_id long, score double"
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+FOUND = {"effort": "bigint", "query_id": "bigint", "vec_id": "bigint", "score": "double"}
 
 
 class Effort(NamedTuple):
@@ -103,6 +104,7 @@ def build_index(
         for place, size in ordered.groupBy(cell).count().collect():
             sizes[place] = size
         starts = np.cumsum(sizes) - sizes
+        shard_size = math.ceil(usual["count"] / math.ceil(usual["count"] / shard_size))
         place = F.lit(starts)[cell] + F.pmod(F.xxhash64("vec_id"), F.lit(sizes)[cell])
         entries = ordered.withColumn("shard", F.floor(place / shard_size))
         cell_shards = np.stack([starts, np.maximum(starts + sizes - 1, starts)]) // shard_size
@@ -116,25 +118,7 @@ def search(index: PermutationIndex, queries: DataFrame, k: int, effort: Effort)
     the exact inner product in double precision, and a tie goes to the smaller key. A query gets
     all other vectors if they are fewer than ``k``, and none if its length is not the index's.
     """
-    pivots = index.pivots
-    if pivots is None:
-        return queries.sparkSession.createDataFrame([], RESULT)
-    queries = queries.where(F.size("vector") == pivots.directions.shape[1])
-    n_blocks = max(math.ceil(queries.count() / QUERIES_PER_BLOCK), 1)
-    visits = _visits(index, queries, effort).withColumn(
-        "block", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks))
-    )
-    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1)))
-    shards = index.entries.withColumn("block", every_block)
-
-    def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
-        found = _search_shard(pivots, block, shard, k, effort) if block and shard else []
-        return pa.Table.from_batches(found, _FOUND)
-
-    tiles = visits.groupBy("shard", "block").cogroup(shards.groupBy("shard", "block"))
-    found = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score double")
-    best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    return _search(index, queries, k, [effort]).select("query_id", "rank", "vec_id", "score")
 
 
 def choose_effort(
@@ -142,20 +126,44 @@ def choose_effort(
 ) -> tuple[Effort, float]:
     """Return the least effort that reaches ``recall``, and the recall that it was measured at.
 
-    Up to ``n_trials`` of the queries are compared with every vector, to know what there is to find.
+    Up to ``n_trials`` of the queries try every effort, all in one pass over the index. The last
+    compares them with every vector, and so tells what there is to find.
     """
+    efforts = (*EFFORTS, EXHAUSTIVE)
     with Scratch(queries.sparkSession) as steps:
         trials = steps.keep(sample_rows(queries, "vec_id", queries.count(), n_trials))
+        rows = _search(index, trials, k, efforts).collect()
+    found = [{(r.query_id, r.vec_id) for r in rows if r.effort == n} for n in range(len(efforts))]
+    recalls = [len(pairs & found[-1]) / len(found[-1]) if rows else 1.0 for pairs in found]
+    return next(pair for pair in zip(efforts, recalls, strict=True) if pair[1] >= min(recall, 1.0))
 
-        def neighbours(effort: Effort) -> set:
-            return set(search(index, trials, k, effort).select("query_id", "vec_id").collect())
 
-        wanted = neighbours(EXHAUSTIVE)
-        for effort in EFFORTS:
-            measured = len(neighbours(effort) & wanted) / len(wanted) if wanted else 1.0
-            if measured >= recall:
-                return effort, measured
-    return EXHAUSTIVE, 1.0
+def _search(
+    index: PermutationIndex, queries: DataFrame, k: int, efforts: Sequence[Effort]
+) -> DataFrame:
+    """Search once with each of ``efforts``, whose place is in the column ``effort``."""
+    pivots = index.pivots
+    if pivots is None:
+        return no_rows(queries.sparkSession, {**FOUND, "rank": "int"})
+    queries = queries.where(F.size("vector") == pivots.directions.shape[1])
+    n_blocks = max(math.ceil(len(efforts) * queries.count() / QUERIES_PER_BLOCK), 1)
+    block_of_query = F.pmod(F.xxhash64("query_id"), F.lit(n_blocks))
+    visits = _visits(index, queries, efforts).withColumn("block", block_of_query)
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1)))
+    shards = index.entries.withColumn("block", every_block)
+
+    def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
+        found = [pa.record_batch([*[np.empty(0, int)] * 3, np.empty(0)], list(FOUND))]
+        for number, effort in enumerate(efforts):
+            if shard and (asking := block.filter(pc.field("effort") == number)):
+                for columns in _search_shard(pivots, asking, shard, k, effort):
+                    tag = np.full(len(columns[0]), number)
+                    found.append(pa.record_batch([tag, *columns], list(FOUND)))
+        return pa.Table.from_batches(found)
+
+    tiles = visits.groupBy("shard", "block").cogroup(shards.groupBy("shard", "block"))
+    found = tiles.applyInArrow(search_tile, ddl(FOUND))
+    return top_per_group(found, ["effort", "query_id"], [F.desc("score"), "vec_id"], k, "rank")
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
@@ -174,23 +182,29 @@ def _nearest(pivots: Pivots, n_nearest: int) -> Column:
     return F.arrow_udf(order, "array<short>")("vector")
 
 
-def _visits(index: PermutationIndex, queries: DataFrame, effort: Effort) -> DataFrame:
-    """Repeat each query for every shard that holds part of one of its nearest cells."""
-    n_cells, depth = math.ceil(effort.cells * len(index.pivots)), index.pivots.depth
+def _visits(index: PermutationIndex, queries: DataFrame, efforts: Sequence[Effort]) -> DataFrame:
+    """Repeat each query for every effort, and every shard that holds part of its nearest cells."""
+    n_cells = [math.ceil(effort.cells * len(index.pivots)) for effort in efforts]
     first, last = map(F.lit, index.cell_shards)
-    cells = F.slice("nearest", 1, n_cells).cast("array<int>")
+    cells = F.slice("nearest", 1, F.col("n_cells")).cast("array<int>")
     shards = F.flatten(F.transform(cells, lambda cell: F.sequence(first[cell], last[cell])))
-    return queries.withColumn("nearest", _nearest(index.pivots, max(n_cells, depth))).select(
-        F.col("vec_id").alias("query_id"),
-        F.col("vector").alias("query"),
-        F.slice("nearest", 1, depth).alias("permutation"),
-        F.explode(F.array_distinct(shards)).alias("shard"),
+    return (
+        queries.withColumn("nearest", _nearest(index.pivots, max(*n_cells, index.pivots.depth)))
+        .select("*", F.posexplode(F.lit(n_cells)).alias("effort", "n_cells"))
+        .select(
+            "effort",
+            F.col("vec_id").alias("query_id"),
+            F.col("vector").alias("query"),
+            F.slice("nearest", 1, index.pivots.depth).alias("permutation"),
+            F.explode(F.array_distinct(shards)).alias("shard"),
+        )
     )
 
 
 def _search_shard(
     pivots: Pivots, block: pa.Table, shard: pa.Table, k: int, effort: Effort
-) -> Iterator[pa.RecordBatch]:
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Yield the query ids, vector ids and scores of each query's best in the shard."""
     shard = shard.sort_by("vec_id")
     ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["vector"])
     components, (_, norms) = np.ascontiguousarray(vectors.T), split_norms(vectors)
@@ -211,4 +225,4 @@ def _search_shard(
         best = best_columns(np.nan_to_num(scores), min(k + 1, chosen.shape[1]))
         found, scores = (np.take_along_axis(each, best, 1) for each in (ids[chosen], scores))
         row, place = np.nonzero(found != query_ids[:, None])
-        yield pa.record_batch([query_ids[row], found[row, place], scores[row, place]], _FOUND)
+        yield query_ids[row], found[row, place], scores[row, place]
