@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from chartveil.errors import ConfigurationError
 from chartveil.llm.frames import attach, broadcast_if_small
-from chartveil.operators.joins import join_derived
 from chartveil.operators.ranking import first_per_group
 from chartveil.sources.locations import Scratch
 
@@ -152,7 +151,8 @@ def _containment(
     item_bytes = ROW_BYTES + 2 * F.octet_length(F.array_join("wanted", " "))
     wanted = broadcast_if_small(items.withColumnRenamed("shingles", "wanted"), item_bytes)
     share = F.size(F.array_intersect("shingles", "wanted")) / F.size("wanted")
-    pairs = join_derived(candidates.join(wanted, "item"), suspects, "digest")
+    # The suspects lie by digest already, so their shingles are never shuffled.
+    pairs = candidates.join(wanted, "item").join(suspects, "digest")
     return pairs.select("digest", "item_id", share.alias("containment"))
 
 
