@@ -57,7 +57,7 @@ def mortality_risk(spark: SparkSession, source: Source, year: int = 2022) -> Dat
 def _fit(history: DataFrame, n_patients: int) -> LogisticRegressionModel:
     """Learn from all features. The penalty shrinks a diagnosis the more, the rarer it is."""
     learner = LogisticRegression(
-        regParam=1 / (n_patients * PRIOR_DEVIATION**2), standardization=False, tol=1e-5
+        regParam=1 / (n_patients * PRIOR_DEVIATION**2), standardization=False, tol=1e-4
     )
     labeled = history.withColumn("label", F.col("died").cast("double"))
     with training_rows(labeled, "pat_id", n_patients) as rows:
