@@ -1,8 +1,8 @@
 """Labelled pages for teams that have none: known articles, set in the layouts that sites use.
 
-A page marks its parts with HTML5 tags, with class names, or not at all, and a flat one names all but
-its article. That may be a line or many screens, and shorter than its comments, so that no single
-cue settles a block.
+A page marks its parts with HTML5 tags, with class names, or not at all, and a flat one names all
+but its article. That may be a line or many screens, and shorter than its comments, so that no
+single cue settles a block.
 """
 
 from __future__ import annotations
