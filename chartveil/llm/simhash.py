@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from chartveil.errors import ConfigurationError
 from chartveil.llm.batches import map_each_text, slices
 from chartveil.llm.bit_slices import bits_of, near_pairs
+from chartveil.llm.frames import broadcast_if_small
 from chartveil.operators.components import connected_components
 from chartveil.operators.joins import join_derived
 from chartveil.operators.ranking import first_per_group
@@ -100,11 +101,18 @@ def drop_near_duplicates(
     )
     named = documents.select(identity.alias("identity"), F.col(text).alias("text"))
     groups = group_near_duplicates(named, "identity", "text", **options)
-    firsts = groups.select(F.col("component_id").alias("identity")).distinct()
+    is_first = F.col("identity") == F.col("component_id")
+    counted = groups.groupBy("identity", is_first.alias("is_first")).count()
+    # Most rows are alone or first in their group. Only the others have to be looked up.
+    others = Scratch(documents.sparkSession).keep(counted.where("count > 1 OR NOT is_first"))
     rows = documents.select(identity.alias("identity"), F.struct("*").alias("row"))
-    rest = F.to_json(F.col("row").dropFields(text))
-    once = first_per_group(rows, ["identity"], [rest])
-    return once.join(firsts, "identity", "left_semi").select("row.*")
+    row_bytes = F.octet_length(F.to_json("identity"))
+    kept = rows.join(broadcast_if_small(others, row_bytes), "identity", "left_anti")
+    if not (repeated := others.where("is_first")).isEmpty():
+        copies = rows.join(broadcast_if_small(repeated, row_bytes), "identity", "left_semi")
+        rest = F.to_json(F.col("row").dropFields(text))
+        kept = kept.union(first_per_group(copies, ["identity"], [rest]))
+    return kept.select("row.*")
 
 
 def blocks_for(n_fingerprints: int, max_distance: int) -> int:
