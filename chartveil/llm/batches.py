@@ -8,13 +8,18 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from chartveil.session import apply_defaults
+
 BATCH_BYTES = 2**20
 
+# A task holds several copies of an Arrow batch outside the heap, so those of texts are kept small.
+ARROW_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 TextFunction = Callable[[list[str]], Sequence | pa.Array]
 
 
@@ -55,7 +60,11 @@ def map_texts(
     result_type: str,
     batch_bytes: int = BATCH_BYTES,
 ) -> Column:
-    """Compute one value per text. Each task calls ``start`` once, for its batch function."""
+    """Compute one value per text. Each task calls ``start`` once, for its batch function.
+
+    The session gets ``ARROW_DEFAULTS``, unless its owner has chosen otherwise.
+    """
+    apply_defaults(SparkSession.active(), ARROW_DEFAULTS)
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
