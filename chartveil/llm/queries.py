@@ -9,7 +9,7 @@ from chartveil.llm.decontamination import flag_contamination
 from chartveil.llm.language import fit_language_model, identify_language
 from chartveil.llm.main_text import bootstrap_extractor, extract_main_text
 from chartveil.llm.neighbours import build_index, choose_effort, search, usable_vectors
-from chartveil.llm.pieces import decode_pieces, encode_pieces
+from chartveil.llm.pieces import round_trip_pieces
 from chartveil.llm.simhash import group_near_duplicates
 from chartveil.llm.token_counts import count_tokens
 from chartveil.llm.toxicity import fit_toxicity, score_toxicity
@@ -63,9 +63,8 @@ def page_main_texts(spark: SparkSession, source: Place) -> DataFrame:
 
 def piece_round_trips(spark: SparkSession, source: Place, model: Place | None = None) -> DataFrame:
     """Encode every document into SentencePiece ids and decode it, and return digests of both."""
-    vocabulary = read_model(spark, model)
-    encoded = encode_pieces(read_table(spark, source, "documents"), vocabulary)
-    return decode_pieces(encoded, vocabulary).select(
+    documents = read_table(spark, source, "documents")
+    return round_trip_pieces(documents, read_model(spark, model)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
