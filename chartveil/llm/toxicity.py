@@ -6,17 +6,17 @@ learned lexicon. No weight is negative, so friendly words can't cancel an insult
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartveil.llm.batches import Memo, TextFunction, map_texts
+from chartveil.llm.batches import TextFunction, map_texts, text_batches
 from chartveil.llm.deobfuscation import Restorer, fit_character_model, restored
 from chartveil.llm.frames import draw, sample_per_class
 from chartveil.llm.optimizer import maximize
@@ -24,8 +24,9 @@ from chartveil.operators.ranking import first_per_group
 from chartveil.sources.locations import Scratch
 
 STEM_LENGTHS = (4, 5, 6, 7)
-# A term is considered if its share of toxic texts is this many standard errors above the usual.
-MIN_Z_SCORE = 3.0
+# A term is considered if it multiplies the odds of a text being toxic by this much, and its share
+# of toxic texts is this many standard errors above the usual one.
+MIN_ODDS_RATIO, MIN_Z_SCORE = 3.0, 3.0
 # A text with more words than this may need more evidence, as it has more room for chance matches.
 SHORT_TEXT_WORDS = 256
 L1_PENALTY, L2_PENALTY = 0.3, 0.03
@@ -35,26 +36,36 @@ BIAS, LENGTH, FIRST_TERM = range(3)
 FEATURES = "array<struct<feature: int, value: double>>"
 
 
-def terms_of(word: str) -> list[str]:
-    """Return the word itself, closed by a space, and its stems."""
-    return [f"{word} ", *[word[:length] for length in STEM_LENGTHS if length <= len(word)]]
+def _terms_in(restored_texts: list[str]) -> pa.Table:
+    """Return the ``row`` and ``term`` of every use of a word, closed by a space, or of a stem."""
+    split = pc.split_pattern(pa.array(restored_texts, pa.string()), " ")
+    words, rows = split.flatten(), split.value_parent_indices()
+    uses = [pa.table({"row": rows, "term": pc.binary_join_element_wise(words, "", " ")})]
+    for length in STEM_LENGTHS:
+        is_long = pc.greater_equal(pc.utf8_length(words), length)
+        words, rows = words.filter(is_long), rows.filter(is_long)
+        uses.append(pa.table({"row": rows, "term": pc.utf8_slice_codeunits(words, 0, length)}))
+    return pa.concat_tables(uses)
 
 
-class Lexicon:
-    """Turns restored texts into sparse features."""
+def _features(restored_texts: list[str], terms: list[str]) -> pa.ListArray:
+    """Return each text's sparse ``FEATURES``."""
+    uses, n_features = _terms_in(restored_texts), FIRST_TERM + len(terms)
+    term = pc.index_in(uses["term"], pa.array(terms, pa.string())).fill_null(-1).to_numpy()
+    used = (uses["row"].to_numpy() * n_features + FIRST_TERM + term)[term >= 0]
+    starts = np.arange(len(restored_texts)) * n_features
+    cells, n_uses = np.unique(np.r_[starts + BIAS, starts + LENGTH, used], return_counts=True)
+    feature, value = (cells % n_features).astype(np.int32), np.log2(1 + n_uses)
+    n_words = np.array([text.count(" ") + 1 for text in restored_texts])
+    value[feature == LENGTH] = -np.log(np.maximum(n_words / SHORT_TEXT_WORDS, 1.0))
+    entries = pa.StructArray.from_arrays([feature, value], ["feature", "value"])
+    return pa.ListArray.from_arrays(np.r_[np.flatnonzero(feature == BIAS), len(cells)], entries)
 
-    def __init__(self, terms: Sequence[str]) -> None:
-        feature_of = {term: number for number, term in enumerate(terms, FIRST_TERM)}.get
-        self._in_word = Memo(lambda word: tuple(filter(None, map(feature_of, terms_of(word)))))
 
-    def __call__(self, texts: list[str]) -> list[list[tuple[int, float]]]:
-        return [self._features(text.split()) for text in texts]
-
-    def _features(self, words: list[str]) -> list[tuple[int, float]]:
-        uses = Counter(chain.from_iterable(map(self._in_word.__getitem__, words)))
-        length = -np.log(max(len(words) / SHORT_TEXT_WORDS, 1.0))
-        values = np.log2(1 + np.fromiter(uses.values(), float)).tolist()
-        return [(BIAS, 1.0), (LENGTH, length), *zip(uses, values, strict=True)]
+def _entries(features: pa.ListArray) -> list[np.ndarray]:
+    """Return the row, the feature and the value of every entry."""
+    columns = (features.value_parent_indices(), *features.flatten().flatten())
+    return [column.to_numpy() for column in columns]
 
 
 @dataclass(frozen=True)
@@ -63,20 +74,20 @@ class ToxicityModel:
 
     character_costs: np.ndarray
     terms: list[str]
-    weights: list[float]
+    weights: np.ndarray
 
     def scorer(self) -> TextFunction:
-        restorer, lexicon = Restorer(self.character_costs), Lexicon(self.terms)
+        restorer = Restorer(self.character_costs)
 
         def score(texts: list[str]) -> np.ndarray:
-            described = lexicon(restorer.restore_all(texts))
-            return _sigmoid([sum(self.weights[n] * value for n, value in row) for row in described])
+            row, feature, value = _entries(_features(restorer.restore_all(texts), self.terms))
+            return _sigmoid(np.bincount(row, self.weights[feature] * value))
 
         return score
 
 
-def _sigmoid(log_odds: Sequence[float]) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, np.negative(log_odds)))
+def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -114,38 +125,37 @@ def fit_toxicity(
     with Scratch(documents.sparkSession) as scratch:
         examples = scratch.keep(examples.withColumn("text", restored("text", costs)))
         terms = _telling_terms(examples, max_terms)
-        features = map_texts("text", lambda: Lexicon(terms), FEATURES).alias("features")
-        described = examples.select("key", "toxic", "weight", features).toArrow()
+        features = map_texts("text", lambda: partial(_features, terms=terms), FEATURES)
+        described = examples.select("key", "toxic", "weight", features.alias("features")).toArrow()
     return ToxicityModel(costs, terms, _fit_weights(described.sort_by("key"), len(terms)))
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """Return the terms that occur in toxic texts more often than chance explains."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n_texts, n_toxic = Counter(), Counter()
-            for text, toxic in zip(batch["text"], batch["toxic"].to_pylist(), strict=True):
-                terms = set(chain.from_iterable(map(terms_of, set(text.as_py().split()))))
-                n_texts.update(terms)
-                n_toxic.update(terms if toxic else ())
-            if n_texts:
-                columns = [list(n_texts), list(n_texts.values()), [n_toxic[t] for t in n_texts]]
-                yield pa.record_batch(columns, ["term", "n", "n_toxic"])
-
+    """Return the terms that occur far more often in toxic texts than in clean ones."""
     [usual] = examples.agg(F.avg("toxic")).first()
     if usual in (None, 0, 1):
         return []
-    counts = examples.mapInArrow(count, "term string, n long, n_toxic long")
-    z_score = (F.sum("n_toxic") - usual * F.sum("n")) / F.sqrt(usual * (1 - usual) * F.sum("n"))
-    telling = counts.groupBy("term").agg(z_score.alias("z")).where(F.col("z") >= MIN_Z_SCORE)
+    counts = examples.mapInArrow(_count_texts, "term string, n long, n_toxic long")
+    n, n_toxic = F.sum("n"), F.sum("n_toxic")
+    z_score = (n_toxic - usual * n) / F.sqrt(usual * (1 - usual) * n)
+    is_strong = n_toxic * (1 - usual) >= MIN_ODDS_RATIO * usual * (n - n_toxic)
+    scored = counts.groupBy("term").agg(F.when(is_strong, z_score).alias("z"))
+    telling = scored.where(F.col("z") >= MIN_Z_SCORE)
     return [row.term for row in telling.orderBy(F.desc("z"), "term").limit(max_terms).collect()]
 
 
-def _fit_weights(examples: pa.Table, n_terms: int) -> list[float]:
-    features = examples["features"].combine_chunks()
-    text = features.value_parent_indices().to_numpy()
-    feature, value = (column.to_numpy() for column in features.flatten().flatten())
+def _count_texts(examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count, batch by batch, the texts and the toxic texts that use each term."""
+    for batch in examples:
+        for toxic in (0, 1):
+            for texts in text_batches(batch["text"].filter(pc.equal(batch["toxic"], toxic))):
+                once = _terms_in(texts).group_by(["row", "term"], use_threads=False).aggregate([])
+                terms, n = once["term"].value_counts().flatten()
+                yield pa.record_batch([terms, n, pc.multiply(n, toxic)], ["term", "n", "n_toxic"])
+
+
+def _fit_weights(examples: pa.Table, n_terms: int) -> np.ndarray:
+    text, feature, value = _entries(examples["features"].combine_chunks())
     weight, toxic = examples["weight"].to_numpy(), examples["toxic"].to_numpy()
     weight = weight / weight.min(initial=np.inf)
     is_bias = np.arange(FIRST_TERM + n_terms) == BIAS
@@ -156,4 +166,4 @@ def _fit_weights(examples: pa.Table, n_terms: int) -> list[float]:
         # The bias is not penalized, but an empty text is taken for one more clean example.
         return fit - np.where(is_bias, _sigmoid(weights), L1_PENALTY + L2_PENALTY * weights)
 
-    return maximize(gradient, np.where(is_bias, -np.inf, 0.0), 400, 0.1).tolist()
+    return maximize(gradient, np.where(is_bias, -np.inf, 0.0), steps=400, learning_rate=0.1)
