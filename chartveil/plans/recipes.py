@@ -25,13 +25,15 @@ class Recipe(NamedTuple):
 
     The arguments are ``extract``, the crosswalks as ``ids``, the written ``encounter_table``, that
     table with its source ids as ``visits``, and the fields of a ``Policy``. A plan may leave
-    fields for ``finish`` to derive, once the rows are numbered.
+    fields for ``finish`` to derive, once the rows are numbered. The hot values of the ``salted``
+    source columns are searched for ahead of the plan, while the extract is being checked.
     """
 
     plan: Callable[..., DataFrame]
     takes: tuple[str, ...]
     reads: tuple[str, ...]
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    salted: tuple[tuple[str, str], ...] = ()
 
     def rows(self, given: Mapping[str, object]) -> DataFrame:
         return self.plan(**{argument: given[argument] for argument in self.takes})
@@ -46,8 +48,15 @@ RECIPES = {
         encounters.encounter, (*ON_IDS, "site"), ("patient", "pat_enc", "zc_category")
     ),
     "enrollment": Recipe(encounters.enrollment, ("encounter_table", "ids"), ()),
-    "diagnosis": Recipe(encounters.diagnosis, ON_VISITS, ("pat_enc_dx",)),
-    "vital": Recipe(encounters.vital, ON_VISITS, ("pat_enc", "social_hx", "zc_category")),
+    "diagnosis": Recipe(
+        encounters.diagnosis, ON_VISITS, ("pat_enc_dx",), salted=(("pat_enc_dx", "pat_enc_csn_id"),)
+    ),
+    "vital": Recipe(
+        encounters.vital,
+        ON_VISITS,
+        ("pat_enc", "social_hx", "zc_category"),
+        salted=(("social_hx", "pat_enc_csn_id"),),
+    ),
     "death": Recipe(patients.death, ON_IDS, ("patient",)),
     "prescribing": Recipe(orders.prescribing, ON_VISITS, ("order_med", "code_mapping")),
     "lab_result": Recipe(
@@ -55,6 +64,7 @@ RECIPES = {
         ON_VISITS,
         ("order_results", "order_proc", "code_mapping"),
         orders.lab_result,
+        salted=(("order_results", "order_proc_id"),),
     ),
     "condition": Recipe(patients.condition, ON_IDS, ("problem_list", "patient", "pat_enc")),
 }

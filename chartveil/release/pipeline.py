@@ -119,14 +119,15 @@ class Release:
         if self._taking(wanted, "encounter_table", "visits"):
             wanted.add("encounter")
         missing = wanted.difference(self.finished())
-        recipes = (recipe for name in missing for recipe in self.policy.recipes(name))
+        recipes = [recipe for name in missing for recipe in self.policy.recipes(name)]
         sources = sorted({source for recipe in recipes for source in recipe.reads})
 
         self.extract.check_schemas(sources)
         checks = [partial(self.extract.check_ids, sources)]
         if "encounter" in missing:
             checks.append(partial(check_encounter_types, self.extract))
-        run_each(self.spark, operator.call, checks)
+        checks += [partial(self.extract.join_key, *key) for each in recipes for key in each.salted]
+        run_each(self.spark, operator.call, checks, len(checks))
         inputs = {"extract": self.extract.identity(), "vault": self.vault.fingerprint}
         claim_folder(self.target, inputs | asdict(self.policy))
         self.vault.extend(self.extract, *sources)
@@ -195,12 +196,13 @@ class Release:
         return self.vault.withdrawn.leave_out(rows, "patid", self.vault.patients.read())
 
     def _numbered(self, name: str, parts: Sequence[DataFrame], keeps: Iterable[Keep]) -> DataFrame:
-        """Put parts together as one table, with row numbers that run on from part to part."""
+        """Store parts side by side, and stack them with row numbers that run on through all."""
         model, stacked = RESEARCH_TABLES[name], []
-        next_id = model.first_id
-        for recipe, rows, keep in zip(self.policy.recipes(name), parts, keeps):
-            numbered, _, next_id = number_rows(rows, model.key, next_id, keep)
-            stacked.append(recipe.finish(numbered))
+        jobs = [partial(number_rows, rows, model.key, 0, keep) for rows, keep in zip(parts, keeps)]
+        numbered, next_id = run_each(self.spark, operator.call, jobs), model.first_id
+        for recipe, (rows, n_rows, _) in zip(self.policy.recipes(name), numbered, strict=True):
+            stacked.append(recipe.finish(rows.withColumn(model.key, F.col(model.key) + next_id)))
+            next_id += n_rows
         return model.complete(union_all(stacked))
 
 

@@ -39,6 +39,7 @@ class Extract:
         self._mappings = open_store(spark, mappings or clinical)
         self._replaced: dict[str, DataFrame] = {}
         self._column_types: dict[str, dict[str, str]] = {}
+        self._join_keys: dict[tuple[str, str], JoinKey] = {}
 
     def table(self, name: str, having: Sequence[str] = ()) -> DataFrame:
         """Return a table with empty text as null, without rows that lack a ``having`` column.
@@ -76,13 +77,15 @@ class Extract:
         return F.broadcast(part) if is_small else part
 
     def join_key(self, name: str, column: str) -> JoinKey:
-        """Return a column with its hot values."""
-        return find_hot_values(self.stored(name), column)
+        """Return a column with its hot values, which are searched for once."""
+        if (name, column) not in self._join_keys:
+            self._join_keys[name, column] = find_hot_values(self.stored(name), column)
+        return self._join_keys[name, column]
 
     def replacing(self, **tables: DataFrame) -> Extract:
         """Return the extract with other rows, such as a stream or a batch, for some tables."""
         changed = copy.copy(self)
-        changed._replaced = self._replaced | tables
+        changed._replaced, changed._join_keys = self._replaced | tables, {}
         return changed
 
     def split_at(self, moment: str, *names: str) -> tuple[Extract, Extract]:
@@ -108,7 +111,7 @@ class Extract:
 
     def check_schemas(self, names: Iterable[str] = tuple(SOURCE_TABLES)) -> None:
         """Stop, naming every fault, if a table or column is missing or has the wrong type."""
-        found = run_each(self.spark, lambda name: self._missing(name) + self._mistyped(name), names)
+        found = run_each(self.spark, self._faults, names, len(SOURCE_TABLES))
         _refuse([fault for faults in found for fault in faults])
 
     def check_ids(self, names: Iterable[str] = tuple(SOURCE_TABLES)) -> None:
@@ -126,6 +129,9 @@ class Extract:
         if n_distinct < n_present:
             raise ExtractError(f"{name}.{column} repeats in {n_present - n_distinct} row(s).")
 
+    def _faults(self, name: str) -> list[str]:
+        return self._missing(name) + self._mistyped(name)
+
     def _missing(self, name: str) -> list[str]:
         if not self._store(name).exists(name):
             return [f"table {name} is missing from {self._store(name).address}"]
