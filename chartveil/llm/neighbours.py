@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartveil.errors import ConfigurationError
-from chartveil.llm.frames import sample_rows
+from chartveil.llm.frames import broadcast_if_small, sample_rows
 from chartveil.llm.permutations import (
     ROWS_AT_ONCE,
     InvertedFile,
@@ -36,6 +36,7 @@ from chartveil.sources.schemas import ddl, no_rows
 SAMPLE_PER_PIVOT = 4
 QUERIES_PER_BLOCK = 8192
 QUERIES_AT_ONCE = 256
+DEMAND_ROW_BYTES = 32
 # However small a shard is, a query reranks this many candidates per wanted neighbour.
 CANDIDATES_PER_NEIGHBOUR = 8
 
@@ -146,11 +147,7 @@ def _search(
     if pivots is None:
         return no_rows(queries.sparkSession, {**FOUND, "rank": "int"})
     queries = queries.where(F.size("vector") == pivots.directions.shape[1])
-    n_blocks = max(math.ceil(len(efforts) * queries.count() / QUERIES_PER_BLOCK), 1)
-    block_of_query = F.pmod(F.xxhash64("query_id"), F.lit(n_blocks))
-    visits = _visits(index, queries, efforts).withColumn("block", block_of_query)
-    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1)))
-    shards = index.entries.withColumn("block", every_block)
+    visits, shards = _in_blocks(_visits(index, queries, efforts), index.entries)
 
     def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
         found = [pa.record_batch([*[np.empty(0, int)] * 3, np.empty(0)], list(FOUND))]
@@ -188,7 +185,7 @@ def _visits(index: PermutationIndex, queries: DataFrame, efforts: Sequence[Effor
     first, last = map(F.lit, index.cell_shards)
     cells = F.slice("nearest", 1, F.col("n_cells")).cast("array<int>")
     shards = F.flatten(F.transform(cells, lambda cell: F.sequence(first[cell], last[cell])))
-    return (
+    routes = (
         queries.withColumn("nearest", _nearest(index.pivots, max(*n_cells, index.pivots.depth)))
         .select("*", F.posexplode(F.lit(n_cells)).alias("effort", "n_cells"))
         .select(
@@ -196,9 +193,26 @@ def _visits(index: PermutationIndex, queries: DataFrame, efforts: Sequence[Effor
             F.col("vec_id").alias("query_id"),
             F.col("vector").alias("query"),
             F.slice("nearest", 1, index.pivots.depth).alias("permutation"),
-            F.explode(F.array_distinct(shards)).alias("shard"),
+            F.array_distinct(shards).alias("shard"),
         )
     )
+    return Scratch(queries.sparkSession).keep(routes).withColumn("shard", F.explode("shard"))
+
+
+def _in_blocks(visits: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal each shard's visitors into blocks, and repeat the shard's entries for each ``block``.
+
+    So a shard is sent only as often as its own visitors need it, and never if it has none.
+    """
+    n_blocks = F.ceil(F.count("*") / QUERIES_PER_BLOCK).alias("n_blocks")
+    counted = Scratch(visits.sparkSession).keep(visits.groupBy("shard").agg(n_blocks))
+    demand = broadcast_if_small(counted, DEMAND_ROW_BYTES)
+    own_block = F.pmod(F.xxhash64("query_id"), F.col("n_blocks"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    return (
+        visits.join(demand, "shard").withColumn("block", own_block).drop("n_blocks"),
+        entries.join(demand, "shard").withColumn("block", every_block).drop("n_blocks"),
+    )
 
 
 def _search_shard(

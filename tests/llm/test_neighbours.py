@@ -64,6 +64,16 @@ def test_recall_is_reached_without_comparing_everything(spark, kind, monkeypatch
     assert sum(sizes) == len(vectors) and max(sizes) < 1700
 
 
+def test_a_shard_is_sent_only_as_often_as_its_visitors_need(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "QUERIES_PER_BLOCK", 100)
+    visits = spark.range(301).selectExpr("id AS query_id", "id DIV 300 AS shard")
+    asking, sent = neighbours._in_blocks(visits, spark.range(3).toDF("shard"))
+    tiles = [(0, 0), (0, 1), (0, 2), (1, 0)]
+    assert sorted(sent.collect()) == tiles
+    assert sorted(asking.select("shard", "block").distinct().collect()) == tiles
+    assert asking.count() == 301
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, tmp_path):
     nan, infinity = float("nan"), float("inf")
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [-infinity, 1.0], [1.0, 1.0, 1.0]]
