@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartveil.errors import ConfigurationError
+from chartveil.llm.frames import broadcast_if_small
+from chartveil.operators.joins import join_null_safe
+from chartveil.sources.locations import Scratch
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 # Stands for a line break inside a role, as a real one ends the message's header.
@@ -38,27 +41,29 @@ def format_chats(
 ) -> DataFrame:
     """Format the rows (``conv_id``, ``turn``, ``role``, ``text``) of each conversation.
 
-    Returns ``conv_id``, ``part``, the formatted ``text``, ``n_messages`` and ``loss_spans``: the
-    ``start`` (from 0) and ``length`` in code points of each text of the ``trained_roles``.
-    A conversation is cut into parts of ``turns_per_part`` turn numbers, so that an endless one is
-    spread over many rows and tasks. Nearly all have just part 0.
+    Returns ``conv_id``, ``part``, ``is_cut``, the formatted ``text``, ``n_messages`` and
+    ``loss_spans``: the ``start`` (from 0) and ``length`` in code points of each text of the
+    ``trained_roles``. A conversation of up to ``turns_per_part`` rows is the one part 0, however
+    its turns are numbered. A longer one ``is_cut`` by ranges of turn numbers, so that an endless
+    one is spread over many rows and tasks.
 
-    A null role or text is empty. Rows without a turn come last, as the part null, and rows
-    without a conversation form one of their own. Rows that share a turn, repeats included, all
-    stay and are ordered by role and text. Other columns are ignored.
+    A null role or text is empty. Rows without a turn come last, in a cut conversation as the part
+    null, and rows without a conversation form one of their own. Rows that share a turn, repeats
+    included, all stay and are ordered by role and text. Other columns are ignored.
     """
     if turns_per_part < 1:
         raise ConfigurationError("A part must hold at least one turn.")
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    part = F.floor(F.col("turn") / turns_per_part).alias("part")
-    in_order = F.sort_array(F.collect_list(F.struct("turn", role, text)))
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
     return (
-        turns.groupBy("conv_id", part)
+        _with_parts(turns.select("conv_id", "turn", role, text), turns_per_part)
+        .groupBy("conv_id", "part", "is_cut")
         .agg(F.transform(in_order, lambda turn: _escaped(turn, trained_roles)).alias("turns"))
         .withColumn("runs", _runs_of_one_role(F.col("turns")))
         .select(
             "conv_id",
             "part",
+            "is_cut",
             F.array_join(F.transform("runs", _message), "").alias("text"),
             F.size("runs").alias("n_messages"),
             _loss_spans(F.col("turns")).alias("loss_spans"),
@@ -66,6 +71,21 @@ def format_chats(
     )
 
 
+def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``part`` and ``is_cut``. The long conversations are found without reading any text."""
+    turn, n_rows = F.col("turn").cast("double"), F.count("*")
+    # Where rows share their turns, a part spans fewer turn numbers.
+    even_width = turns_per_part * (F.max(turn) - F.min(turn) + 1) / n_rows
+    width = F.when(n_rows > turns_per_part, F.ceil(F.least(even_width, F.lit(turns_per_part))))
+    widths = turns.groupBy("conv_id").agg(width.alias("width")).where(F.isnotnull("width"))
+    row_bytes = F.octet_length(F.to_json(F.struct("*")))
+    long_ones = broadcast_if_small(Scratch(turns.sparkSession).keep(widths), row_bytes)
+    is_cut = F.isnotnull("width")
+    part = F.when(is_cut, F.floor(turn / F.col("width"))).otherwise(0)
+    placed = join_null_safe(turns, long_ones, ["conv_id"], "left")
+    return placed.withColumns({"part": part, "is_cut": is_cut})
+
+
 def _escaped(turn: Column, trained_roles: Sequence[str]) -> Column:
     return F.struct(
         _replace(escape(turn["role"]), "\n", BREAK).alias("role"),
@@ -144,31 +164,34 @@ def digest_chats(formatted: DataFrame) -> DataFrame:
 
     Comparing these with the source proves that no turn was lost, altered or wrongly masked.
     A digest can't be computed in pieces, so this check needs each conversation to fit in a row.
+    Only the parts of cut conversations are shuffled for that.
     """
 
     def line_pair(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
-    read_back = formatted.withColumn("turns", read_turns(F.col("text")))
-    part = F.struct(
-        F.isnull("part").alias("is_last"),
-        "part",
-        F.array_join(F.transform("turns", line_pair), "").alias("turns"),
+    parts = formatted.withColumn("turns", read_turns(F.col("text"))).select(
+        *("conv_id", "part", "is_cut", "n_messages"),
+        F.size("turns").alias("n_turns"),
+        F.length("text").alias("formatted_chars"),
+        F.array_join(F.transform("turns", line_pair), "").alias("lines"),
         read_loss_text(F.col("text"), F.col("loss_spans")).alias("loss"),
     )
-    whole = read_back.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-        F.sum("n_messages").alias("n_messages"),
-        F.sort_array(F.collect_list(part)).alias("parts"),
-    )
-    loss = F.array_join("parts.loss", "")
-    return whole.select(
+    rejoined = _rejoined(parts.where("is_cut"))
+    return rejoined.unionByName(parts.where("NOT is_cut").select(*rejoined.columns)).select(
         "conv_id",
         "n_turns",
-        F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
+        F.sha2("lines", 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
         "n_messages",
     )
+
+
+def _rejoined(parts: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", "lines", "loss")))
+    counts = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars", "n_messages"))
+    whole = parts.groupBy("conv_id").agg(*counts, in_order.alias("parts"))
+    texts = {name: F.array_join(f"parts.{name}", "") for name in ("lines", "loss")}
+    return whole.withColumns(texts).drop("parts")

@@ -1,15 +1,28 @@
 """Chat formatting by exact round trips. All turns are made up for the tests."""
 
+import math
 import random
+from collections import Counter
 from hashlib import sha256
 from itertools import groupby
 
+import pytest
+
 from chartveil.llm.chat import digest_chats, format_chats
 from tests.llm.support import table
 
 FRAGMENTS = ["<|im_end|>", "<|im_start|>", "<|im_sep|>", "<|im_break|>", *"<|\\\n>a😀"]
 
 
+def parts_of(turns, turns_per_part):
+    if len(turns) <= turns_per_part:
+        return [0] * len(turns)
+    numbers = [number for is_missing, number, *_ in turns if not is_missing]
+    span = max(numbers) - min(numbers) + 1
+    width = min(math.ceil(turns_per_part * span / len(turns)), turns_per_part)
+    return [None if is_missing else number // width for is_missing, number, *_ in turns]
+
+
 def test_a_chat_is_laid_out_as_documented(spark):
     turns = [(1, 2, "assistant", "a<|b"), (1, 0, "user", "Hi"), (1, 3, "assistant", None)]
     chat = format_chats(table(spark, "conversations", turns).selectExpr("*", "1 AS part")).first()
@@ -21,7 +34,16 @@ def test_a_chat_is_laid_out_as_documented(spark):
     assert masked == ["a<\\|b", ""]
 
 
-def test_hostile_turns_read_back_exactly_also_across_parts(spark):
+def test_a_short_chat_stays_whole_however_its_turns_are_numbered(spark):
+    numbers = [-(2**63), -1, 0, 1024, 1_700_000_000, 2**63 - 1, None]
+    turns = [(1, turn, "user", str(place)) for place, turn in enumerate(numbers)]
+    [chat] = format_chats(table(spark, "conversations", turns)).collect()
+    assert (chat.part, chat.is_cut, chat.n_messages) == (0, False, 1)
+    assert chat.text == f"<|im_start|>user\n{'<|im_sep|>'.join('0123456')}<|im_end|>\n"
+
+
+@pytest.mark.parametrize("turns_per_part", [4, 14])
+def test_hostile_turns_read_back_exactly_also_across_parts(spark, turns_per_part):
     draw = random.Random(0)
 
     def text():
@@ -35,7 +57,8 @@ def test_hostile_turns_read_back_exactly_also_across_parts(spark):
         for _ in range(400)
     ]
     turns += [*turns[:20], (0, 3, "assistant", None), (1, 3, "assistant", "<" * 200_000)]
-    formatted = format_chats(table(spark, "conversations", turns), turns_per_part=4)
+    formatted = format_chats(table(spark, "conversations", turns), turns_per_part=turns_per_part)
+    n_parts = Counter(row.conv_id for row in formatted.select("conv_id").collect())
     digests = digest_chats(formatted).collect()
     assert len(digests) == 31
     for row in digests:
@@ -45,13 +68,16 @@ def test_hostile_turns_read_back_exactly_also_across_parts(spark):
         lines = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         assert (row.n_turns, row.turns_sha256) == (len(own), sha256(lines.encode()).hexdigest())
         assert (row.loss_chars, row.loss_sha256) == (len(loss), sha256(loss.encode()).hexdigest())
-        assert row.n_messages == len(list(groupby(own, lambda t: (t[0], t[1] // 4, t[2]))))
+        placed = list(zip(parts_of(own, turns_per_part), (role for *_, role, _ in own)))
+        assert row.n_messages == len(list(groupby(placed)))
+        assert n_parts[row.conv_id] == len(dict(placed))
 
 
-def test_an_endless_conversation_is_cut_into_bounded_rows_without_python(spark, capsys):
-    turns = spark.range(3000).selectExpr("1 conv_id", "id AS turn", "'user' AS role", "'' AS text")
+@pytest.mark.parametrize("turn", ["id AS turn", "id DIV 32 AS turn"])
+def test_an_endless_conversation_is_cut_into_bounded_rows_without_python(spark, capsys, turn):
+    turns = spark.range(3008).selectExpr("1 conv_id", turn, "'user' AS role", "'' AS text")
     formatted = format_chats(turns)
     n_turns = [row.text.count("<|im_sep|>") + 1 for row in formatted.collect()]
-    assert sorted(n_turns) == [952, 1024, 1024]
+    assert sorted(n_turns) == [960, 1024, 1024]
     formatted.explain()
     assert "Python" not in capsys.readouterr().out
