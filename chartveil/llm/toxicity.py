@@ -16,10 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartveil.llm.batches import TextFunction, map_texts, text_batches
+from chartveil.llm.batches import TextFunction, map_texts, readable, text_batches
 from chartveil.llm.deobfuscation import Restorer, fit_character_model, restored
 from chartveil.llm.frames import draw, sample_per_class
 from chartveil.llm.optimizer import maximize
+from chartveil.operators.joins import join_derived
 from chartveil.operators.ranking import first_per_group
 from chartveil.sources.locations import Scratch
 
@@ -106,31 +107,42 @@ def fit_toxicity(
     text: str = "text",
     label: str = "toxic",
     rows_per_label: int = 8000,
-    max_terms: int = 4096,
 ) -> ToxicityModel:
     """Learn the character model from all ``documents``, and the lexicon from labelled ones.
 
     The lexicon is fitted on a sample of about ``rows_per_label`` toxic and as many clean texts,
-    three times that at most, and holds up to ``max_terms`` terms. Labels other than 0 and 1, and
-    those without a document, are ignored. A key counts once: as toxic if its labels disagree, and
-    with its first text in sort order. Without toxic examples, every text scores below one half.
+    three times that at most. It holds every telling term of those, and the L1 penalty chooses among
+    them. Labels other than 0 and 1, and those without a document, are ignored. A text counts once,
+    however many keys it has, and as toxic if its labels disagree. Without toxic examples, every
+    text scores below one half.
     """
     costs = fit_character_model(documents, text)
     known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic"))
-    drawn = sample_per_class(known.where("toxic IN (0, 1)"), "key", "toxic", rows_per_label)
-    sample = drawn.orderBy(draw("key") * F.col("weight"), "toxic").limit(3 * rows_per_label)
-    texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    labelled = texts.join(F.broadcast(sample), "key")
-    examples = first_per_group(labelled, ["key"], [F.desc("toxic"), "text"])
+    texts = documents.select(F.col(key).alias("key"), readable(text).alias("text"))
     with Scratch(documents.sparkSession) as scratch:
+        examples = _draw_examples(texts, known.where("toxic IN (0, 1)"), rows_per_label, scratch)
         examples = scratch.keep(examples.withColumn("text", restored("text", costs)))
-        terms = _telling_terms(examples, max_terms)
+        terms = _telling_terms(examples)
         features = map_texts("text", lambda: partial(_features, terms=terms), FEATURES)
-        described = examples.select("key", "toxic", "weight", features.alias("features")).toArrow()
-    return ToxicityModel(costs, terms, _fit_weights(described.sort_by("key"), len(terms)))
+        described = examples.select("digest", "toxic", "weight", features.alias("features"))
+        in_order = described.toArrow().sort_by("digest")
+    return ToxicityModel(costs, terms, _fit_weights(in_order, len(terms)))
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
+def _draw_examples(
+    texts: DataFrame, labels: DataFrame, rows_per_label: int, scratch: Scratch
+) -> DataFrame:
+    """Sample the distinct labelled texts by their digests, so only drawn texts are shuffled."""
+    texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    toxic = F.max("toxic").alias("toxic")
+    labelled = join_derived(texts.drop("text"), labels.groupBy("key").agg(toxic), "key")
+    distinct = scratch.keep(labelled.groupBy("digest").agg(toxic))
+    drawn = sample_per_class(distinct, "digest", "toxic", rows_per_label)
+    sample = drawn.orderBy(draw("digest") * F.col("weight"), "toxic").limit(3 * rows_per_label)
+    return first_per_group(texts.join(F.broadcast(sample), "digest"), ["digest"], ["key"])
+
+
+def _telling_terms(examples: DataFrame) -> list[str]:
     """Return the terms that occur far more often in toxic texts than in clean ones."""
     [usual] = examples.agg(F.avg("toxic")).first()
     if usual in (None, 0, 1):
@@ -141,7 +153,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     is_strong = n_toxic * (1 - usual) >= MIN_ODDS_RATIO * usual * (n - n_toxic)
     scored = counts.groupBy("term").agg(F.when(is_strong, z_score).alias("z"))
     telling = scored.where(F.col("z") >= MIN_Z_SCORE)
-    return [row.term for row in telling.orderBy(F.desc("z"), "term").limit(max_terms).collect()]
+    return [row.term for row in telling.orderBy(F.desc("z"), "term").collect()]
 
 
 def _count_texts(examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

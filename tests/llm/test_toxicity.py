@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -98,6 +99,42 @@ def test_nothing_is_toxic_without_toxic_examples(spark, labels):
     assert score_toxicity(documents, model).where("toxicity >= 0.5").isEmpty()
 
 
+def long_rant():
+    """A made-up toxic text with about 5,000 words and stems that no other text has."""
+    draw = random.Random(0)
+    words = ("".join(draw.sample(ascii_lowercase, 8)) for _ in range(1000))
+    return " ".join([*words, "idiot"])
+
+
+def flagged(spark, model):
+    scored = score_toxicity(table(spark, "documents", DOCUMENTS), model)
+    return {row.doc_id for row in scored.where("toxicity >= 0.5").collect()}
+
+
+@pytest.mark.parametrize("rows_per_label", [8000, 60])
+def test_copies_of_a_long_toxic_text_count_once(spark, rows_per_label):
+    rant, copies = long_rant(), range(300, 450)
+    documents = table(spark, "documents", [*DOCUMENTS, *((number, rant) for number in copies)])
+
+    def fit(labelled_copies):
+        labels = table(spark, "labels", [*LABELS, *((number, 1) for number in labelled_copies)])
+        return fit_toxicity(documents, labels, rows_per_label=rows_per_label)
+
+    once, often = fit(copies[-1:]), fit(copies)
+    assert flagged(spark, often) == {number for number, toxic in LABELS if toxic}
+    assert often.terms == once.terms
+    assert (often.weights == once.weights).all()
+
+
+def test_the_words_of_near_copies_crowd_no_insult_out_of_the_lexicon(spark):
+    rant, copies = long_rant(), range(300, 450)
+    documents = [*DOCUMENTS, *((number, f"{rant} {number}") for number in copies)]
+    labels = [*LABELS, *((number, 1) for number in copies)]
+    model = fit_toxicity(table(spark, "documents", documents), table(spark, "labels", labels))
+    assert {f"{insult} " for insult in INSULTS} <= set(model.terms)
+    assert flagged(spark, model) == {number for number, toxic in LABELS if toxic}
+
+
 def test_held_out_labels_change_no_score(spark, tmp_path):
     def scores(name, labels):
         (tmp_path / name).mkdir()
