@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartveil.errors import ConfigurationError
@@ -45,7 +45,9 @@ def format_chats(
     ``loss_spans``: the ``start`` (from 0) and ``length`` in code points of each text of the
     ``trained_roles``. A conversation of up to ``turns_per_part`` rows is the one part 0, however
     its turns are numbered. A longer one ``is_cut`` by ranges of turn numbers, so that an endless
-    one is spread over many rows and tasks.
+    one is spread over many rows and tasks. Its parts, joined in order, are the text that it would
+    have uncut: a message runs on across a cut, and counts in the part where it starts. Spans count
+    from the start of their own part.
 
     A null role or text is empty. Rows without a turn come last, in a cut conversation as the part
     null, and rows without a conversation form one of their own. Rows that share a turn, repeats
@@ -55,18 +57,20 @@ def format_chats(
         raise ConfigurationError("A part must hold at least one turn.")
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
+    placed = _with_parts(turns.select("conv_id", "turn", role, text), turns_per_part)
     return (
-        _with_parts(turns.select("conv_id", "turn", role, text), turns_per_part)
-        .groupBy("conv_id", "part", "is_cut")
+        placed.groupBy("conv_id", "part", "is_cut")
         .agg(F.transform(in_order, lambda turn: _escaped(turn, trained_roles)).alias("turns"))
+        .transform(join_null_safe, _crossings(placed), ["conv_id", "part"], "left")
+        .fillna(False, ["starts_open", "ends_open"])
         .withColumn("runs", _runs_of_one_role(F.col("turns")))
         .select(
             "conv_id",
             "part",
             "is_cut",
             F.array_join(F.transform("runs", _message), "").alias("text"),
-            F.size("runs").alias("n_messages"),
-            _loss_spans(F.col("turns")).alias("loss_spans"),
+            (F.size("runs") - F.col("starts_open").cast("int")).alias("n_messages"),
+            _loss_spans(F.col("turns"), F.col("starts_open")).alias("loss_spans"),
         )
     )
 
@@ -78,14 +82,35 @@ def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     even_width = turns_per_part * (F.max(turn) - F.min(turn) + 1) / n_rows
     width = F.when(n_rows > turns_per_part, F.ceil(F.least(even_width, F.lit(turns_per_part))))
     widths = turns.groupBy("conv_id").agg(width.alias("width")).where(F.isnotnull("width"))
-    row_bytes = F.octet_length(F.to_json(F.struct("*")))
-    long_ones = broadcast_if_small(Scratch(turns.sparkSession).keep(widths), row_bytes)
     is_cut = F.isnotnull("width")
     part = F.when(is_cut, F.floor(turn / F.col("width"))).otherwise(0)
-    placed = join_null_safe(turns, long_ones, ["conv_id"], "left")
+    placed = join_null_safe(turns, _lookup(widths), ["conv_id"], "left")
     return placed.withColumns({"part": part, "is_cut": is_cut})
 
 
+def _crossings(placed: DataFrame) -> DataFrame:
+    """Tell for each part of a cut conversation if it starts and if it ends inside a message.
+
+    No text is read, and the window sees one row per part.
+    """
+    turn = F.struct("turn", "role")
+    edges = F.min(turn)["role"].alias("first_role"), F.max(turn)["role"].alias("last_role")
+    parts = placed.where("is_cut").groupBy("conv_id", "part").agg(*edges)
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("part"))
+    crossings = parts.select(
+        "conv_id",
+        "part",
+        (F.lag("last_role").over(in_order) == F.col("first_role")).alias("starts_open"),
+        (F.lead("first_role").over(in_order) == F.col("last_role")).alias("ends_open"),
+    )
+    return _lookup(crossings)
+
+
+def _lookup(rows: DataFrame) -> DataFrame:
+    row_bytes = F.octet_length(F.to_json(F.struct("*")))
+    return broadcast_if_small(Scratch(rows.sparkSession).keep(rows), row_bytes)
+
+
 def _escaped(turn: Column, trained_roles: Sequence[str]) -> Column:
     return F.struct(
         _replace(escape(turn["role"]), "\n", BREAK).alias("role"),
@@ -114,10 +139,13 @@ def _runs_of_one_role(turns: Column) -> Column:
 def _message(run: Column) -> Column:
     texts = F.slice("turns", run["first"], run["last"] - run["first"] + 1)["text"]
     body = F.array_join(texts, SEPARATOR)
-    return F.concat(F.lit(START), run["role"], F.lit("\n"), body, F.lit(END))
+    header = F.concat(F.lit(START), run["role"], F.lit("\n"))
+    opening = F.when(F.col("starts_open") & (run["first"] == 1), SEPARATOR).otherwise(header)
+    closing = F.when(F.col("ends_open") & (run["last"] == F.size("turns")), "").otherwise(END)
+    return F.concat(opening, body, closing)
 
 
-def _loss_spans(turns: Column) -> Column:
+def _loss_spans(turns: Column, starts_open: Column) -> Column:
     """Walk through the turns, keeping the last one's role and the place where its text ends."""
 
     def state(role: Column, end: Column, spans: Column) -> Column:
@@ -132,12 +160,13 @@ def _loss_spans(turns: Column) -> Column:
         return state(turn["role"], start + length, spans)
 
     no_spans = F.array().cast("array<struct<start: int, length: int>>")
-    at_first = state(F.lit(None).cast("string"), F.lit(-len(END)), no_spans)
+    open_role = F.when(starts_open, turns[0]["role"])
+    at_first = state(open_role, F.when(starts_open, 0).otherwise(-len(END)), no_spans)
     return F.aggregate(turns, at_first, add, lambda at_last: at_last["spans"])
 
 
 def read_turns(formatted: Column) -> Column:
-    """Parse a formatted text back into its turns, each a ``role`` and a ``text``."""
+    """Parse a whole conversation's text back into its turns, each a ``role`` and a ``text``."""
 
     def turns_of(message: Column) -> Column:
         header = F.substring_index(message, "\n", 1)
@@ -170,28 +199,24 @@ def digest_chats(formatted: DataFrame) -> DataFrame:
     def line_pair(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
-    parts = formatted.withColumn("turns", read_turns(F.col("text"))).select(
-        *("conv_id", "part", "is_cut", "n_messages"),
-        F.size("turns").alias("n_turns"),
-        F.length("text").alias("formatted_chars"),
-        F.array_join(F.transform("turns", line_pair), "").alias("lines"),
-        read_loss_text(F.col("text"), F.col("loss_spans")).alias("loss"),
-    )
+    loss = read_loss_text(F.col("text"), F.col("loss_spans"))
+    parts = formatted.select("conv_id", "part", "is_cut", "n_messages", "text", loss.alias("loss"))
     rejoined = _rejoined(parts.where("is_cut"))
-    return rejoined.unionByName(parts.where("NOT is_cut").select(*rejoined.columns)).select(
+    chats = rejoined.unionByName(parts.where("NOT is_cut").select(*rejoined.columns))
+    return chats.withColumn("turns", read_turns(F.col("text"))).select(
         "conv_id",
-        "n_turns",
-        F.sha2("lines", 256).alias("turns_sha256"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(F.transform("turns", line_pair), ""), 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
+        F.length("text").cast("long").alias("formatted_chars"),
         "n_messages",
     )
 
 
 def _rejoined(parts: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", "lines", "loss")))
-    counts = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars", "n_messages"))
-    whole = parts.groupBy("conv_id").agg(*counts, in_order.alias("parts"))
-    texts = {name: F.array_join(f"parts.{name}", "") for name in ("lines", "loss")}
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", "text", "loss")))
+    n_messages = F.sum("n_messages").alias("n_messages")
+    whole = parts.groupBy("conv_id").agg(n_messages, in_order.alias("parts"))
+    texts = {name: F.array_join(f"parts.{name}", "") for name in ("text", "loss")}
     return whole.withColumns(texts).drop("parts")

@@ -69,15 +69,35 @@ def test_hostile_turns_read_back_exactly_also_across_parts(spark, turns_per_part
         assert (row.n_turns, row.turns_sha256) == (len(own), sha256(lines.encode()).hexdigest())
         assert (row.loss_chars, row.loss_sha256) == (len(loss), sha256(loss.encode()).hexdigest())
         placed = list(zip(parts_of(own, turns_per_part), (role for *_, role, _ in own)))
-        assert row.n_messages == len(list(groupby(placed)))
+        assert row.n_messages == len(list(groupby(role for _, role in placed)))
         assert n_parts[row.conv_id] == len(dict(placed))
 
 
+@pytest.mark.parametrize("turns_per_part", [1, 3])
+def test_the_parts_of_a_cut_chat_join_up_to_the_uncut_one(spark, turns_per_part):
+    numbers = [*range(-2, 10), 9, 50, 51, 900, None, None]
+    roles = ["user", *["assistant"] * 8, None, "", "user", "a\nb", "user", *["assistant"] * 4]
+    rows = [(c, t, r, f"<|😀{t}") for c in (1, None) for t, r in zip(numbers, roles, strict=True)]
+    turns = table(spark, "conversations", rows)
+
+    def masked(chat):
+        return [chat.text[start : start + length] for start, length in chat.loss_spans]
+
+    cut = format_chats(turns, turns_per_part=turns_per_part).collect()
+    cut.sort(key=lambda row: (row.part is None, row.part))
+    for whole in format_chats(turns).collect():
+        parts = [row for row in cut if row.conv_id == whole.conv_id]
+        assert len(parts) > 3
+        assert "".join(part.text for part in parts) == whole.text
+        assert sum(part.n_messages for part in parts) == whole.n_messages == 6
+        assert [text for part in parts for text in masked(part)] == masked(whole)
+
+
 @pytest.mark.parametrize("turn", ["id AS turn", "id DIV 32 AS turn"])
 def test_an_endless_conversation_is_cut_into_bounded_rows_without_python(spark, capsys, turn):
     turns = spark.range(3008).selectExpr("1 conv_id", turn, "'user' AS role", "'' AS text")
     formatted = format_chats(turns)
-    n_turns = [row.text.count("<|im_sep|>") + 1 for row in formatted.collect()]
+    n_turns = [row.text.count("<|im_sep|>") + row.n_messages for row in formatted.collect()]
     assert sorted(n_turns) == [960, 1024, 1024]
     formatted.explain()
     assert "Python" not in capsys.readouterr().out
