@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from chartveil.functions.dates import days_between
 from chartveil.operators.joins import union_all
-from chartveil.operators.ranking import top_per_group
 from chartveil.plans.lookups import with_encounter_type
 from chartveil.plans.selections import (
     coded_diagnoses,
@@ -42,9 +41,6 @@ REFERENCES = {
 # An id's size is its rows, but a real slip may have many: it is its patients that give it away.
 SIZED_BY = {"charge_slip_number": "int_pat_id"}
 
-# Stand-ins are few. Any more ids than this that stand apart together are a real class of their own.
-MOST_PLACEHOLDERS = 10
-
 
 def feed_latency(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how many days rows take to reach the extract, to tell how recent a release can be.
@@ -119,8 +115,9 @@ def placeholder_ids(
     """List the stand-in ids that collect unrelated records, as studies should know of them.
 
     Real patients, providers, encounters, slips and orders come in all sizes without a break. So the
-    stand-ins of a column are its few largest ids, if each has at least ``min_size`` and is
-    ``min_ratio`` times as large as all others, of which ``largest_real`` is the largest.
+    stand-ins of a column are its largest ids, if each has at least ``min_size`` and is
+    ``min_ratio`` times as large as all others, of which ``largest_real`` is the largest. There may
+    be any number of them, as long as most ids of the column are real.
     """
     extract = open_extract(spark, source)
     ids = union_all(
@@ -132,14 +129,23 @@ def placeholder_ids(
     )
     place, size = ["table_name", "column_name"], F.col("size")
     in_column = Window.partitionBy(*place)
+    largest_first = in_column.orderBy(size.desc())
     is_break = (size >= min_ratio * F.col("next_size")) & (size >= min_size)
     # A break with most ids above it only sets a few small ones apart.
-    is_near_top = 2 * F.col("rank") < F.count("*").over(in_column)
+    is_near_top = 2 * F.col("so_far") < F.col("in_all")
+    # The windows see a row per size, of which a column of n rows has about sqrt(2n) at most.
+    breaks = (
+        ids.groupBy(*place, "size")
+        .count()
+        .withColumn("next_size", F.lead(size).over(largest_first))
+        .withColumn("so_far", F.sum("count").over(largest_first))
+        .withColumn("in_all", F.sum("count").over(in_column))
+        .where(is_break & is_near_top)
+        .groupBy(*place)
+        .agg(F.min("next_size").alias("largest_real"))
+    )
     return (
-        top_per_group(ids, place, [size.desc(), "id"], 2 * MOST_PLACEHOLDERS + 1, "rank")
-        .withColumn("next_size", F.lead(size).over(in_column.orderBy("rank")))
-        .withColumn("below_break", F.when(is_break & is_near_top, F.col("next_size")))
-        .withColumn("largest_real", F.min("below_break").over(in_column))
+        ids.join(F.broadcast(breaks), place)
         .where(size > F.col("largest_real"))
         .select(*place, "id", "n_rows", "size", "largest_real")
     )

@@ -33,7 +33,7 @@ breaks AS (
     WINDOW in_column AS (PARTITION BY table_name, column_name),
         largest_first AS (PARTITION BY table_name, column_name ORDER BY size DESC, id)
     QUALIFY size >= greatest(2.5 * next_size, 10)
-        AND 2 * row_number() OVER largest_first < least(count(*) OVER in_column, 21)
+        AND 2 * row_number() OVER largest_first < count(*) OVER in_column
 )
 SELECT sized.*, min(next_size) AS largest_real
 FROM sized JOIN breaks USING (table_name, column_name)

@@ -51,6 +51,20 @@ def test_busy_providers_and_long_slips_are_no_placeholders(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("n_sites", [11, 40])
+def test_a_stand_in_for_each_of_many_sites_is_found(spark, tmp_path, n_sites):
+    # The providers are made up for the test.
+    stand_ins = {f"site {n}": 50 + n % 3 for n in range(n_sites)}
+    real = {f"doctor {n}": 1 + n % 8 for n in range(60)}
+    providers = enumerate(Counter(stand_ins | real).elements())
+    extract = write_extract(
+        tmp_path, pat_enc=(visit(n, str(n), None, visit_provider_id=who) for n, who in providers)
+    )
+    expected = sorted((who, size, 8) for who, size in stand_ins.items())
+    for found in (placeholder_ids(spark, extract).collect(), stated(extract, "placeholder_ids")):
+        assert sorted((row["id"], row["size"], row["largest_real"]) for row in found) == expected
+
+
 def test_just_the_stand_ins_of_the_sample_are_found(spark, test_data):
     found = {row.id for row in placeholder_ids(spark, test_data / "sf0.1").collect()}
     assert found == {"Z999999999", "99999999", "4999999999", "0", "19999999999"}
