@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import fields
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartveil.errors import TargetError
+from chartveil.functions.checksums import row_checksum
 from chartveil.functions.dates import day_of, shift_day
 from chartveil.functions.values import total
-from chartveil.operators.joins import union_all
+from chartveil.operators.joins import join_null_safe, union_all
+from chartveil.operators.numbering import Keep
 from chartveil.plans.identities import Pseudonyms
 from chartveil.plans.model import RESEARCH_TABLES
 from chartveil.plans.recipes import DEFAULT_POLICY, Contents, Policy
 from chartveil.release.pipeline import Release, open_release, require_tables
+from chartveil.session import run_each
 from chartveil.sources.extract import Extract, Source
 from chartveil.sources.locations import Location, Place, Scratch
 from chartveil.sources.schemas import literal_rows
@@ -67,20 +72,23 @@ def audit_date_shifts(
     The result has a row per table and date column with those counts, the count of all other dates,
     the patients who have a wrong date, and the dates that are missing altogether.
     """
-    unshifted = ids._replace(patients=ids.patients.withColumn("date_shift", F.lit(0)))
-    contents = Contents(extract, unshifted, policy, Scratch(extract.spark).keep)
-    columns, found, true = [], [], []
+    # The plans only pass patid on, so the offset travels inside it and needs no further join.
+    without_offset = {"patid": F.struct("patid", "date_shift"), "date_shift": F.lit(0)}
+    unshifted = ids._replace(patients=ids.patients.withColumns(without_offset))
+    keep = Scratch(extract.spark).keep
+    contents = Contents(extract, unshifted, policy, keep)
+    columns, audits = [], []
     for name, rows in released.items():
         model = RESEARCH_TABLES[name]
         present = [field for field in model.content if field in rows.columns]
         dates = [field for field in present if model.schema[field] in DATE_TYPES]
         others = [field for field in present if field not in dates]
-        found.append(_days(rows, dates, others, len(columns)))
-        true.append(_days(contents.of(name), dates, others, len(columns)))
+        true = contents.of(name).select("patid.*", *(each for each in present if each != "patid"))
+        audits.append(partial(_audit_table, rows, true, dates, others, len(columns), keep))
         columns += [(number, name, date) for number, date in enumerate(dates, len(columns))]
 
     column_list = literal_rows(extract.spark, COLUMN_LIST, columns)
-    judged = _judge(union_all(found), union_all(true).join(ids.patients, "patid"))
+    judged = union_all(run_each(extract.spark, operator.call, audits, at_once=8))
     affected = F.when(F.col("n_correct") < F.col("n_found"), F.col("patid"))
     counts = (
         union_all([judged, column_list])
@@ -97,6 +105,44 @@ def audit_date_shifts(
     return column_list.join(counts, "column_no").drop("column_no")
 
 
+def _audit_table(
+    found: DataFrame,
+    true: DataFrame,
+    dates: Sequence[str],
+    others: Sequence[str],
+    first_no: int,
+    keep: Keep,
+) -> DataFrame:
+    """Judge a table's dates as ``_judge`` does, but shuffle only those of patients with a fault.
+
+    A patient's dates are all correct if their rows have the checksum of their true rows, shifted.
+    """
+    checksum = row_checksum(*others, *map(day_of, dates))
+    due_checksum = row_checksum(*others, *map(shift_day, dates))
+    sides = (
+        found.select("patid", *dates, checksum.alias("checksum")),
+        true.select("patid", (-due_checksum).alias("checksum")),
+    )
+    by_patient = keep(
+        union_all(sides)
+        .groupBy("patid")
+        .agg((F.sum("checksum") == 0).alias("agrees"), F.array(*map(F.count, dates)).alias("n"))
+    )
+    faultless = (
+        by_patient.where("agrees")
+        .select("patid", F.posexplode("n").alias("column_no", "n_found"))
+        .withColumn("column_no", F.col("column_no") + first_no)
+        .withColumns(dict.fromkeys(("n_correct", "n_explained"), F.col("n_found")))
+        .withColumn("n_missing", F.lit(0))
+    )
+    faulty = by_patient.where("NOT agrees").select("patid")
+    if faulty.isEmpty():
+        return faultless
+    theirs = (join_null_safe(rows, faulty, ["patid"], "left_semi") for rows in (found, true))
+    days = (_days(rows, dates, others, first_no) for rows in theirs)
+    return union_all([faultless, _judge(*days)])
+
+
 def _days(rows: DataFrame, dates: Sequence[str], others: Sequence[str], first_no: int) -> DataFrame:
     """Return a row for each of ``dates`` that is present, under the number of its column."""
     cells = (
@@ -105,7 +151,7 @@ def _days(rows: DataFrame, dates: Sequence[str], others: Sequence[str], first_no
     )
     # A hash skips nulls, so it is also told where they are.
     other_values = F.xxhash64(*others, *map(F.isnull, others)).alias("other_values")
-    return rows.select("patid", other_values, F.inline(F.array(*cells))).where(F.isnotnull("day"))
+    return rows.select("*", other_values, F.inline(F.array(*cells))).where(F.isnotnull("day"))
 
 
 def _judge(found: DataFrame, true: DataFrame) -> DataFrame:

@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartveil.errors import ConfigurationError, TargetError
+from chartveil.operators.numbering import Keep
+from chartveil.plans.identities import linked_visits
 from chartveil.plans.model import RESEARCH_TABLES
 from chartveil.plans.recipes import DEFAULT_POLICY, DEFAULT_SITE, Policy
 from chartveil.release.crosswalks import RELEASE_FOLDER, VAULT_FOLDER
 from chartveil.release.pipeline import Release
 from chartveil.sources.extract import Extract, Source, open_extract
-from chartveil.sources.locations import Location, Place, open_workspace
+from chartveil.sources.locations import COMPACT_PARQUET, Location, Place, open_workspace
 from chartveil.sources.schemas import Schema, conform, ddl, literal_rows
-from chartveil.sources.tables import claim_folder, recorded_inputs
+from chartveil.sources.tables import claim_folder, recorded_inputs, store_once
 
 # The table that lists the finished tables. Its first row has no name, and claims the schema.
 RECORD = "finished_tables"
@@ -44,17 +46,28 @@ class CatalogTable:
         if not self.is_there():
             self.location.make_folder()
             columns = StructType.fromDDL(ddl(self.schema))
-            self._spark.catalog.createTable(self.name, self.location.uri, "parquet", columns)
+            self._spark.catalog.createTable(
+                self.name, self.location.uri, "parquet", columns, **COMPACT_PARQUET
+            )
         if self.read().dtypes != list(self.schema.items()):
             raise TargetError(f"The table {self.name} does not have the declared columns.")
 
     def insert(self, rows: DataFrame) -> None:
         conform(rows, self.schema).write.insertInto(self.name)
 
-    def fill_up(self, rows: DataFrame) -> None:
-        """Insert those of ``rows`` that an earlier attempt has not inserted yet."""
+    def fill_up(self, rows: DataFrame, row_id: str | None = None) -> None:
+        """Insert those of ``rows`` that an earlier attempt has not inserted yet.
+
+        If that left an unbroken run of the unique ``row_id``, the rest is found without a shuffle.
+        """
         stored = self.read()
-        self.insert(rows if stored.isEmpty() else conform(rows, self.schema).exceptAll(stored))
+        if stored.isEmpty():
+            return self.insert(rows)
+        if row_id:
+            first, last, n_stored = stored.agg(F.min(row_id), F.max(row_id), F.count("*")).first()
+            if last - first + 1 == n_stored:
+                return self.insert(rows.where(~F.col(row_id).between(first, last)))
+        return self.insert(conform(rows, self.schema).exceptAll(stored))
 
 
 class CatalogRelease(Release):
@@ -105,8 +118,14 @@ class CatalogRelease(Release):
     def _has_trail(self, name: str) -> bool:
         return True
 
+    def _link(self, links: DataFrame | None, keep: Keep) -> DataFrame:
+        """Read the encounters back by name, and link them once for this and all later starts."""
+        visits = linked_visits(self.table("encounter").read(), self.vault.read(), links)
+        return self.vault.withdrawn.leave_out(store_once(self._trail("visits"), visits), "pat_id")
+
     def _publish(self, name: str, rows: DataFrame) -> None:
-        self.table(name).fill_up(rows)
+        model = RESEARCH_TABLES[name]
+        self.table(name).fill_up(rows, None if model.first_id is None else model.key)
         self._note(name)
 
     def _note(self, name: str | None) -> None:

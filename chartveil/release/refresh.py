@@ -69,31 +69,40 @@ class CurrentRelease:
         model, table = RESEARCH_TABLES[name], self.table(name)
         (key,) = table.keys
         content = F.struct(*model.content).alias("content")
-        stored = table.read().select(content, key)
         parts = [rows.select(content) for rows in contents.parts(name)]
-        with Scratch(stored.sparkSession) as scratch:
-            counts = scratch.keep(_unequal_counts(stored, parts))
-            changes = [_surplus_rows(stored, counts, key).select("*", F.lit(True).alias("deleted"))]
+        with Scratch(self._folder.spark) as scratch:
+            changes = []
+            if table.changes.batches():
+                history = table.changes.read().select(content, "deleted")
+                counts = scratch.keep(_unequal_counts(history, parts))
+                missing = [_missing_rows(counts, part) for part in range(len(parts))]
+                if not counts.where("n_surplus > 0").isEmpty():
+                    surplus = _surplus_rows(table.read().select(content, key), counts, key)
+                    changes.append(surplus.withColumn("deleted", F.lit(True)))
+            else:
+                missing = [rows.withColumn(SALT, F.spark_partition_id()) for rows in parts]
             next_id = int(table.changes.last_note(str(model.first_id or 0)))
-            for part in range(len(parts)):
-                new = scrambled(_missing_rows(counts, part), self.vault.key)
+            for rows in missing:
+                new = scrambled(rows, self.vault.key)
                 numbered, _, next_id = number_rows(new, key, next_id, scratch.keep)
                 changes.append(numbered.withColumn("deleted", F.lit(False)))
             rows = union_all(changes).select("content.*", key, "deleted")
             table.merge(batch, model.complete(rows), note=str(next_id))
 
 
-def _unequal_counts(stored: DataFrame, parts: list[DataFrame]) -> DataFrame:
+def _unequal_counts(history: DataFrame, parts: list[DataFrame]) -> DataFrame:
     """Count each content that is stored more or less often than the parts hold it.
 
+    The ``history`` has all inserts and deletes, whose balance is the number of stored copies.
     ``wanted`` lists the counts up to each part, beginning with 0 before the first.
     """
     numbered = (rows.withColumn("part", F.lit(number)) for number, rows in enumerate(parts))
     up_to = (F.count_if(F.col("part") < number) for number in range(len(parts) + 1))
+    n_stored = F.count_if(~F.col("deleted")) - F.count_if("deleted")
     return (
-        union_all([stored, *numbered])
+        union_all([history, *numbered])
         .groupBy("content")
-        .agg(F.count_if(F.isnull("part")).alias("n_stored"), F.array(*up_to).alias("wanted"))
+        .agg(n_stored.alias("n_stored"), F.array(*up_to).alias("wanted"))
         .withColumn("n_surplus", F.col("n_stored") - F.element_at("wanted", -1))
         .where("n_surplus <> 0")
     )

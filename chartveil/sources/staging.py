@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartveil.functions.values import total
+from chartveil.operators.distinct import count_copies
 from chartveil.operators.joins import union_all
 from chartveil.session import run_each
 from chartveil.sources.extract import Extract, Source, open_extract
@@ -41,8 +42,7 @@ def stage_extract(spark: SparkSession, source: Source, workspace: Place | None =
 
 
 def _row_counts(extract: Extract, name: str) -> DataFrame:
-    copies = extract.stored(name).groupBy(*SOURCE_TABLES[name]).count()
-    return copies.agg(
+    return count_copies(extract.stored(name)).agg(
         F.lit(name).alias("table_name"),
         F.sum("count").alias("n_rows"),
         F.count("*").alias("n_distinct_rows"),

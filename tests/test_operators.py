@@ -10,11 +10,12 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from chartveil import session
 from chartveil.errors import ConfigurationError
 from chartveil.operators.asof import asof_join
 from chartveil.operators.components import connected_components
 from chartveil.operators.cooccurrence import count_shared_baskets
-from chartveil.operators.distinct import distinct_in_parts
+from chartveil.operators.distinct import count_copies, distinct_in_parts
 from chartveil.operators.intervals import merge_intervals
 from chartveil.operators.joins import join_null_safe, not_yet_in
 from chartveil.operators.numbering import number_rows
@@ -89,6 +90,17 @@ def test_distinct_counts_in_parts_add_up(spark):
     assert tuples(counts) == Counter([("a", len(set(numbers)) - 1), ("b", 0)])
 
 
+@pytest.mark.parametrize("n_rows", [3000, 12_000])
+def test_copies_are_counted_exactly_in_tasks_of_bounded_size(spark, monkeypatch, n_rows):
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 500)
+    rows = spark.range(n_rows).selectExpr("if(id % 3 = 0, NULL, id DIV 2) AS n")
+    rows = rows.selectExpr("if(n % 2 = 0, array(n DIV 2, NULL), array(NULL, n DIV 2)) AS pair")
+    counts = count_copies(rows)
+    expected = Counter(str(row.pair) for row in rows.collect())
+    assert sorted((str(pair), n) for pair, n in counts.collect()) == sorted(expected.items())
+    assert max(tuples(counts.select(F.spark_partition_id())).values()) <= 500
+
+
 def test_a_rank_limit_that_spark_would_not_apply_early_is_refused(spark):
     with pytest.raises(ConfigurationError, match="rows per group"):
         top_per_group(spark.range(1), ["id"], ["id"], MAX_TOP + 1, "rank")
