@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartveil.errors import ConfigurationError
+from chartveil.functions.pseudonyms import SecretKey
 from chartveil.operators.joins import union_all
 from chartveil.operators.numbering import Keep
 from chartveil.plans import billing, encounters, orders, patients
@@ -127,13 +128,20 @@ DEFAULT_POLICY = Policy()
 class Contents:
     """What each research table should hold for an extract, without row ids or constant fields."""
 
-    def __init__(self, extract: Extract, ids: Pseudonyms, policy: Policy, keep: Keep) -> None:
+    def __init__(
+        self,
+        extract: Extract,
+        ids: Pseudonyms,
+        policy: Policy,
+        keep: Keep,
+        key: SecretKey | None = None,
+    ) -> None:
         hub = keep(encounters.encounter(extract, ids, policy.site))
         self._policy = policy
         self._given = {
             "extract": extract,
             "ids": ids,
-            "key": None,
+            "key": key,
             "encounter_table": hub,
             "visits": hub.select(*VISIT_FIELDS, *VISIT_LINKS),
             **asdict(policy),
@@ -142,6 +150,11 @@ class Contents:
     def of(self, name: str) -> DataFrame:
         return union_all(self.parts(name))
 
+    def are_dealt(self, name: str) -> list[bool]:
+        """Tell for each of a table's ``parts`` whether the secret key has dealt its rows out."""
+        is_keyed = self._given["key"] is not None and name != "encounter"
+        return [is_keyed and "key" in recipe.takes for recipe in self._policy.recipes(name)]
+
     def parts(self, name: str) -> list[DataFrame]:
         """Return the rows of each of a table's recipes."""
         model = RESEARCH_TABLES[name]

@@ -5,14 +5,15 @@ from __future__ import annotations
 from dataclasses import asdict
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartveil.functions.values import total
-from chartveil.operators.joins import join_derived, union_all
-from chartveil.operators.numbering import number_rows
+from chartveil.functions.checksums import row_checksum
+from chartveil.functions.values import is_true, total
+from chartveil.operators.joins import FEW_IDS, broadcast_if_few, join_derived, union_all
+from chartveil.operators.numbering import Keep, number_rows
 from chartveil.operators.salting import SALT
-from chartveil.operators.scrambling import scrambled
+from chartveil.operators.scrambling import scrambled, scrambled_in_place
 from chartveil.plans.lookups import check_encounter_types
 from chartveil.plans.model import RESEARCH_TABLES
 from chartveil.plans.recipes import DEFAULT_SITE, Contents, Policy
@@ -62,7 +63,8 @@ class CurrentRelease:
         claim_folder(self._folder / f"_loads/{batch}", {"extract": extract.identity()})
         self.vault.extend(extract, "patient", "pat_enc")
         with Scratch(extract.spark) as scratch:
-            contents = Contents(extract, self.vault.read(), self._policy, scratch.keep)
+            ids = self.vault.read()
+            contents = Contents(extract, ids, self._policy, scratch.keep, self.vault.key)
             run_each(extract.spark, partial(self._merge_table, batch, contents), due, at_once=8)
 
     def _merge_table(self, batch: int, contents: Contents, name: str) -> None:
@@ -70,26 +72,75 @@ class CurrentRelease:
         (key,) = table.keys
         content = F.struct(*model.content).alias("content")
         parts = [rows.select(content) for rows in contents.parts(name)]
+        secret = self.vault.key
         with Scratch(self._folder.spark) as scratch:
-            changes = []
             if table.changes.batches():
-                history = table.changes.read().select(content, "deleted")
-                counts = scratch.keep(_unequal_counts(history, parts))
-                missing = [_missing_rows(counts, part) for part in range(len(parts))]
-                if not counts.where("n_surplus > 0").isEmpty():
-                    surplus = _surplus_rows(table.read().select(content, key), counts, key)
-                    changes.append(surplus.withColumn("deleted", F.lit(True)))
+                history = table.changes.read().select(content, key, "deleted")
+                missing, changes = _differences(history, parts, key, scratch.keep)
+                missing = [scrambled(rows, secret) for rows in missing]
             else:
-                missing = [rows.withColumn(SALT, F.spark_partition_id()) for rows in parts]
+                changes = []
+                missing = [
+                    scrambled_in_place(rows, secret, ["content"])
+                    if is_dealt
+                    else scrambled(_salted(rows), secret)
+                    for rows, is_dealt in zip(parts, contents.are_dealt(name), strict=True)
+                ]
             next_id = int(table.changes.last_note(str(model.first_id or 0)))
-            for rows in missing:
-                new = scrambled(rows, self.vault.key)
+            for new in missing:
                 numbered, _, next_id = number_rows(new, key, next_id, scratch.keep)
                 changes.append(numbered.withColumn("deleted", F.lit(False)))
             rows = union_all(changes).select("content.*", key, "deleted")
             table.merge(batch, model.complete(rows), note=str(next_id))
 
 
+def _salted(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(SALT, F.spark_partition_id())
+
+
+def _differences(
+    history: DataFrame, parts: list[DataFrame], key: str, keep: Keep
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Return the rows that each part adds to a stored table, and the deletes if there are any.
+
+    Rows are grouped by encounter, or else by patient. Those of a group beyond the greatest stored
+    one are missing without any comparison.
+    """
+    has_encounters = "encounterid" in history.select("content.*").columns
+    group = F.col("content.encounterid" if has_encounters else "content.patid")
+    (greatest,) = history.agg(F.max(group)).first()
+    is_new = is_true(group > F.lit(greatest))
+    parts = [keep(rows) for rows in parts]
+    history, *known = _of_altered_groups(history, [x.where(~is_new) for x in parts], group, keep)
+    counts = keep(_unequal_counts(history, known))
+    missing = [
+        union_all([_missing_rows(counts, number), _salted(rows.where(is_new))])
+        for number, rows in enumerate(parts)
+    ]
+    if counts.where("n_surplus > 0").isEmpty():
+        return missing, []
+    stored = history.join(history.where("deleted").select(key), key, "left_anti").drop("deleted")
+    return missing, [_surplus_rows(stored, counts, key).withColumn("deleted", F.lit(True))]
+
+
+def _of_altered_groups(
+    history: DataFrame, parts: list[DataFrame], group: Column, keep: Keep
+) -> list[DataFrame]:
+    """Return the history and the parts without the groups that have the same checksum in both.
+
+    If too many groups are altered to broadcast them, it is cheaper to compare all rows.
+    """
+    sides = [history, *parts]
+    checksum = row_checksum(*(f"content.{name}" for name in history.select("content.*").columns))
+    balance = F.sum(F.when(~F.col("deleted"), -checksum).otherwise(checksum))
+    groups = union_all(sides).groupBy(group.alias("altered")).agg(balance.alias("balance"))
+    altered = keep(groups.where("balance <> 0").select("altered"))
+    if altered.count() > FEW_IDS:
+        return sides
+    is_altered = group.eqNullSafe(F.col("altered"))
+    return [rows.join(F.broadcast(altered), is_altered, "left_semi") for rows in sides]
+
+
 def _unequal_counts(history: DataFrame, parts: list[DataFrame]) -> DataFrame:
     """Count each content that is stored more or less often than the parts hold it.
 
@@ -156,37 +207,46 @@ def release_refresh(
 
 
 def _load_report(release: CurrentRelease, n_loads: int) -> DataFrame:
-    def changes_of(name: str) -> DataFrame:
+    load = {"load_no": "int", "table_name": "string"}
+    n_inserted, n_deleted = F.count_if(~F.col("deleted")), F.count_if("deleted")
+
+    def counts_of(name: str) -> DataFrame:
         model = RESEARCH_TABLES[name]
         row_id = F.lit(None) if model.first_id is None else F.col(model.key)
-        return release.table(name).changes.read().select(
+        changes = release.table(name).changes.read().select(
             F.col("batch").alias("load_no"),
             F.lit(name).alias("table_name"),
             F.xxhash64(*model.content, *map(F.isnull, model.content)).alias("content"),
             row_id.cast("bigint").alias("row_id"),
             "deleted",
         )
-
-    load = {"load_no": "int", "table_name": "string"}
-    every_load = [(number, name) for number in range(1, n_loads + 1) for name in RESEARCH_TABLES]
-    by_content = (
-        union_all(map(changes_of, RESEARCH_TABLES))
-        .groupBy(*load, "content")
-        .agg(
-            F.count_if(~F.col("deleted")).alias("n_inserted"),
-            F.count_if("deleted").alias("n_deleted"),
+        counts = changes.groupBy(*load).agg(
+            n_inserted.alias("n_inserted"),
+            n_deleted.alias("n_deleted"),
             F.max("row_id").alias("row_id"),
         )
-    )
+        gone = changes.where("deleted").select("content")
+        if not (n_gone := gone.count()):
+            return counts
+        renumbered = (
+            changes.join(broadcast_if_few(gone, n_gone), "content", "left_semi")
+            .groupBy(*load, "content")
+            .agg(F.least(n_inserted, n_deleted).alias("n_renumbered"))
+        )
+        return union_all([counts, renumbered])
+
+    spark = release.vault.folder.spark
+    every_load = [(number, name) for number in range(1, n_loads + 1) for name in RESEARCH_TABLES]
+    listed = literal_rows(spark, load, every_load).withColumn("n_renumbered", F.lit(0))
     so_far = Window.partitionBy("table_name").orderBy("load_no")
     return (
-        union_all([by_content, literal_rows(by_content.sparkSession, load, every_load)])
+        union_all([*run_each(spark, counts_of, RESEARCH_TABLES), listed])
         .groupBy(*load)
         .agg(
             total("n_inserted").alias("n_inserted"),
             total("n_deleted").alias("n_deleted"),
             F.max("row_id").alias("row_id"),
-            total(F.least("n_inserted", "n_deleted")).alias("n_renumbered"),
+            total("n_renumbered").alias("n_renumbered"),
         )
         .select(
             *load,

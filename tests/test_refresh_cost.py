@@ -1,4 +1,6 @@
-"""A load works out the ids of the stored rows only if it has to delete any."""
+"""A load compares only the rows of altered encounters, and ranks them only to delete any."""
+
+import pytest
 
 from chartveil.plans.model import RESEARCH_TABLES
 from chartveil.release import refresh
@@ -22,3 +24,45 @@ def test_a_load_that_only_inserts_does_not_rank_the_stored_rows(spark, tmp_path,
             patch.delattr(KeyedTable, "newest")
             release.merge(batch, Extract(spark, extract))
         assert release.read("diagnosis").count() == n_copies
+
+
+def test_only_altered_encounters_are_compared_row_by_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(refresh, "RESEARCH_TABLES", {"diagnosis": RESEARCH_TABLES["diagnosis"]})
+    release = refresh.CurrentRelease(Location(spark, tmp_path))
+    unequal_counts, compared = refresh._unequal_counts, []
+
+    def note_codes(history, parts):
+        compared.extend(row.content.dx for rows in (history, *parts) for row in rows.collect())
+        return unequal_counts(history, parts)
+
+    monkeypatch.setattr(refresh, "_unequal_counts", note_codes)
+    for batch, codes in enumerate([["same", "old"], ["same", "altered", "new"]], 1):
+        extract = write_extract(
+            tmp_path / f"extract-{batch}",
+            patient=[{"pat_id": "a"}],
+            pat_enc=[visit(csn, "a", None) for csn in range(len(codes))],
+            pat_enc_dx=[{"pat_enc_csn_id": csn, "icd9_code": dx} for csn, dx in enumerate(codes)],
+        )
+        release.merge(batch, Extract(spark, extract))
+    assert compared == ["old", "altered"]
+    assert sorted(row.dx for row in release.read("diagnosis").collect()) == sorted(codes)
+    report = refresh._load_report(release, 2).drop("table_name", "last_row_id")
+    assert sorted(report.collect()) == [(1, 2, 0, 2, 0), (2, 2, 1, 3, 0)]
+
+
+@pytest.mark.parametrize("few_ids", [0, 10])
+def test_the_differences_are_the_same_however_many_groups_are_altered(
+    spark, scratch, monkeypatch, few_ids
+):
+    monkeypatch.setattr(refresh, "FEW_IDS", few_ids)
+    history = spark.sql("""
+        SELECT struct(patid, code) AS content, id, deleted FROM VALUES (1, 'a', 1, false),
+        (1, 'a', 2, false), (1, 'a', 2, true), (3, 'b', 3, false) AS t(patid, code, id, deleted)
+    """)
+    wanted = spark.sql("""
+        SELECT struct(patid, code) AS content
+        FROM VALUES (2, 'c'), (3, 'b'), (4, 'd'), (NULL, 'e') AS t(patid, code)
+    """)
+    (missing,), (surplus,) = refresh._differences(history, [wanted], "id", scratch.keep)
+    assert sorted(row.content.code for row in missing.collect()) == ["c", "d", "e"]
+    assert [row.id for row in surplus.collect()] == [1]
