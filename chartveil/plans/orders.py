@@ -65,18 +65,25 @@ def lab_reports(extract: Extract, visits: DataFrame, key: SecretKey | None = Non
     """
     orders = lab_orders(extract).select("order_proc_id", "pat_enc_csn_id", "ordering_date")
     order_id = extract.join_key("order_results", "order_proc_id")
-    return (
-        interpretable_reports(extract)
-        .transform(with_standard_code, extract, "loinc", "inner")
+
+    def with_orders(reports: DataFrame, *test: str) -> DataFrame:
         # What an order's reports share lies together, and so does a test's, to compress as one.
-        .select(
+        narrow = reports.select(
             *("line_no", "ord_num_value", "order_proc_id", "comp_obs_inst_tm", "result_date"),
-            *("result_flag_c", "result_qual", "loinc_name", "loinc_code"),
+            *("result_flag_c", "result_qual", *test),
             *("reference_unit", "reference_low", "reference_high"),
         )
-        .transform(join_dealt, [orders.join(visits, "pat_enc_csn_id")], order_id, key)
-        .select("order_proc_id", "line_no", "patid", "encounterid", *RAW_REPORT)
-    )
+        return join_dealt(narrow, [orders.join(visits, "pat_enc_csn_id")], order_id, key)
+
+    reports = interpretable_reports(extract)
+    # A broadcast leaves the dealt rows in place, so the codes and names needn't be shuffled.
+    if extract.is_small("code_mapping"):
+        mapped = with_standard_code(reports, extract, "loinc", "left_semi")
+        linked = with_standard_code(with_orders(mapped, "component_id"), extract, "loinc", "inner")
+    else:
+        coded = with_standard_code(reports, extract, "loinc", "inner")
+        linked = with_orders(coded, "loinc_name", "loinc_code")
+    return linked.select("order_proc_id", "line_no", "patid", "encounterid", *RAW_REPORT)
 
 
 def lab_result(reports: DataFrame) -> DataFrame:

@@ -73,8 +73,10 @@ class Extract:
 
         Left alone, Spark shuffles both sides of a join to a table whose size it doesn't know.
         """
-        is_small = name not in self._replaced and self._store(name).is_small(name)
-        return F.broadcast(part) if is_small else part
+        return F.broadcast(part) if self.is_small(name) else part
+
+    def is_small(self, name: str) -> bool:
+        return name not in self._replaced and self._store(name).is_small(name)
 
     def join_key(self, name: str, column: str) -> JoinKey:
         """Return a column with its hot values, which are searched for once."""

@@ -2,9 +2,13 @@
 
 from pyspark.sql import functions as F
 
+from chartveil.plans import orders
 from chartveil.quality import date_audit
 from chartveil.release.pipeline import open_release
+from chartveil.sources import stores
+from chartveil.sources.extract import Extract
 from tests.support.extracts import at, write_extract
+from tests.support.results import assert_same_rows, rows_of
 
 
 def test_only_a_patient_with_a_fault_is_judged_date_by_date(spark, tmp_path, monkeypatch):
@@ -22,3 +26,19 @@ def test_only_a_patient_with_a_fault_is_judged_date_by_date(spark, tmp_path, mon
     audit = date_audit.audit_date_shifts({"death": leaking}, release.extract, release.vault.read())
     assert audit.collect() == [("death", "death_date", 3, 2, 1, 0, 1, 0)]
     assert n_judged == [(1, 1)]
+
+
+def test_lab_reports_get_their_codes_after_the_shuffle(spark, awkward, monkeypatch):
+    extract, join_dealt, carried = Extract(spark, awkward), orders.join_dealt, []
+    ids = ("pat_enc_csn_id", "pat_enc_csn_id AS encounterid", "1 AS patid", "-1 AS date_shift")
+    visits = extract.table("pat_enc").selectExpr(*ids)
+
+    def note_columns(reports, *others):
+        carried.append("loinc_name" in reports.columns)
+        return join_dealt(reports, *others)
+
+    monkeypatch.setattr(orders, "join_dealt", note_columns)
+    with_small_map = rows_of(orders.lab_reports(extract, visits))
+    monkeypatch.setattr(stores, "SMALL_BYTES", 0)
+    assert_same_rows(orders.lab_reports(extract, visits), with_small_map)
+    assert with_small_map and carried == [False, True]
