@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartveil.errors import ConfigurationError
+from chartveil.functions.checksums import row_checksum
 from chartveil.functions.values import total
-from chartveil.operators.joins import union_all
+from chartveil.operators.joins import broadcast_if_few, join_null_safe, union_all
+from chartveil.operators.numbering import Keep
 from chartveil.plans.model import RESEARCH_TABLES
 from chartveil.release.backfills import DEFAULT_CUTOFF
 from chartveil.release.crosswalks import RELEASE_FOLDER, VAULT_FOLDER
 from chartveil.release.pipeline import Release, require_tables
+from chartveil.session import run_each
 from chartveil.sources.extract import Source, open_extract
-from chartveil.sources.locations import Location, Place, open_workspace
+from chartveil.sources.locations import Location, Place, Scratch, open_workspace
 from chartveil.sources.schemas import TIMED_TABLES
 from chartveil.sources.tables import Table, claim_folder, recorded_inputs
 
@@ -53,18 +58,18 @@ def compare_releases(earlier: Location, later: Location) -> DataFrame:
     names = [name for name in RESEARCH_TABLES if name in in_both]
     if not names:
         raise ConfigurationError(f"{earlier} and {later} have no research table in common.")
-    return union_all(_compare_table(name, earlier, later) for name in names)
+    compare = partial(_compare_table, earlier, later, Scratch(later.spark).keep)
+    return union_all(run_each(later.spark, compare, names, at_once=8))
 
 
-def _compare_table(name: str, earlier: Location, later: Location) -> DataFrame:
+def _compare_table(earlier: Location, later: Location, keep: Keep, name: str) -> DataFrame:
     model = RESEARCH_TABLES[name]
     both = union_all(
         Table(release / name, model.schema).read().withColumn("is_later", F.lit(is_later))
         for release, is_later in ((earlier, False), (later, True))
     )
     return (
-        both.groupBy(*model.content)
-        .agg(F.count_if(~F.col("is_later")).alias("before"), F.count_if("is_later").alias("after"))
+        _count_alike(both, model.content, keep)
         .groupBy("patid")
         .agg(
             F.sum("before").alias("before"),
@@ -81,3 +86,24 @@ def _compare_table(name: str, earlier: Location, later: Location) -> DataFrame:
             F.count_if(F.col("before") == 0).alias("n_patients_gained"),
         )
     )
+
+
+def _count_alike(both: DataFrame, content: list[str], keep: Keep) -> DataFrame:
+    """Count the rows ``before`` and ``after``, in sets of which the lesser count is kept.
+
+    An encounter is one such set if only one release has it, or if its rows have the same checksum
+    in both. Only the rows of the other encounters are shuffled and matched one by one.
+    """
+    keys = [name for name in ("patid", "encounterid") if name in content]
+    before, after = F.col("before"), F.col("after")
+    sides = F.count_if(~F.col("is_later")).alias("before"), F.count_if("is_later").alias("after")
+    checksum = row_checksum(*content)
+    differs = F.sum(F.when(F.col("is_later"), checksum).otherwise(-checksum)) != 0
+    groups = keep(both.groupBy(keys).agg(*sides, differs.alias("differs")))
+
+    is_altered = (F.col("differs") | (before != after)) & (F.least(before, after) > 0)
+    altered = groups.where(is_altered).select(keys)
+    if not (n_altered := altered.count()):
+        return groups
+    rows = join_null_safe(both, broadcast_if_few(altered, n_altered), keys, "left_semi")
+    return union_all([groups.where(~is_altered), rows.groupBy(content).agg(*sides)])
