@@ -7,19 +7,23 @@ the mean offset, and what the row's own date differs by gives its patient's offs
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartveil.functions.dates import day_of
 from chartveil.functions.pseudonyms import MAX_SHIFT_DAYS
 from chartveil.operators.joins import join_derived, union_all
-from chartveil.operators.numbering import Keep, number_rows
+from chartveil.operators.numbering import ROW_BITS, Keep, number_rows
 from chartveil.plans.model import RESEARCH_TABLES
 from chartveil.release.pipeline import Release, open_release
-from chartveil.session import run_each
+from chartveil.session import run_each, send_with_tasks
 from chartveil.sources.extract import Source
 from chartveil.sources.locations import Place, Scratch
+from chartveil.sources.schemas import literal_rows
 
 logger = logging.getLogger(__name__)
 
@@ -68,10 +72,10 @@ def guess_offsets(release: Release) -> DataFrame:
     which shows what a leak looks like, and a random order shows what luck achieves.
     """
     names = [name for name in release.finished() if name in AUDITED_DATES]
-    points = union_all(_points(name, release.table(name).read()) for name in names)
+    tables = run_each(release.spark, lambda name: _points(name, release.table(name).read()), names)
     ids = release.vault.read()
     with Scratch(release.spark) as scratch:
-        points = scratch.keep(points)
+        points = scratch.keep(union_all(tables))
         traced = points.join(ids.patients, "patid").join(ids.encounters, "encounterid")
         true_day = F.col("day") - F.col("date_shift")
         orders = {
@@ -111,9 +115,15 @@ def recovered_shares(guesses: DataFrame) -> DataFrame:
 def _points(name: str, rows: DataFrame) -> DataFrame:
     """Reduce the dated rows of each patient and encounter to one, so that none outweighs others."""
     day = F.unix_date(day_of(AUDITED_DATES[name]))
-    place = F.struct("_metadata.file_name", "_metadata.row_index")
+    placed = rows.select("*", "_metadata.file_name", "_metadata.row_index")
+    file_names = sorted(row.file_name for row in placed.select("file_name").distinct().collect())
+    columns = {"file_no": "bigint", "file_name": "string"}
+    files = literal_rows(rows.sparkSession, columns, list(enumerate(file_names)))
+    # Spark would sort all rows to find the least of a name, but not to find that of a number.
+    place = F.shiftleft("file_no", ROW_BITS) + F.col("row_index")
     return (
-        rows.where(day.isNotNull())
+        placed.where(day.isNotNull())
+        .join(F.broadcast(files), "file_name")
         .groupBy(F.lit(name).alias("table_name"), "patid", "encounterid")
         .agg(
             F.min(day).alias("day"),
@@ -126,10 +136,46 @@ def _points(name: str, rows: DataFrame) -> DataFrame:
 def _guesses(points: DataFrame, order: list[Column | str], keep: Keep) -> DataFrame:
     """Return each point's guess from its neighbours in ``order``.
 
-    The sorted points are cut into blocks, and each block gets copies of the points just beyond its
-    ends. So no window spans a table.
+    Most points are read together with all their neighbours. Only the others are shuffled again.
     """
     in_order = points.orderBy("table_name", *order).select("table_name", "patid", "day")
+    ranked = number_rows(in_order, "rank", 0, keep).rows
+    columns = f"{ranked.schema.toNullable().toDDL()}, mean_day double, is_near_end boolean"
+    read = ranked.mapInArrow(_means_within_runs, columns)
+    at_ends = _means_across_runs(read.where("is_near_end"))
+    guess = F.col("day") + MEAN_OFFSET - F.col("mean_day")
+    means = union_all([read.where(F.isnotnull("mean_day")), at_ends])
+    return means.select("table_name", "patid", guess.alias("guess"))
+
+
+@send_with_tasks
+def _means_within_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``mean_day`` where a point's neighbours all lie in its run of consecutive ranks.
+
+    ``is_near_end`` marks the points that are left without one, and all neighbours of those.
+    """
+
+    def is_inside(run: np.ndarray, reach: int) -> np.ndarray:
+        padded = np.pad(run, reach, constant_values=(-1, -2))
+        return padded[: len(run)] == padded[2 * reach :]
+
+    width = 2 * NEIGHBOURS + 1
+    for batch in filter(len, batches):
+        table = batch["table_name"].dictionary_encode().indices.to_numpy()
+        breaks = (np.diff(batch["rank"].to_numpy()) != 1) | (np.diff(table) != 0)
+        run = np.concatenate([[0], breaks.cumsum()])
+        days = np.pad(batch["day"].to_numpy(), (NEIGHBOURS + 1, NEIGHBOURS)).cumsum(dtype=np.int64)
+        means = pa.array((days[width:] - days[:-width]) / width, mask=~is_inside(run, NEIGHBOURS))
+        near_end = pa.array(~is_inside(run, 2 * NEIGHBOURS))
+        yield batch.append_column("mean_day", means).append_column("is_near_end", near_end)
+
+
+def _means_across_runs(points: DataFrame) -> DataFrame:
+    """Return the points that lack a ``mean_day`` with one, given all their neighbours.
+
+    The points are cut into blocks, and each block gets copies of the points just beyond its ends.
+    So no window spans a table.
+    """
     rank = F.col("rank")
 
     def block_of(place: Column) -> Column:
@@ -144,10 +190,9 @@ def _guesses(points: DataFrame, order: list[Column | str], keep: Keep) -> DataFr
     mean_day = F.expr("(last.days - before.days) / (last.n - before.n)")
     blocks = F.sequence(block_of(rank - NEIGHBOURS), block_of(rank + NEIGHBOURS))
     return (
-        number_rows(in_order, "rank", 0, keep)
-        .rows.withColumn("block", F.explode(blocks))
+        points.withColumn("block", F.explode(blocks))
         .withColumn("so_far", so_far)
         .withColumns({"last": last, "before": before})
-        .where(F.col("block") == block_of(rank))
-        .select("table_name", "patid", (F.col("day") + MEAN_OFFSET - mean_day).alias("guess"))
+        .where((F.col("block") == block_of(rank)) & F.isnull("mean_day"))
+        .select("table_name", "patid", "day", mean_day.alias("mean_day"))
     )
