@@ -51,11 +51,18 @@ def charged_procedures(extract: Extract, strict_slips: bool = False) -> DataFram
 
 
 def facility_procedures(
-    extract: Extract, visits: DataFrame, strict_slips: bool = False
+    extract: Extract, visits: DataFrame, strict_slips: bool = False, key: SecretKey | None = None
 ) -> DataFrame:
-    """One row per procedure that facility billing charged to a released encounter."""
-    charges = charged_procedures(extract, strict_slips).join(visits, "pat_enc_csn_id")
-    return _procedures(charges, "facility", "pat_enc_csn_id", "orig_service_date")
+    """One row per procedure that facility billing charged to a released encounter.
+
+    With a ``key``, the last join deals the rows out.
+    """
+    charges = charged_procedures(extract, strict_slips)
+    if key is None:
+        linked = charges.join(visits, "pat_enc_csn_id")
+    else:
+        linked = join_dealt(charges, [visits], extract.join_key("tdl_tran", "pat_enc_csn_id"), key)
+    return _procedures(linked, "facility", "pat_enc_csn_id", "orig_service_date")
 
 
 def professional_procedures(

@@ -86,7 +86,12 @@ RECIPES = {
 
 # The procedures table has a recipe for each billing feed.
 BILLING_FEEDS = {
-    "facility": Recipe(billing.facility_procedures, (*ON_VISITS, "strict_slips"), ("tdl_tran",)),
+    "facility": Recipe(
+        billing.facility_procedures,
+        (*DEALT, "strict_slips"),
+        ("tdl_tran",),
+        salted=(("tdl_tran", "pat_enc_csn_id"),),
+    ),
     "professional": Recipe(
         billing.professional_procedures,
         DEALT,

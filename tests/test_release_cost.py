@@ -84,3 +84,19 @@ def test_a_resumed_release_keeps_no_copy_of_a_numbered_table(spark, one_visit, c
 
 def test_the_conformance_check_keeps_no_copy_of_a_numbered_table(spark, one_visit, copied):
     assert JOBS["release_conformance_check"](spark, one_visit).columns and not copied
+
+
+def test_procedures_are_not_shuffled_again_after_their_last_join(
+    spark, one_visit, tmp_path, monkeypatch, capsys
+):
+    publish = pipeline.Release._publish
+
+    def show_plan(release, name, rows):
+        if name == "procedures":
+            rows.explain()
+        publish(release, name, rows)
+
+    monkeypatch.setattr(pipeline.Release, "_publish", show_plan)
+    pipeline.open_release(spark, one_visit, tmp_path).run(["procedures"])
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(pat_enc_csn_id" in plan and "hashpartitioning(patid" not in plan
