@@ -62,12 +62,15 @@ def join_dealt(
     on: JoinKey,
     key: SecretKey | None = None,
     how: str = "inner",
+    are_distinct: bool = False,
 ) -> DataFrame:
     """Like ``join_salted``, but into fixed partitions, whose number follows from ``on.n_rows``.
 
     Several ``parents`` are joined to each other in the same shuffle. No partition is merged, split
     or left in source order, so none is a slice of time, and the rows need only be sorted to be
     scrambled. With a ``key``, a row's partition tells nothing about its source id either.
+
+    Facts that ``are_distinct`` are salted by their values alone, however their input was cut.
     """
     n_partitions, keys = count_partitions(on.n_rows), [on.column, SALT]
     n_salts = _count_salts(on, n_partitions)
@@ -80,7 +83,8 @@ def join_dealt(
     parent, *others = (deal(rows, _every_salt(n_salts)) for rows in parents)
     for other in others:
         parent = parent.join(other, keys)
-    joined = deal(facts, _salt(facts, n_salts)).withColumn("is_fact", F.lit(True))
+    salt = F.pmod(F.hash(*facts.columns), n_salts) if are_distinct else _salt(facts, n_salts)
+    joined = deal(facts, salt).withColumn("is_fact", F.lit(True))
     return _without_spare_parents(joined.join(parent, keys, how), n_salts, how).drop(SALT)
 
 

@@ -61,7 +61,8 @@ def facility_procedures(
     if key is None:
         linked = charges.join(visits, "pat_enc_csn_id")
     else:
-        linked = join_dealt(charges, [visits], extract.join_key("tdl_tran", "pat_enc_csn_id"), key)
+        encounter_id = extract.join_key("tdl_tran", "pat_enc_csn_id")
+        linked = join_dealt(charges, [visits], encounter_id, key, are_distinct=True)
     return _procedures(linked, "facility", "pat_enc_csn_id", "orig_service_date")
 
 
