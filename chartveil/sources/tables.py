@@ -158,7 +158,7 @@ class KeyedTable:
 
     Now and then the newest rows are written out as a snapshot, and reading starts from there. That
     is considered every ``snapshot_every`` batches, and done once the changes have grown to half the
-    last snapshot's size, so that its cost stays in proportion to the changes.
+    last snapshot's rows, so that its cost stays in proportion to the changes.
     """
 
     def __init__(
@@ -230,4 +230,6 @@ class KeyedTable:
     def _needs_snapshot(self) -> bool:
         snapshot, later = self._batches_in_use()
         is_considered = len(later) % self._snapshot_every == 0
-        return is_considered and 2 * self.changes.size(later) >= self._snapshots.size(snapshot)
+        return is_considered and (
+            2 * self.changes.read(later).count() >= self._snapshots.read(snapshot).count()
+        )
