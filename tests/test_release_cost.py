@@ -54,7 +54,7 @@ def test_one_shuffle_serves_to_join_scramble_and_number(spark, settings, capsys,
     assert_same_rows(without(rows, "n"), rows_of(expected))
     numbered.explain()
     final_plan = capsys.readouterr().out.split("\n+- == Initial Plan ==")[0]
-    assert final_plan.count(" Exchange hashpartitioning(parent") == 2
+    assert final_plan.count("- Exchange hashpartitioning(parent") == 2
     assert abs(numbered.corr("n", "fact")) < 0.05
 
 
