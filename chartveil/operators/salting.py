@@ -25,6 +25,9 @@ FEWEST_SALTS = 1024
 
 SALT = "salt"
 
+# Facts are dealt into their parents' buckets while that gives a task at most so many usual shares.
+SHARES_PER_BUCKET = 2
+
 
 class JoinKey(NamedTuple):
     column: str
@@ -32,6 +35,16 @@ class JoinKey(NamedTuple):
     n_rows: int = 0
 
 
+class Bucketed(NamedTuple):
+    """Parents, one per key, that are stored in the partitions into which ``deal`` has put them."""
+
+    rows: DataFrame
+    n_buckets: int
+
+
+Parents = DataFrame | Bucketed
+
+
 def find_hot_values(rows: DataFrame, column: str) -> JoinKey:
     """Estimate from a sample which values are hot. That affects a join's speed, not its rows."""
     n_rows = rows.count()
@@ -58,7 +71,7 @@ def join_salted(facts: DataFrame, parents: DataFrame, on: JoinKey, how: str = "i
 
 def join_dealt(
     facts: DataFrame,
-    parents: Sequence[DataFrame],
+    parents: Sequence[Parents],
     on: JoinKey,
     key: SecretKey | None = None,
     how: str = "inner",
@@ -71,23 +84,57 @@ def join_dealt(
     scrambled. With a ``key``, a row's partition tells nothing about its source id either.
 
     Facts that ``are_distinct`` are salted by their values alone, however their input was cut.
+    The last of the parents may be ``Bucketed`` by the same key, which saves shuffling it.
     """
     n_partitions, keys = count_partitions(on.n_rows), [on.column, SALT]
-    n_salts = _count_salts(on, n_partitions)
-    secret = F.xxhash64(key.hidden("partition")) if key else F.lit(0)
-
-    def deal(rows: DataFrame, salt: Column) -> DataFrame:
-        salted = rows.withColumn(SALT, salt).withColumn(SALT, F.col(SALT).bitwiseXOR(secret))
-        return salted.repartition(n_partitions, *keys)
+    *loose, bucketed = parents
+    if not isinstance(bucketed, Bucketed):
+        loose, bucketed = parents, None
+    elif (how != "inner" and not loose) or n_partitions > SHARES_PER_BUCKET * bucketed.n_buckets:
+        loose, bucketed = [*loose, bucketed.rows.drop(SALT)], None
+    else:
+        n_partitions = bucketed.n_buckets
 
-    parent, *others = (deal(rows, _every_salt(n_salts)) for rows in parents)
+    n_salts = _count_salts(on, n_partitions)
+    salt = F.pmod(F.hash(*facts.columns), n_salts) if are_distinct else _salt(facts, n_salts)
+    if not loose:
+        dealt = deal(facts.where(F.isnotnull(on.column)), on.column, salt, key, n_partitions)
+        return _join_in_buckets(dealt, bucketed.rows, on).drop(SALT)
+
+    every_salt = _every_salt(n_salts)
+    parent, *others = (deal(rows, on.column, every_salt, key, n_partitions) for rows in loose)
+    if bucketed:
+        parent = _join_in_buckets(parent, bucketed.rows, on)
     for other in others:
         parent = parent.join(other, keys)
-    salt = F.pmod(F.hash(*facts.columns), n_salts) if are_distinct else _salt(facts, n_salts)
-    joined = deal(facts, salt).withColumn("is_fact", F.lit(True))
+    joined = deal(facts, on.column, salt, key, n_partitions).withColumn("is_fact", F.lit(True))
     return _without_spare_parents(joined.join(parent, keys, how), n_salts, how).drop(SALT)
 
 
+def deal(
+    rows: DataFrame, column: str, salt: Column, key: SecretKey | None, n_partitions: int
+) -> DataFrame:
+    """Partition rows by ``column`` and a ``SALT``, into which the secret ``key`` is mixed."""
+    secret = F.xxhash64(key.hidden("partition")) if key else F.lit(0)
+    salted = rows.withColumn(SALT, salt).withColumn(SALT, F.col(SALT).bitwiseXOR(secret))
+    return salted.repartition(n_partitions, column, SALT)
+
+
+def _join_in_buckets(dealt: DataFrame, parents: DataFrame, on: JoinKey) -> DataFrame:
+    """An inner join. A hot key's rows lie in all buckets, so its parent is sent to every task."""
+    parents = parents.withColumn("has_parent", F.lit(True))
+    spares = {name: f"hot_{name}" for name in parents.columns if name not in (on.column, SALT)}
+    hot = parents.where(F.col(on.column).isin(*on.hot_values)).drop(SALT)
+    # The hint keeps the partitions fixed, which a broadcast of few facts would not.
+    return (
+        dealt.join(parents.hint("merge"), [on.column, SALT], "left")
+        .join(F.broadcast(hot.withColumnsRenamed(spares)), on.column, "left")
+        .withColumns({name: F.coalesce(name, spare) for name, spare in spares.items()})
+        .where("has_parent")
+        .drop("has_parent", *spares.values())
+    )
+
+
 def _count_salts(on: JoinKey, n_partitions: int) -> Column:
     is_hot = F.col(on.column).isin(*on.hot_values)
     return F.when(is_hot, max(SALTS_PER_PARTITION * n_partitions, FEWEST_SALTS)).otherwise(1)

@@ -9,7 +9,7 @@ from chartveil.functions.clinical import is_procedure_code, procedure_type
 from chartveil.functions.pseudonyms import SecretKey
 from chartveil.functions.values import count_values
 from chartveil.operators.joins import join_derived, union_all
-from chartveil.operators.salting import join_dealt
+from chartveil.operators.salting import Parents, join_dealt
 from chartveil.plans.selections import professional_charges
 from chartveil.sources.extract import Extract
 
@@ -51,7 +51,7 @@ def charged_procedures(extract: Extract, strict_slips: bool = False) -> DataFram
 
 
 def facility_procedures(
-    extract: Extract, visits: DataFrame, strict_slips: bool = False, key: SecretKey | None = None
+    extract: Extract, visits: Parents, strict_slips: bool = False, key: SecretKey | None = None
 ) -> DataFrame:
     """One row per procedure that facility billing charged to a released encounter.
 
@@ -67,7 +67,7 @@ def facility_procedures(
 
 
 def professional_procedures(
-    extract: Extract, visits: DataFrame, key: SecretKey | None = None
+    extract: Extract, visits: Parents, key: SecretKey | None = None
 ) -> DataFrame:
     """One row per well-formed professional charge of a released encounter, repeats included."""
     charges = professional_charges(extract, ["cpt_code"]).where(is_procedure_code("cpt_code"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartveil.functions.dates import shift_day, time_of_day
 from chartveil.functions.pseudonyms import SecretKey
 from chartveil.functions.vitals import height_inches, tobacco_codes, weight_pounds
-from chartveil.operators.salting import join_dealt
+from chartveil.operators.salting import Parents, join_dealt
 from chartveil.plans.identities import Pseudonyms
 from chartveil.plans.lookups import with_encounter_type, with_label
 from chartveil.plans.selections import attended_encounters
@@ -92,7 +92,7 @@ def enrollment(encounter_table: DataFrame, ids: Pseudonyms) -> DataFrame:
     )
 
 
-def diagnosis(extract: Extract, visits: DataFrame, key: SecretKey | None = None) -> DataFrame:
+def diagnosis(extract: Extract, visits: Parents, key: SecretKey | None = None) -> DataFrame:
     """One row per diagnosis noted at a released encounter, with its code as it was typed."""
     return (
         extract.table("pat_enc_dx")
@@ -111,15 +111,16 @@ def diagnosis(extract: Extract, visits: DataFrame, key: SecretKey | None = None)
     )
 
 
-def vital(extract: Extract, visits: DataFrame, key: SecretKey | None = None) -> DataFrame:
+def vital(extract: Extract, visits: Parents, key: SecretKey | None = None) -> DataFrame:
     """One row per released encounter and tobacco history taken there, and one if none was."""
     histories = extract.join_key("social_hx", "pat_enc_csn_id")
     n_encounters = extract.join_key("pat_enc", "pat_enc_csn_id").n_rows
     encounter_id = histories._replace(n_rows=histories.n_rows + n_encounters)
+    measured = extract.table("pat_enc").drop("pat_id")
     return (
         extract.table("social_hx")
         .transform(with_label, extract, "tobacco_user")
-        .transform(join_dealt, [extract.table("pat_enc"), visits], encounter_id, key, "right")
+        .transform(join_dealt, [measured, visits], encounter_id, key, "right")
         .select(
             "pat_enc_csn_id",
             "date_shift",

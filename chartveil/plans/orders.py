@@ -10,7 +10,8 @@ from chartveil.functions.clinical import medication_start
 from chartveil.functions.dates import shift_day, shift_timestamp, time_of_day
 from chartveil.functions.pseudonyms import SecretKey
 from chartveil.functions.values import decimal_text
-from chartveil.operators.salting import join_dealt
+from chartveil.operators.salting import Bucketed, Parents, join_dealt
+from chartveil.operators.shorthand import Shorthand
 from chartveil.plans.lookups import with_standard_code
 from chartveil.plans.selections import final_reports, lab_orders
 from chartveil.sources.extract import Extract
@@ -22,8 +23,15 @@ RAW_REPORT = (
     *("reference_unit", "reference_low", "reference_high"),
 )
 
+# What the reports of one test mostly share. From this many reports on, it pays to number that.
+SHARED_BY_REPORTS = (
+    *("component_id", "result_flag_c"),
+    *("reference_unit", "reference_low", "reference_high"),
+)
+MANY_REPORTS = 1_000_000
 
-def prescribing(extract: Extract, visits: DataFrame, key: SecretKey | None = None) -> DataFrame:
+
+def prescribing(extract: Extract, visits: Parents, key: SecretKey | None = None) -> DataFrame:
     """One row per medication order of a released encounter, link line and matching map row."""
     return (
         extract.table("order_med")
@@ -57,13 +65,17 @@ def interpretable_reports(extract: Extract) -> DataFrame:
     return reports.withColumn("result_qual", labs.qualitative_result())
 
 
-def lab_reports(extract: Extract, visits: DataFrame, key: SecretKey | None = None) -> DataFrame:
+def lab_reports(extract: Extract, visits: Parents, key: SecretKey | None = None) -> DataFrame:
     """One row per interpretable report on a lab order of a released encounter, and test code.
 
     The reports are the largest table. They are joined, shuffled and numbered in this narrow form,
     and ``lab_result`` spells out their fields only as they are written.
     """
     orders = lab_orders(extract).select("order_proc_id", "pat_enc_csn_id", "ordering_date")
+    if isinstance(visits, Bucketed):
+        orders = join_dealt(orders, [visits], extract.join_key("order_proc", "pat_enc_csn_id"), key)
+    else:
+        orders = orders.join(visits, "pat_enc_csn_id")
     order_id = extract.join_key("order_results", "order_proc_id")
 
     def with_orders(reports: DataFrame, *test: str) -> DataFrame:
@@ -73,7 +85,11 @@ def lab_reports(extract: Extract, visits: DataFrame, key: SecretKey | None = Non
             *("result_flag_c", "result_qual", *test),
             *("reference_unit", "reference_low", "reference_high"),
         )
-        return join_dealt(narrow, [orders.join(visits, "pat_enc_csn_id")], order_id, key)
+        if order_id.n_rows < MANY_REPORTS:
+            return join_dealt(narrow, [orders], order_id, key)
+        shared = [name for name in SHARED_BY_REPORTS if name in narrow.columns]
+        shorthand = Shorthand(extract.table("order_results"), shared, order_id.n_rows)
+        return shorthand.spell_out(join_dealt(shorthand.shorten(narrow), [orders], order_id, key))
 
     reports = interpretable_reports(extract)
     # A broadcast leaves the dealt rows in place, so the codes and names needn't be shuffled.

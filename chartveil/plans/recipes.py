@@ -78,7 +78,7 @@ RECIPES = {
         DEALT,
         ("order_results", "order_proc", "code_mapping"),
         orders.lab_result,
-        salted=(("order_results", "order_proc_id"),),
+        salted=(("order_results", "order_proc_id"), ("order_proc", "pat_enc_csn_id")),
         raw=orders.RAW_REPORT,
     ),
     "condition": Recipe(patients.condition, ON_IDS, ("problem_list", "patient", "pat_enc")),

@@ -13,16 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartveil.errors import ConfigurationError, TargetError
-from chartveil.operators.numbering import Keep
 from chartveil.plans.identities import linked_visits
 from chartveil.plans.model import RESEARCH_TABLES
 from chartveil.plans.recipes import DEFAULT_POLICY, DEFAULT_SITE, Policy
 from chartveil.release.crosswalks import RELEASE_FOLDER, VAULT_FOLDER
 from chartveil.release.pipeline import Release
 from chartveil.sources.extract import Extract, Source, open_extract
-from chartveil.sources.locations import COMPACT_PARQUET, Location, Place, open_workspace
+from chartveil.sources.locations import COMPACT_PARQUET, Location, Place, Scratch, open_workspace
 from chartveil.sources.schemas import Schema, conform, ddl, literal_rows
-from chartveil.sources.tables import claim_folder, recorded_inputs, store_once
+from chartveil.sources.tables import claim_folder, recorded_inputs
 
 # The table that lists the finished tables. Its first row has no name, and claims the schema.
 RECORD = "finished_tables"
@@ -118,10 +117,14 @@ class CatalogRelease(Release):
     def _has_trail(self, name: str) -> bool:
         return True
 
-    def _link(self, links: DataFrame | None, keep: Keep) -> DataFrame:
-        """Read the encounters back by name, and link them once for this and all later starts."""
+    def _visits_place(self, scratch: Scratch) -> Location:
+        """The linked encounters serve all later starts too, until more patients withdraw."""
+        return self._trail(f"visits-{self.vault.withdrawn.table.next_batch()}")
+
+    def _link(self, links: DataFrame | None) -> DataFrame:
+        """Read the encounters back by name."""
         visits = linked_visits(self.table("encounter").read(), self.vault.read(), links)
-        return self.vault.withdrawn.leave_out(store_once(self._trail("visits"), visits), "pat_id")
+        return self.vault.withdrawn.leave_out(visits, "pat_id")
 
     def _publish(self, name: str, rows: DataFrame) -> None:
         model = RESEARCH_TABLES[name]

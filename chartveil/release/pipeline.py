@@ -16,6 +16,7 @@ from chartveil.functions.values import total
 from chartveil.operators.distinct import distinct_in_parts
 from chartveil.operators.joins import union_all
 from chartveil.operators.numbering import Keep, number_dealt, number_rows
+from chartveil.operators.salting import JoinKey, Parents
 from chartveil.operators.scrambling import scrambled, scrambled_in_place
 from chartveil.plans.identities import VISIT_FIELDS, VISIT_LINKS, linked_visits
 from chartveil.plans.lookups import check_encounter_types
@@ -23,6 +24,7 @@ from chartveil.plans.model import RESEARCH_TABLES
 from chartveil.plans.recipes import DEFAULT_POLICY, DEFAULT_SITE, Policy, Recipe
 from chartveil.release.crosswalks import RELEASE_FOLDER, VAULT_FOLDER, Vault
 from chartveil.session import count_partitions, run_each
+from chartveil.sources.buckets import store_bucketed
 from chartveil.sources.extract import Extract, Source, open_extract
 from chartveil.sources.locations import Location, Place, Scratch, open_workspace
 from chartveil.sources.schemas import literal_rows
@@ -139,7 +141,7 @@ class Release:
         recipes = ((name, recipe) for name in tables for recipe in self.policy.recipes(name))
         return {name for name, recipe in recipes if not set(arguments).isdisjoint(recipe.takes)}
 
-    def _write(self, scratch: Scratch, name: str, visits: DataFrame | None = None) -> DataFrame:
+    def _write(self, scratch: Scratch, name: str, visits: Parents | None = None) -> DataFrame:
         """Write a table and return its rows. Encounters stay in ``scratch`` with source ids."""
         model = RESEARCH_TABLES[name]
         if self._has_trail(name):
@@ -155,12 +157,12 @@ class Release:
     def _publish(self, name: str, rows: DataFrame) -> None:
         self.table(name).publish(rows)
 
-    def _write_later(self, name: str, visits: DataFrame | None) -> None:
+    def _write_later(self, name: str, visits: Parents | None) -> None:
         """Write a table that no other reads, and free its work tables at once."""
         with Scratch(self.spark) as scratch:
             self._write(scratch, name, visits)
 
-    def _dealt(self, name: str, recipe: Recipe, visits: DataFrame | None) -> DataFrame:
+    def _dealt(self, name: str, recipe: Recipe, visits: Parents | None) -> DataFrame:
         """Return a recipe's rows in partitions that tell nothing about them."""
         key = self.vault.key
         given = {"extract": self.extract, "visits": visits, "key": key, **asdict(self.policy)}
@@ -176,7 +178,7 @@ class Release:
         n_partitions = count_partitions(self.extract.stored(recipe.reads[0]).count())
         return rows.repartition(n_partitions, *_needed(name, recipe, rows))
 
-    def _parts(self, name: str, visits: DataFrame | None) -> list[DataFrame]:
+    def _parts(self, name: str, visits: Parents | None) -> list[DataFrame]:
         """Return the rows of each of a table's recipes with their source ids, scrambled."""
         dealt = ((each, self._dealt(name, each, visits)) for each in self.policy.recipes(name))
         return [
@@ -184,7 +186,7 @@ class Release:
             for recipe, rows in dealt
         ]
 
-    def _numbered_unstored(self, name: str, visits: DataFrame | None) -> DataFrame:
+    def _numbered_unstored(self, name: str, visits: Parents | None) -> DataFrame:
         """Scramble and number a table on its way to the target, without a copy or source ids."""
         model, recipes = RESEARCH_TABLES[name], self.policy.recipes(name)
 
@@ -198,18 +200,28 @@ class Release:
 
     def _visits(
         self, tables: Iterable[str], links: DataFrame | None, scratch: Scratch
-    ) -> DataFrame | None:
-        """Link the encounter table to the source: once, however many recipes take the result."""
-        n_takers = sum("visits" in each.takes for t in tables for each in self.policy.recipes(t))
-        if not n_takers:
+    ) -> Parents | None:
+        """Link the encounters to the source and deal them out, once for all recipes."""
+        takers = [each for t in tables for each in self.policy.recipes(t) if "visits" in each.takes]
+        if not takers:
             return None
-        return self._link(links, scratch.keep if n_takers > 1 else lambda visits: visits)
-
-    def _link(self, links: DataFrame | None, keep: Keep) -> DataFrame:
+        visits, place = self._link(links), self._visits_place(scratch)
+        if len(takers) == 1 and not place.is_finished():
+            return visits
+        column = "pat_enc_csn_id"
+        facts = [key for recipe in takers for key in recipe.salted if key[1] == column]
+        sizes = [self.extract.join_key(*key).n_rows for key in facts]
+        on = JoinKey(column, n_rows=max([self.table("encounter").read().count(), *sizes]))
+        return store_bucketed(place, visits, on, self.vault.key) or scratch.keep(visits)
+
+    def _visits_place(self, scratch: Scratch) -> Location:
+        return scratch.new_place()
+
+    def _link(self, links: DataFrame | None) -> DataFrame:
         """The ``links`` are the stored rows from which this run wrote the encounter table."""
         if links is not None:
             return links.select(*VISIT_FIELDS, *VISIT_LINKS)
-        return keep(linked_visits(self.table("encounter").read(), self.vault.read()))
+        return linked_visits(self.table("encounter").read(), self.vault.read())
 
     def _trail(self, name: str) -> Location:
         return self.vault.folder / f"audit_trails/{recorded_inputs(self.target)['id']}/{name}"

@@ -180,8 +180,12 @@ class Scratch:
         self._folder._files.cancelDeleteOnExit(self._folder._hadoop_path)
         self._folder._files.delete(self._folder._hadoop_path, True)
 
+    def new_place(self) -> Location:
+        """Return an unused location for a work table."""
+        return self._folder / uuid.uuid4().hex
+
     def keep(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute ``rows`` once, and return them as read back from a work table."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = self.new_place().path
         rows.write.options(**COMPACT_PARQUET).partitionBy(*partition_by).parquet(path)
         return self._folder.spark.read.schema(rows.schema).parquet(path)
