@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterable
+from contextlib import AbstractContextManager, nullcontext
 from functools import cached_property
 from threading import Lock
 
@@ -19,7 +20,7 @@ from chartveil.plans.recipes import DEFAULT_POLICY, DEFAULT_SITE, Policy
 from chartveil.release.crosswalks import RELEASE_FOLDER, VAULT_FOLDER
 from chartveil.release.pipeline import Release
 from chartveil.sources.extract import Extract, Source, open_extract
-from chartveil.sources.locations import COMPACT_PARQUET, Location, Place, Scratch, open_workspace
+from chartveil.sources.locations import COMPACT_PARQUET, Location, Place, open_workspace
 from chartveil.sources.schemas import Schema, conform, ddl, literal_rows
 from chartveil.sources.tables import claim_folder, recorded_inputs
 
@@ -117,9 +118,9 @@ class CatalogRelease(Release):
     def _has_trail(self, name: str) -> bool:
         return True
 
-    def _visits_place(self, scratch: Scratch) -> Location:
+    def _visits_place(self) -> AbstractContextManager[Location]:
         """The linked encounters serve all later starts too, until more patients withdraw."""
-        return self._trail(f"visits-{self.vault.withdrawn.table.next_batch()}")
+        return nullcontext(self._trail(f"visits-{self.vault.withdrawn.table.next_batch()}"))
 
     def _link(self, links: DataFrame | None) -> DataFrame:
         """Read the encounters back by name."""

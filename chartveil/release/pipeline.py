@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import asdict
 from functools import partial
 from itertools import count
@@ -61,11 +62,11 @@ class Release:
     def run(self, tables: Iterable[str] = tuple(RESEARCH_TABLES), at_once: int = 8) -> list[str]:
         """Write the unfinished ones of ``tables``, and what they need. Return their names."""
         due = self._prepare(tables)
-        with Scratch(self.spark) as scratch:
+        with Scratch(self.spark) as scratch, self._visits_place() as place:
             first = [name for name in due if name in FIRST_WAVE]
             written = run_each(self.spark, partial(self._write, scratch), first, at_once)
             links = dict(zip(first, written, strict=True)).get("encounter")
-            write = partial(self._write_later, visits=self._visits(due, links, scratch))
+            write = partial(self._write_later, visits=self._visits(due, links, scratch, place))
             run_each(self.spark, write, [name for name in due if name not in FIRST_WAVE], at_once)
         return due
 
@@ -77,10 +78,11 @@ class Release:
         due = self._prepare([name])
         if name not in due and not self._trail(name).exists():
             raise TargetError(f"{self.target / name} was written without an audit trail.")
-        with Scratch(self.spark) as scratch:
+        with Scratch(self.spark) as scratch, self._visits_place() as place:
             needs_hub = "encounter" in due and name != "encounter"
             links = self._write(scratch, "encounter") if needs_hub else None
-            rows = self._store_trail(name, self._parts(name, self._visits([name], links, scratch)))
+            visits = self._visits([name], links, scratch, place)
+            rows = self._store_trail(name, self._parts(name, visits))
         self._publish(name, rows)
         return rows
 
@@ -199,13 +201,13 @@ class Release:
         return model.complete(union_all(recipe.finish(rows) for recipe, rows in numbered))
 
     def _visits(
-        self, tables: Iterable[str], links: DataFrame | None, scratch: Scratch
+        self, tables: Iterable[str], links: DataFrame | None, scratch: Scratch, place: Location
     ) -> Parents | None:
         """Link the encounters to the source and deal them out, once for all recipes."""
         takers = [each for t in tables for each in self.policy.recipes(t) if "visits" in each.takes]
         if not takers:
             return None
-        visits, place = self._link(links), self._visits_place(scratch)
+        visits = self._link(links)
         if len(takers) == 1 and not place.is_finished():
             return visits
         column = "pat_enc_csn_id"
@@ -214,8 +216,10 @@ class Release:
         on = JoinKey(column, n_rows=max([self.table("encounter").read().count(), *sizes]))
         return store_bucketed(place, visits, on, self.vault.key) or scratch.keep(visits)
 
-    def _visits_place(self, scratch: Scratch) -> Location:
-        return scratch.new_place()
+    def _visits_place(self) -> AbstractContextManager[Location]:
+        """A stopped run's linked encounters serve the next start, unless more patients withdraw."""
+        version = f"{recorded_inputs(self.target)['id']}-{self.vault.withdrawn.table.next_batch()}"
+        return (self.vault.folder / f"visits-{version}").until_done()
 
     def _link(self, links: DataFrame | None) -> DataFrame:
         """The ``links`` are the stored rows from which this run wrote the encounter table."""

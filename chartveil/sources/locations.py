@@ -147,6 +147,21 @@ class Location:
         else:
             self._files.create((self / FINISHED)._hadoop_path, False).close()
 
+    @contextmanager
+    def until_done(self) -> Iterator[Location]:
+        """Yield a place, named after this one, for a work table that should outlast a stop.
+
+        A new one is removed once the block succeeds. A finished one that a stopped job has left
+        is yielded again, and stays.
+        """
+        prefix = f"{self._hadoop_path.getName()}-"
+        if left_over := [name for name in self.parent.finished_names() if name.startswith(prefix)]:
+            yield self.parent / min(left_over)
+        else:
+            place = self.parent / f"{prefix}{uuid.uuid4().hex}"
+            yield place
+            self._files.delete(place._hadoop_path, True)
+
     def _qualified(self):
         return self._files.makeQualified(self._hadoop_path)
 
@@ -180,12 +195,8 @@ class Scratch:
         self._folder._files.cancelDeleteOnExit(self._folder._hadoop_path)
         self._folder._files.delete(self._folder._hadoop_path, True)
 
-    def new_place(self) -> Location:
-        """Return an unused location for a work table."""
-        return self._folder / uuid.uuid4().hex
-
     def keep(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute ``rows`` once, and return them as read back from a work table."""
-        path = self.new_place().path
+        path = f"{self._folder}/{uuid.uuid4().hex}"
         rows.write.options(**COMPACT_PARQUET).partitionBy(*partition_by).parquet(path)
         return self._folder.spark.read.schema(rows.schema).parquet(path)
