@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable, Iterator, Mapping
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,12 +13,12 @@ from pyspark.sql import functions as F
 from chartveil.functions.dates import day_of
 from chartveil.functions.values import first_match, matches_whole, total
 from chartveil.operators.distinct import distinct_in_parts
-from chartveil.operators.joins import union_all
+from chartveil.operators.joins import broadcast_if_few, join_null_safe, union_all
 from chartveil.plans.model import RESEARCH_TABLES
 from chartveil.release.pipeline import open_release, require_tables
 from chartveil.session import run_each
 from chartveil.sources.extract import Source
-from chartveil.sources.locations import Location, Place
+from chartveil.sources.locations import Location, Place, Scratch
 from chartveil.sources.schemas import literal_rows, no_rows
 
 CHECK = {"table_name": "string", "column_name": "string", "rule": "string"}
@@ -204,6 +205,14 @@ def _patient_findings(tables: Tables) -> DataFrame:
 
 
 def _encounter_findings(tables: Tables) -> DataFrame:
+    """Compare rows with their encounter, in those encounters where any of them may differ."""
+    tables = {name: rows for name, rows in tables.items() if "encounterid" in rows.columns}
+    doubtful = Scratch(tables["encounter"].sparkSession).keep(_doubtful_encounters(tables))
+    doubtful = broadcast_if_few(doubtful, doubtful.count())
+    tables = {
+        name: join_null_safe(rows, doubtful, ["encounterid"], "left_semi")
+        for name, rows in tables.items()
+    }
     hub, n_rows = F.col("hub"), F.col("count")
     rules = [Rule("encounterid", "known_encounter", F.sum(F.when(hub.isNull(), n_rows)))]
     for column in ENCOUNTER_FIELDS:
@@ -219,6 +228,35 @@ def _encounter_findings(tables: Tables) -> DataFrame:
     )
 
 
+def _doubtful_encounters(tables: Tables) -> DataFrame:
+    """Return the encounter ids that are unknown, or whose rows may not all agree in every field.
+
+    That takes one shuffle, to which a task sends one row of numbers per encounter.
+    """
+    numbers = union_all(
+        rows.select(
+            "encounterid",
+            F.lit(name == "encounter").alias("is_hub"),
+            *(_as_number(column) for column in ENCOUNTER_FIELDS if column in rows.columns),
+        )
+        for name, rows in tables.items()
+    )
+    doubts = [F.isnull("encounterid"), ~F.bool_or("is_hub")]
+    doubts += [(F.min(name) != F.max(name)) | (F.min(name) < 0) for name in ENCOUNTER_FIELDS]
+    judged = numbers.groupBy("encounterid").agg(reduce(operator.or_, doubts).alias("is_doubtful"))
+    return judged.where("is_doubtful").select("encounterid")
+
+
+def _as_number(column: str) -> Column:
+    """Give each usual value of a field a positive number of its own, null 0, and any other -1."""
+    field, number = RESEARCH_TABLES["encounter"].fields[column], F.col(column)
+    if field.codes:
+        number = F.array_position(F.lit(list(field.codes)), number)
+    elif field.kind == "date":
+        number = F.unix_date(number)
+    return F.when(F.isnull(column), 0).when(number > 0, number).otherwise(-1).alias(column)
+
+
 def _references(tables: Tables, parent: str, key: str, *copied: str) -> DataFrame:
     """Count the rows that refer to ``parent`` by table and value, so that hot keys collapse."""
     children = union_all(
