@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chartveil.errors import ExtractError
 from chartveil.functions.dates import clock_time
 from chartveil.operators.salting import JoinKey, find_hot_values
-from chartveil.session import SKEW_DEFAULTS, apply_defaults, run_each
+from chartveil.session import SKEW_DEFAULTS, apply_defaults, count_partitions, run_each
 from chartveil.sources.locations import Place
 from chartveil.sources.schemas import (
     DECLARED_TABLES,
@@ -123,11 +123,11 @@ class Extract:
     def _check_id(self, name: str) -> None:
         column = IDENTITY_COLUMNS[name]
         ids = self.stored(name).select(F.when(_is_present(name, column), F.col(column)).alias("id"))
-        n_rows, n_present, n_distinct = ids.agg(
-            F.count("*"), F.count("id"), F.count_distinct("id")
-        ).first()
+        n_rows, n_present = ids.agg(F.count("*"), F.count("id")).first()
         if n_present < n_rows:
             raise ExtractError(f"{name}.{column} is missing in {n_rows - n_present} row(s).")
+        # Dealt out first, so that a task holds a bounded share of the ids, however many there are.
+        n_distinct = ids.repartition(count_partitions(n_rows), "id").distinct().count()
         if n_distinct < n_present:
             raise ExtractError(f"{name}.{column} repeats in {n_present - n_distinct} row(s).")
 
